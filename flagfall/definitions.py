@@ -16,9 +16,11 @@ _TERMS = Path(__file__).with_name("terms.sql")
 def sql_definition(job: Callable) -> str | None:
     """The complete statement for a `run_...` function, or None if it has none."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__.removeprefix('run_')}.sql")
-    if not path.exists():
-        return None
-    body = path.read_text(encoding="utf-8")
+    return with_terms(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_terms(body: str) -> str:
+    """A query together with those of the named subqueries that it reads."""
     needed = []
     for name, term in reversed(_terms().items()):
         if re.search(rf"\b(?:FROM|JOIN) {name}\b", "\n".join([body, *needed])):

@@ -12,13 +12,13 @@ from flagfall.streaming.job import StreamJob, by_receipt, replay
 
 
 class RevisionStream(StreamJob):
-    """Merges each batch into `archive`, which ignores whatever it has already seen or surpassed."""
+    """Merges each batch into the `RevisableArchive` in `store_dir`, which ignores stale news."""
 
     feed_schema = GAME_REVISIONS
 
-    def __init__(self, spark: SparkSession, store_dir: str, archive: RevisableArchive):
+    def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self._archive = archive
+        self._archive = RevisableArchive(spark, store_dir)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._archive.merge(batch)
@@ -28,8 +28,9 @@ class RevisionStream(StreamJob):
 
 
 def run_stream_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = RevisableArchive.create(load_games(spark, data_dir), scratch_folder(spark, "archive"))
-    job = RevisionStream(spark, scratch_folder(spark, "revision-stream"), archive)
+    root = scratch_folder(spark, "archive")
+    RevisableArchive.create(load_games(spark, data_dir), root)
+    job = RevisionStream(spark, root)
     return replay(job, load_revisions(spark, data_dir), by_receipt()).select(
         "site",
         "archive_month",

@@ -8,6 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flagfall.definitions import with_terms
+
 TABLES = ("games", "game_revisions", "live_plies", "pgn_dumps", "accounts", "openings")
 
 
@@ -19,6 +21,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def select(query: str, data_dir: str) -> list[tuple]:
+    """The rows of a query that may read the subqueries of `terms.sql`."""
+    return rows_of(run_sql(with_terms(query), data_dir))
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """The table with nullable columns and its timestamps in UTC without a zone."""
     types = {
