@@ -16,6 +16,7 @@ from flagfall.plans.reports.backfill import backfill_reports
 from flagfall.session import build_session
 from flagfall.sources import schemas
 from flagfall.sources.archive import DEFAULT_LAYOUT, open_games
+from flagfall.sources.tables import check_tables
 from flagfall.streaming.games import GameAssemblyStream, MoveScoreStream
 from flagfall.streaming.monitors import BlunderWindowStream, TimeTroubleAlertStream
 from flagfall.streaming.reports import AccuracyReportStream, BlunderReportStream
@@ -51,12 +52,8 @@ GAME_COMMANDS = {
 }
 
 
-def _games(spark: SparkSession, args: argparse.Namespace):
-    return open_games(spark, args.input, args.years, args.layout)
-
-
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    REPORTS[args.name].publish(_games(spark, args), args.output)
+    REPORTS[args.name].produce(spark, args.input, args.years, args.output, args.layout)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,7 +63,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _game_command(spark: SparkSession, args: argparse.Namespace) -> None:
     action, _ = GAME_COMMANDS[args.command]
-    action(_games(spark, args), args.output)
+    action(open_games(spark, args.input, args.years, args.layout), args.output)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,6 +82,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    check_tables(spark, args.data)
     result = all_jobs()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -124,8 +122,14 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
     stream.add_argument("--max-files", type=int, help="most files to take into one batch")
 
-    run = commands.add_parser("run", help="run any job on a folder of input tables")
-    run.add_argument("name", choices=all_jobs(), metavar="job", help="one of: %(choices)s")
+    jobs = all_jobs()
+    run = commands.add_parser(
+        "run",
+        help="run any job on a folder of input tables",
+        epilog="jobs:" + "".join(f"\n  {name}\n      {job.__doc__}" for name, job in jobs.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    run.add_argument("name", choices=jobs, metavar="job")
     run.add_argument("--data", required=True, help="folder with games.parquet and the other tables")
     run.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
     run.set_defaults(handler=_run)

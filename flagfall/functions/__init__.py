@@ -1 +1 @@
-"""Column functions. All are Spark built-ins, and give null for bad input with ANSI mode on or off."""
+"""Column functions. All are Spark built-ins, and none fails on bad input, even in ANSI mode."""

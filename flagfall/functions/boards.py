@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flagfall.functions.games import BLACK, WHITE
+
 BOARD_FIELDS = ("white", "ones", "twos", "fours")
 _DIGITS = {"ones": 1, "twos": 2, "fours": 4}
 _LETTERS = ".pnbrqk"
@@ -24,9 +26,11 @@ def squares_of(board: Column, letter: str) -> Column:
     )
 
 
-def count_pieces(board: Column, letters: str) -> Column:
-    """How many pieces of these kinds stand on the board, both colours together."""
-    return sum(F.bit_count(squares_of(board, letter)) for letter in letters)
+def count_pieces(board: Column, letters: str, side: str | None = None) -> Column:
+    """How many pieces of these kinds one side has, or both together."""
+    own = {WHITE: board["white"], BLACK: F.bitwise_not(board["white"])}
+    kinds = [squares_of(board, letter) for letter in letters]
+    return sum(F.bit_count(kind.bitwiseAND(own[side]) if side else kind) for kind in kinds)
 
 
 def placement(board: Column) -> Column:

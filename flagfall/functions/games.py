@@ -80,5 +80,5 @@ def side_name(index: Column) -> Column:
 
 
 def side_sign(index: Column) -> Column:
-    """The factor that turns a quantity seen from White into the view of that ply's or side's owner."""
+    """The factor that turns White's view of a quantity into that of this ply's or side's owner."""
     return by_side(index, 1, -1)

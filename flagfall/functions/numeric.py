@@ -39,7 +39,9 @@ def array_sum(values: Column) -> Column:
 
 def array_mean(values: Column) -> Column:
     """The mean of an array's non-null numbers; null if there are none."""
-    return F.try_divide(array_sum(values), F.array_size(F.array_compact(values)))
+    # A one-element transform names the array, so that its expression is evaluated only once.
+    present = F.array(F.array_compact(values))
+    return F.transform(present, lambda xs: F.try_divide(array_sum(xs), F.array_size(xs)))[0]
 
 
 def count_where(values: Column, test: Callable[[Column], Column]) -> Column:

@@ -25,7 +25,8 @@ def win_drop(pawns_before: Column, pawns_after: Column) -> Column:
 
 def move_accuracy(drop: Column) -> Column:
     """The score, 0..100, of a move that gives away `drop` points of winning chances."""
-    return clamp(ACCURACY_SCALE * F.exp(-ACCURACY_DECAY * drop) - ACCURACY_OFFSET, 0.0, 100.0)
+    curve = ACCURACY_SCALE * F.exp(-ACCURACY_DECAY * drop) - ACCURACY_OFFSET
+    return F.when(drop.isNotNull(), F.least(F.greatest(curve, F.lit(0.0)), F.lit(100.0)))
 
 
 def capped_eval(pawns: Column) -> Column:

@@ -20,6 +20,10 @@ class SpeedScheme:
     bounds: tuple[int, ...]
     labels: tuple[str, ...]
 
+    def speed(self, seconds: Column) -> Column:
+        """The speed of a game of this estimated length. Null belongs to the slowest."""
+        return classify(seconds, self.bounds, self.labels)
+
 
 # The blunder report has always drawn the Blitz limit at 500 seconds and spelled its fastest speed
 # with a space. It keeps its own scheme so that new figures stay comparable with published ones.
@@ -67,7 +71,7 @@ def estimated_seconds(time_control: Column) -> Column:
 
 def time_category(time_control: Column, scheme: SpeedScheme = STANDARD_SPEEDS) -> Column:
     """The speed of a game. Untimed games belong to the slowest one."""
-    return classify(estimated_seconds(time_control), scheme.bounds, scheme.labels)
+    return scheme.speed(estimated_seconds(time_control))
 
 
 def in_time_trouble(clock: Column, base: Column) -> Column:

@@ -1 +1 @@
-"""Fitted and learned models. Like the batch jobs, each has a `run_...(spark, data_dir)` companion."""
+"""Fitted and learned models. Each has a `run_...(spark, data_dir)` companion."""

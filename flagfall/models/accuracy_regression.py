@@ -44,4 +44,5 @@ def accuracy_regression(games: DataFrame) -> DataFrame:
 
 
 def run_accuracy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each level's separate effects of thinking time and of time left on accuracy."""
     return accuracy_regression(load_games(spark, data_dir))

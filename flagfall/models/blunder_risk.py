@@ -1,36 +1,42 @@
 """The chance that the next move is a blunder."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.games import by_side, side_sign
+from flagfall.functions.games import side_sign
 from flagfall.functions.numeric import clamp
 from flagfall.functions.scoring import win_percent
 from flagfall.functions.time_controls import in_time_trouble
-from flagfall.models.features import duration, strength
-from flagfall.models.training import FIRST_TEST_YEAR, feature_vector, split_by_year, train_and_score
+from flagfall.models.features import strength
+from flagfall.models.training import FIRST_TEST_YEAR, feature_array, split_by_year, train_and_score
 from flagfall.operators.games import analysed_games, timed_games
 from flagfall.operators.plies import leveled_plies
-from flagfall.sources.scratch import scratch_folder
+from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_games
 
+OPENING_PLIES = 8
 _LEAST_RISK = 1e-6
 
 
+def _on_grid(value: Column, step: float) -> Column:
+    return F.rint(value / step) * step
+
+
 def blunder_cases(games: DataFrame) -> DataFrame:
-    """Plies with an eval and a clock before them, and features known before the move is made."""
+    """Plies with an eval and a clock before them, and features known before the move is made.
+
+    Every feature lies on a coarse grid, so there is a bounded number of different situations.
+    """
     index, clock = F.col("move_index"), F.col("clock_before")
-    chances = win_percent(side_sign(index) * F.col("eval_before")) / 100
+    chances = _on_grid(win_percent(side_sign(index) * F.col("eval_before")) / 100, 0.1)
     features = {
-        "strength": strength(F.col("player_elo")),
-        "opposition": strength(by_side(index, F.col("blackelo"), F.col("whiteelo"))),
-        "game_length": F.log1p(duration()),
-        "increment": F.log1p("increment"),
-        "time_left": F.log1p(clock),
+        "strength": _on_grid(strength(F.col("player_elo")), 0.5),
+        "game_length": _on_grid(F.log1p("duration"), 1.0),
+        "time_left": _on_grid(F.log1p(clock), 0.5),
         "time_trouble": in_time_trouble(clock, F.col("base")),
-        "progress": F.log1p(index),
-        "in_opening": F.exp(-index / 8),
+        "progress": _on_grid(F.log1p(index), 1.0),
+        "in_opening": index < OPENING_PLIES,
         "chances": chances,
         # A player who is already lost has little left to give away.
         "hopelessness": F.greatest(0.3 - chances, F.lit(0.0)),
@@ -40,17 +46,21 @@ def blunder_cases(games: DataFrame) -> DataFrame:
     return (
         leveled_plies(timed_games(analysed_games(games)))
         .where(F.col("eval_before").isNotNull() & clock.isNotNull())
-        .select("site", index, "is_blunder", feature_vector(features))
+        .select("site", index, "is_blunder", feature_array(features))
     )
 
 
 def blunder_risk_model(
     games: DataFrame, model_dir: str, first_test_year: int = FIRST_TEST_YEAR
 ) -> DataFrame:
-    """Learn a logistic model from the earlier years, and give each later ply its `risk`."""
+    """Learn a logistic model from the earlier years, and give each later ply its `risk`.
+
+    All earlier plies are learned from, but as counts per situation, so they are read only once.
+    """
     past, future = split_by_year(games, first_test_year)
-    training = blunder_cases(past).withColumn("label", F.col("is_blunder").cast("double"))
-    learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
+    label = F.col("is_blunder").cast("double").alias("label")
+    training = materialize(blunder_cases(past).groupBy("features", label).count())
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-5)
     return train_and_score(learner, training, blunder_cases(future), model_dir).select(
         "site",
         "move_index",
@@ -60,4 +70,5 @@ def blunder_risk_model(
 
 
 def run_blunder_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model of the next move's blunder risk, and score the latest games."""
     return blunder_risk_model(load_games(spark, data_dir), scratch_folder(spark, "blunder-model"))

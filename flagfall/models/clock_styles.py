@@ -1,12 +1,11 @@
 """Grouping players by how they use the clock."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.time_controls import base_seconds, in_time_trouble
-from flagfall.models.features import duration
-from flagfall.models.training import feature_vector
 from flagfall.operators.aggregates import rate
 from flagfall.operators.games import with_player_names, with_time_control
 from flagfall.operators.plies import ply_facts, with_mover
@@ -28,8 +27,8 @@ def clock_habits(games: DataFrame, min_base: int = 60, min_plies: int = 100) ->
         .groupBy("player")
         .agg(
             F.count("*").alias("n_plies"),
-            rate(spent * 200 <= duration()).alias("quick_share"),
-            rate(spent * 20 >= duration()).alias("long_share"),
+            rate(spent * 200 <= F.col("duration")).alias("quick_share"),
+            rate(spent * 20 >= F.col("duration")).alias("long_share"),
             rate(in_time_trouble(F.col("clock_seconds"), F.col("base"))).alias("trouble_share"),
         )
         .where(F.col("n_plies") >= min_plies)
@@ -42,10 +41,11 @@ def clock_style_clusters(games: DataFrame, n_styles: int = 4, seed: int = 0) ->
     habits = materialize(clock_habits(games))
     if habits.isEmpty():
         return habits.withColumn("style_id", F.lit(None).cast("int"))
-    points = habits.select("*", feature_vector({name: F.col(name) for name in habits.columns[1:]}))
+    points = habits.withColumn("features", array_to_vector(F.array(*habits.drop("player").columns)))
     learner = KMeans(k=n_styles, seed=seed, maxIter=100, tol=1e-5, predictionCol="style_id")
     return learner.fit(points).transform(points).drop("features")
 
 
 def run_clock_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four styles of clock use, and the one that each regular player has."""
     return clock_style_clusters(load_games(spark, data_dir))

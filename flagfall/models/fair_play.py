@@ -5,8 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.numeric import array_sum, count_where
-from flagfall.models.features import duration, strength, with_paces
-from flagfall.models.training import feature_vector, train_and_score
+from flagfall.models.features import strength, with_paces
+from flagfall.models.training import feature_array, train_and_score
 from flagfall.operators.games import analysed_games, with_time_control
 from flagfall.operators.sides import own, side_summaries
 from flagfall.sources.scratch import materialize, scratch_folder
@@ -48,9 +48,9 @@ def playing_habits(games: DataFrame) -> DataFrame:
         "unclocked": mean_pace.isNull(),
         "strength": F.avg(strength(F.col("rating"))),
         "score": F.avg("score") - 0.5,
-        "game_length": F.avg(F.log1p(duration())),
+        "game_length": F.avg(F.log1p("duration")),
     }
-    return sides.groupBy(F.col("player").alias("username")).agg(feature_vector(features))
+    return sides.groupBy(F.col("player").alias("username")).agg(feature_array(features))
 
 
 def fair_play_classifier(games: DataFrame, accounts: DataFrame, model_dir: str) -> DataFrame:
@@ -76,5 +76,6 @@ def fair_play_classifier(games: DataFrame, accounts: DataFrame, model_dir: str)
 
 
 def run_fair_play_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model of engine-like play, and score every account with analysed games."""
     games, accounts = load_games(spark, data_dir), load_accounts(spark, data_dir)
     return fair_play_classifier(games, accounts, scratch_folder(spark, "fair-play-model"))

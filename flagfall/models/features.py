@@ -13,11 +13,6 @@ def strength(rating: Column) -> Column:
     return F.when(is_plausible(rating), (rating - STARTING_RATING) / POINTS_PER_TENFOLD_ODDS)
 
 
-def duration() -> Column:
-    """A player's time for a typical game, from the columns of `with_time_control`."""
-    return F.col("base") + TYPICAL_MOVES * F.col("increment")
-
-
 def with_paces(parsed: DataFrame) -> DataFrame:
     """Add `paces` to games with ply arrays and time control: thinking times in even shares.
 
@@ -26,6 +21,6 @@ def with_paces(parsed: DataFrame) -> DataFrame:
 
     def pace(before: Column, after: Column) -> Column:
         spent = before.cast("long") - after + F.col("increment")
-        return F.when(spent >= 0, F.try_divide(TYPICAL_MOVES * spent, duration()))
+        return F.when(spent >= 0, F.try_divide(TYPICAL_MOVES * spent, F.col("duration")))
 
     return parsed.withColumn("paces", F.zip_with(shifted(F.col("clocks"), 2), "clocks", pace))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.games import white_score
 from flagfall.functions.scoring import capped_eval, win_percent
 from flagfall.models.features import strength
-from flagfall.models.training import FIRST_TEST_YEAR, feature_vector, split_by_year, train_and_score
+from flagfall.models.training import FIRST_TEST_YEAR, feature_array, split_by_year, train_and_score
 from flagfall.operators.frames import filter_parsed
 from flagfall.operators.games import analysed_games, finished_games, rated_games, with_time_control
 from flagfall.operators.plies import with_ply_arrays
@@ -34,7 +34,7 @@ def outcome_cases(games: DataFrame) -> DataFrame:
         "site",
         white_score(F.col("result")).alias("white_score"),
         (win_percent(pawns) / 100).alias("eval_only"),
-        feature_vector(features),
+        feature_array(features),
     )
 
 
@@ -59,4 +59,5 @@ def outcome_predictor(
 
 
 def run_outcome_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model of the result after move twenty, and score the latest games."""
     return outcome_predictor(load_games(spark, data_dir), scratch_folder(spark, "outcome-model"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.games import side_sign
 from flagfall.functions.numeric import array_mean, clamp
 from flagfall.functions.ratings import HIGHEST_RATING, LOWEST_RATING, is_plausible
-from flagfall.models.features import duration, with_paces
-from flagfall.models.training import FIRST_TEST_YEAR, feature_vector, split_by_year, train_and_score
+from flagfall.models.features import with_paces
+from flagfall.models.training import FIRST_TEST_YEAR, feature_array, split_by_year, train_and_score
 from flagfall.operators.games import analysed_games, with_time_control
 from flagfall.operators.sides import opposing, own, side_summaries
 from flagfall.sources.scratch import materialize, scratch_folder
@@ -40,7 +40,7 @@ def rating_cases(games: DataFrame) -> DataFrame:
         "mistakes": F.col("n_mistakes") / n_moves,
         "blunders": F.col("n_blunders") / n_moves,
         "length": F.log(n_moves),
-        "game_length": F.log1p(duration()),
+        "game_length": F.log1p("duration"),
         "untimed": F.col("base").isNull(),
         "pace": array_mean(F.transform(own("paces"), F.log1p)),
         "black": side,
@@ -48,7 +48,7 @@ def rating_cases(games: DataFrame) -> DataFrame:
     return (
         with_paces(side_summaries(with_time_control(analysed_games(games))))
         .where(F.col("n_plies") - side >= 2 * MIN_OWN_PLIES - 1)
-        .select("site", "side", "rating", feature_vector(features))
+        .select("site", "side", "rating", feature_array(features))
     )
 
 
@@ -68,4 +68,5 @@ def rating_estimator(
 
 
 def run_rating_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model of a rating from one game's play, and score the latest games."""
     return rating_estimator(load_games(spark, data_dir), scratch_folder(spark, "rating-model"))

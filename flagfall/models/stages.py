@@ -84,7 +84,7 @@ def likeliest_bounds(symbols: Column, log_chances: np.ndarray) -> Column:
 
 def _count_symbols(games: DataFrame) -> np.ndarray:
     index = F.col("index")
-    stage = sum((index >= F.col("bounds")[name]).cast("int") for name in ("middle_from", "end_from"))
+    stage = sum((index >= F.col(f"bounds.{name}_from")).cast("int") for name in STAGES[1:])
     cells = (
         games.select("bounds", F.posexplode("symbols").alias("index", "symbol"))
         .groupBy(stage.alias("stage"), "symbol")
@@ -138,4 +138,5 @@ def learned_game_stages(games: DataFrame, settled: float = 0.02, max_passes: int
 
 
 def run_learned_game_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage boundaries learned from the play itself, beside the fixed rule's, for each game."""
     return learned_game_stages(load_games(spark, data_dir))

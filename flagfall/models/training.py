@@ -2,19 +2,21 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import ProbabilisticClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.numeric import logistic
+
 FIRST_TEST_YEAR = 2023
 
 
-def feature_vector(features: Mapping[str, Column]) -> Column:
-    """The named features as one vector. A null counts as 0, so centre features that can be null."""
+def feature_array(features: Mapping[str, Column]) -> Column:
+    """The named features as one array. A null counts as 0, so centre features that can be null."""
     values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features.values()]
-    return array_to_vector(F.array(values)).alias("features")
+    return F.array(values).alias("features")
 
 
 def split_by_year(games: DataFrame, first_test_year: int) -> tuple[DataFrame, DataFrame]:
@@ -24,17 +26,22 @@ def split_by_year(games: DataFrame, first_test_year: int) -> tuple[DataFrame, Da
 
 
 def train_and_score(
-    estimator: Estimator, training: DataFrame, cases: DataFrame, model_dir: str
+    learner: LogisticRegression | LinearRegression,
+    training: DataFrame,
+    cases: DataFrame,
+    model_dir: str,
 ) -> DataFrame:
     """Fit, save to `model_dir`, and add to `cases` the `estimate` of the model as loaded back.
 
-    A classifier's estimate is its probability of label 1. Without training rows it is null.
+    A classifier's estimate is its probability of label 1. Without training rows it is null. The
+    loaded coefficients become a plain expression, which scores far faster than `transform`.
     """
     if training.isEmpty():
         return cases.withColumn("estimate", F.lit(None).cast("double"))
-    fitted = estimator.fit(training)
+    fitted = learner.fit(training.withColumn("features", array_to_vector("features")))
     fitted.write().overwrite().save(model_dir)
     model = type(fitted).load(model_dir)
-    if isinstance(model, ProbabilisticClassificationModel):
-        return model.transform(cases).withColumn("estimate", vector_to_array("probability")[1])
-    return model.transform(cases).withColumnRenamed("prediction", "estimate")
+    weights = enumerate(model.coefficients.toArray().tolist())
+    margin = sum((F.col("features")[place] * weight for place, weight in weights), model.intercept)
+    is_classifier = isinstance(learner, LogisticRegression)
+    return cases.withColumn("estimate", logistic(margin) if is_classifier else margin)

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from flagfall.functions.numeric import log_loss, logistic
 from flagfall.functions.ratings import LEVEL_NAMES
 from flagfall.functions.scoring import WIN_SLOPE, capped_eval
-from flagfall.operators.fixed_point import ConvergenceError
+from flagfall.operators.fixed_point import ROUNDING_SLACK, ConvergenceError
 from flagfall.plans.quality.results import evals_with_results
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import load_games
 
-_ROUNDING_SLACK = 1e-12
-
 
 @dataclass
 class _Search:
@@ -32,7 +30,7 @@ class _Search:
     def advance(self, sums: Row) -> None:
         trial = self.trial
         loss = sums.loss + trial @ trial / 2
-        if loss > self.lowest_loss * (1 + _ROUNDING_SLACK):
+        if loss > self.lowest_loss * (1 + ROUNDING_SLACK):
             self.step = self.step / 2
             return
         hessian = np.array([sums.curvature[:2], sums.curvature[1:]]) + np.eye(2)
@@ -91,4 +89,5 @@ def win_curve_fit(games: DataFrame, tolerance: float = 1e-6, max_passes: int = 2
 
 
 def run_win_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each level's own curve from eval to winning chances, fitted to real results."""
     return win_curve_fit(load_games(spark, data_dir))

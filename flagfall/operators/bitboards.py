@@ -44,7 +44,8 @@ def _geometry() -> tuple[np.ndarray, np.ndarray]:
     in_line, pawn, knight = straight | diagonal, diagonal & (up == 1), abs(across * up) == 2
     reach = np.stack([pawn, knight, diagonal, straight, in_line, distance == 1])
     between = in_line[:, :, None] & in_line[:, None, :]
-    between &= (heading[:, :, None] == heading[:, None]) & (distance[:, :, None] > distance[:, None])
+    between &= heading[:, :, None] == heading[:, None, :]
+    between &= distance[:, :, None] > distance[:, None, :]
     return (reach * _BIT).sum(axis=-1), (between * _BIT).sum(axis=-1)
 
 
@@ -102,50 +103,65 @@ def _attacked(state: np.ndarray, square, enemies: np.ndarray, occupied: np.ndarr
     return attacked
 
 
-def _play(state: np.ndarray, move: np.ndarray) -> np.ndarray:
-    """Make one move in every game, in place, and tell in which games it was valid."""
-    piece, target, own = move["piece"], move["target"], state[MOVER].copy()
-    everyone, to, occupied = np.arange(len(move)), _BIT[target], np.bitwise_or.reduce(state[:MOVER])
-    in_passing = (piece == PAWN) & (to == state[EN_PASSANT])
-    victim = np.where(in_passing, to >> 8, to & occupied & ~own)
-    enemies = occupied & ~own & ~victim
-    king = np.where(piece == KING, target, _square(state[KING] & own))
-
+def _able_pieces(state: np.ndarray, move: np.ndarray, enemies: np.ndarray) -> np.ndarray:
+    """The pieces that can make the move and leave their king safe from the remaining `enemies`."""
+    own, target = state[MOVER], move["target"]
+    occupied = own | enemies | _BIT[target]
+    king = np.where(move["piece"] == KING, target, _square(state[KING] & own))
+    candidates = move["origins"] & own & state[move["piece"], np.arange(len(move))]
     able = np.zeros_like(own)
-    for games, origin in _each_square(move["origins"] & state[piece, everyone] & own):
-        blocked = _BETWEEN[_square(origin), target[games]] & occupied[games] != 0
-        afterwards = (own | enemies | to)[games] & ~origin
+    for games, origin in _each_square(candidates):
+        afterwards = occupied[games] & ~origin
+        blocked = _BETWEEN[_square(origin), target[games]] & afterwards != 0
         exposed = _attacked(state.take(games, axis=1), king[games], enemies[games], afterwards)
         able[games] |= origin * ~(blocked | exposed)
+    return able
 
-    origin = able & move["named_squares"]
-    rivals, start = able & ~origin, _square(origin)
-    must_name = np.select(
-        [rivals == 0, rivals & _FILE[start % 8] == 0, rivals & _RANK[start // 8] == 0],
+
+def _needed_naming(origin: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+    """What standard notation says of a move's origin, given the `rivals` that could go there."""
+    rank, file = np.divmod(_square(origin), 8)
+    return np.select(
+        [rivals == 0, rivals & _FILE[file] == 0, rivals & _RANK[rank] == 0],
         [0, _NAMES_FILE, _NAMES_RANK],
         _NAMES_FILE + _NAMES_RANK,
     )
-    valid = (np.bitwise_count(origin) == 1) & (must_name == move["names"])
-    valid &= (to & own == 0) & ((victim != 0) == move["captures"])
 
+
+def _may_castle(state: np.ndarray, move: np.ndarray) -> np.ndarray:
+    occupied = np.bitwise_or.reduce(state[:MOVER])
+    allowed = ~state[UNMOVED] & (_BIT[_E1] | _BIT[move["rook_from"]]) == 0
+    allowed &= _BETWEEN[_E1, move["rook_from"]] & occupied == 0
+    for crossed in (_E1, move["rook_to"]):
+        allowed &= ~_attacked(state, crossed, occupied & ~state[MOVER], occupied)
+    return allowed
+
+
+def _play(state: np.ndarray, move: np.ndarray) -> np.ndarray:
+    """Make one move in every game, in place, and tell in which games it was valid."""
+    to, by_pawn = _BIT[move["target"]], move["piece"] == PAWN
+    enemies = np.bitwise_or.reduce(state[:MOVER]) & ~state[MOVER]
+    victim = np.where(by_pawn & (to == state[EN_PASSANT]), to >> 8, to & enemies)
+    able = _able_pieces(state, move, enemies & ~victim)
+    origin = able & move["named_squares"]
+
+    valid = (np.bitwise_count(origin) == 1) & (to & state[MOVER] == 0)
+    valid &= (victim != 0) == move["captures"]
+    valid &= _needed_naming(origin, able & ~origin) == move["names"]
     if (games := np.flatnonzero(move["rook_to"])).size:
-        rook_from, rook_to, board = move["rook_from"][games], move["rook_to"][games], state[:, games]
-        allowed = ~board[UNMOVED] & (_BIT[_E1] | _BIT[rook_from]) == 0
-        allowed &= _BETWEEN[_E1, rook_from] & occupied[games] == 0
-        for crossed in (_E1, rook_to):
-            allowed &= ~_attacked(board, crossed, enemies[games], occupied[games])
-        valid[games] &= allowed
-        state[[[ROOK], [MOVER]], games] ^= _BIT[rook_from] | _BIT[rook_to]
+        castling = move[games]
+        valid[games] &= _may_castle(state[:, games], castling)
+        state[[[ROOK], [MOVER]], games] ^= _BIT[castling["rook_from"]] | _BIT[castling["rook_to"]]
 
     state &= ~(origin | victim)
-    state[move["becomes"], everyone] |= to
+    state[move["becomes"], np.arange(len(move))] |= to
     state[MOVER] |= to
-    state[EN_PASSANT] = (to >> 8) * ((piece == PAWN) & (origin << 16 == to))
+    state[EN_PASSANT] = (to >> 8) * (by_pawn & (origin << 16 == to))
     return valid
 
 
 def replay(move_lists: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each ply index: the games still valid after it, and their states from the mover's side."""
+    """For each ply index: the games still valid after it, and their states as the mover sees."""
     lengths = move_lists.value_lengths().fill_null(0).to_numpy()
     first_move = np.cumsum(lengths) - lengths
     texts = move_lists.flatten().dictionary_encode()

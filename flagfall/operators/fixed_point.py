@@ -1,16 +1,15 @@
 """Solving for one number per row by repeated improvement, with every vector kept distributed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flagfall.functions.numeric import array_sum
-from flagfall.sources.scratch import write_through
+from flagfall.sources.scratch import carry_over
 
-_HISTORIES = {"_values": "value", "_steps": "step", "_residuals": "residual"}
-_ROUNDING_SLACK = 1e-12
+ROUNDING_SLACK = 1e-12
 
 
 class ConvergenceError(RuntimeError):
@@ -38,48 +37,53 @@ def solve_fixed_point(
     """
     if start.isEmpty():
         return start
-    trial = start.withColumns(dict.fromkeys(_HISTORIES, F.array().cast("array<double>")))
+
+    def remember(history: str, newest: Column) -> Column:
+        return F.array_prepend(F.slice(history, 1, memory - 1), newest).alias(history)
+
+    remembered = [
+        *start.columns,
+        F.col("step").alias("_step"),
+        remember("_targets", F.col("value") + F.col("step")),
+        # Residuals only steer the blend, so single precision will do.
+        remember("_residuals", F.col("residual").cast("float")),
+    ]
+    newest = F.col("_residuals")[0].cast("double")
+    metrics = [
+        F.sum("loss").alias("loss"),
+        F.max(F.abs(newest)).alias("largest"),
+        *(F.sum(newest * F.col("_residuals")[age]).alias(str(age)) for age in range(memory)),
+    ]
+    blend = array_sum(F.zip_with("_targets", "_weights", lambda target, weight: target * weight))
+
+    trial = start.withColumns(
+        {
+            "_targets": F.array_repeat(F.lit(0.0), memory),
+            "_residuals": F.array_repeat(F.lit(0.0).cast("float"), memory),
+        }
+    )
     state, products, lowest_loss, length = trial, np.empty((0, 0)), np.inf, 1.0
-    for _ in range(max_passes):
-        kept = min(len(products), memory - 1)
-        written, sums = _record(improve(trial), start.columns, kept)
+    for number in range(max_passes):
+        observation = Observation()
+        improved = improve(trial).select(*remembered, "loss").observe(observation, *metrics)
+        written, sums = carry_over(improved.drop("loss"), number), observation.get
         if sums["largest"] <= tolerance:
             return written.select(*start.columns)
-        if sums["loss"] <= lowest_loss * (1 + _ROUNDING_SLACK):
+        if sums["loss"] <= lowest_loss * (1 + ROUNDING_SLACK):
             state, lowest_loss, length = written, sums["loss"], 1.0
-            products = np.pad(products[:kept, :kept], (1, 0))
-            products[0] = products[:, 0] = [sums[f"product_{age}"] for age in range(kept + 1)]
+            products = np.pad(products, (1, 0))[:memory, :memory]
+            products[0] = products[:, 0] = [sums[str(age)] for age in range(len(products))]
+            weights = F.lit(_cancelling_weights(products).tolist())
+            trial = state.withColumn("_weights", weights).withColumn("value", blend)
         else:
             products, length = products[:1, :1], length / 2
-        weights = _cancelling_weights(products)
-        trial = state.withColumn(
-            "value", _blend("_values", weights) + _blend("_steps", length * weights)
-        )
+            trial = state.withColumn("value", F.col("value") + length * F.col("_step"))
     raise ConvergenceError(f"no solution within {tolerance} after {max_passes} passes")
 
 
-def _record(improved: DataFrame, columns: Sequence[str], kept: int) -> tuple[DataFrame, dict]:
-    histories = [
-        F.array_prepend(F.slice(history, 1, kept), F.col(newest)).alias(history)
-        for history, newest in _HISTORIES.items()
-    ]
-    residual, sums = F.col("residual"), Observation()
-    observed = improved.select(*columns, *histories, residual, "loss").observe(
-        sums,
-        F.sum("loss").alias("loss"),
-        F.max(F.abs(residual)).alias("largest"),
-        *(F.expr(f"sum(residual * _residuals[{age}]) AS product_{age}") for age in range(kept + 1)),
-    )
-    return write_through(observed.drop("residual", "loss"), "iterate"), sums.get
-
-
 def _cancelling_weights(products: np.ndarray) -> np.ndarray:
     """The weights, summing to 1, that give the shortest blend of vectors with these products."""
     scale = 1 / np.sqrt(products.diagonal())
-    cosines = products * np.outer(scale, scale) + _ROUNDING_SLACK * np.eye(len(scale))
+    cosines = products * np.outer(scale, scale) + ROUNDING_SLACK * np.eye(len(scale))
     weights = scale * np.linalg.solve(cosines, scale)
     return weights / weights.sum()
-
-
-def _blend(history: str, weights: np.ndarray) -> Column:
-    return array_sum(F.zip_with(history, F.lit(weights), lambda value, weight: value * weight))

@@ -1,6 +1,6 @@
 """General operators: stacking, late filters and size-checked broadcasts."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,9 +41,16 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     return (rows.agg(F.sum(width)).first()[0] or 0) <= max_bytes
 
 
+def broadcast_rule(
+    rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """`broadcast_if_small` for any number of frames as large as `rows`, which is measured once."""
+    return F.broadcast if fits_broadcast(rows, max_bytes) else lambda frame: frame
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows; else leave it to be shuffled."""
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+    return broadcast_rule(rows, max_bytes)(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from flagfall.functions.games import (
 )
 from flagfall.functions.movetext import EVAL_TAG
 from flagfall.functions.periods import year_of
-from flagfall.functions.ratings import rating_level
+from flagfall.functions.ratings import is_plausible, rating_level
+from flagfall.functions.time_controls import STANDARD_SPEEDS, SpeedScheme
 
 
 def analysed_games(games: DataFrame, marker: str = EVAL_TAG) -> DataFrame:
@@ -43,6 +44,11 @@ def rated_games(games: DataFrame) -> DataFrame:
     return games.where(F.col("whiteelo").isNotNull() & F.col("blackelo").isNotNull())
 
 
+def plausibly_rated_games(games: DataFrame) -> DataFrame:
+    """Games in which both ratings lie in the range that real ratings have."""
+    return games.where(is_plausible(F.col("whiteelo")) & is_plausible(F.col("blackelo")))
+
+
 def with_year(games: DataFrame) -> DataFrame:
     """Add `year` from `archive_month`. Games from elsewhere may bring a `year` of their own."""
     if "archive_month" not in games.columns and "year" in games.columns:
@@ -50,16 +56,15 @@ def with_year(games: DataFrame) -> DataFrame:
     return games.withColumn("year", year_of(F.col("archive_month")))
 
 
-def with_time_control(rows: DataFrame) -> DataFrame:
-    """Add `base` and `increment`, null if untimed, and the standard `speed`."""
+def with_time_control(rows: DataFrame, scheme: SpeedScheme = STANDARD_SPEEDS) -> DataFrame:
+    """Add `base`, `increment` and the estimated `duration`, all null if untimed, and `speed`."""
     time_control = F.col("timecontrol")
-    return rows.withColumns(
-        {
-            "base": time_controls.base_seconds(time_control),
-            "increment": time_controls.increment_seconds(time_control),
-            "speed": time_controls.time_category(time_control),
-        }
-    )
+    parsed = {
+        "base": time_controls.base_seconds(time_control),
+        "increment": time_controls.increment_seconds(time_control),
+        "duration": time_controls.estimated_seconds(time_control),
+    }
+    return rows.withColumns(parsed).withColumn("speed", scheme.speed(F.col("duration")))
 
 
 def player_appearances(games: DataFrame) -> DataFrame:

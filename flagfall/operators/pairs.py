@@ -27,27 +27,21 @@ def head_to_head(games: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def with_lead(pairs: DataFrame, players: DataFrame, measure: str) -> DataFrame:
-    """Add `lead`: the first player's `measure` in `players` less the second's."""
-    values = players.select("player", measure)
-    return (
-        pairs.join(values.toDF("first", "first_value"), "first")
-        .join(values.toDF("second", "second_value"), "second")
-        .withColumn("lead", F.col("first_value") - F.col("second_value"))
+def with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add `first_value` and `second_value` from a frame of two columns, a player and a value."""
+    return pairs.join(values.toDF("first", "first_value"), "first").join(
+        values.toDF("second", "second_value"), "second"
     )
 
 
-def sum_per_player(
-    pairs: DataFrame, shared: Mapping[str, Column], opposite: Mapping[str, Column]
-) -> DataFrame:
-    """Sums over each `player`'s pairs. The second player gets the `opposite` values negated."""
-    sign = F.col("sign")
-    return (
-        pairs.withColumns({**shared, **opposite})
-        .withColumn("sign", F.explode(F.lit([1, -1])))
-        .groupBy(F.when(sign > 0, F.col("first")).otherwise(F.col("second")).alias("player"))
-        .agg(
-            *(F.sum(name).alias(name) for name in shared),
-            *(F.sum(sign * F.col(name)).alias(name) for name in opposite),
+def both_players(shared: Mapping[str, Column], opposite: Mapping[str, Column]) -> Column:
+    """A generator of one row per `player` of a pair. The second gets `opposite` values negated."""
+
+    def row(player: str, sign: int) -> Column:
+        return F.struct(
+            F.col(player).alias("player"),
+            *(value.alias(name) for name, value in shared.items()),
+            *((sign * value).alias(name) for name, value in opposite.items()),
         )
-    )
+
+    return F.inline(F.array(row("first", 1), row("second", -1)))

@@ -22,6 +22,7 @@ from flagfall.functions.time_controls import increment_seconds
 from flagfall.operators.games import with_time_control
 
 Perspective = Literal["white", "mover"]
+LONGEST_THINK = 60
 
 
 def with_ply_arrays(games: DataFrame, stages: StageRule = STANDARD_STAGES) -> DataFrame:
@@ -169,7 +170,7 @@ def scored_plies(plies: DataFrame) -> DataFrame:
     return plies.where(F.col("eval_before").isNotNull() & F.col("eval_pawns").isNotNull())
 
 
-def within_think_time(plies: DataFrame, low: int = 0, high: int = 60) -> DataFrame:
+def within_think_time(plies: DataFrame, low: int = 0, high: int = LONGEST_THINK) -> DataFrame:
     """Plies that took `low..high` seconds, with that time as the one-second bucket `time_bin`."""
     spent = F.col("time_spent")
     return plies.where(spent.between(low, high)).withColumn("time_bin", F.floor(spent))

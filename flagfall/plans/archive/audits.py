@@ -11,6 +11,8 @@ from flagfall.operators.frames import filter_parsed, spread
 from flagfall.operators.replay import valid_move_count
 from flagfall.sources.tables import load_games
 
+_USUAL_MOVES = 100
+
 
 def game_key_audit(games: DataFrame) -> DataFrame:
     """Game ids that several rows share, and whether those rows are copies or different games.
@@ -44,8 +46,11 @@ def game_key_audit(games: DataFrame) -> DataFrame:
 
 
 def _out_of_step(ply: Column, index: Column) -> Column:
+    """Nearly all plies begin exactly like ` 12... `, which is quicker to test than a pattern."""
+    usual = "|".join(f" {number}. | {number}... " for number in range(1, _USUAL_MOVES + 1))
+    begins_as_usual = ply.startswith(F.get(F.split(F.lit(usual), r"\|"), index)).eqNullSafe(True)
     expected = F.concat(move_number(index).cast("string"), by_side(index, ".", "..."))
-    return F.regexp_extract(ply, r"^\s*(\d+\.+)", 1) != expected
+    return ~begins_as_usual & (F.regexp_extract(ply, r"^\s*(\d+\.+)", 1) != expected)
 
 
 def movetext_audit(games: DataFrame) -> DataFrame:
@@ -70,11 +75,8 @@ def movetext_audit(games: DataFrame) -> DataFrame:
 
 def move_legality_audit(games: DataFrame) -> DataFrame:
     """Games with a move that is illegal or not in standard notation, and the first such move."""
-    replayed = (
-        spread(games.select("site", "archive_month", "moves"))
-        .withColumn("moves", move_list(F.col("moves")))
-        .withColumn("n_valid", valid_move_count(F.col("moves")))
-    )
+    listed = games.select("site", "archive_month", move_list(F.col("moves")).alias("moves"))
+    replayed = listed.withColumn("n_valid", valid_move_count(F.col("moves")))
     return filter_parsed(replayed, F.col("n_valid") < F.array_size("moves")).select(
         "site",
         "archive_month",
@@ -85,12 +87,15 @@ def move_legality_audit(games: DataFrame) -> DataFrame:
 
 
 def run_game_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game ids that more than one row has, and whether those rows are mere copies."""
     return game_key_audit(load_games(spark, data_dir))
 
 
 def run_movetext_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games whose plies are out of step with their move numbers, and so go to the wrong side."""
     return movetext_audit(load_games(spark, data_dir))
 
 
 def run_move_legality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return move_legality_audit(load_games(spark, data_dir))
+    """Games that cannot be played through under the rules, with the move that fails."""
+    return move_legality_audit(spread(load_games(spark, data_dir)))

@@ -55,6 +55,7 @@ def deduplicate_archive(
 
 
 def run_archive_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the richest copy of each game, and describe the copies that were kept."""
     tables = deduplicate_archive(load_games(spark, data_dir), scratch_folder(spark, "unique"))
     return tables.read(ACCEPTED).select(
         "site",

@@ -36,5 +36,6 @@ def ingest_pgn(dumps: DataFrame, root: str) -> ScreenedTables:
 
 
 def run_pgn_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the games found in raw PGN exports by month, quarantine the rest, and return them."""
     tables = ingest_pgn(load_pgn_dumps(spark, data_dir), scratch_folder(spark, "ingested"))
     return tables.read(ACCEPTED).select(*_RECORD_KEY, *GAMES.names)

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.games import known
+from flagfall.functions.games import known, start_seconds, utc_day
 from flagfall.functions.movetext import CLOCK_TAG, has_eval, is_analysed, mentions, movetext_length
-from flagfall.functions.periods import ALL_TIME, year_label
+from flagfall.functions.periods import ALL_TIME, month_number, year_label, year_of
+from flagfall.operators.aggregates import group_share
 from flagfall.operators.frames import stack
-from flagfall.operators.games import with_time_control
+from flagfall.operators.games import with_time_control, with_year
 from flagfall.sources.archive import MonthlyArchive, write_by_month
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import load_games
@@ -66,11 +67,38 @@ def eval_coverage(games: DataFrame) -> DataFrame:
     )
 
 
+def filing_lag(games: DataFrame) -> DataFrame:
+    """Each year's games by the calendar months between their start and the month they are filed in.
+
+    The reports go by the filing month, so `n_other_year` games are reported under a year they were
+    not played in. `months_late` is null for games without a readable start.
+    """
+    played = F.date_from_unix_date(utc_day(start_seconds(F.col("utcdate"), F.col("utctime"))))
+    months_late = month_number(F.col("archive_month")) - month_number(F.col("played"))
+    return (
+        with_year(games)
+        .withColumn("played", played.cast("string"))
+        .groupBy("year", months_late.alias("months_late"))
+        .agg(
+            F.count("*").alias("n_games"),
+            F.count_if(year_of(F.col("played")) != F.col("year")).alias("n_other_year"),
+        )
+        .withColumn("year_share", group_share("n_games", "year"))
+    )
+
+
+def run_filing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after they were played each year's games were filed."""
+    return filing_lag(load_games(spark, data_dir))
+
+
 def run_archive_period_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the games month by month, and count what each way of reading them finds."""
     root = scratch_folder(spark, "archive")
     write_by_month(load_games(spark, data_dir), root)
     return period_inventory(MonthlyArchive(spark, root))
 
 
 def run_eval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many games of each month and speed have the evals and clocks that analyses need."""
     return eval_coverage(load_games(spark, data_dir))

@@ -119,6 +119,7 @@ class RevisableArchive:
 
 
 def run_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the games by month, merge their revisions, and return the merged archive."""
     archive = RevisableArchive.create(load_games(spark, data_dir), scratch_folder(spark, "archive"))
     archive.merge(load_revisions(spark, data_dir))
     return archive.read()

@@ -53,5 +53,6 @@ def verdicts_by_month(judged: DataFrame) -> DataFrame:
 
 
 def run_archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the games into a clean table and a quarantine, and count each month's verdicts."""
     as_stored = spark.read.parquet(table_path(data_dir, "games"))
     return verdicts_by_month(validate_archive(as_stored, scratch_folder(spark, "validated")).read())

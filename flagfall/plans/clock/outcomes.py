@@ -27,10 +27,13 @@ def time_trouble_outcomes(games: DataFrame) -> DataFrame:
 
     Only finished, timed games in which both sides show a clock count.
     """
-    lowest = {"in_trouble": own("clocks"), "opponent_in_trouble": opposing("clocks")}
+    lowest = {
+        "in_trouble": F.array_min(own("clocks")),
+        "opponent_in_trouble": F.array_min(opposing("clocks")),
+    }
     games = with_ply_arrays(with_time_control(timed_games(finished_games(games))))
     sides = rated_appearances(games).withColumns(
-        {name: in_time_trouble(F.array_min(clocks), F.col("base")) for name, clocks in lowest.items()}
+        {name: in_time_trouble(clock, F.col("base")) for name, clock in lowest.items()}
     )
     both_clocked = F.col("in_trouble").isNotNull() & F.col("opponent_in_trouble").isNotNull()
     lost_on_time = (F.col("score") == 0) & (F.col("termination") == TIME_FORFEIT)
@@ -59,8 +62,9 @@ def time_forfeits_by_eval(games: DataFrame, margin: float = 2.0) -> DataFrame:
         & result.isin(WHITE_WINS, BLACK_WINS)
         & rating.isNotNull()
     )
-    judged = F.filter(ply_texts(F.col("moves")), lambda x: x.rlike(f"{EVAL_PATTERN}|{MATE_PATTERN}"))
-    lead = F.col("lead")
+    any_score = f"{EVAL_PATTERN}|{MATE_PATTERN}"
+    judged = F.filter(ply_texts(F.col("moves")), lambda text: text.rlike(any_score))
+    white_lead, lead = F.coalesce(eval_pawns(last), mate_sign(last) * margin), F.col("lead")
     standing = (
         F.when(lead >= margin, "winning")
         .when(lead <= -margin, "losing")
@@ -70,7 +74,7 @@ def time_forfeits_by_eval(games: DataFrame, margin: float = 2.0) -> DataFrame:
     return (
         with_time_control(analysed_games(forfeits))
         .withColumn("last_judged", F.try_element_at(judged, F.lit(-1)))
-        .withColumn("lead", side_sign(loser) * F.coalesce(eval_pawns(last), mate_sign(last) * margin))
+        .withColumn("lead", side_sign(loser) * white_lead)
         .groupBy(rating_level(rating).alias("rating_level"), "speed", standing.alias("standing"))
         .agg(F.count("*").alias("n_games"))
         .withColumn("forfeit_share", group_share("n_games", "rating_level", "speed"))
@@ -78,8 +82,10 @@ def time_forfeits_by_eval(games: DataFrame, margin: float = 2.0) -> DataFrame:
 
 
 def run_time_trouble_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores and losses on time by which of the two sides got into time trouble."""
     return time_trouble_outcomes(load_games(spark, data_dir))
 
 
 def run_time_forfeits_by_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Losses on time by whether the loser was winning, level or lost."""
     return time_forfeits_by_eval(load_games(spark, data_dir))

@@ -32,7 +32,7 @@ def blunders_by_clock_left(games: DataFrame) -> DataFrame:
 
 
 def increment_effect(games: DataFrame) -> DataFrame:
-    """Blunder rates without and with an increment, wherever base time, level and stage have both."""
+    """Blunder rates without and with an increment, where base time, level and stage have both."""
     gains_time, blunder = F.col("increment") > 0, F.col("is_blunder").cast("int")
     return (
         leveled_plies(timed_games(analysed_games(games)))
@@ -102,16 +102,20 @@ def time_scrambles(games: DataFrame, below_seconds: int = 10, min_moves: int = 3
 
 
 def run_blunders_by_clock_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blunder rate and accuracy by the time the mover had left."""
     return blunders_by_clock_left(load_games(spark, data_dir))
 
 
 def run_increment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blunder rates with and without an increment, all else being equal."""
     return increment_effect(load_games(spark, data_dir))
 
 
 def run_blunder_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a blunder is met by a blunder, for quick and for slow replies."""
     return blunder_replies(load_games(spark, data_dir))
 
 
 def run_time_scrambles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of three or more moves that a side made with under ten seconds left."""
     return time_scrambles(load_games(spark, data_dir))

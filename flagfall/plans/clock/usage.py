@@ -38,4 +38,5 @@ def think_time_by_move_number(games: DataFrame) -> DataFrame:
 
 
 def run_think_time_by_move_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median and 90th percentile of thinking time at each move number."""
     return think_time_by_move_number(load_games(spark, data_dir))

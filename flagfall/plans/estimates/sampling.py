@@ -48,4 +48,5 @@ def sampled_accuracy_estimate(
 
 
 def run_sampled_accuracy_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean accuracy per level with a 95% interval, from one game in ten."""
     return sampled_accuracy_estimate(load_games(spark, data_dir))

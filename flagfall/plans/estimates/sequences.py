@@ -60,4 +60,5 @@ def _count_runs(
 
 
 def run_frequent_move_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commonest runs of three moves, with counts of bounded error."""
     return frequent_move_sequences(load_games(spark, data_dir))

@@ -75,14 +75,17 @@ def approx_stage_game_counts(games: DataFrame) -> DataFrame:
 
 
 def run_approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store monthly player sketches, and estimate active players for any period from them."""
     root = scratch_folder(spark, "activity-sketches")
     save_activity_sketches(load_games(spark, data_dir), root)
     return approx_active_players(spark, root)
 
 
 def run_approx_accuracy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated low quantiles and median of accuracy per level and second of thinking."""
     return approx_accuracy_quantiles(load_games(spark, data_dir))
 
 
 def run_approx_stage_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of different games in each cell of the stage report."""
     return approx_stage_game_counts(load_games(spark, data_dir))

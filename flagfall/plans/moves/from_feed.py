@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.feed import delay_seconds, is_on_time
 from flagfall.functions.games import side_name
 from flagfall.operators.plies import Perspective, annotate_plies, with_accuracy
 from flagfall.operators.ply_table import newest_plies, with_game_stage, with_previous_plies
@@ -37,9 +38,37 @@ def ply_table_stages(messages: DataFrame) -> DataFrame:
     )
 
 
+def feed_health(messages: DataFrame) -> DataFrame:
+    """Per hour in which plies first arrived: how many were resent, corrected or never on time.
+
+    A ply's delay is that of its quickest message.
+    """
+    version, delay = F.xxhash64(F.coalesce("move_text", F.lit(""))), F.col("delay")
+    plies = messages.groupBy("site", "move_index").agg(
+        F.min("received_at").alias("first_received"),
+        F.count("*").alias("n_messages"),
+        (F.min(version) != F.max(version)).alias("corrected"),
+        F.min(delay_seconds(F.col("played_at"), F.col("received_at"))).alias("delay"),
+    )
+    return plies.groupBy(F.window("first_received", "1 hour")["start"].alias("hour_start")).agg(
+        F.count("*").alias("n_plies"),
+        F.sum("n_messages").alias("n_messages"),
+        F.count_if("corrected").alias("n_corrected"),
+        F.count_if(~is_on_time(delay)).alias("n_never_on_time"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
+def run_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resent, corrected and late plies of the live feed, hour by hour."""
+    return feed_health(load_live_plies(spark, data_dir))
+
+
 def run_ply_table_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thinking time and accuracy for the recorded feed, which has one row per move."""
     return ply_table_accuracy(load_live_plies(spark, data_dir))
 
 
 def run_ply_table_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts and the stage for the recorded feed, which has one row per move."""
     return ply_table_stages(load_live_plies(spark, data_dir))

@@ -92,16 +92,20 @@ def side_movetext_blunders(games: DataFrame) -> DataFrame:
 
 
 def run_ply_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notation, capture and king flags, eval and clock of every commented move."""
     return ply_annotations(load_games(spark, data_dir))
 
 
 def run_move_facts_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the move table as Parquet and as CSV, and return it as stored."""
     return export_move_facts(load_games(spark, data_dir), scratch_folder(spark, "move-facts"))
 
 
 def run_staged_move_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move table with each ply's stage and year."""
     return move_facts(load_games(spark, data_dir), stages=True)
 
 
 def run_side_movetext_blunders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's own movetext and `??` count in every analysed game."""
     return side_movetext_blunders(load_games(spark, data_dir))

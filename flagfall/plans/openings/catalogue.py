@@ -94,4 +94,5 @@ def opening_performance(
 
 
 def run_opening_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games, White's score and blunders for each opening of the catalogue."""
     return opening_performance(load_games(spark, data_dir), load_openings(spark, data_dir))

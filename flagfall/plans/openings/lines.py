@@ -1,6 +1,6 @@
 """Move orders that many games share."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.games import BLACK_WINS, DRAW, WHITE_WINS, by_side, white_score
@@ -13,19 +13,23 @@ from flagfall.operators.games import analysed_games
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import load_games
 
+_RESULTS = {"n_white_wins": WHITE_WINS, "n_draws": DRAW, "n_black_wins": BLACK_WINS}
+
 
 def opening_tree(games: DataFrame, min_games: int = 5, first_depth: int = 16) -> DataFrame:
     """Every line, of any length, that at least `min_games` games begin with, and its results.
 
     Nearly all long lines are played once, and unfolding them all would shuffle text quadratic in
     a game's length. So the tree grows in passes: the first counts lines of up to `first_depth`
-    moves, and each further one doubles the depth for just the games still on a shared line.
+    moves, and each further one doubles the depth for just the games still on a shared line,
+    with copies of a game merged into one row.
     """
     line, depth = F.col("line"), F.col("depth")
     listed = games.select(move_list(F.col("moves")).alias("move_list"), "result").select(
         F.array_join("move_list", " ").alias("moves"),
         F.array_size("move_list").alias("n_moves"),
-        "result",
+        F.lit(1).alias("n_games"),
+        *(F.col("result").eqNullSafe(text).cast("int").alias(n) for n, text in _RESULTS.items()),
     )
     on_shared_line = materialize(listed).where(F.col("n_moves") > 0)
     levels, low, high = [], 0, first_depth
@@ -38,6 +42,8 @@ def opening_tree(games: DataFrame, min_games: int = 5, first_depth: int = 16) ->
         longer = on_shared_line.where(F.col("n_moves") > high)
         on_shared_line = materialize(
             longer.join(broadcast_if_small(frontier), reaches_frontier, "left_semi")
+            .groupBy("moves", "n_moves")
+            .agg(*_tallies())
         )
         low, high = high + 1, 2 * high
 
@@ -62,19 +68,18 @@ def opening_tree(games: DataFrame, min_games: int = 5, first_depth: int = 16) ->
     )
 
 
+def _tallies() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_games", *_RESULTS)]
+
+
 def _shared_lines(games: DataFrame, low: int, high: int, min_games: int) -> DataFrame:
     """The shared lines of `low..high` moves. The line of no moves is the root of the tree."""
-    result = F.col("result")
     line = F.call_function("substring_index", F.col("moves"), F.lit(" "), F.col("depth"))
+    depths = F.sequence(F.lit(low), F.least("n_moves", F.lit(high)))
     return (
-        games.withColumn("depth", F.explode(F.sequence(F.lit(low), F.least("n_moves", F.lit(high)))))
+        games.withColumn("depth", F.explode(depths))
         .groupBy(line.alias("line"), "depth")
-        .agg(
-            F.count("*").alias("n_games"),
-            F.count_if(result == WHITE_WINS).alias("n_white_wins"),
-            F.count_if(result == DRAW).alias("n_draws"),
-            F.count_if(result == BLACK_WINS).alias("n_black_wins"),
-        )
+        .agg(*_tallies())
         .where(F.col("n_games") >= min_games)
     )
 
@@ -109,8 +114,10 @@ def opening_traps(games: DataFrame, top: int = 50) -> DataFrame:
 
 
 def run_opening_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results of every line that five or more games begin with, for an opening explorer."""
     return opening_tree(load_games(spark, data_dir))
 
 
 def run_opening_traps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty lines per level that most often end in a game's first blunder."""
     return opening_traps(load_games(spark, data_dir))

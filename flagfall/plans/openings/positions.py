@@ -21,7 +21,7 @@ def position_frequency(games: DataFrame, min_games: int = 5) -> DataFrame:
     same_turn = by_side(index, F.col("after_white"), F.col("after_black"))
     first_visit = F.array_position(same_turn, F.col("board")) == move_number(index)
     reply = F.when(depth < F.array_size("boards"), F.rtrim(F.get("move_list", depth), F.lit("+#")))
-    replayed = with_boards(spread(games.select("moves", "result"))).withColumns(
+    replayed = with_boards(games).withColumns(
         {
             "score": white_score(F.col("result")),
             "after_white": F.filter("boards", lambda _, at: at % 2 == 0),
@@ -62,4 +62,5 @@ def position_frequency(games: DataFrame, min_games: int = 5) -> DataFrame:
 
 
 def run_position_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return position_frequency(load_games(spark, data_dir))
+    """Positions that five or more games reach, by any move order."""
+    return position_frequency(spread(load_games(spark, data_dir)))

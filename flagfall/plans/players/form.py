@@ -98,7 +98,7 @@ def accuracy_outliers(
     """Each player's accuracy beside that of all plies at the same speeds and 200-point ratings.
 
     A player is `flagged` whose accuracy exceeds the peers' by more than `min_excess` points and
-    more than `min_errors` standard errors. This is a screen for review, not proof of anything.
+    more than `min_errors` standard errors. That is a reason to look closer, not proof of anything.
     """
     peer_group, n = ["band", "speed"], F.col("n")
     cells = materialize(
@@ -136,12 +136,15 @@ def accuracy_outliers(
 
 
 def run_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's accuracy per day and over the last thirty days."""
     return player_form(load_games(spark, data_dir))
 
 
 def run_session_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores and blunder rates by a game's place in its sitting and after a loss."""
     return session_fatigue(load_games(spark, data_dir))
 
 
 def run_accuracy_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players' accuracy beside their peers', flagging those who are far ahead."""
     return accuracy_outliers(load_games(spark, data_dir))

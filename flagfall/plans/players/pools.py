@@ -11,7 +11,7 @@ from flagfall.sources.tables import load_games
 
 
 def rating_pools(games: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Per year and speed, each player's pool, named after its lowest player, and the pool's size."""
+    """Per year and speed, each player's pool, named after its lowest player, and its size."""
     nodes = [F.concat_ws(" ", "year", "speed", side).alias(side) for side in ("white", "black")]
     edges = pairings(with_time_control(with_year(games))).select(nodes)
     parts = F.split("node", " ", 3)
@@ -30,4 +30,5 @@ def rating_pools(games: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> Da
 
 
 def run_rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pools of players that games connect, per year and speed."""
     return rating_pools(load_games(spark, data_dir))

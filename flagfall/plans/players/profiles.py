@@ -65,8 +65,10 @@ def level_transitions(games: DataFrame) -> DataFrame:
 
 
 def run_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's title, record, opponents, ratings and usual speed."""
     return player_profiles(load_games(spark, data_dir), load_accounts(spark, data_dir))
 
 
 def run_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players who rise, fall, stay or stop between one year and the next."""
     return level_transitions(load_games(spark, data_dir))

@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flagfall.functions.ratings import STARTING_RATING, expected_score
-from flagfall.operators.pairs import head_to_head, sum_per_player, with_lead
+from flagfall.operators.frames import broadcast_rule
+from flagfall.operators.pairs import both_players, head_to_head, with_values
 from flagfall.sources.files import join_path, make_folder
 from flagfall.sources.scratch import scratch_folder, write_through
 from flagfall.sources.tables import load_games
 
-_STANDING = "player string, n_games bigint, rating_before double, rating_after double"
+_HISTORY = (
+    "player string, archive_month string, n_games bigint, rating_before double, rating_after double"
+)
 
 
 def monthly_rating_replay(
@@ -22,7 +24,7 @@ def monthly_rating_replay(
     share the weight of that many, so a very busy account cannot overshoot.
 
     Months depend on each other and take one pass each, which reads only that month's pairs and
-    writes everyone's standing for the next.
+    stores everyone's standing for the next.
     """
     spark = games.sparkSession
     pairs = write_through(
@@ -33,26 +35,33 @@ def monthly_rating_replay(
     )
     months = sorted(pairs.agg(F.collect_set("archive_month")).first()[0])
 
-    n, rating = F.col("n_games"), F.col("rating_after")
-    surplus = {"surplus": F.col("points") - n * expected_score(F.col("lead"))}
-    gain = k_factor * F.col("surplus") / F.greatest(F.lit(1.0), n / full_weight_games)
-    updated = [rating.alias("rating_before"), F.coalesce(rating + gain, rating).alias("rating_after")]
+    lead = F.col("first_value") - F.col("second_value")
+    surplus = F.col("points") - F.col("n_games") * expected_score(lead)
+    sides = both_players({"n_games": F.col("n_games")}, {"surplus": surplus})
+    n, before = F.sum("n_games"), F.max("rating_after")
+    gain = k_factor * F.sum("surplus") / F.greatest(F.lit(1.0), n / full_weight_games)
+    standing = [
+        n.alias("n_games"),
+        before.alias("rating_before"),
+        F.coalesce(before + gain, before).alias("rating_after"),
+    ]
 
     players = pairs.select(F.explode(F.array("first", "second")).alias("player")).distinct()
-    standings = write_through(players.withColumn("rating_after", F.lit(STARTING_RATING)), "players")
-    root, schema = scratch_folder(spark, "standings"), StructType.fromDDL(_STANDING)
+    ratings = write_through(players.withColumn("rating_after", F.lit(STARTING_RATING)), "players")
+    distribute, reader = broadcast_rule(ratings), spark.read.schema(ratings.schema)
+    root = scratch_folder(spark, "standings")
     make_folder(spark, root)
     for month in months:
-        played = with_lead(pairs.where(F.col("archive_month") == month), standings, "rating_after")
-        results = sum_per_player(played, {"n_games": n}, surplus)
+        played = with_values(pairs.where(F.col("archive_month") == month), distribute(ratings))
+        everyone = played.select(sides).unionByName(ratings, allowMissingColumns=True)
         path = join_path(root, f"archive_month={month}")
-        everyone = standings.select("player", rating).join(results, "player", "left")
-        everyone.select("player", n, *updated).write.parquet(path)
-        standings = spark.read.schema(schema).parquet(path)
+        everyone.groupBy("player").agg(*standing).write.parquet(path)
+        ratings = reader.parquet(path)
 
-    history = spark.read.schema(f"{_STANDING}, archive_month string").parquet(root)
-    return history.where(n.isNotNull()).select("player", "archive_month", *schema.names[1:])
+    history = spark.read.schema(_HISTORY).parquet(root).where(F.col("n_games").isNotNull())
+    return history.select("player", "archive_month", "n_games", "rating_before", "rating_after")
 
 
 def run_monthly_rating_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo ratings worked out afresh from the results, month by month."""
     return monthly_rating_replay(load_games(spark, data_dir))

@@ -1,7 +1,8 @@
 """Ranking players from all results at once, without the site's own ratings.
 
 Games are summed per pair of players once. Each pass then joins the pairs with the players' current
-values; Spark broadcasts those while they are small and otherwise splits a hot player's partition.
+values, which are broadcast if their measured size allows. Otherwise the join is shuffled, and
+adaptive execution splits a hot player's partition.
 """
 
 import math
@@ -13,8 +14,9 @@ from flagfall.functions.games import BLACK_WINS, WHITE_WINS, white_score
 from flagfall.functions.numeric import log_loss, logistic
 from flagfall.functions.ratings import POINTS_PER_TENFOLD_ODDS, STARTING_RATING
 from flagfall.operators.fixed_point import solve_fixed_point
+from flagfall.operators.frames import broadcast_rule
 from flagfall.operators.games import pairings
-from flagfall.operators.pairs import head_to_head, sum_per_player, with_lead
+from flagfall.operators.pairs import both_players, head_to_head, with_values
 from flagfall.sources.scratch import write_through
 from flagfall.sources.tables import load_games
 
@@ -25,23 +27,37 @@ def player_strength_fit(games: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     The prior makes the solution unique, also for unbeaten players and separate pools.
     """
     pairs = write_through(head_to_head(games), "pairs")
-    n, points, lead, strength = F.col("n_games"), F.col("points"), F.col("lead"), F.col("value")
+    n, points, strength = F.col("n_games"), F.col("points"), F.col("value")
+    start = write_through(
+        pairs.select(both_players({"n_games": n}, {}))
+        .groupBy("player")
+        .agg(F.sum(n).alias("n_games"), F.lit(0.0).alias("value")),
+        "players",
+    )
+    distribute = broadcast_rule(start.select("player", strength))
+
+    lead = F.col("first_value") - F.col("second_value")
     chance = logistic(lead)
-    shared = {"curvature": n * chance * (1 - chance), "misfit": n * log_loss(lead, points / n) / 2}
-    opposite = {"surplus": points - n * chance}
-    pull, stiffness = F.col("surplus") - strength, F.col("curvature") + 1
-    newton = {
-        "step": pull / stiffness,
-        "residual": pull / F.sqrt(stiffness),
-        "loss": F.col("misfit") + strength**2 / 2,
+    terms = {
+        "surplus": points - n * chance,
+        "curvature": n * chance * (1 - chance),
+        "misfit": n * log_loss(lead, points / n) / 2,
+    }
+    surplus, curvature, misfit = map(F.col, terms)
+    sides = both_players({"curvature": curvature, "misfit": misfit}, {"surplus": surplus})
+    totals = [F.sum(name).alias(name) for name in terms]
+    newton_step = {
+        "step": (surplus - strength) / (curvature + 1),
+        "residual": (surplus - strength) / F.sqrt(curvature + 1),
+        "loss": misfit + strength**2 / 2,
     }
 
     def improve(players: DataFrame) -> DataFrame:
-        sums = sum_per_player(with_lead(pairs, players, "value"), shared, opposite)
-        return players.join(sums, "player", "left").withColumns(newton)
+        judged = with_values(pairs, distribute(players.select("player", strength)))
+        sums = judged.withColumns(terms).select(sides).groupBy("player").agg(*totals)
+        return players.join(sums.hint("shuffle_hash"), "player", "left").withColumns(newton_step)
 
-    start = sum_per_player(pairs, {"n_games": n}, {}).withColumn("value", F.lit(0.0))
-    fitted = solve_fixed_point(write_through(start, "players"), improve, tolerance)
+    fitted = solve_fixed_point(start, improve, tolerance)
     rating = STARTING_RATING + strength * POINTS_PER_TENFOLD_ODDS / math.log(10)
     return fitted.select("player", "n_games", rating.alias("fitted_rating"))
 
@@ -62,34 +78,39 @@ def player_win_rank(games: DataFrame, damping: float = 0.85, tolerance: float =
         .count(),
         "defeats",
     )
-    step = 1 + damping * F.coalesce("inflow", F.lit(0.0)) - rank
-    power_step = {"step": step, "residual": step / F.sqrt(1 + F.col("n_wins")), "loss": F.abs(step)}
-    share = [F.col("player").alias("loser"), F.try_divide(rank, "n_losses").alias("share")]
-    inflow = F.sum(F.col("count") * F.col("share")).alias("inflow")
-
-    def improve(players: DataFrame) -> DataFrame:
-        flows = defeats.join(players.select(share), "loser").withColumnRenamed("winner", "player")
-        inflows = flows.groupBy("player").agg(inflow)
-        return players.join(inflows, "player", "left").withColumns(power_step)
 
     def record(name: str, wins: Column, losses: Column) -> Column:
         return F.struct(F.col(name).alias("player"), wins.alias("wins"), losses.alias("losses"))
 
     n, none = F.col("count"), F.lit(0).cast("long")
-    start = (
+    start = write_through(
         defeats.select(F.inline(F.array(record("winner", n, none), record("loser", none, n))))
         .groupBy("player")
         .agg(F.sum("wins").alias("n_wins"), F.sum("losses").alias("n_losses"))
-        .withColumn("value", F.lit(1.0))
+        .withColumn("value", F.lit(1.0)),
+        "players",
     )
-    ranked = solve_fixed_point(write_through(start, "players"), improve, tolerance)
+    share = [F.col("player").alias("loser"), F.try_divide(rank, "n_losses").alias("share")]
+    distribute = broadcast_rule(start.select(share))
+
+    winner, inflow = F.col("winner").alias("player"), F.sum(n * F.col("share")).alias("inflow")
+    step = 1 + damping * F.coalesce("inflow", F.lit(0.0)) - rank
+    power_step = {"step": step, "residual": step / F.sqrt(1 + F.col("n_wins")), "loss": F.abs(step)}
+
+    def improve(players: DataFrame) -> DataFrame:
+        flows = defeats.join(distribute(players.select(share)), "loser").groupBy(winner).agg(inflow)
+        return players.join(flows.hint("shuffle_hash"), "player", "left").withColumns(power_step)
+
+    ranked = solve_fixed_point(start, improve, tolerance)
     total = ranked.select(F.sum(rank)).scalar()
     return ranked.select("player", "n_wins", "n_losses", (rank / total).alias("win_rank"))
 
 
 def run_player_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per player, fitted to all results together."""
     return player_strength_fit(load_games(spark, data_dir))
 
 
 def run_player_win_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A PageRank of the players, in which beating a highly ranked player counts more."""
     return player_win_rank(load_games(spark, data_dir))

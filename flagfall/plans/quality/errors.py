@@ -53,8 +53,10 @@ def mark_eval_agreement(games: DataFrame) -> DataFrame:
 
 
 def run_blunder_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blunders per hundred moves by year, level, speed and stage, with every subtotal."""
     return blunder_rate_cube(load_games(spark, data_dir))
 
 
 def run_mark_eval_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves by the grade of their written mark and the grade of their eval drop."""
     return mark_eval_agreement(load_games(spark, data_dir))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.games import side_sign, white_score
 from flagfall.functions.plies import mate_sign
-from flagfall.functions.ratings import expected_score, game_level, is_plausible
+from flagfall.functions.ratings import expected_score, game_level
 from flagfall.functions.stages import stage_at
 from flagfall.operators.frames import filter_parsed
 from flagfall.operators.games import (
     analysed_games,
     finished_games,
+    plausibly_rated_games,
     rated_appearances,
     rated_games,
     with_time_control,
@@ -75,8 +76,7 @@ def rating_gap_outcomes(games: DataFrame, step: int = 50) -> DataFrame:
     gap, score = F.col("whiteelo") - F.col("blackelo"), white_score(F.col("result"))
     upset = ((gap < 0) & (score == 1)) | ((gap > 0) & (score == 0))
     return (
-        with_time_control(finished_games(games))
-        .where(is_plausible(F.col("whiteelo")) & is_plausible(F.col("blackelo")))
+        with_time_control(finished_games(plausibly_rated_games(games)))
         .groupBy("speed", (F.floor(gap / step) * step).cast("int").alias("gap_from"))
         .agg(
             F.count("*").alias("n_games"),
@@ -89,12 +89,15 @@ def rating_gap_outcomes(games: DataFrame, step: int = 50) -> DataFrame:
 
 
 def run_win_percent_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winning chances predicted from the eval beside the real scores, per level."""
     return win_percent_calibration(load_games(spark, data_dir))
 
 
 def run_advantage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of clearly winning positions, by level, speed and stage."""
     return advantage_conversion(load_games(spark, data_dir))
 
 
 def run_rating_gap_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores, draws and upsets beside the Elo expectation, by rating gap and speed."""
     return rating_gap_outcomes(load_games(spark, data_dir))

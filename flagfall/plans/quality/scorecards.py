@@ -33,11 +33,11 @@ def game_scorecards(games: DataFrame) -> DataFrame:
 
 def turning_points(games: DataFrame) -> DataFrame:
     """The ply of each analysed game that cost its mover most; of equal ones, the first."""
-    index, largest = F.col("move_index"), F.col("win_drop")
+    index, largest = F.col("move_index"), F.col("largest")
     costs = (
         with_ply_changes(with_ply_arrays(analysed_games(games)))
         .withColumn("costs", F.transform("win_drops", lambda drop, at: drop * side_sign(at)))
-        .withColumn("win_drop", F.array_max("costs"))
+        .withColumn("largest", F.array_max("costs"))
     )
     costliest = indexes_where(F.col("costs"), lambda cost, _: cost >= largest - _EQUAL_DROPS)
     return (
@@ -48,7 +48,7 @@ def turning_points(games: DataFrame) -> DataFrame:
             index,
             side_name(index).alias("side"),
             move_notation(F.get("ply_texts", index)).alias("move_notation"),
-            largest,
+            F.get("costs", index).alias("win_drop"),
             F.get("clocks", index).alias("clock_seconds"),
             (F.get("clocks", index - 2) - F.get("clocks", index)).alias("time_spent"),
             stage_at(index, F.col("middle_from"), F.col("end_from")).alias("game_stage"),
@@ -57,8 +57,10 @@ def turning_points(games: DataFrame) -> DataFrame:
 
 
 def run_game_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, centipawn loss and error counts of both sides of every analysed game."""
     return game_scorecards(load_games(spark, data_dir))
 
 
 def run_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The move that cost most winning chances in every analysed game."""
     return turning_points(load_games(spark, data_dir))

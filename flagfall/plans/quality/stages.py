@@ -23,7 +23,9 @@ def stage_lengths(games: DataFrame, rule: StageRule = STANDARD_STAGES) -> DataFr
     n_plies, first, stop = F.col("n_plies"), F.col("first_index"), F.col("stop_index")
     edges = (F.lit(0), F.least("middle_from", "end_from", n_plies), F.least("end_from", n_plies))
     spans = [
-        F.struct(F.lit(name).alias("game_stage"), low.alias("first_index"), high.alias("stop_index"))
+        F.struct(
+            F.lit(name).alias("game_stage"), low.alias("first_index"), high.alias("stop_index")
+        )
         for name, low, high in zip(STAGES, edges, (*edges[1:], n_plies))
     ]
     group = ("year", "speed", "game_stage")
@@ -57,7 +59,7 @@ def stage_vs_material(games: DataFrame, rule: StageRule = STANDARD_STAGES) -> Da
     """
     moves, board = F.col("move_list"), F.col("board")
     games = (
-        with_boards(spread(games.select("moves")))
+        with_boards(games)
         .withColumn("captures", indexes_where(moves, lambda move, _: is_capture(move)))
         .withColumn("king_moves", indexes_where(moves, lambda move, _: is_king_move(move)))
         .withColumn("middle_from", rule.middle_from(F.col("captures")))
@@ -79,8 +81,10 @@ def stage_vs_material(games: DataFrame, rule: StageRule = STANDARD_STAGES) -> Da
 
 
 def run_stage_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each stage is reached, where it begins, how long it lasts and what ends in it."""
     return stage_lengths(load_games(spark, data_dir))
 
 
 def run_stage_vs_material(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_vs_material(load_games(spark, data_dir))
+    """How many pieces and pawns really stand on the board in each stage."""
+    return stage_vs_material(spread(load_games(spark, data_dir)))

@@ -137,18 +137,22 @@ ACCURACY_BY_STAGE = Report(
 
 
 def run_accuracy_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return each period's accuracy per second of thinking, in three bands."""
     return ACCURACY_BY_TIME.run(spark, data_dir)
 
 
 def run_accuracy_by_time_200(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return accuracy per second of thinking, in 200-point bands."""
     return ACCURACY_BY_TIME_200.run(spark, data_dir)
 
 
 def run_accuracy_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return accuracy per second of thinking for each year, level and stage."""
     return ACCURACY_BY_STAGE.run(spark, data_dir)
 
 
 def run_accuracy_by_stage_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage report judged from the mover's side, with increments and real game counts."""
     return accuracy_by_stage(
         load_games(spark, data_dir), perspective="mover", add_increment=True, distinct_games=True
     )

@@ -103,7 +103,7 @@ def _manifest(spark: SparkSession, output_dir: str) -> list[dict]:
 
 
 def run_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill in two runs: one that stops after the first year, and one that resumes."""
+    """Backfill four reports for all years, stopping after the first and resuming; the manifest."""
     source, output_dir = table_path(data_dir, "games"), scratch_folder(spark, "backfill")
     years = archived_years(open_games(spark, source))
     backfill_reports(spark, source, years[:1], output_dir)

@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.movetext import EVAL_WORD, blunder_count
 from flagfall.functions.ratings import game_level
-from flagfall.functions.time_controls import BLUNDER_SPEEDS, time_category
-from flagfall.operators.games import analysed_games, with_year, without_clockless_games
+from flagfall.functions.time_controls import BLUNDER_SPEEDS
+from flagfall.operators.games import (
+    analysed_games,
+    with_time_control,
+    with_year,
+    without_clockless_games,
+)
 from flagfall.plans.reports.report import Report
 from flagfall.sources.tables import load_games
 
@@ -18,11 +23,11 @@ def blunders_by_period(games: DataFrame, period: str) -> DataFrame:
     Its blunders are both sides' together, and a `??` inside a comment counts too.
     """
     return (
-        analysed_games(games, EVAL_WORD)
+        with_time_control(analysed_games(games, EVAL_WORD), BLUNDER_SPEEDS)
         .groupBy(
             period,
             game_level(F.col("whiteelo"), F.col("blackelo")).alias("PlayerElo"),
-            time_category(F.col("timecontrol"), BLUNDER_SPEEDS).alias("TimeControlLevel"),
+            F.col("speed").alias("TimeControlLevel"),
         )
         .agg(
             F.count("*").alias("TotalGames"),
@@ -53,8 +58,10 @@ BLUNDERS_BY_YEAR = Report(
 
 
 def run_blunders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return blunders per analysed game for each year, level and speed."""
     return BLUNDERS_BY_YEAR.run(spark, data_dir)
 
 
 def run_blunders_timed_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blunder report with clockless games left out of Classic."""
     return blunders_by_year(load_games(spark, data_dir), timed_only=True)

@@ -32,10 +32,12 @@ def curves_by_level(report: DataFrame) -> DataFrame:
 
 
 def run_accuracy_curves_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five labelled chart series, loaded from the saved 200-point report."""
     saved_report = ACCURACY_BY_TIME_200.run(spark, data_dir)
     return curves_by_band(saved_report)
 
 
 def run_accuracy_curves_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled chart series per period and level, loaded from the saved reports."""
     saved_reports = ACCURACY_BY_TIME.run(spark, data_dir)
     return curves_by_level(saved_reports)

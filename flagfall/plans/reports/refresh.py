@@ -52,6 +52,7 @@ def refresh_blunder_report(games: DataFrame, revisions: DataFrame, output_dir: s
 
 
 def run_blunder_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the blunder report, update it for the revisions, and return both sets of counts."""
     games, output_dir = load_games(spark, data_dir), scratch_folder(spark, "reports")
     BLUNDERS_BY_YEAR.save(blunders_by_year(games), output_dir)
     return refresh_blunder_report(games, load_revisions(spark, data_dir), output_dir)

@@ -1,14 +1,15 @@
 """How a report is computed, and how it lies on disk."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.sources.archive import DEFAULT_LAYOUT, open_games
 from flagfall.sources.csv_files import read_report, write_report, write_reports_by
 from flagfall.sources.files import join_path
 from flagfall.sources.scratch import scratch_folder
-from flagfall.sources.tables import load_games
+from flagfall.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,18 @@ class Report:
         self.save(self.build(games), output_dir)
         return self.load(games.sparkSession, output_dir)
 
+    def produce(
+        self,
+        spark: SparkSession,
+        source: str,
+        years: Iterable[int] | None,
+        output_dir: str,
+        layout: str = DEFAULT_LAYOUT,
+    ) -> DataFrame:
+        """Publish the report over some years of an archive, or all, reading each month once."""
+        return self.publish(open_games(spark, source, years, layout), output_dir)
+
     def run(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Publish the report for a data folder's games in a scratch folder."""
-        return self.publish(load_games(spark, data_dir), scratch_folder(spark, "reports"))
+        """Produce the report for all of a data folder's games in a scratch folder."""
+        source, output_dir = table_path(data_dir, "games"), scratch_folder(spark, "reports")
+        return self.produce(spark, source, None, output_dir)

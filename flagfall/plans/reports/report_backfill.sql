@@ -6,7 +6,8 @@ WITH filled AS (
     SELECT 'blunders_by_year', year, count(DISTINCT (game_level, blunder_speed)), count(*)
     FROM game WHERE contains(moves, 'eval') GROUP BY year
     UNION ALL
-    SELECT 'accuracy_by_time', year, count(DISTINCT (report_period, level_range, time_bin)), count(*)
+    SELECT 'accuracy_by_time', year, count(DISTINCT (report_period, level_range, time_bin)),
+        count(*)
     FROM reported_ply GROUP BY year
     UNION ALL
     SELECT 'accuracy_by_stage', year, count(DISTINCT (level_range, time_bin, game_stage)), count(*)

@@ -52,6 +52,7 @@ def accuracy_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_accuracy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save monthly accuracy sums, and merge them into quarters, years and all time."""
     root = scratch_folder(spark, "accuracy-summaries")
     save_accuracy_summaries(load_games(spark, data_dir), root)
     return accuracy_rollup(spark, root)

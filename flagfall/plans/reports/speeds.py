@@ -124,16 +124,20 @@ def time_control_catalog(games: DataFrame) -> DataFrame:
 
 
 def run_time_control_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return each year's shares of the five speeds within each rating level."""
     return TIME_CONTROL_SHARE.run(spark, data_dir)
 
 
 def run_speed_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each level's monthly speed shares beside a year earlier and the last twelve months."""
     return speed_share_trend(load_games(spark, data_dir))
 
 
 def run_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appearances per 200-point band, with cumulative shares, by year, speed and colour."""
     return rating_distribution(load_games(spark, data_dir))
 
 
 def run_time_control_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time control that occurs, and where the two speed schemes class it differently."""
     return time_control_catalog(load_games(spark, data_dir))

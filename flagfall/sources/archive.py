@@ -133,7 +133,7 @@ def open_games(
     years: Iterable[int] | None = None,
     layout: str = DEFAULT_LAYOUT,
 ) -> DataFrame:
-    """The games of some years, or of all, from a monthly archive or a table with `archive_month`."""
+    """The games of some years, or all, from a monthly archive or a table with `archive_month`."""
     archive = MonthlyArchive(spark, source, layout)
     if archive.months():
         return archive.read_matching() if years is None else archive.read_years(years)

@@ -51,6 +51,15 @@ PGN_DUMPS = _columns(dump_id=_LONG, archive_month=_TEXT, pgn=_TEXT)
 ACCOUNTS = _columns(username=_TEXT, title=_TEXT, assisted=_INT)
 OPENINGS = _columns(opening_id=_LONG, eco=_TEXT, opening_name=_TEXT, moves=_TEXT)
 
+TABLES = {
+    "games": GAMES,
+    "game_revisions": GAME_REVISIONS,
+    "live_plies": LIVE_PLIES,
+    "pgn_dumps": PGN_DUMPS,
+    "accounts": ACCOUNTS,
+    "openings": OPENINGS,
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column, or holds it with the wrong type."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.sources.files import join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PASSES_PER_TABLE = 6
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,11 +36,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_through(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, whose real size the planner can see.
-
-    A checkpoint inherits its plan's size estimate, which every join inflates. A table that is
-    joined again and again must be written instead, and is then broadcast only while it is small.
-    """
+    """Like `materialize`, but as a Parquet table, of which a scan reads only what it needs."""
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def carry_over(state: DataFrame, pass_number: int) -> DataFrame:
+    """Materialize the state of an iteration for its next pass.
+
+    A checkpoint is quicker than a table but inherits its plan's size estimate, which every join
+    multiplies until the number itself gets costly. Every few passes a table resets it.
+    """
+    if pass_number % _PASSES_PER_TABLE == _PASSES_PER_TABLE - 1:
+        return write_through(state, "state")
+    return materialize(state)

@@ -1,10 +1,9 @@
 """The input tables of a data folder, which holds one `<table>.parquet` dataset for each."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from flagfall.sources import schemas
-from flagfall.sources.files import join_path
+from flagfall.sources.files import join_path, matching_names
+from flagfall.sources.schemas import TABLES, require_columns
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,35 +11,45 @@ def table_path(data_dir: str, table: str) -> str:
     return join_path(data_dir, f"{table}.parquet")
 
 
-def _load(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, table))
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Raise `SchemaError` if one of the tables that the folder holds has a faulty column.
+
+    The loaders declare their schemas, and so would read a missing column as null.
+    """
+    for table, schema in TABLES.items():
+        if matching_names(spark, path := table_path(data_dir, table)):
+            require_columns(spark.read.parquet(path).schema, schema, path)
+
+
+def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
 def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per game as archived."""
-    return _load(spark, data_dir, "games", schemas.GAMES)
+    return _load(spark, data_dir, "games")
 
 
 def load_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later changes to games: upserts holding a whole new row, and deletes."""
-    return _load(spark, data_dir, "game_revisions", schemas.GAME_REVISIONS)
+    return _load(spark, data_dir, "game_revisions")
 
 
 def load_live_plies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded live feed, with one message per move."""
-    return _load(spark, data_dir, "live_plies", schemas.LIVE_PLIES)
+    return _load(spark, data_dir, "live_plies")
 
 
 def load_pgn_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw PGN export texts of one or more games each."""
-    return _load(spark, data_dir, "pgn_dumps", schemas.PGN_DUMPS)
+    return _load(spark, data_dir, "pgn_dumps")
 
 
 def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account, with its title and fair-play label."""
-    return _load(spark, data_dir, "accounts", schemas.ACCOUNTS)
+    return _load(spark, data_dir, "accounts")
 
 
 def load_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of named opening lines."""
-    return _load(spark, data_dir, "openings", schemas.OPENINGS)
+    return _load(spark, data_dir, "openings")

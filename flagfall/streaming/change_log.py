@@ -19,7 +19,9 @@ class ChangeLog:
     # With more batches than this, it pays to find out first which of them hold the wanted keys.
     probe_from_batch = 8
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]
+    ):
         self._spark, self._root, self._key = spark, root, list(key)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         make_folder(spark, root)
@@ -36,12 +38,13 @@ class ChangeLog:
         return self._spark.read.schema(schema).parquet(self._root)
 
     def history_of(self, touched: DataFrame, last_batch: int) -> DataFrame:
-        """The `history`, up to `last_batch`, of the keys that occur in `touched`.
+        """The `history`, up to `last_batch`, of the keys or leading parts of keys in `touched`.
 
-        Of a long history only the key column is scanned, and the rest just where the keys occur.
+        Of a long history only the key columns are scanned, and the rest just where the keys occur.
         """
-        batch, keys = F.col("batch"), touched.select(*self._key)
-        rows = self.history().where(batch <= last_batch).join(keys, self._key, "left_semi")
+        batch, shared = F.col("batch"), [name for name in self._key if name in touched.columns]
+        rows = self.history().where(batch <= last_batch)
+        rows = rows.join(touched.select(*shared), shared, "left_semi")
         if last_batch < self.probe_from_batch:
             return rows
         return rows.where(batch.isin(rows.agg(F.collect_set(batch)).first()[0]))
@@ -50,9 +53,13 @@ class ChangeLog:
         """The table as it stands."""
         return self._newest(self.history())
 
+    def current_of(self, touched: DataFrame, last_batch: int) -> DataFrame:
+        """The rows of the `touched` keys as they stood after `last_batch`."""
+        return self._newest(self.history_of(touched, last_batch))
+
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add one row of `changes` per key to a table of running totals."""
-        totals = self._newest(self.history_of(changes, batch_id - 1)).unionByName(changes)
+        totals = self.current_of(changes, batch_id - 1).unionByName(changes)
         sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self._key]
         self.write(totals.groupBy(*self._key).agg(*sums), batch_id)
 

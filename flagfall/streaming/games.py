@@ -107,10 +107,12 @@ class GameAssemblyStream(_LiveGameStream):
 
 
 def run_stream_move_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the live feed into each side's running accuracy, blunders and clock."""
     job = MoveScoreStream(spark, scratch_folder(spark, "score-stream"))
     return replay(job, load_live_plies(spark, data_dir), by_receipt())
 
 
 def run_stream_game_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the live feed into archive movetext, and show which games stay incomplete."""
     job = GameAssemblyStream(spark, scratch_folder(spark, "assembly-stream"))
     return replay(job, load_live_plies(spark, data_dir), by_receipt())

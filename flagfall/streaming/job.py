@@ -13,6 +13,12 @@ from flagfall.sources.files import join_path, make_folder, matching_names, publi
 from flagfall.sources.scratch import scratch_folder
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 class StreamJob(ABC):

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.feed import delay_seconds, is_on_time
 from flagfall.functions.games import player_name, side_name
 from flagfall.functions.movetext import is_analysed
 from flagfall.functions.time_controls import in_time_trouble
@@ -13,29 +14,26 @@ from flagfall.sources.schemas import LIVE_PLIES
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_live_plies
 from flagfall.streaming.change_log import ChangeLog
-from flagfall.streaming.job import StreamJob, by_receipt, replay
-
-ON_TIME_SECONDS = 600
+from flagfall.streaming.job import SHUFFLE_PARTITIONS, STATE_ON_DISK, StreamJob, by_receipt, replay
 
 
 class TimeTroubleAlertStream(StreamJob):
     """One alert per game and side whose clock falls below a tenth of the base time.
 
     The alert describes the earliest such ply, so one that arrives late amends it. That is a
-    streaming minimum, whose state is one small row per alert and is kept on disk.
+    streaming minimum, whose state is one small row per alert and is kept on disk. The first run
+    fixes its `state_partitions`, by default one per core.
     """
 
     feed_schema = LIVE_PLIES
     output_mode = "update"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    }
 
-    def __init__(self, spark: SparkSession, store_dir: str):
+    def __init__(self, spark: SparkSession, store_dir: str, state_partitions: int | None = None):
         super().__init__(spark, store_dir)
+        self.settings = {
+            **STATE_ON_DISK,
+            SHUFFLE_PARTITIONS: state_partitions or spark.sparkContext.defaultParallelism,
+        }
         self._alerts = ChangeLog(
             spark,
             self.path("alerts"),
@@ -95,8 +93,8 @@ class BlunderWindowStream(StreamJob):
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        delay = F.unix_micros("received_at") - F.unix_micros("played_at")
-        return feed.withColumn("on_time", F.coalesce(delay <= ON_TIME_SECONDS * 10**6, F.lit(False)))
+        delay = delay_seconds(F.col("played_at"), F.col("received_at"))
+        return feed.withColumn("on_time", is_on_time(delay))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._late.write(batch.where(~F.col("on_time")), batch_id)
@@ -141,10 +139,12 @@ class BlunderWindowStream(StreamJob):
 
 
 def run_stream_time_trouble_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the live feed into one alert per side that gets into time trouble."""
     job = TimeTroubleAlertStream(spark, scratch_folder(spark, "alert-stream"))
     return replay(job, load_live_plies(spark, data_dir), by_receipt())
 
 
 def run_stream_blunder_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the live feed into sliding ten-minute blunder rates per speed."""
     job = BlunderWindowStream(spark, scratch_folder(spark, "window-stream"))
     return replay(job, load_live_plies(spark, data_dir), by_receipt())

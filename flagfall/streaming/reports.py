@@ -44,7 +44,7 @@ class BlunderReportStream(StreamJob):
 
 
 class AccuracyReportStream(StreamJob):
-    """Appends arriving games to a move table, and adds their plies to the yearly accuracy report."""
+    """Appends arriving games to a move table, and adds them to the yearly accuracy report."""
 
     feed_schema = GAMES
     _CELL = ("year", "elo_band", "time_bin")
@@ -93,10 +93,12 @@ class AccuracyReportStream(StreamJob):
 
 
 def run_stream_blunder_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the games as arriving files into the monthly blunder report."""
     job = BlunderReportStream(spark, scratch_folder(spark, "blunder-stream"))
     return replay(job, load_games(spark, data_dir), month_number(F.col("archive_month")))
 
 
 def run_stream_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the games as arriving files into a move table and the yearly accuracy report."""
     job = AccuracyReportStream(spark, scratch_folder(spark, "accuracy-stream"))
     return replay(job, load_games(spark, data_dir), month_number(F.col("archive_month")))

@@ -28,6 +28,7 @@ class RevisionStream(StreamJob):
 
 
 def run_stream_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the games, replay their revisions into the archive, and describe its final rows."""
     root = scratch_folder(spark, "archive")
     RevisableArchive.create(load_games(spark, data_dir), root)
     job = RevisionStream(spark, root)

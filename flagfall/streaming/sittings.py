@@ -1,17 +1,18 @@
 """Grouping each player's live moves into sittings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.feed import MICROS_PER_SECOND
 from flagfall.functions.games import is_known, player_name
 from flagfall.sources.schemas import LIVE_PLIES
-from flagfall.sources.scratch import scratch_folder
+from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_live_plies
 from flagfall.streaming.change_log import ChangeLog
 from flagfall.streaming.job import StreamJob, by_receipt, replay
 
 GAP_SECONDS = 600
-_GAP_MICROS = GAP_SECONDS * 10**6
+_GAP_MICROS = GAP_SECONDS * MICROS_PER_SECOND
 _BITS = 64
 
 
@@ -21,7 +22,8 @@ class SittingStream(StreamJob):
     A session window would have to hold every ply of a sitting in one state row to count them
     exactly, and a bot's sitting never ends. Instead each batch is reduced to fragments: the plies
     of one game within one gap-sized slot of time, as a bit set. A slot cannot hold a gap, so the
-    sittings follow from the slots alone, and a late move that bridges two sittings merges them.
+    new slots alone show which stored sittings grow or merge, and only those are counted again.
+    Fragments are found by player and slot, which spreads a busy account over many tasks.
     """
 
     feed_schema = LIVE_PLIES
@@ -31,23 +33,23 @@ class SittingStream(StreamJob):
         self._fragments = ChangeLog(
             spark,
             self.path("fragments"),
-            "player string, slot bigint, site string, word bigint, plies bigint, "
-            "first_move bigint, last_move bigint",
-            key=("player",),
+            "player string, slot bigint, site string, word bigint, plies bigint, start bigint, "
+            "end bigint",
+            key=("player", "slot"),
         )
+        # A sitting that became part of another is overwritten by a row with nothing but its key.
         self._sittings = ChangeLog(
             spark,
             self.path("sittings"),
-            "player string, session_start timestamp, session_end timestamp, n_games bigint, "
-            "n_moves bigint",
-            key=("player",),
+            "player string, start bigint, end bigint, n_games bigint, n_moves bigint",
+            key=("player", "start"),
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         index, played = F.col("move_index"), F.unix_micros("played_at")
         return feed.where(is_known(F.col("username")) & played.isNotNull()).select(
             player_name(F.col("username")).alias("player"),
-            (played - F.pmod(played, F.lit(_GAP_MICROS))).alias("slot"),
+            _slot_of(played).alias("slot"),
             "site",
             F.floor(index / _BITS).alias("word"),
             F.call_function("shiftleft", F.lit(1).cast("long"), index % _BITS).alias("ply"),
@@ -55,34 +57,71 @@ class SittingStream(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fragments = batch.groupBy("player", "slot", "site", "word").agg(
-            F.bit_or("ply").alias("plies"),
-            F.min("played").alias("first_move"),
-            F.max("played").alias("last_move"),
+        arrived = self._fragments.write(
+            batch.groupBy("player", "slot", "site", "word").agg(
+                F.bit_or("ply").alias("plies"),
+                F.min("played").alias("start"),
+                F.max("played").alias("end"),
+            ),
+            batch_id,
         )
-        history = self._fragments.history_of(self._fragments.write(fragments, batch_id), batch_id)
-        self._sittings.write(_sittings(history), batch_id)
+        new_spans = arrived.groupBy("player", "slot").agg(
+            F.min("start").alias("start"), F.max("end").alias("end")
+        )
+        players = arrived.select("player").distinct()
+        stored = self._sittings.current_of(players, batch_id - 1).dropna()
+        changed = materialize(_changed_sittings(stored, new_spans))
+
+        span = F.sequence(_slot_of(F.col("start")), _slot_of(F.col("end")), F.lit(_GAP_MICROS))
+        slots = changed.select("player", "start", F.explode(span)).toDF("player", "sitting", "slot")
+        fragments = self._fragments.history_of(slots, batch_id).join(slots, ["player", "slot"])
+        absorbed = changed.select("player", F.explode("absorbed").alias("start"))
+        self._sittings.write(_count(fragments).unionByName(absorbed, True), batch_id)
 
     def result(self) -> DataFrame:
-        return self._sittings.current()
+        return (
+            self._sittings.current()
+            .dropna()
+            .select(
+                "player",
+                F.timestamp_micros("start").alias("session_start"),
+                F.timestamp_micros("end").alias("session_end"),
+                "n_games",
+                "n_moves",
+            )
+        )
+
+
+def _slot_of(micros: Column) -> Column:
+    return micros - F.pmod(micros, F.lit(_GAP_MICROS))
 
 
-def _sittings(fragments: DataFrame) -> DataFrame:
-    first, timeline = F.col("first_move"), Window.partitionBy("player").orderBy("slot")
-    continues = first - F.lag("last_move").over(timeline) <= _GAP_MICROS
-    slots = (
-        fragments.groupBy("player", "slot")
-        .agg(F.min(first).alias("first_move"), F.max("last_move").alias("last_move"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(first))
-        .select("player", "slot", F.max("opens_at").over(timeline).alias("start"))
+def _changed_sittings(stored: DataFrame, new_spans: DataFrame) -> DataFrame:
+    """The sittings that hold a new span, each with the starts of the stored ones it `absorbed`."""
+    start, is_new = F.col("start"), F.col("slot").isNotNull()
+    timeline = Window.partitionBy("player").orderBy(start, "end")
+    busy_until = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    stored_starts = F.collect_list(F.when(~is_new & (start != F.col("sitting")), start))
+    return (
+        stored.unionByName(new_spans, allowMissingColumns=True)
+        .withColumn("opens_at", F.when(start - busy_until <= _GAP_MICROS, None).otherwise(start))
+        .withColumn("sitting", F.max("opens_at").over(timeline))
+        .groupBy("player", "sitting")
+        .agg(
+            F.max("end").alias("end"), stored_starts.alias("absorbed"), F.some(is_new).alias("new")
+        )
+        .where("new")
+        .withColumnRenamed("sitting", "start")
     )
+
+
+def _count(fragments: DataFrame) -> DataFrame:
     return (
-        fragments.join(slots, ["player", "slot"])
-        .groupBy("player", "start", "site", "word")
-        .agg(F.bit_count(F.bit_or("plies")).alias("n_moves"), F.max("last_move").alias("end"))
-        .groupBy("player", F.timestamp_micros("start").alias("session_start"))
+        fragments.groupBy("player", "sitting", "site", "word")
+        .agg(F.bit_count(F.bit_or("plies")).alias("n_moves"), F.max("end").alias("end"))
+        .groupBy("player", F.col("sitting").alias("start"))
         .agg(
-            F.timestamp_micros(F.max("end")).alias("session_end"),
+            F.max("end").alias("end"),
             F.count_distinct("site").alias("n_games"),
             F.sum("n_moves").alias("n_moves"),
         )
@@ -90,5 +129,6 @@ def _sittings(fragments: DataFrame) -> DataFrame:
 
 
 def run_stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the live feed into each player's sittings."""
     job = SittingStream(spark, scratch_folder(spark, "sitting-stream"))
     return replay(job, load_live_plies(spark, data_dir), by_receipt())

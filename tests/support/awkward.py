@@ -32,7 +32,8 @@ EVALS = [0, 0.0, 0.3, -0.3, 1.1, -1.1, 2, -2, 3, -3, 12.5, -12.5, "#3", "#-2", N
 CLOCKS = [0, 3, 5, 6, 9, 9, 9, 10, 17, 18, 60, 66, 70, 300, None]
 NAMES = ["Ann", "ANN", "Bo", "Two Words", "Éva", "éva", "İ", "zed", "😀", "￮", "?", "", None]
 RATINGS = [None, -201, -1, 0, 1, 850, 1399, 1400, 1999, 2000, 2250, 4000, 4001, 2**31 - 1, -(2**31)]
-CONTROLS = ["60+0", "60+1", "180+0", "180+2", " 180 + 2 ", "29+0", "480+0", "499+0", "0+0", "1500+0"]
+CONTROLS = ["60+0", "60+1", "180+0", "180+2", " 180 + 2 "]
+CONTROLS += ["29+0", "480+0", "499+0", "0+0", "1500+0"]
 BAD_CONTROLS = [None, "", "-", "?", "300", "-5+3", "60+0\n", "1+2+3", "12345678+0", "６0+0"]
 DATES = ["2023.01.15", "2023.01.16", "2023.02.13", "2023.02.14", "2020.02.29", "1969.12.31"]
 BAD_DATES = [None, "????.??.??", "2021.02.29", "2023-01-15", "2023.1.15", "2023.01.15\n"]
@@ -41,18 +42,19 @@ BAD_TIMES = [None, "24:00:00", "12:00:60", "1:00:00"]
 RESULTS = ["1-0", "1-0", "0-1", "0-1", "1/2-1/2", "*", "½-½", None]
 MONTHS = ["2019-12", "2020-12", "2021-01", "2021-03", "2021-04", "2021-12", "2023-01", "2024-06"]
 
-HEADER = '[Event "x"]\n[Site "s"]\n'
+HEADER, BYTE_ORDER_MARK = '[Event "x"]\n[Site "s"]\n', "\N{ZERO WIDTH NO-BREAK SPACE}"
 PGN_TEXTS = [
     None,
     "",
     "log line only",
-    f"﻿{HEADER}\n1. e4 e5 1-0\n\n{HEADER}\n1. d4",
-    f"export started\r\n{HEADER}".replace("\n[", "\r\n[") + "\r\n 1. e4 {\r\n[%clk 0:01:00] }\t\r\n*",
+    f"{BYTE_ORDER_MARK}{HEADER}\n1. e4 e5 1-0\n\n{HEADER}\n1. d4",
+    'export started\r\n[Event "x"]\r\n[Site "s"]\n\r\n 1. e4 {\r\n[%clk 0:01:00] }\t\r\n*',
     '[Event "x"]\n[White "no site"]\n\n1-0\n[Event "y"]\n[Site ""]\n[Site "second"]\n0-1',
-    f'{HEADER}[WhiteElo "?"]\n[BlackElo "-12"]\n[White "a "b"]"]\n[Black "c d"]\n1/2-1/2',
+    f'{HEADER}[WhiteElo "?"]\n[BlackElo "-12"]\n[White "a "b"]"]\n'
+    '[Black "c\N{LINE SEPARATOR}d"]\n1/2-1/2',
     f'{HEADER}[WhiteElo "1234567890"]\n[BlackElo " 5"]\n [Result "1-0"]\n1. e4 11-0\n[UTCTime "t"]',
-    '[Event "cut\n[Site "s"]\n1. e4   *\n\n\n x [Event "mid-line"] *',
-    f"﻿﻿{HEADER}*",
+    '[Event "cut\n[Site "s"]\n1. e4 \N{NO-BREAK SPACE} *\n\n\n x [Event "mid-line"] *',
+    f"{2 * BYTE_ORDER_MARK}{HEADER}*",
 ]
 
 
@@ -158,7 +160,7 @@ def tables() -> dict[str, list[dict]]:
             ]
         ],
         "openings": [
-            {"opening_id": 20 - number, "eco": None, "opening_name": f"Line {number}", "moves": line}
+            {"opening_id": 20 - number, "opening_name": f"Line {number}", "moves": line}
             for number, line in enumerate(lines)
         ],
     }

@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flagfall.definitions import with_terms
-
-TABLES = ("games", "game_revisions", "live_plies", "pgn_dumps", "accounts", "openings")
+from flagfall.sources.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

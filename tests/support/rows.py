@@ -9,16 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flagfall.sources import schemas
-
-SCHEMAS = {
-    "games": schemas.GAMES,
-    "game_revisions": schemas.GAME_REVISIONS,
-    "live_plies": schemas.LIVE_PLIES,
-    "pgn_dumps": schemas.PGN_DUMPS,
-    "accounts": schemas.ACCOUNTS,
-    "openings": schemas.OPENINGS,
-}
+from flagfall.sources.schemas import GAMES, TABLES
 
 
 def at(seconds: float | None) -> datetime | None:
@@ -90,13 +81,13 @@ def arrow_table(rows, schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows, schema: StructType = schemas.GAMES) -> DataFrame:
+def frame(spark: SparkSession, rows, schema: StructType = GAMES) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder. Tables that are not given are empty."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 

@@ -57,7 +57,7 @@ class Position:
         return re.sub(r"\.+", lambda gap: str(len(gap[0])), "/".join(rows))
 
     def successors(self, only_to: str | None = None) -> dict[str, "Position"]:
-        """The position after each legal move, optionally just those whose target `only_to` names."""
+        """The position after each legal move, or just after those whose target `only_to` names."""
         legal = [
             (origin, target, promotion, after)
             for origin, target, promotion in self._attempts()
@@ -67,7 +67,8 @@ class Position:
         found = dict(self._castlings())
         for origin, target, promotion, after in legal:
             piece, takes = self.board[origin], "x" * (len(after.board) < len(self.board))
-            rivals = [o for o, t, *_ in legal if t == target and o != origin and self.board[o] == piece]
+            arrivals = {start for start, end, *_ in legal if end == target}
+            rivals = [start for start in arrivals - {origin} if self.board[start] == piece]
             if piece in "Pp":
                 prefix = _name(origin)[0] * len(takes)
             elif not rivals:

@@ -33,7 +33,8 @@ def test_store_and_merge(spark, awkward_dir, tmp_path):
 
 
 def test_backfill_shows_its_manifest(spark, small_dir, tmp_path, capsys):
-    run("backfill", source=table_path(small_dir, "games"), target=tmp_path, options=["--years", "2022"])
+    source = table_path(small_dir, "games")
+    run("backfill", source=source, target=tmp_path, options=["--years", "2022"])
     assert capsys.readouterr().out.count("|2022|") == 4
 
 
@@ -42,7 +43,8 @@ def test_stream_stops_once_it_has_caught_up(spark, small_dir, tmp_path):
     games.write.parquet(str(tmp_path / "landing"))
     run("stream", "blunder_report", source=tmp_path / "landing", target=tmp_path / "job")
     report = BlunderReportStream(spark, str(tmp_path / "job")).result()
-    assert report.groupBy().sum("TotalGames").first()[0] == games.where("moves LIKE '%eval%'").count()
+    n_analysed = games.where("moves LIKE '%eval%'").count()
+    assert report.groupBy().sum("TotalGames").first()[0] == n_analysed
 
 
 def test_any_job_by_name(spark, small_dir, tmp_path):

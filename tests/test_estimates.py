@@ -37,7 +37,8 @@ def test_active_players(spark, data_dir):
             unnest([speed, 'ALL']) labels(label)
         WHERE player IS NOT NULL GROUP BY ALL
     """
-    assert_counts_close(sketches.run_approx_active_players(spark, data_dir), select(exact, data_dir))
+    estimated = sketches.run_approx_active_players(spark, data_dir)
+    assert_counts_close(estimated, select(exact, data_dir))
 
 
 def test_repeating_games_adds_no_players(spark, small_dir, tmp_path):
@@ -122,9 +123,14 @@ def test_sample_does_not_depend_on_how_the_scan_is_split(spark, large_dir):
 
 def test_interval_treats_games_as_the_sampling_unit(spark):
     def played(site, rating, *evals):
-        return game(site, whiteelo=None, blackelo=rating, moves=movetext(*(("e4", e) for e in evals)))
-
-    games = [played("a", 1000, 0, -1, 0, -1, 0, -1), played("b", 1000, -99, 99), played("c", 2500, 0, -1)]
+        moves = movetext(*(("e4", pawns) for pawns in evals))
+        return game(site, whiteelo=None, blackelo=rating, moves=moves)
+
+    games = [
+        played("a", 1000, 0, -1, 0, -1, 0, -1),
+        played("b", 1000, -99, 99),
+        played("c", 2500, 0, -1),
+    ]
     found = sampled_accuracy_estimate(frame(spark, games), fraction=0.99, identity=["site"])
     margin = 1.959964 * math.sqrt(0.01 * 2 * (75**2 + 75**2)) / 4
     assert_same_rows(

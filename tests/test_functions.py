@@ -1,6 +1,5 @@
 """Column functions at their boundaries, with ANSI mode on and off."""
 
-import re
 from functools import partial
 
 import pytest
@@ -146,7 +145,8 @@ CASES = {
 def test_boundary_values(either_mode, name):
     function, types, examples = CASES[name]
     arguments = [given if isinstance(given, tuple) else (given,) for given in examples]
-    rows = either_mode.createDataFrame(arguments, ", ".join(f"c{n} {t}" for n, t in enumerate(types)))
+    schema = ", ".join(f"c{place} {kind}" for place, kind in enumerate(types))
+    rows = either_mode.createDataFrame(arguments, schema)
     found = rows.select("*", function(*map(F.col, rows.columns))).collect()
     expected = [(*given, value) for given, value in zip(arguments, examples.values())]
     assert_same_rows(found, expected, tolerance=1e-7)

@@ -6,6 +6,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from flagfall.models import blunder_risk, fair_play, outcome, rating
@@ -47,7 +48,8 @@ def test_win_curve_is_the_penalised_optimum(spark, data_dir):
 
 def test_regression_is_the_least_squares_fit(spark, data_dir):
     plies = """
-        SELECT rating_level, list([1, ln(1 + think_time), ln(1.0 + clock_before), accuracy]) FROM ply
+        SELECT rating_level, list([1, ln(1 + think_time), ln(1.0 + clock_before), accuracy])
+        FROM ply
         WHERE accuracy + base + rating IS NOT NULL AND think_time >= 0 GROUP BY ALL
     """
     expected = []
@@ -65,8 +67,8 @@ def test_regression_without_a_unique_fit_is_null(spark, clocks):
 
 
 BLUNDER_CASES = "FROM ply WHERE eval_before + base + rating + clock_before IS NOT NULL"
-OUTCOME_CASES = """FROM ply
-    WHERE move_index = 39 AND n_plies > 40 AND eval + white_score + whiteelo + blackelo IS NOT NULL"""
+OUTCOME_CASES = """FROM ply WHERE move_index = 39 AND n_plies > 40
+    AND eval + white_score + whiteelo + blackelo IS NOT NULL"""
 RATING_CASES = "FROM ply WHERE analysed AND move_index IN (18, 19)"
 
 
@@ -111,9 +113,8 @@ def test_rating_estimator_scores_every_later_case(spark, data_dir):
 
 def test_rating_estimator_beats_the_mean(spark, large_dir):
     found = rating.run_rating_estimator(spark, large_dir).toPandas().query("1 <= rating <= 4000")
-    [(mean,)] = select(
-        f"SELECT avg(rating) {RATING_CASES} AND year < 2023 AND rating BETWEEN 1 AND 4000", large_dir
-    )
+    training = f"{RATING_CASES} AND year < 2023 AND rating BETWEEN 1 AND 4000"
+    [(mean,)] = select(f"SELECT avg(rating) {training}", large_dir)
     error, baseline = (np.linalg.norm(found.rating - x) for x in (found.estimated_rating, mean))
     assert error <= 0.95 * baseline
 
@@ -150,6 +151,7 @@ def test_saved_model_reproduces_the_predictions(spark, medium_dir, tmp_path):
     games = load_games(spark, medium_dir)
     found = outcome.outcome_predictor(games, str(tmp_path / "model"))
     cases = outcome.outcome_cases(games.where("archive_month > '2023'"))
+    cases = cases.withColumn("features", array_to_vector("features"))
     again = LogisticRegressionModel.load(str(tmp_path / "model")).transform(cases).collect()
     assert_same_rows(
         found.select("site", "predicted_score"), [(row.site, row.probability[1]) for row in again]
@@ -211,7 +213,8 @@ def test_likeliest_bounds_are_the_best_of_all(spark):
         return sum(log_chances[stage, symbol] for stage, symbol in zip(stages, symbols))
 
     rows = spark.createDataFrame(games, "symbols array<int>")
-    for symbols, found in rows.select("*", likeliest_bounds(F.col("symbols"), log_chances)).collect():
+    bounded = rows.select("*", likeliest_bounds(F.col("symbols"), log_chances))
+    for symbols, found in bounded.collect():
         options = combinations_with_replacement(range(len(symbols) + 1), 2)
         best = max(likelihood(symbols, bounds) for bounds in options)
         assert likelihood(symbols, found[1:]) == pytest.approx(best) == found.score
@@ -231,7 +234,8 @@ def test_learned_stages_recover_planted_ones_better_than_the_rule(spark):
         for index in range(bounds[1] + 20):
             moves, pawns, seconds = habits[np.searchsorted(bounds, index, side="right")]
             clocks[index % 2] -= int(seconds * rng.uniform(0.3, 1.5))
-            plies.append((rng.choice(moves), f"{pawns * rng.uniform(0.3, 2):.2f}", clocks[index % 2]))
+            score = f"{pawns * rng.uniform(0.3, 2):.2f}"
+            plies.append((rng.choice(moves), score, clocks[index % 2]))
         games.append(game(f"g{number}", timecontrol="900+0", moves=movetext(*plies)))
     found = learned_game_stages(frame(spark, games)).toPandas()
     truth = np.array([planted[site] for site in found.site])

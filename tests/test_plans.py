@@ -21,6 +21,9 @@ ROW_LOCAL = [
     "game_scorecards",
     "turning_points",
     "time_scrambles",
+    "clock_anomaly_audit",
+    "game_labels",
+    "player_appearances",
 ]
 AGGREGATED = [
     "accuracy_by_stage_corrected",
@@ -31,15 +34,18 @@ AGGREGATED = [
     "blunder_rate_cube",
     "blunder_replies",
     "blunders_by_clock_left",
+    "halved_clock_outcomes",
     "increment_effect",
     "mark_eval_agreement",
     "opening_traps",
     "player_form",
+    "report_attrition",
     "sampled_accuracy_estimate",
     "session_fatigue",
     "stage_lengths",
     "think_time_by_move_number",
     "time_forfeits_by_eval",
+    "time_lead_value",
     "time_trouble_outcomes",
     "win_percent_calibration",
 ]
@@ -48,8 +54,8 @@ AGGREGATED = [
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(rows) -> str:
-        unabridged = {"spark.sql.debug.maxToStringFields": 999, "spark.sql.maxMetadataStringLength": 999}
-        with overridden(spark, unabridged):
+        limits = ["spark.sql.debug.maxToStringFields", "spark.sql.maxMetadataStringLength"]
+        with overridden(spark, dict.fromkeys(limits, 999)):
             rows.explain()
         return capsys.readouterr().out
 
@@ -104,7 +110,8 @@ def test_speed_share_reads_one_year_once_and_no_movetext(spark, small_dir, plan_
 
 
 def test_top_traps_are_cut_before_the_shuffle(spark, small_dir, plan_of):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(JOBS["opening_traps"](spark, small_dir)))
+    plan = plan_of(JOBS["opening_traps"](spark, small_dir))
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.parametrize("name", ["move_legality_audit", "stage_vs_material", "position_frequency"])

@@ -80,7 +80,8 @@ def test_monthly_ratings_follow_the_update_rule(spark, graph_dir):
         surprises = defaultdict(list)
         for white, black, score in months[month]:
             for own, other, points in ((white, black, score), (black, white, 1 - score)):
-                surprises[own].append(points - 1 / (1 + 10 ** ((ratings[other] - ratings[own]) / 400)))
+                expectation = 1 / (1 + 10 ** ((ratings[other] - ratings[own]) / 400))
+                surprises[own].append(points - expectation)
         for player, values in surprises.items():
             before = ratings[player]
             ratings[player] += 32 * sum(values) / max(1, len(values) / 10)
@@ -98,10 +99,8 @@ def groups_of(edges) -> set[frozenset]:
 
 @pytest.mark.parametrize("edges_per_chunk", [1_000_000, 20])
 def test_rating_pools(spark, graph_dir, edges_per_chunk):
-    links = select(
-        "SELECT year, speed, white_player, black_player FROM game WHERE white_player <> black_player",
-        graph_dir,
-    )
+    columns = "year, speed, white_player, black_player"
+    links = select(f"SELECT {columns} FROM game WHERE white_player <> black_player", graph_dir)
     pools = groups_of([(year, speed, name) for name in names] for year, speed, *names in links)
     expected = [(*member, min(pool)[2], len(pool)) for pool in pools for member in pool]
     assert_same_rows(rating_pools(load_games(spark, graph_dir), edges_per_chunk), expected)

@@ -12,8 +12,10 @@ from flagfall.functions.boards import placement
 from flagfall.operators.replay import boards_after, valid_move_count
 from flagfall.plans.archive.audits import run_move_legality_audit
 from flagfall.plans.openings.positions import run_position_frequency
+from flagfall.plans.quality.endgames import endgame_outcomes
 from flagfall.plans.quality.stages import run_stage_vs_material
 from flagfall.session import overridden
+from flagfall.sources.tables import load_games
 from tests.support.compare import assert_same_rows
 from tests.support.rules import Position, play, replayed_games
 
@@ -50,7 +52,8 @@ def test_near_misses_of_legal_moves(spark, random_games):
         positions = play(moves)
         for depth in rng.sample(range(1, len(moves)), min(6, len(moves) - 1)):
             legal = positions[depth - 1].successors()
-            variants = {"O-O", "O-O-O", *rng.choices(moves, k=10), *positions[depth - 3].successors()}
+            earlier = positions[depth - 3].successors()
+            variants = {"O-O", "O-O-O", *rng.choices(moves, k=10), *earlier}
             for move in legal:
                 bare = move[0] + "x" * ("x" in move) + move.split("=")[0][-2:]
                 named = move[0] + rng.choice("abcdefgh12345678") + move[1:]
@@ -139,3 +142,20 @@ def test_position_frequency(spark, data_dir):
             mean = fmean(finished) if finished else None
             expected.append((*key, len(by_game), min(depths[key]), len(replies[key]), mean))
     assert_same_rows(run_position_frequency(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(("folder", "max_pieces"), [("medium_dir", 2), ("awkward_dir", 14)])
+def test_endgame_outcomes(spark, request, folder, max_pieces):
+    data_dir, endings = request.getfixturevalue(folder), defaultdict(list)
+    for game, moves, positions in replayed_games(data_dir):
+        score = {"1-0": 1, "0-1": 0, "1/2-1/2": 0.5}.get(game["result"])
+        for position, reply in zip(positions, [*moves[1:], ""]):
+            men = Counter(position.board.values())
+            white, black = ("".join(p * men[p] for p in kinds) for kinds in ("KQRBN", "kqrbn"))
+            if score is not None and len(white + black) - 2 <= max_pieces and "x" not in reply:
+                key = white, black.upper(), max(-2, min(2, men["P"] - men["p"]))
+                endings[key].append((score, score == 0.5, game["termination"] == "Time forfeit"))
+                break
+    expected = [(*key, len(rows), *map(fmean, zip(*rows))) for key, rows in endings.items()]
+    assert expected
+    assert_same_rows(endgame_outcomes(load_games(spark, data_dir), max_pieces), expected)

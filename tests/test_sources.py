@@ -4,7 +4,6 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,7 +35,7 @@ def archive(spark, tmp_path):
     def table(site):
         return arrow_table([game(site)], GAMES).drop_columns("archive_month")
 
-    as_text = table("b").set_column(6, "whiteelo", pa.array(["?"])).set_column(7, "blackelo", [["16"]])
+    as_text = table("b").set_column(6, "whiteelo", [["?"]]).set_column(7, "blackelo", [["16"]])
     bare = table("c").select(["moves", "site", "utcdate", "utctime", "whiteelo", "blackelo"])
     bare = bare.rename_columns(["Moves", "Site", "UTCDate", "UTCTime", "WhiteElo", "BlackElo"])
     bare = bare.append_column("TimeControl", [["-"]]).append_column("ECO", [["C20"]])
@@ -75,7 +74,7 @@ def test_a_missing_month_is_an_error(archive):
 
 
 def test_every_dataset_is_checked(archive):
-    broken = arrow_table([game()], GAMES).drop_columns(["moves", "site"]).append_column("site", [[1]])
+    broken = arrow_table([game()], GAMES).drop_columns("moves").set_column(0, "site", [[1]])
     pq.write_table(broken, archive.path("2021-12"))
     with pytest.raises(SchemaError, match="2021-12.*site is bigint, not string; moves is missing"):
         archive.read_years([2021])

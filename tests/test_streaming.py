@@ -11,6 +11,7 @@ from flagfall.definitions import sql_definition
 from flagfall.jobs import all_jobs
 from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.moves.from_games import move_facts
+from flagfall.sources.schemas import TABLES
 from flagfall.sources.tables import load_games
 from flagfall.streaming.change_log import ChangeLog
 from flagfall.streaming.games import GameAssemblyStream, MoveScoreStream
@@ -19,7 +20,7 @@ from flagfall.streaming.reports import AccuracyReportStream
 from flagfall.streaming.revisions import RevisionStream
 from flagfall.streaming.sittings import SittingStream
 from tests.support.compare import assert_same_rows, assert_same_table, run_sql
-from tests.support.rows import SCHEMAS, arrow_table, message, ply, read_rows
+from tests.support.rows import arrow_table, message, ply, read_rows
 
 
 class Feed:
@@ -50,7 +51,7 @@ def test_order_batches_and_a_crash_do_not_matter(spark, awkward_dir, tmp_path, m
     if isinstance(feed.job, RevisionStream):
         RevisableArchive.create(games, feed.job.store_dir)
         defined_by = "archive_upsert"
-    [table] = [table for table, schema in SCHEMAS.items() if schema == feed.job.feed_schema]
+    [table] = [table for table, schema in TABLES.items() if schema == feed.job.feed_schema]
     rows = read_rows(awkward_dir, table)
     random.Random(6).shuffle(rows)
     for part in [*(rows[first::5] for first in range(5)), []]:
@@ -95,7 +96,8 @@ def test_a_correction_amends_the_assembled_game(spark, tmp_path):
 
 def test_an_earlier_ply_amends_the_alert(spark, tmp_path):
     feed = Feed(TimeTroubleAlertStream, spark, tmp_path)
-    for number, (index, clock, alert) in enumerate([(8, 5, (8, 5)), (6, 17, (6, 17)), (4, 18, (6, 17))]):
+    steps = [(8, 5, (8, 5)), (6, 17, (6, 17)), (4, 18, (6, 17))]
+    for number, (index, clock, alert) in enumerate(steps):
         alerts = feed.send(message(number, "g", index, ply(index, clock=clock)))
         assert_same_rows(alerts.select("move_index", "clock_seconds"), [alert])
 

@@ -87,7 +87,8 @@ def test_dedup_is_the_same_with_and_without_a_broadcast(spark, awkward_dir, tmp_
 
     kept = tables.read(ACCEPTED).select(GAMES.names)
     assert kept.exceptAll(games).isEmpty()
-    assert_same_rows(deduplicate_archive(kept, str(tmp_path / "c")).read().select(GAMES.names), kept)
+    again = deduplicate_archive(kept, str(tmp_path / "c"))
+    assert_same_rows(again.read().select(GAMES.names), kept)
 
 
 @pytest.fixture
@@ -165,6 +166,6 @@ def test_backfill_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     written = files_in(output)
     assert finished < written and len(written) == 12
     assert all(path.read_text().count("\n") >= 1 for path in written)
-    assert_same_rows(backfill.backfill_reports(spark, source, years, str(tmp_path / "new")), resumed)
-    assert_same_rows(backfill.backfill_reports(spark, source, years, output), resumed)
+    for folder in (str(tmp_path / "uninterrupted"), output):
+        assert_same_rows(backfill.backfill_reports(spark, source, years, folder), resumed)
     assert files_in(output) == written
