@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD_BITS = 64
+
 
 def clamp(value: Column, low: float, high: float) -> Column:
     """`value` limited to `low..high`. Null stays null, which `least` and `greatest` alone miss."""
@@ -27,9 +29,19 @@ def logistic(value: Column) -> Column:
 
 
 def log_loss(log_odds: Column, outcome: Column) -> Column:
-    """The cross-entropy of an `outcome` in 0..1, in a form that cannot overflow."""
-    softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
-    return softplus - outcome * log_odds
+    """The cross-entropy of an `outcome` in 0..1, in a form that neither overflows nor cancels."""
+    missed = F.when(log_odds > 0, 1 - outcome).otherwise(outcome)
+    return F.log1p(F.exp(-F.abs(log_odds))) + missed * F.abs(log_odds)
+
+
+def word_of(number: Column) -> Column:
+    """Which 64-bit word of a bit set holds a non-negative `number`."""
+    return F.floor(number / WORD_BITS)
+
+
+def bit_in_word(number: Column) -> Column:
+    """That word with only the bit of `number` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), (number % WORD_BITS).cast("int"))
 
 
 def array_sum(values: Column) -> Column:

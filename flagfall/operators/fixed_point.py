@@ -1,5 +1,6 @@
 """Solving for one number per row by repeated improvement, with every vector kept distributed."""
 
+from collections import deque
 from collections.abc import Callable
 
 import numpy as np
@@ -10,6 +11,7 @@ from flagfall.functions.numeric import array_sum
 from flagfall.sources.scratch import carry_over
 
 ROUNDING_SLACK = 1e-12
+_LOSSES_COMPARED = 4
 
 
 class ConvergenceError(RuntimeError):
@@ -21,7 +23,7 @@ def solve_fixed_point(
     improve: Callable[[DataFrame], DataFrame],
     tolerance: float,
     *,
-    memory: int = 12,
+    memory: int = 16,
     max_passes: int = 1000,
 ) -> DataFrame:
     """The rows of `start`, with `value` improved until no row's residual exceeds `tolerance`.
@@ -32,47 +34,28 @@ def solve_fixed_point(
 
     Plain steps converge slowly on sparse graphs, so each pass starts from the blend of the last
     `memory` passes whose residuals cancel best (Anderson 1965). That takes only their inner
-    products, which are summed while the pass is written. A blend that raises the loss is
-    discarded in favour of ever shorter plain steps.
+    products, which are summed while the pass is stored. A blend with a higher loss than all recent
+    passes is discarded in favour of ever shorter plain steps.
     """
     if start.isEmpty():
         return start
-
-    def remember(history: str, newest: Column) -> Column:
-        return F.array_prepend(F.slice(history, 1, memory - 1), newest).alias(history)
-
-    remembered = [
-        *start.columns,
-        F.col("step").alias("_step"),
-        remember("_targets", F.col("value") + F.col("step")),
-        # Residuals only steer the blend, so single precision will do.
-        remember("_residuals", F.col("residual").cast("float")),
-    ]
-    newest = F.col("_residuals")[0].cast("double")
-    metrics = [
-        F.sum("loss").alias("loss"),
-        F.max(F.abs(newest)).alias("largest"),
-        *(F.sum(newest * F.col("_residuals")[age]).alias(str(age)) for age in range(memory)),
-    ]
+    remembered, metrics = [*start.columns, *_histories(memory)], _metrics(memory)
     blend = array_sum(F.zip_with("_targets", "_weights", lambda target, weight: target * weight))
+    blank = F.array_repeat(F.lit(0.0), memory)
 
-    trial = start.withColumns(
-        {
-            "_targets": F.array_repeat(F.lit(0.0), memory),
-            "_residuals": F.array_repeat(F.lit(0.0).cast("float"), memory),
-        }
-    )
-    state, products, lowest_loss, length = trial, np.empty((0, 0)), np.inf, 1.0
+    state = trial = start.withColumns({"_targets": blank, "_residuals": blank.cast("array<float>")})
+    products, losses, length = np.empty((0, 0)), deque(maxlen=_LOSSES_COMPARED), 1.0
     for number in range(max_passes):
         observation = Observation()
         improved = improve(trial).select(*remembered, "loss").observe(observation, *metrics)
-        written, sums = carry_over(improved.drop("loss"), number), observation.get
+        stored, sums = carry_over(improved.drop("loss"), number), observation.get
         if sums["largest"] <= tolerance:
-            return written.select(*start.columns)
-        if sums["loss"] <= lowest_loss * (1 + ROUNDING_SLACK):
-            state, lowest_loss, length = written, sums["loss"], 1.0
+            return stored.select(*start.columns)
+        if sums["loss"] <= max(losses, default=np.inf) * (1 + ROUNDING_SLACK):
+            state, length = stored, 1.0
+            losses.append(sums["loss"])
             products = np.pad(products, (1, 0))[:memory, :memory]
-            products[0] = products[:, 0] = [sums[str(age)] for age in range(len(products))]
+            products[0] = products[:, 0] = [sums[f"with_{age}"] for age in range(len(products))]
             weights = F.lit(_cancelling_weights(products).tolist())
             trial = state.withColumn("_weights", weights).withColumn("value", blend)
         else:
@@ -81,6 +64,30 @@ def solve_fixed_point(
     raise ConvergenceError(f"no solution within {tolerance} after {max_passes} passes")
 
 
+def _histories(memory: int) -> list[Column]:
+    """What a row keeps of the last passes, newest first. Residuals only steer, so floats do."""
+
+    def remember(history: str, newest: Column) -> Column:
+        return F.array_prepend(F.slice(history, 1, memory - 1), newest).alias(history)
+
+    return [
+        F.col("step").alias("_step"),
+        remember("_targets", F.col("value") + F.col("step")),
+        remember("_residuals", F.col("residual").cast("float")),
+    ]
+
+
+def _metrics(memory: int) -> list[Column]:
+    """The loss, the largest residual, and the residuals' inner products with earlier ones."""
+    residuals = F.col("_residuals")
+    newest = residuals[0].cast("double")
+    return [
+        F.sum("loss").alias("loss"),
+        F.max(F.abs(newest)).alias("largest"),
+        *(F.sum(newest * residuals[age]).alias(f"with_{age}") for age in range(memory)),
+    ]
+
+
 def _cancelling_weights(products: np.ndarray) -> np.ndarray:
     """The weights, summing to 1, that give the shortest blend of vectors with these products."""
     scale = 1 / np.sqrt(products.diagonal())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_FIELD = 16
+BYTES_PER_FIELD = 16
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,7 +32,7 @@ def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure a frame of flat columns and tell whether every executor may hold a copy."""
-    width = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
+    width = F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")

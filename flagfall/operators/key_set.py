@@ -1,0 +1,49 @@
+"""Testing wide rows against a set of keys without shuffling those that are not in it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flagfall.functions.numeric import WORD_BITS, bit_in_word, word_of
+from flagfall.operators.frames import BYTES_PER_FIELD, MAX_BROADCAST_BYTES, fits_broadcast
+
+
+class KeySet:
+    """The values in a stored frame of one column. Rows are tested by the expression `key`.
+
+    A set of at most `max_bytes` is broadcast as it is. A larger one is broadcast as a bitmap of
+    that size, with a bit set for each key's hash. The bitmap still rules out most other rows, and
+    only those it lets through need a shuffled join. A null key is in no set.
+    """
+
+    def __init__(self, keys: DataFrame, key: Column, max_bytes: int = MAX_BROADCAST_BYTES):
+        self._keys, self._is_member = keys.toDF("_key"), key == F.col("_key")
+        self._exact = fits_broadcast(self._keys, max_bytes)
+        if self._exact:
+            self._sieve, self._passes = self._keys, self._is_member
+            return
+        n_bits = F.lit(WORD_BITS * max(max_bytes // (2 * BYTES_PER_FIELD), 1))
+        stored, tested = (F.pmod(F.xxhash64(value), n_bits) for value in ("_key", key))
+        self._sieve = self._keys.groupBy(word_of(stored).alias("_word")).agg(
+            F.bit_or(bit_in_word(stored)).alias("_bits")
+        )
+        bit_is_set = F.col("_bits").bitwiseAND(bit_in_word(tested)) != 0
+        self._passes = key.isNotNull() & (word_of(tested) == F.col("_word")) & bit_is_set
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is in the set, and perhaps some others. Never shuffles."""
+        return rows.join(F.broadcast(self._sieve), self._passes, "left_semi")
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not `candidates`. Never shuffles."""
+        return rows.join(F.broadcast(self._sieve), self._passes, "left_anti")
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is in the set."""
+        found = self.candidates(rows)
+        return found if self._exact else found.join(self._keys, self._is_member, "left_semi")
+
+    def false_alarms(self, rows: DataFrame) -> DataFrame:
+        """The `candidates` that are not `members`."""
+        if self._exact:
+            return rows.limit(0)
+        return self.candidates(rows).join(self._keys, self._is_member, "left_anti")

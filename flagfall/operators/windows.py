@@ -54,9 +54,12 @@ def with_running_counts(
     """Add, for each flag, how many of the key's rows up to this `position` have it set.
 
     Counts run within blocks, and each block's totals are carried into the key's later blocks. A
-    key that fits one block carries nothing, so the joined side is usually empty.
+    key that fits one block carries nothing, so the joined side is usually empty. Rows without a
+    key belong to no sequence and are left out.
     """
-    blocked = rows.withColumn("_block", F.floor(F.col(position) / block_size))
+    # With the join's own null filter on both of its sides, Spark computes `rows` only once.
+    keyed = rows.where(F.col(key).isNotNull())
+    blocked = keyed.withColumn("_block", F.floor(F.col(position) / block_size))
     earlier_blocks = (
         Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.games import is_known
+from flagfall.functions.games import is_known, known
 from flagfall.functions.movetext import is_analysed, movetext_length
 from flagfall.functions.periods import month_number
-from flagfall.operators.frames import MAX_BROADCAST_BYTES, fits_broadcast
+from flagfall.operators.frames import MAX_BROADCAST_BYTES
+from flagfall.operators.key_set import KeySet
 from flagfall.sources.archive import regroup_by_month
 from flagfall.sources.schemas import GAMES
 from flagfall.sources.scratch import materialize, scratch_folder
@@ -32,25 +33,21 @@ def richest_copies(games: DataFrame) -> DataFrame:
 def deduplicate_archive(
     games: DataFrame, root: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> ScreenedTables:
-    """Write the richest copy of every known site by month, and quarantine rows without one.
+    """Write each known site's richest copy to the new folder `root`; quarantine rows without one.
 
-    A scan of `site` alone finds the repeated sites. While their list is small enough to
-    broadcast, only their movetext is shuffled and all other rows go straight to the writer.
+    A scan of `site` alone finds the repeated sites. Only rows that may belong to one are shuffled,
+    and all others go straight to the writer.
     """
     games, has_site = games.select(*GAMES.names), is_known(F.col("site"))
     repeated = materialize(
         games.where(has_site).groupBy("site").count().where(F.col("count") > 1).select("site")
     )
-    if fits_broadcast(repeated, max_broadcast_bytes):
-        contested = games.join(F.broadcast(repeated), "site", "left_semi")
-        uncontested = games.join(F.broadcast(repeated), "site", "left_anti")
-    else:
-        contested, uncontested = games.where(has_site), games.where(~has_site)
-    kept = regroup_by_month(richest_copies(contested)).unionByName(
-        uncontested.withColumn("n_copies", F.lit(1))
+    contested = KeySet(repeated, known(F.col("site")), max_broadcast_bytes)
+    kept = regroup_by_month(richest_copies(contested.candidates(games))).unionByName(
+        contested.ruled_out(games).withColumn("n_copies", F.lit(1))
     )
     tables = ScreenedTables(games.sparkSession, root, kept.schema)
-    tables.write(kept, accept=has_site, mode="overwrite")
+    tables.write(kept, accept=has_site)
     return tables
 
 

@@ -31,7 +31,7 @@ def ingest_pgn(dumps: DataFrame, root: str) -> ScreenedTables:
     if tables.exist():
         stored = tables.read().join(dumps, "dump_id", "left_semi").select(*_RECORD_KEY)
         records = records.join(broadcast_if_small(materialize(stored)), _RECORD_KEY, "left_anti")
-    tables.write(regroup_by_month(records), accept=~rejected, mode="append")
+    tables.write(regroup_by_month(records), accept=~rejected, append=True)
     return tables
 
 

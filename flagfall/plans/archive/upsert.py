@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagfall.operators.frames import MAX_BROADCAST_BYTES, fits_broadcast
+from flagfall.operators.frames import MAX_BROADCAST_BYTES
+from flagfall.operators.key_set import KeySet
 from flagfall.operators.revisions import deciding_revisions, recency, upserted_games
 from flagfall.sources.archive import MonthlyArchive, regroup_by_month, write_by_month
 from flagfall.sources.files import join_path, matching_names, read_marker, write_marker
@@ -64,21 +65,16 @@ class RevisableArchive:
         """
         manifest, batch = self._manifest(), uuid.uuid4().hex
         fresh = self._record_fresh(revisions, manifest["revisions"], batch)
-        sites, added = fresh.select("site"), upserted_games(fresh)
-        few_sites = fits_broadcast(sites, max_broadcast_bytes)
-        if few_sites:
-            sites = F.broadcast(sites)
+        revised = KeySet(fresh.select("site"), F.col("site"), max_broadcast_bytes)
+        added = upserted_games(fresh)
 
-        changed_rows = self.read().join(sites, "site", "left_semi").unionByName(added)
+        changed_rows = revised.members(self.read()).unionByName(added)
         changed = {month for (month,) in changed_rows.select("archive_month").distinct().collect()}
         months = {m: write for m, write in manifest["months"].items() if m not in changed}
         if changed:
-            kept = self.read(changed).join(sites, "site", "left_anti")
-            # A broadcast join leaves the kept rows grouped by month; a shuffled one mixes them.
-            if few_sites:
-                months |= self._write_months(kept.unionByName(regroup_by_month(added)))
-            else:
-                months |= self._write_months(regroup_by_month(kept.unionByName(added)))
+            old = self.read(changed)
+            shuffled = regroup_by_month(revised.false_alarms(old).unionByName(added))
+            months |= self._write_months(revised.ruled_out(old).unionByName(shuffled))
         if changed or not fresh.isEmpty():
             applied = [*manifest["revisions"], batch]
             self._commit({**manifest, "months": months, "revisions": applied})

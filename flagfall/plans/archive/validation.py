@@ -34,12 +34,12 @@ def verdict() -> Column:
 def validate_archive(games: DataFrame, root: str) -> ScreenedTables:
     """Write every game, unchanged and with its `verdict`, to the clean table or the quarantine.
 
-    Raises `SchemaError` before writing anything if a column is missing or of the wrong type.
+    Both lie in the new folder `root`. A missing or mistyped column raises `SchemaError` first.
     """
     require_columns(games.schema, GAMES, "games")
     judged = games.select(*GAMES.names, verdict().alias("verdict"))
     tables = ScreenedTables(games.sparkSession, root, judged.schema)
-    tables.write(judged, accept=F.col("verdict") == SOUND, mode="overwrite")
+    tables.write(judged, accept=F.col("verdict") == SOUND)
     return tables
 
 

@@ -8,8 +8,9 @@ from flagfall.functions.movetext import line_of, move_list, move_marks
 from flagfall.functions.numeric import indexes_where
 from flagfall.functions.plies import BLUNDER
 from flagfall.functions.ratings import rating_level
-from flagfall.operators.frames import broadcast_if_small, filter_parsed, stack
+from flagfall.operators.frames import filter_parsed, stack
 from flagfall.operators.games import analysed_games
+from flagfall.operators.key_set import KeySet
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import load_games
 
@@ -38,13 +39,9 @@ def opening_tree(games: DataFrame, min_games: int = 5, first_depth: int = 16) ->
         frontier = levels[-1].where(depth == high).select(line)
         if frontier.isEmpty():
             break
-        reaches_frontier = F.substring_index("moves", " ", high) == line
         longer = on_shared_line.where(F.col("n_moves") > high)
-        on_shared_line = materialize(
-            longer.join(broadcast_if_small(frontier), reaches_frontier, "left_semi")
-            .groupBy("moves", "n_moves")
-            .agg(*_tallies())
-        )
+        going_on = KeySet(frontier, F.substring_index("moves", " ", high)).members(longer)
+        on_shared_line = materialize(going_on.groupBy("moves", "n_moves").agg(*_tallies()))
         low, high = high + 1, 2 * high
 
     tree = stack(levels)

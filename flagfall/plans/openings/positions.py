@@ -16,6 +16,9 @@ def position_frequency(games: DataFrame, min_games: int = 5) -> DataFrame:
 
     A position is the placement of the pieces and the side to move; castling and en passant rights
     are ignored. A game that returns to a position counts once, but all its continuations do.
+
+    Positions are shuffled once, after partial aggregation. A position's set of continuations
+    cannot outgrow its legal moves, however many games reach it.
     """
     index, depth = F.col("move_index"), F.col("move_index") + 1
     same_turn = by_side(index, F.col("after_white"), F.col("after_black"))
@@ -28,26 +31,16 @@ def position_frequency(games: DataFrame, min_games: int = 5) -> DataFrame:
             "after_black": F.filter("boards", lambda _, at: at % 2 == 1),
         }
     )
-    position = (*BOARD_FIELDS, "side_to_move")
-    continuations = (
+    return (
         explode_boards(replayed)
-        .withColumns({name: F.col("board")[name] for name in BOARD_FIELDS})
-        .withColumn("side_to_move", depth % 2)
-        .groupBy(*position, reply.alias("reply"))
+        .withColumns({"first_visit": first_visit, "reply": reply})
+        .select("board.*", index, "first_visit", "reply", "score")
+        .groupBy(*BOARD_FIELDS, (depth % 2).alias("side_to_move"))
         .agg(
-            F.count_if(first_visit).alias("n_games"),
+            F.count_if("first_visit").alias("n_games"),
             F.min(depth).alias("min_depth"),
-            F.count(F.when(first_visit, F.col("score"))).alias("n_finished"),
-            F.sum(F.when(first_visit, F.col("score"))).alias("points"),
-        )
-    )
-    return (
-        continuations.groupBy(*position)
-        .agg(
-            F.sum("n_games").alias("n_games"),
-            F.min("min_depth").alias("min_depth"),
-            F.count("reply").cast("int").alias("n_continuations"),
-            F.try_divide(F.sum("points"), F.sum("n_finished")).alias("white_score"),
+            F.array_size(F.collect_set("reply")).alias("n_continuations"),
+            F.avg(F.when(F.col("first_visit"), F.col("score"))).alias("white_score"),
         )
         .where(F.col("n_games") >= min_games)
         .select(

@@ -7,10 +7,10 @@ adaptive execution splits a hot player's partition.
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.games import BLACK_WINS, WHITE_WINS, white_score
+from flagfall.functions.games import BLACK_WINS, WHITE_WINS
 from flagfall.functions.numeric import log_loss, logistic
 from flagfall.functions.ratings import POINTS_PER_TENFOLD_ODDS, STARTING_RATING
 from flagfall.operators.fixed_point import solve_fixed_point
@@ -21,12 +21,13 @@ from flagfall.sources.scratch import write_through
 from flagfall.sources.tables import load_games
 
 
-def player_strength_fit(games: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Bradley-Terry strengths with a standard normal prior, on the Elo scale around 1500.
+def fit_strengths(pairs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Bradley-Terry strengths from `head_to_head` records, on the Elo scale around 1500.
 
-    The prior makes the solution unique, also for unbeaten players and separate pools.
+    A standard normal prior makes the solution unique, also for unbeaten players and separate
+    pools. Each pass takes a Newton step for every player, with the opponents held still.
     """
-    pairs = write_through(head_to_head(games), "pairs")
+    pairs = write_through(pairs, "pairs")
     n, points, strength = F.col("n_games"), F.col("points"), F.col("value")
     start = write_through(
         pairs.select(both_players({"n_games": n}, {}))
@@ -37,10 +38,11 @@ def player_strength_fit(games: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     distribute = broadcast_rule(start.select("player", strength))
 
     lead = F.col("first_value") - F.col("second_value")
-    chance = logistic(lead)
+    # Both chances are computed, since `1 - chance` has no digits left in a very one-sided pair.
+    chance, risk = logistic(lead), logistic(-lead)
     terms = {
-        "surplus": points - n * chance,
-        "curvature": n * chance * (1 - chance),
+        "surplus": points * risk - (n - points) * chance,
+        "curvature": n * chance * risk,
         "misfit": n * log_loss(lead, points / n) / 2,
     }
     surplus, curvature, misfit = map(F.col, terms)
@@ -62,40 +64,48 @@ def player_strength_fit(games: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     return fitted.select("player", "n_games", rating.alias("fitted_rating"))
 
 
-def player_win_rank(games: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """PageRank over decisive games: a player's rank flows to the winners of the games they lost.
-
-    The rank of unbeaten players is spread evenly over everyone. That only rescales the solution,
-    so it is left out of the passes and accounted for by normalising at the end.
-    """
-    white_won, rank = white_score(F.col("result")) == 1, F.col("value")
-    defeats = write_through(
+def _defeats(games: DataFrame) -> DataFrame:
+    """The `count` of decisive games per `winner` and `loser`."""
+    white_won, white, black = F.col("result") == WHITE_WINS, F.col("white"), F.col("black")
+    return (
         pairings(games.where(F.col("result").isin(WHITE_WINS, BLACK_WINS)))
         .groupBy(
-            F.when(white_won, F.col("white")).otherwise(F.col("black")).alias("winner"),
-            F.when(white_won, F.col("black")).otherwise(F.col("white")).alias("loser"),
+            F.when(white_won, white).otherwise(black).alias("winner"),
+            F.when(white_won, black).otherwise(white).alias("loser"),
         )
-        .count(),
-        "defeats",
+        .count()
     )
 
-    def record(name: str, wins: Column, losses: Column) -> Column:
-        return F.struct(F.col(name).alias("player"), wins.alias("wins"), losses.alias("losses"))
 
-    n, none = F.col("count"), F.lit(0).cast("long")
-    start = write_through(
-        defeats.select(F.inline(F.array(record("winner", n, none), record("loser", none, n))))
+def _records(defeats: DataFrame) -> DataFrame:
+    won, n = F.col("role") == "winner", F.col("count")
+    return (
+        defeats.unpivot("count", ["winner", "loser"], "role", "player")
         .groupBy("player")
-        .agg(F.sum("wins").alias("n_wins"), F.sum("losses").alias("n_losses"))
-        .withColumn("value", F.lit(1.0)),
-        "players",
+        .agg(
+            F.sum(F.when(won, n).otherwise(0)).alias("n_wins"),
+            F.sum(F.when(won, 0).otherwise(n)).alias("n_losses"),
+            F.count_if(won).alias("n_beaten"),
+        )
     )
+
+
+def player_win_rank(games: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+    """PageRank over decisive games: a player's rank flows to the winners of the games they lost.
+
+    The rank of unbeaten players is spread evenly over everyone. That only rescales the solution,
+    so it is left out of the passes and accounted for by normalising at the end.
+    """
+    n, rank = F.col("count"), F.col("value")
+    defeats = write_through(_defeats(games), "defeats")
+    start = write_through(_records(defeats).withColumn("value", F.lit(1.0)), "players")
     share = [F.col("player").alias("loser"), F.try_divide(rank, "n_losses").alias("share")]
     distribute = broadcast_rule(start.select(share))
 
     winner, inflow = F.col("winner").alias("player"), F.sum(n * F.col("share")).alias("inflow")
     step = 1 + damping * F.coalesce("inflow", F.lit(0.0)) - rank
-    power_step = {"step": step, "residual": step / F.sqrt(1 + F.col("n_wins")), "loss": F.abs(step)}
+    usual_size = F.sqrt(1 + F.col("n_beaten"))
+    power_step = {"step": step, "residual": step / usual_size, "loss": F.abs(step)}
 
     def improve(players: DataFrame) -> DataFrame:
         flows = defeats.join(distribute(players.select(share)), "loser").groupBy(winner).agg(inflow)
@@ -108,7 +118,7 @@ def player_win_rank(games: DataFrame, damping: float = 0.85, tolerance: float =
 
 def run_player_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rating per player, fitted to all results together."""
-    return player_strength_fit(load_games(spark, data_dir))
+    return fit_strengths(head_to_head(load_games(spark, data_dir)))
 
 
 def run_player_win_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.operators.frames import broadcast_if_small, stack
+from flagfall.operators.frames import stack
+from flagfall.operators.key_set import KeySet
 from flagfall.operators.revisions import deciding_revisions, upserted_games
 from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR, blunders_by_year
 from flagfall.sources.csv_files import read_report, write_report
@@ -24,7 +25,7 @@ def refresh_blunder_report(games: DataFrame, revisions: DataFrame, output_dir: s
     """
     spark, cell = games.sparkSession, BLUNDERS_BY_YEAR.order
     deciding = materialize(deciding_revisions(revisions))
-    replaced = games.join(broadcast_if_small(deciding.select("site")), "site", "left_semi")
+    replaced = KeySet(deciding.select("site"), F.col("site")).members(games)
 
     def weighted(report: DataFrame, before: int, after: int) -> DataFrame:
         return report.withColumns({"before": F.lit(before), "after": F.lit(after)})

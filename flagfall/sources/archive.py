@@ -19,6 +19,7 @@ DEFAULT_LAYOUT = "archive_month={month}"
 
 _MONTH = r"\d{4}-(?:0[1-9]|1[0-2])"
 _RATINGS = ("whiteelo", "blackelo")
+_STORED_COLUMNS = set(GAMES.names) - {"archive_month"}
 _REPORT_COLUMNS = StructType(
     [GAMES[name] for name in ("site", "utcdate", "utctime", *_RATINGS, "timecontrol", "moves")]
 )
@@ -83,22 +84,20 @@ class MonthlyArchive:
         paths = defaultdict(list)
         for month in months:
             paths[self._checked_schemas[month]].append(self.path(month))
-        month_in_path = F.regexp_extract(
-            "_metadata.file_path", rf"\A.*/{self._name_pattern}(?:/|\z)", 1
-        )
-        return stack(
-            _as_games(
-                self._spark.read.schema(schema)
-                .parquet(*group)
-                .withColumn("archive_month", month_in_path)
-            )
-            for schema, group in paths.items()
-        )
+        return stack(_as_games(self._tagged(schema, group)) for schema, group in paths.items())
+
+    def _tagged(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType([*schema.fields, GAMES["archive_month"]]))
+        if self._layout == DEFAULT_LAYOUT:
+            return reader.option("basePath", self._root).parquet(*paths)
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        month = F.regexp_extract(path, rf"\A.*/{self._name_pattern}(?:/|\z)", 1)
+        return reader.parquet(*paths).withColumn("archive_month", month)
 
     def _checked_schema(self, month: str) -> StructType:
         stored = self._spark.read.parquet(self.path(month)).schema
         _require_report_columns(stored, self.path(month))
-        used = [field for field in stored if field.name.lower() in GAMES.names]
+        used = [field for field in stored if field.name.lower() in _STORED_COLUMNS]
         return StructType(sorted(used, key=lambda field: field.name))
 
 
@@ -152,10 +151,8 @@ def regroup_by_month(rows: DataFrame) -> DataFrame:
 
 
 def write_by_month(rows: DataFrame, root: str) -> None:
-    """Overwrite `root` with one dataset per `archive_month`, in the default layout.
+    """Create the folder `root` with one dataset per `archive_month`, in the default layout.
 
     Rows that were read month by month need no shuffle; pass others through `regroup_by_month`.
     """
-    rows.write.partitionBy("archive_month").option("partitionOverwriteMode", "static").parquet(
-        root, mode="overwrite"
-    )
+    rows.write.partitionBy("archive_month").parquet(root)

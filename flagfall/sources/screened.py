@@ -24,14 +24,11 @@ class ScreenedTables:
         """Whether either table has been written to."""
         return bool(matching_names(self._spark, self.path("*")))
 
-    def write(self, rows: DataFrame, accept: Column, mode: str) -> None:
-        """Send each row to exactly one table. `mode` is `overwrite` or `append`."""
-        (
-            rows.withColumn("status", F.when(accept, ACCEPTED).otherwise(QUARANTINED))
-            .write.partitionBy("status", "archive_month")
-            .option("partitionOverwriteMode", "static")
-            .parquet(self._root, mode=mode)
-        )
+    def write(self, rows: DataFrame, accept: Column, append: bool = False) -> None:
+        """Send each row to exactly one table. Unless they are appended to, `root` must be new."""
+        routed = rows.withColumn("status", F.when(accept, ACCEPTED).otherwise(QUARANTINED))
+        writer = routed.write.partitionBy("status", "archive_month")
+        writer.parquet(self._root, mode="append" if append else "errorifexists")
 
     def read(self, status: str | None = None) -> DataFrame:
         """The rows of one table, or of both."""

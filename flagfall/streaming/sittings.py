@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.feed import MICROS_PER_SECOND
 from flagfall.functions.games import is_known, player_name
+from flagfall.functions.numeric import bit_in_word, word_of
 from flagfall.sources.schemas import LIVE_PLIES
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_live_plies
@@ -13,7 +14,6 @@ from flagfall.streaming.job import StreamJob, by_receipt, replay
 
 GAP_SECONDS = 600
 _GAP_MICROS = GAP_SECONDS * MICROS_PER_SECOND
-_BITS = 64
 
 
 class SittingStream(StreamJob):
@@ -51,8 +51,8 @@ class SittingStream(StreamJob):
             player_name(F.col("username")).alias("player"),
             _slot_of(played).alias("slot"),
             "site",
-            F.floor(index / _BITS).alias("word"),
-            F.call_function("shiftleft", F.lit(1).cast("long"), index % _BITS).alias("ply"),
+            word_of(index).alias("word"),
+            bit_in_word(index).alias("ply"),
             played.alias("played"),
         )
 

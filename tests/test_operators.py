@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.operators.frames import filter_parsed, fits_broadcast
+from flagfall.operators.key_set import KeySet
 from flagfall.operators.plies import annotate_plies, explode_plies, ply_facts, with_accuracy
 from flagfall.operators.ply_table import with_game_stage, with_previous_plies
 from flagfall.plans.openings.catalogue import opening_performance
@@ -40,6 +41,16 @@ def test_broadcast_check_weighs_text(spark):
         fits_broadcast(rows.select(F.array("text")))
 
 
+@pytest.mark.parametrize(("max_bytes", "most_false_alarms"), [(10**6, 0), (640, 150), (0, 900)])
+def test_key_set_of_any_size_divides_rows_exactly(spark, max_bytes, most_false_alarms):
+    rows = spark.range(-1, 1000).select(F.nullif("id", F.lit(-1)).alias("n"))
+    tens = KeySet(spark.range(0, 1000, 10), F.col("n"), max_bytes)
+    assert_same_rows(tens.members(rows), rows.where("n % 10 = 0"))
+    others = tens.ruled_out(rows).union(tens.false_alarms(rows))
+    assert_same_rows(others, rows.where("n IS NULL OR n % 10 > 0"))
+    assert tens.false_alarms(rows).count() <= most_false_alarms
+
+
 def test_opening_tree_does_not_depend_on_its_passes(spark, awkward_dir):
     games = load_games(spark, awkward_dir)
     assert_same_rows(opening_tree(games, first_depth=1), opening_tree(games, first_depth=1000))

@@ -12,7 +12,11 @@ from flagfall.operators.components import connected_components
 from flagfall.operators.fixed_point import ConvergenceError, solve_fixed_point
 from flagfall.plans.players.pools import rating_pools
 from flagfall.plans.players.rating_replay import run_monthly_rating_replay
-from flagfall.plans.players.strength import run_player_strength_fit, run_player_win_rank
+from flagfall.plans.players.strength import (
+    fit_strengths,
+    run_player_strength_fit,
+    run_player_win_rank,
+)
 from flagfall.sources.tables import load_games
 from tests.support.compare import assert_same_rows, select
 from tests.support.rows import game, write_tables
@@ -56,6 +60,19 @@ def test_strengths_minimise_the_penalised_loss(spark, graph_dir):
     assert_same_rows(run_player_strength_fit(spark, graph_dir), expected, tolerance=1e-6)
 
 
+def test_strengths_converge_beside_a_pair_with_a_billion_one_sided_games(spark):
+    rows = [("a", "b", 10**9, 1e9), ("b", "c", 3, 2.0), ("a", "d", 2, 0.5), ("c", "d", 1, 1.0)]
+    pairs = spark.createDataFrame(rows, "first string, second string, n_games long, points double")
+    fitted = fit_strengths(pairs).collect()
+    strength = {row.player: (row.fitted_rating - 1500) * math.log(10) / 400 for row in fitted}
+    surplus = Counter()
+    for first, second, n_games, points in rows:
+        expected_losses = n_games / (1 + math.exp(strength[first] - strength[second]))
+        surplus[first] += expected_losses - (n_games - points)
+        surplus[second] -= expected_losses - (n_games - points)
+    assert surplus == pytest.approx(strength, abs=1e-5)
+
+
 def test_win_rank_solves_its_equations(spark, graph_dir):
     defeats = [(w, b) if score else (b, w) for w, b, score in results(graph_dir) if score != 0.5]
     wins, losses = (Counter(names) for names in zip(*defeats))

@@ -6,10 +6,10 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from flagfall.plans.moves.from_games import export_move_facts
 from flagfall.plans.reports import accuracy, blunders, speeds
-from flagfall.session import overridden
 from flagfall.sources.archive import (
     MissingMonthError,
     MonthlyArchive,
@@ -21,11 +21,11 @@ from flagfall.sources.csv_files import read_report, write_moves
 from flagfall.sources.files import read_marker, write_marker
 from flagfall.sources.schemas import GAMES, SchemaError
 from flagfall.sources.scratch import scratch_folder, shared_folder
-from flagfall.sources.tables import load_games, table_path
+from flagfall.sources.tables import check_tables, load_games, table_path
 from tests.support.compare import assert_same_rows
 from tests.support.rows import arrow_table, frame, game
 
-LAYOUT = "rated_{month}.parquet"
+LAYOUT = "rated 3+2 {month}.parquet"
 
 
 @pytest.fixture
@@ -41,7 +41,7 @@ def archive(spark, tmp_path):
     bare = bare.append_column("TimeControl", [["-"]]).append_column("ECO", [["C20"]])
     for month, rows in {"2021-01": table("a"), "2021-11": as_text, "2022-01": bare}.items():
         pq.write_table(rows, tmp_path / LAYOUT.format(month=month))
-    (tmp_path / "rated_notes.parquet").write_text("not a month")
+    (tmp_path / LAYOUT.format(month="notes")).write_text("not a month")
     return MonthlyArchive(spark, str(tmp_path), LAYOUT)
 
 
@@ -166,8 +166,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_monthly_writes_ignore_the_sessions_overwrite_mode(spark, tmp_path):
-    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        write_by_month(frame(spark, [game(archive_month="2020-01")]), str(tmp_path))
-        write_by_month(frame(spark, [game(archive_month="2020-02")]), str(tmp_path))
-    assert MonthlyArchive(spark, str(tmp_path)).months() == ["2020-02"]
+def test_an_existing_archive_is_never_written_over(spark, archive, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_by_month(frame(spark, [game()]), str(tmp_path))
+    assert len(archive.months()) == 3
+
+
+def test_a_data_folder_can_be_checked_before_use(spark, awkward_dir, tmp_path):
+    check_tables(spark, awkward_dir)
+    frame(spark, [game()]).drop("termination").write.parquet(table_path(str(tmp_path), "games"))
+    with pytest.raises(SchemaError, match="termination is missing"):
+        check_tables(spark, str(tmp_path))

@@ -63,7 +63,7 @@ def test_ingest_adds_only_what_is_missing(spark, awkward_dir, tmp_path):
 
 def test_validation_puts_every_row_in_exactly_one_table(spark, awkward_dir, tmp_path):
     games = load_games(spark, awkward_dir)
-    tables = validate_archive(games, str(tmp_path))
+    tables = validate_archive(games, str(tmp_path / "checked"))
     clean, quarantine = tables.read(ACCEPTED), tables.read(QUARANTINED)
     assert_same_rows(clean.union(quarantine).drop("verdict"), games)
     assert {row.verdict for row in clean.collect()} == {"ok"}
@@ -73,7 +73,7 @@ def test_validation_puts_every_row_in_exactly_one_table(spark, awkward_dir, tmp_
 def test_validation_refuses_a_wrong_schema(spark, tmp_path):
     games = frame(spark, [game()]).drop("result").withColumn("whiteelo", F.lit("1500"))
     with pytest.raises(SchemaError, match="result is missing; whiteelo is string, not int"):
-        validate_archive(games, str(tmp_path))
+        validate_archive(games, str(tmp_path / "checked"))
     assert not files_in(tmp_path)
 
 
@@ -160,6 +160,7 @@ def test_backfill_resumes_after_a_stop(spark, tmp_path, monkeypatch):
         patch.setattr(backfill, "write_marker", stop)
         backfill.backfill_reports(spark, source, [2020, 2021], output)
 
+    source = str(tmp_path / "archive without September")
     write_by_month(frame(spark, games), source)
     years = [2020, 2021, 2022]
     resumed = backfill.backfill_reports(spark, source, years, output).collect()
