@@ -1,17 +1,19 @@
 """Learning where a game's stages begin, in place of fixed capture and king-move thresholds.
 
-Each ply is reduced to a symbol: the kind of move, how lopsided the eval is and how long the mover
-thought. Every stage emits symbols with frequencies of its own, and a game passes through the
-stages in order, so this is a left-to-right hidden Markov model. It is trained by Viterbi
-re-estimation (Juang and Rabiner 1990), starting from the fixed rule so that the stages keep their
-meaning. A pass is one aggregation, and only a table of symbol counts leaves the executors.
+Each ply is reduced to a symbol: the kind of move, how far it swung the eval and how long the mover
+thought. The swing is used because the eval itself says who is winning, not how far the game is.
+
+Every stage emits symbols with frequencies of its own, and a game passes through the stages in
+order, so this is a left-to-right hidden Markov model. It is trained by Viterbi re-estimation (Juang
+and Rabiner 1990), starting from the fixed rule so that the stages keep their meaning. A pass is one
+aggregation, and only a table of symbol counts leaves the executors.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.numeric import classify
+from flagfall.functions.numeric import classify, shifted
 from flagfall.functions.plies import is_capture, is_king_move, move_notation
 from flagfall.functions.stages import STAGES
 from flagfall.models.features import with_paces
@@ -20,10 +22,10 @@ from flagfall.operators.plies import with_ply_arrays
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import load_games
 
-EVAL_STEPS = (0.5, 1.5, 4.0)
+SWING_STEPS = (0.1, 0.3, 1.0)
 PACE_STEPS = (0.25, 0.75, 1.5)
-# Kinds of move, then grades of eval and of pace. The last grade of each stands for "unknown".
-_SHAPE = (4, len(EVAL_STEPS) + 2, len(PACE_STEPS) + 2)
+# Kinds of move, then grades of swing and of pace. The last grade of each stands for "unknown".
+_SHAPE = (4, len(SWING_STEPS) + 2, len(PACE_STEPS) + 2)
 
 
 def _grade(value: Column, steps: tuple[float, ...]) -> Column:
@@ -38,8 +40,9 @@ def ply_symbols(games: DataFrame) -> DataFrame:
         F.transform("ply_texts", move_notation),
         lambda move: 2 * is_capture(move).cast("int") + is_king_move(move).cast("int"),
     )
-    judged = F.zip_with(kinds, "evals", lambda s, x: s * _SHAPE[1] + _grade(F.abs(x), EVAL_STEPS))
-    symbols = F.zip_with(judged, "paces", lambda s, x: s * _SHAPE[2] + _grade(x, PACE_STEPS))
+    swings = F.zip_with(shifted(F.col("evals")), "evals", lambda before, now: F.abs(now - before))
+    graded = F.zip_with(kinds, swings, lambda s, x: s * _SHAPE[1] + _grade(x, SWING_STEPS))
+    symbols = F.zip_with(graded, "paces", lambda s, x: s * _SHAPE[2] + _grade(x, PACE_STEPS))
     return parsed.select(
         "site",
         "n_plies",

@@ -1,6 +1,8 @@
 """Selecting games, describing their time control and unfolding them into players."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import time_controls
@@ -58,13 +60,17 @@ def with_year(games: DataFrame) -> DataFrame:
 
 def with_time_control(rows: DataFrame, scheme: SpeedScheme = STANDARD_SPEEDS) -> DataFrame:
     """Add `base`, `increment` and the estimated `duration`, all null if untimed, and `speed`."""
-    time_control = F.col("timecontrol")
-    parsed = {
-        "base": time_controls.base_seconds(time_control),
-        "increment": time_controls.increment_seconds(time_control),
-        "duration": time_controls.estimated_seconds(time_control),
+    return rows.withColumns(_time_control()).withColumn("speed", scheme.speed(F.col("duration")))
+
+
+@cache
+def _time_control() -> dict[str, Column]:
+    text = F.col("timecontrol")
+    return {
+        "base": time_controls.base_seconds(text),
+        "increment": time_controls.increment_seconds(text),
+        "duration": time_controls.estimated_seconds(text),
     }
-    return rows.withColumns(parsed).withColumn("speed", scheme.speed(F.col("duration")))
 
 
 def player_appearances(games: DataFrame) -> DataFrame:

@@ -3,9 +3,11 @@
 A whole game sits in one row, so whatever a ply needs from its neighbours (the previous eval, the
 mover's previous clock, the stage) is parsed into arrays once and looked up by index. Each row is
 therefore its own game, and rows with equal keys never mix. Spark prunes the arrays a job does not
-use, so asking for all columns costs nothing.
+use, so asking for all columns costs nothing at run time. Their expressions are many, and are
+cached so that each is built only once.
 """
 
+from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,8 @@ from flagfall.operators.games import with_time_control
 
 Perspective = Literal["white", "mover"]
 LONGEST_THINK = 60
+# Columns that would repeat a whole game in each of its plies.
+_WHOLE_GAME = ("moves", "ply_texts", "evals", "clocks", "king_move_indexes")
 
 
 def with_ply_arrays(games: DataFrame, stages: StageRule = STANDARD_STAGES) -> DataFrame:
@@ -30,17 +34,23 @@ def with_ply_arrays(games: DataFrame, stages: StageRule = STANDARD_STAGES) -> Da
 
     Also adds `middle_from` and `end_from`, the ply indexes that meet the stage thresholds.
     """
-    texts = F.col("ply_texts")
-    parsed = games.withColumn("ply_texts", ply_texts(F.col("moves"))).withColumns(
-        {
-            "n_plies": F.array_size(texts),
-            "evals": F.transform(F.transform(texts, ply.eval_text), ply.to_pawns),
-            "clocks": F.transform(F.transform(texts, ply.clock_text), ply.to_seconds),
-            "middle_from": stages.middle_from(indexes_where(texts, _captures)),
-            "king_move_indexes": indexes_where(texts, _moves_king),
-        }
+    return (
+        games.withColumn("ply_texts", ply_texts(F.col("moves")))
+        .withColumns(_parsed_arrays(stages))
+        .withColumn("end_from", stages.end_from(F.col("king_move_indexes")))
     )
-    return parsed.withColumn("end_from", stages.end_from(F.col("king_move_indexes")))
+
+
+@cache
+def _parsed_arrays(stages: StageRule) -> dict[str, Column]:
+    texts = F.col("ply_texts")
+    return {
+        "n_plies": F.array_size(texts),
+        "evals": F.transform(F.transform(texts, ply.eval_text), ply.to_pawns),
+        "clocks": F.transform(F.transform(texts, ply.clock_text), ply.to_seconds),
+        "middle_from": stages.middle_from(indexes_where(texts, _captures)),
+        "king_move_indexes": indexes_where(texts, _moves_king),
+    }
 
 
 def _captures(text: Column, _index: Column) -> Column:
@@ -108,26 +118,28 @@ def ply_facts(
     `time_spent` is the fall of the mover's clock. It understates thinking time by the increment,
     and can be negative, unless `add_increment` is set.
     """
-    index, text = F.col("move_index"), F.col("move_text")
     credit = F.lit(0)
     if add_increment:
         credit = F.coalesce(increment_seconds(F.col("timecontrol")), credit).cast("long")
-    clock_before, clock = F.get("clocks", index - 2), F.get("clocks", index)
     plies = explode_plies(with_ply_arrays(games.withColumn("clock_credit", credit), stages))
-    facts = plies.withColumns(
-        {
-            "mark": ply.mark(text),
-            "is_blunder": ply.is_blunder(text),
-            "follows_blunder": (index > 0) & ply.is_blunder(F.get("ply_texts", index - 1)),
-            "game_stage": stage_at(index, F.col("middle_from"), F.col("end_from")),
-            "eval_before": F.get("evals", index - 1),
-            "eval_pawns": F.get("evals", index),
-            "clock_before": clock_before,
-            "clock_seconds": clock,
-            "time_spent": clock_before - clock + F.col("clock_credit"),
-        }
-    )
-    return with_accuracy(facts, perspective)
+    return with_accuracy(plies.withColumns(_looked_up()).drop(*_WHOLE_GAME), perspective)
+
+
+@cache
+def _looked_up() -> dict[str, Column]:
+    index, text = F.col("move_index"), F.col("move_text")
+    clock_before, clock = F.get("clocks", index - 2), F.get("clocks", index)
+    return {
+        "mark": ply.mark(text),
+        "is_blunder": ply.is_blunder(text),
+        "follows_blunder": (index > 0) & ply.is_blunder(F.get("ply_texts", index - 1)),
+        "game_stage": stage_at(index, F.col("middle_from"), F.col("end_from")),
+        "eval_before": F.get("evals", index - 1),
+        "eval_pawns": F.get("evals", index),
+        "clock_before": clock_before,
+        "clock_seconds": clock,
+        "time_spent": clock_before - clock + F.col("clock_credit"),
+    }
 
 
 def with_accuracy(plies: DataFrame, perspective: Perspective) -> DataFrame:
@@ -139,16 +151,20 @@ def with_accuracy(plies: DataFrame, perspective: Perspective) -> DataFrame:
     """
     if perspective not in ("white", "mover"):
         raise ValueError(f"perspective must be 'white' or 'mover', not {perspective!r}")
-    drop = F.col("win_percent_before") - F.col("win_percent")
-    if perspective == "mover":
-        drop *= side_sign(F.col("move_index"))
+    chances, scores = _scoring(perspective)
+    return plies.withColumns(chances).withColumns(scores)
+
+
+@cache
+def _scoring(perspective: Perspective) -> tuple[dict[str, Column], dict[str, Column]]:
     chances = {
         "win_percent_before": win_percent(F.col("eval_before")),
         "win_percent": win_percent(F.col("eval_pawns")),
     }
-    return plies.withColumns(chances).withColumns(
-        {"win_drop": drop, "accuracy": move_accuracy(drop)}
-    )
+    drop = F.col("win_percent_before") - F.col("win_percent")
+    if perspective == "mover":
+        drop *= side_sign(F.col("move_index"))
+    return chances, {"win_drop": drop, "accuracy": move_accuracy(drop)}
 
 
 def rated_plies(plies: DataFrame) -> DataFrame:

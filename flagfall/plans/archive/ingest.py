@@ -2,16 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flagfall.operators.frames import broadcast_if_small
 from flagfall.sources.archive import regroup_by_month
-from flagfall.sources.pgn import pgn_records
+from flagfall.sources.pgn import parse_records, split_records
 from flagfall.sources.schemas import GAMES
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.screened import ACCEPTED, ScreenedTables
 from flagfall.sources.tables import load_pgn_dumps
 
 _RECORD_KEY = ["dump_id", "record_no"]
+_STORED = (
+    StructType(list(GAMES))
+    .add("dump_id", "long")
+    .add("record_no", "integer")
+    .add("reason", "string")
+    .add("rejected_text", "string")
+)
 
 
 def ingest_pgn(dumps: DataFrame, root: str) -> ScreenedTables:
@@ -20,18 +28,16 @@ def ingest_pgn(dumps: DataFrame, root: str) -> ScreenedTables:
     Anything else in the dumps is quarantined with its `reason` and `rejected_text`. Records that
     are already stored are skipped, so a rerun adds nothing and completes an interrupted run.
     """
-    rejected = F.col("reason").isNotNull()
-    records = pgn_records(dumps).select(
-        *_RECORD_KEY,
-        *GAMES.names,
-        "reason",
-        F.when(rejected, F.col("record")).alias("rejected_text"),
-    )
-    tables = ScreenedTables(dumps.sparkSession, root, records.schema)
+    tables, records = ScreenedTables(dumps.sparkSession, root, _STORED), split_records(dumps)
     if tables.exist():
         stored = tables.read().join(dumps, "dump_id", "left_semi").select(*_RECORD_KEY)
         records = records.join(broadcast_if_small(materialize(stored)), _RECORD_KEY, "left_anti")
-    tables.write(regroup_by_month(records), accept=~rejected, append=True)
+    # Parsing after the shuffle shares out the work of a very large dump.
+    rejected = F.col("reason").isNotNull()
+    parsed = parse_records(regroup_by_month(records)).withColumn(
+        "rejected_text", F.when(rejected, F.col("record"))
+    )
+    tables.write(parsed.select(*_STORED.names), accept=~rejected, append=True)
     return tables
 
 

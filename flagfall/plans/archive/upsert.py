@@ -50,6 +50,18 @@ class RevisableArchive:
             for month, write in self._manifest()["months"].items()
         }
 
+    def unused_folders(self) -> list[str]:
+        """Month folders that merges replaced or left unfinished. They are never deleted here.
+
+        They may be removed once no merge is running and no reader of an older state is left.
+        """
+        archives = (
+            MonthlyArchive(self._spark, join_path(self._games, write))
+            for write in matching_names(self._spark, join_path(self._games, "write=*"))
+        )
+        stored = {archive.path(month) for archive in archives for month in archive.months()}
+        return sorted(stored.difference(self.month_folders().values()))
+
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The games of some months or of all, with the `revision_id` that last changed them."""
         folders = self.month_folders()
@@ -64,6 +76,8 @@ class RevisableArchive:
         Only months that lose or gain a row are rewritten.
         """
         manifest, batch = self._manifest(), uuid.uuid4().hex
+        if manifest["version"] == 0:
+            raise FileNotFoundError(f"no archive has been stored in {self._games}")
         fresh = self._record_fresh(revisions, manifest["revisions"], batch)
         revised = KeySet(fresh.select("site"), F.col("site"), max_broadcast_bytes)
         added = upserted_games(fresh)

@@ -1,6 +1,7 @@
 """Writing the four standing reports for many years, in a run that can be stopped and resumed."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
@@ -20,23 +21,62 @@ from flagfall.sources.files import join_path, matching_names, read_marker, write
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import table_path
 
-# For each report: the column that starts with a row's year, and the column its manifest entry sums.
-_BACKFILLED = {
-    TIME_CONTROL_SHARE: ("year", "count"),
-    BLUNDERS_BY_YEAR: ("Date", "TotalGames"),
-    ACCURACY_BY_TIME: ("period", "n_moves"),
-    ACCURACY_BY_STAGE: ("year", "n_moves"),
-}
 MANIFEST = "_manifest"
 _ENTRY = pa.schema(
     {"report": pa.string(), "year": pa.int32(), "n_rows": pa.int64(), "n_counted": pa.int64()}
 )
 
 
+@dataclass(frozen=True)
+class _YearlyReport:
+    """A report, the column that starts with a row's year, and the one that the manifest sums."""
+
+    report: Report
+    dated_by: str
+    counted: str
+
+    def write(self, games: DataFrame, years: Sequence[int], output_dir: str) -> None:
+        """Compute the report once and overwrite each year's output; a year may be just a header."""
+        rows = materialize(self.report.build(games))
+        row_year = year_of(F.col(self.dated_by).cast("string"))
+        filled = rows.agg(F.collect_set(row_year)).first()[0]
+
+        def write_year(year: int) -> None:
+            folder = join_path(output_dir, str(year))
+            if year in filled:
+                self.report.save(rows.where(row_year == year), folder, keep_others=False)
+            else:
+                header = [name for name in rows.columns if name != self.report.split_by]
+                write_report(rows.select(header).limit(0), self.report.path(folder))
+
+        concurrently(games.sparkSession, write_year, years)
+
+    def record(self, spark: SparkSession, years: Sequence[int], output_dir: str) -> None:
+        """Measure the written files and enter them in the manifest."""
+        written = stack(
+            with_period(self.report.load(spark, join_path(output_dir, str(year))), "folder", year)
+            for year in years
+        )
+        totals = written.groupBy("folder").agg(F.count("*"), F.sum(self.counted))
+        measured = {year: (n_rows, n_counted) for year, n_rows, n_counted in totals.collect()}
+        name, manifest = self.report.name, join_path(output_dir, MANIFEST)
+        for year in years:
+            entry = dict(zip(_ENTRY.names, (name, year, *measured.get(year, (0, 0)))))
+            write_marker(spark, manifest, f"{year}-{name}.json", entry)
+
+
+_BACKFILLED = (
+    _YearlyReport(TIME_CONTROL_SHARE, dated_by="year", counted="count"),
+    _YearlyReport(BLUNDERS_BY_YEAR, dated_by="Date", counted="TotalGames"),
+    _YearlyReport(ACCURACY_BY_TIME, dated_by="period", counted="n_moves"),
+    _YearlyReport(ACCURACY_BY_STAGE, dated_by="year", counted="n_moves"),
+)
+
+
 def archived_years(games: DataFrame) -> list[int]:
     """The years that have games, in ascending order."""
-    months = games.select("archive_month").distinct().collect()
-    return sorted({int(month[:4]) for (month,) in months})
+    years = games.select(year_of(F.col("archive_month"))).distinct().collect()
+    return sorted(year for (year,) in years)
 
 
 def backfill_reports(
@@ -57,45 +97,16 @@ def backfill_reports(
     years = sorted(set(years))
     finished = {(entry["report"], entry["year"]) for entry in _manifest(spark, output_dir)}
 
-    def catch_up(report: Report) -> None:
-        pending = [year for year in years if (report.name, year) not in finished]
+    def catch_up(output: _YearlyReport) -> None:
+        pending = [year for year in years if (output.report.name, year) not in finished]
         for some_years in batched(pending, years_per_pass):
-            games = open_games(spark, source, some_years, layout)
-            _write_years(report, games, some_years, output_dir)
-            _record_years(spark, report, some_years, output_dir)
+            output.write(open_games(spark, source, some_years, layout), some_years, output_dir)
+            output.record(spark, some_years, output_dir)
 
     concurrently(spark, catch_up, _BACKFILLED)
     return spark.createDataFrame(pa.Table.from_pylist(_manifest(spark, output_dir), _ENTRY))
 
 
-def _write_years(report: Report, games: DataFrame, years: Sequence[int], output_dir: str) -> None:
-    rows = materialize(report.build(games))
-    row_year = year_of(F.col(_BACKFILLED[report][0]).cast("string"))
-    filled = rows.agg(F.collect_set(row_year)).first()[0]
-
-    def write(year: int) -> None:
-        folder = join_path(output_dir, str(year))
-        if year in filled:
-            report.save(rows.where(row_year == year), folder, keep_others=False)
-        else:
-            header = rows.drop(report.split_by) if report.split_by else rows
-            write_report(header.limit(0), report.path(folder))
-
-    concurrently(games.sparkSession, write, years)
-
-
-def _record_years(spark: SparkSession, report: Report, years: Sequence[int], output_dir: str):
-    written = stack(
-        with_period(report.load(spark, join_path(output_dir, str(year))), "folder", year)
-        for year in years
-    )
-    totals = written.groupBy("folder").agg(F.count("*"), F.sum(_BACKFILLED[report][1]))
-    measured = {year: (n_rows, n_counted) for year, n_rows, n_counted in totals.collect()}
-    for year in years:
-        entry = dict(zip(_ENTRY.names, (report.name, year, *measured.get(year, (0, 0)))))
-        write_marker(spark, join_path(output_dir, MANIFEST), f"{year}-{report.name}.json", entry)
-
-
 def _manifest(spark: SparkSession, output_dir: str) -> list[dict]:
     folder = join_path(output_dir, MANIFEST)
     names = matching_names(spark, join_path(folder, "*.json"))
@@ -103,7 +114,7 @@ def _manifest(spark: SparkSession, output_dir: str) -> list[dict]:
 
 
 def run_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill four reports for all years, stopping after the first and resuming; the manifest."""
+    """Backfill the first year, stop, resume for all years, and return the manifest."""
     source, output_dir = table_path(data_dir, "games"), scratch_folder(spark, "backfill")
     years = archived_years(open_games(spark, source))
     backfill_reports(spark, source, years[:1], output_dir)

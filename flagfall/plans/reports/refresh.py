@@ -1,4 +1,10 @@
-"""Bringing a saved blunder report up to date by recounting only the games that were revised."""
+"""Bringing a saved blunder report up to date by recounting only the games that were revised.
+
+The report is kept twice: as it stood for the unrevised archive, and as it stands now. A refresh
+always starts from the first, so a repeated revision or a repeated run changes nothing.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,23 +13,23 @@ from flagfall.operators.frames import stack
 from flagfall.operators.key_set import KeySet
 from flagfall.operators.revisions import deciding_revisions, upserted_games
 from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR, blunders_by_year
-from flagfall.sources.csv_files import read_report, write_report
-from flagfall.sources.files import join_path
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_games, load_revisions
 
-REFRESHED_REPORT = "blunders_by_year_refreshed"
+UNREVISED = replace(BLUNDERS_BY_YEAR, name="blunders_by_year_unrevised")
+
+
+def save_refreshable_report(games: DataFrame, output_dir: str) -> None:
+    """Count the unrevised archive once, and save the blunder report so that it can be refreshed."""
+    BLUNDERS_BY_YEAR.save(UNREVISED.publish(games, output_dir), output_dir)
 
 
 def refresh_blunder_report(games: DataFrame, revisions: DataFrame, output_dir: str) -> DataFrame:
-    """Update the blunder report saved in `output_dir`, and return it with before and after counts.
+    """Update the saved report, and return each cell's counts before and after the revisions.
 
-    `games` is the archive that the saved report counted, and `revisions` holds every revision
-    received since. The revised sites' old rows are subtracted and their new rows added. The
-    result is saved beside the original, which stays the baseline, so a repeated revision or a
-    repeated run changes nothing.
+    `games` is the unrevised archive and `revisions` holds every revision received so far. The
+    revised sites' old rows are subtracted and their new rows added.
     """
-    spark, cell = games.sparkSession, BLUNDERS_BY_YEAR.order
     deciding = materialize(deciding_revisions(revisions))
     replaced = KeySet(deciding.select("site"), F.col("site")).members(games)
 
@@ -31,14 +37,14 @@ def refresh_blunder_report(games: DataFrame, revisions: DataFrame, output_dir: s
         return report.withColumns({"before": F.lit(before), "after": F.lit(after)})
 
     parts = [
-        weighted(BLUNDERS_BY_YEAR.load(spark, output_dir), before=1, after=1),
+        weighted(UNREVISED.load(games.sparkSession, output_dir), before=1, after=1),
         weighted(blunders_by_year(replaced), before=0, after=-1),
         weighted(blunders_by_year(upserted_games(deciding)), before=0, after=1),
     ]
     n_games, n_blunders = F.col("TotalGames"), F.col("TotalBlunders")
-    refreshed = (
+    changes = materialize(
         stack(parts)
-        .groupBy(*cell)
+        .groupBy(*BLUNDERS_BY_YEAR.order)
         .agg(
             F.sum(F.col("before") * n_games).alias("games_before"),
             F.sum(F.col("before") * n_blunders).alias("blunders_before"),
@@ -47,13 +53,13 @@ def refresh_blunder_report(games: DataFrame, revisions: DataFrame, output_dir: s
         )
         .withColumn("AverageBlunders", F.coalesce(F.try_divide(n_blunders, n_games), F.lit(0.0)))
     )
-    path = join_path(output_dir, REFRESHED_REPORT)
-    write_report(refreshed, path, cell)
-    return read_report(spark, path, refreshed.schema)
+    current = changes.where(n_games > 0).drop("games_before", "blunders_before")
+    BLUNDERS_BY_YEAR.save(current, output_dir)
+    return changes
 
 
 def run_blunder_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the blunder report, update it for the revisions, and return both sets of counts."""
     games, output_dir = load_games(spark, data_dir), scratch_folder(spark, "reports")
-    BLUNDERS_BY_YEAR.save(blunders_by_year(games), output_dir)
+    save_refreshable_report(games, output_dir)
     return refresh_blunder_report(games, load_revisions(spark, data_dir), output_dir)

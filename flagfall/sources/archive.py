@@ -8,7 +8,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StringType, StructType
 
 from flagfall.operators.frames import stack
 from flagfall.session import concurrently
@@ -19,6 +19,7 @@ DEFAULT_LAYOUT = "archive_month={month}"
 
 _MONTH = r"\d{4}-(?:0[1-9]|1[0-2])"
 _RATINGS = ("whiteelo", "blackelo")
+_CONVERTIBLE = {"utcdate": DateType, **dict.fromkeys(_RATINGS, (NumericType, StringType))}
 _STORED_COLUMNS = set(GAMES.names) - {"archive_month"}
 _REPORT_COLUMNS = StructType(
     [GAMES[name] for name in ("site", "utcdate", "utctime", *_RATINGS, "timecontrol", "moves")]
@@ -102,10 +103,10 @@ class MonthlyArchive:
 
 
 def _require_report_columns(stored: StructType, table: str) -> None:
-    """Check the columns that the reports need. Ratings may be stored as any number or as text."""
+    """Check the columns that the reports need, allowing the types that `_as_games` converts."""
     readable = [
-        StructField(field.name, GAMES[field.name.lower()].dataType)
-        if field.name.lower() in _RATINGS and isinstance(field.dataType, (NumericType, StringType))
+        GAMES[field.name.lower()]
+        if isinstance(field.dataType, _CONVERTIBLE.get(field.name.lower(), ()))
         else field
         for field in stored
     ]
@@ -113,7 +114,10 @@ def _require_report_columns(stored: StructType, table: str) -> None:
 
 
 def _as_games(rows: DataFrame) -> DataFrame:
-    present = {name.lower(): F.col(name) for name in rows.columns}
+    present = {
+        name.lower(): F.date_format(name, "yyyy.MM.dd") if kind == "date" else F.col(name)
+        for name, kind in rows.dtypes
+    }
     return rows.select(
         [present.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in GAMES]
     )

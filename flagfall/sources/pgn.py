@@ -27,38 +27,38 @@ _TAG_LINE = r'(?dm)^\[{name} "(.*)"\]$'
 _LONGEST_RESULT = len("1/2-1/2")
 
 
-def pgn_records(dumps: DataFrame) -> DataFrame:
-    """One row per record of each dump's `pgn`, with the archive's columns read from it.
+def split_records(dumps: DataFrame) -> DataFrame:
+    """Replace each dump's `pgn` by one row per `record`, with its `record_no` from 1.
 
-    `record_no` counts from 1; text before the first record becomes record 0. `reason` says why a
-    record is no usable game, and is null for those that are. `record` is its text.
+    Text before the first record, if there is any, becomes record 0.
     """
-    pgn, record = F.col("pgn"), F.col("record")
+    pgn = F.col("pgn")
     text = F.when(pgn.startswith(_BYTE_ORDER_MARK), F.substr(pgn, F.lit(2))).otherwise(pgn)
     # The added line feed makes piece 0 the text before the first record, even if that is empty.
     pieces = F.split(F.concat(F.lit("\n"), F.regexp_replace(text, "\r\n", "\n")), _RECORD_BREAK)
+    records = dumps.select("*", F.posexplode(pieces).alias("record_no", "record")).drop("pgn")
+    return records.where(F.col("record").rlike(r"\S"))
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add the archive's columns as each `record` states them.
+
+    `reason` says why a record is no usable game, and is null for those that are.
+    """
     any_tag = _TAG_LINE.format(name=r"\w+")
-    trimmed_lines = F.regexp_extract_all(
-        F.regexp_replace(record, any_tag, ""), F.lit(r"(?d)\S(?:.*\S)?"), 0
-    )
-    records = (
-        dumps.select("*", F.posexplode(pieces).alias("record_no", "record"))
-        .where(record.rlike(r"\S"))
-        .withColumns(
-            {
-                "tag_lines": F.array_join(F.regexp_extract_all(record, F.lit(any_tag), 0), "\n"),
-                "moves": F.array_join(trimmed_lines, " "),
-            }
-        )
-        .withColumns({tag.lower(): _tag_value(F.col("tag_lines"), tag) for tag in TAGS})
-    )
+    tag_lines = F.regexp_extract_all("record", F.lit(any_tag), 0)
+    other_lines = F.regexp_replace("record", any_tag, "")
+    trimmed_lines = F.regexp_extract_all(other_lines, F.lit(r"(?d)\S(?:.*\S)?"), 0)
+    records = records.withColumns(
+        {"tag_lines": F.array_join(tag_lines, "\n"), "moves": F.array_join(trimmed_lines, " ")}
+    ).withColumns({tag.lower(): _tag_value(F.col("tag_lines"), tag) for tag in TAGS})
     ending = F.right("moves", F.lit(_LONGEST_RESULT))
     reason = (
         F.when(F.col("record_no") == 0, "text_before_first_record")
         .when(F.col("site").isNull(), "no_site_tag")
         .when(~ending.rlike(rf"(?:{RESULT_TOKEN})\z"), "no_result_token")
     )
-    return records.withColumn("reason", reason).drop("pgn", "tag_lines")
+    return records.withColumn("reason", reason).drop("tag_lines")
 
 
 def _tag_value(tag_lines: Column, tag: str) -> Column:

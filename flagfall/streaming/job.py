@@ -19,6 +19,7 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 class StreamJob(ABC):
@@ -87,7 +88,9 @@ def replay(job: StreamJob, recorded: DataFrame, arrival: Column, deliveries: int
     shares = [part / deliveries for part in range(1, deliveries + 1)]
     cuts = recorded.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     delivery = sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-    recorded.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    writer = recorded.withColumn("delivery", delivery).write.partitionBy("delivery")
+    # A delivery has few files, and small row groups let all cores share them.
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting)
 
     make_folder(spark, landing)
     names = matching_names(spark, join_path(waiting, "delivery=*"))

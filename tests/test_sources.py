@@ -1,6 +1,7 @@
 """The monthly archive, CSV files and working storage."""
 
 import csv
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -35,11 +36,12 @@ def archive(spark, tmp_path):
     def table(site):
         return arrow_table([game(site)], GAMES).drop_columns("archive_month")
 
-    as_text = table("b").set_column(6, "whiteelo", [["?"]]).set_column(7, "blackelo", [["16"]])
+    retyped = table("b").set_column(6, "whiteelo", [["?"]]).set_column(7, "blackelo", [["16"]])
+    retyped = retyped.set_column(1, "utcdate", [[date(2023, 1, 15)]])
     bare = table("c").select(["moves", "site", "utcdate", "utctime", "whiteelo", "blackelo"])
     bare = bare.rename_columns(["Moves", "Site", "UTCDate", "UTCTime", "WhiteElo", "BlackElo"])
     bare = bare.append_column("TimeControl", [["-"]]).append_column("ECO", [["C20"]])
-    for month, rows in {"2021-01": table("a"), "2021-11": as_text, "2022-01": bare}.items():
+    for month, rows in {"2021-01": table("a"), "2021-11": retyped, "2022-01": bare}.items():
         pq.write_table(rows, tmp_path / LAYOUT.format(month=month))
     (tmp_path / LAYOUT.format(month="notes")).write_text("not a month")
     return MonthlyArchive(spark, str(tmp_path), LAYOUT)
@@ -50,6 +52,7 @@ def sites(games):
 
 
 def test_columns_are_matched_by_name_and_rows_tagged_with_their_month(archive):
+    assert {row.utcdate for row in archive.read_matching().collect()} == {"2023.01.15"}
     assert_same_rows(
         archive.read_matching().select("site", "archive_month", "whiteelo", "blackelo", "white"),
         [

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from flagfall.plans.archive import upsert
 from flagfall.plans.archive.dedup import deduplicate_archive
 from flagfall.plans.archive.ingest import ingest_pgn
-from flagfall.plans.archive.upsert import RevisableArchive
+from flagfall.plans.archive.upsert import REVISED_GAMES, RevisableArchive
 from flagfall.plans.archive.validation import validate_archive
 from flagfall.plans.reports import backfill
-from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR
-from flagfall.plans.reports.refresh import refresh_blunder_report
+from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR, blunders_by_year
+from flagfall.plans.reports.refresh import refresh_blunder_report, save_refreshable_report
 from flagfall.plans.reports.rollup import accuracy_rollup, save_accuracy_summaries
 from flagfall.sources.archive import open_games, write_by_month
 from flagfall.sources.schemas import GAME_REVISIONS, GAMES, SchemaError
@@ -105,6 +105,12 @@ def test_merge_rewrites_only_changed_months(spark, stored):
     assert after.keys() == {"2023-01", "2023-04"} and after["2023-01"] == before["2023-01"]
     stored.merge(frame(spark, changes, GAME_REVISIONS))
     assert stored.month_folders() == after
+    assert stored.unused_folders() == [before["2023-02"], before["2023-03"]]
+
+
+def test_merging_into_a_mistyped_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        RevisableArchive(spark, str(tmp_path)).merge(frame(spark, [], GAME_REVISIONS))
 
 
 def test_an_older_upsert_does_not_revive_a_game_deleted_before_it_arrived(spark, stored):
@@ -129,12 +135,14 @@ def test_merge_of_more_sites_than_a_broadcast_holds(spark, awkward_dir, tmp_path
     assert_same_rows(archive.read(), select("SELECT * FROM revised_game", awkward_dir))
 
 
-def test_refreshing_twice_changes_nothing(spark, awkward_dir, tmp_path):
+def test_refresh_equals_a_recount_and_can_be_repeated(spark, awkward_dir, tmp_path):
     games, revisions = load_games(spark, awkward_dir), load_revisions(spark, awkward_dir)
-    BLUNDERS_BY_YEAR.publish(games, str(tmp_path))
+    save_refreshable_report(games, str(tmp_path))
     once = refresh_blunder_report(games, revisions, str(tmp_path)).collect()
     only_revised = games.join(revisions, "site", "left_semi")
     assert_same_rows(refresh_blunder_report(only_revised, revisions, str(tmp_path)), once)
+    revised = spark.createDataFrame(select("FROM revised_game", awkward_dir), REVISED_GAMES)
+    assert_same_rows(BLUNDERS_BY_YEAR.load(spark, str(tmp_path)), blunders_by_year(revised))
 
 
 def test_redoing_a_month_replaces_only_its_summary(spark, tmp_path):
