@@ -16,6 +16,7 @@ from flagfall.plans.reports.backfill import backfill_reports
 from flagfall.session import build_session
 from flagfall.sources import schemas
 from flagfall.sources.archive import DEFAULT_LAYOUT, open_games
+from flagfall.sources.pgn import read_pgn_files
 from flagfall.sources.tables import check_tables
 from flagfall.streaming.games import GameAssemblyStream, MoveScoreStream
 from flagfall.streaming.monitors import BlunderWindowStream, TimeTroubleAlertStream
@@ -67,7 +68,11 @@ def _game_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest_pgn(spark.read.schema(schemas.PGN_DUMPS).parquet(args.input), args.output)
+    if args.month:
+        dumps = read_pgn_files(spark, args.input, args.month)
+    else:
+        dumps = spark.read.schema(schemas.PGN_DUMPS).parquet(args.input)
+    ingest_pgn(dumps, args.output)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,7 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
     games_command("backfill", _backfill, "write four reports per year; resumes after a stop", True)
     for name, (_, summary) in GAME_COMMANDS.items():
         games_command(name, _game_command, summary)
-    command("ingest", _ingest, "add PGN exports to an archive", "table of PGN dumps", "archive")
+    ingest = command("ingest", _ingest, "add PGN to an archive", "table of PGN dumps", "archive")
+    ingest.add_argument("--month", help="read PGN text files instead, and file them under yyyy-MM")
     command("merge", _merge, "apply revisions", "table of revisions", "archive made by `store`")
 
     stream = command("stream", _stream, "keep a result current", "landing folder", "job's folder")

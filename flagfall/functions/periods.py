@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONTH_PATTERN = r"\d{4}-(?:0[1-9]|1[0-2])"
 ALL_TIME = "all"
 FIRST_QUARTERLY_YEAR = 2021
 

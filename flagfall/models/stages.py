@@ -60,7 +60,7 @@ def likeliest_bounds(symbols: Column, log_chances: np.ndarray) -> Column:
     `log_chances` has a row per stage and a column per symbol. A stage that a game does not reach
     begins at its number of plies.
     """
-    emissions = [F.lit(row) for row in log_chances]
+    emissions, n_symbols = F.lit(log_chances.ravel()), log_chances.shape[1]
 
     def path(score: Column, middle_from: Column, end_from: Column) -> Column:
         return F.struct(
@@ -69,17 +69,16 @@ def likeliest_bounds(symbols: Column, log_chances: np.ndarray) -> Column:
 
     def extend(paths: Column, symbol: Column) -> Column:
         """The best path that ends in each stage. A bound moves along until the path passes it."""
-        sources = (paths[0], F.greatest(paths[0], paths[1]), F.array_max(paths))
-        return F.array(
-            [
-                path(
-                    source["score"] + F.get(emissions[stage], symbol),
-                    source["middle_from"] + int(stage < 1),
-                    source["end_from"] + int(stage < 2),
-                )
-                for stage, source in enumerate(sources)
-            ]
-        )
+
+        def step(source: Column, stage: Column) -> Column:
+            return path(
+                source["score"] + F.get(emissions, stage * n_symbols + symbol),
+                source["middle_from"] + (stage < 1).cast("int"),
+                source["end_from"] + (stage < 2).cast("int"),
+            )
+
+        sources = F.array(paths[0], F.greatest(paths[0], paths[1]), F.array_max(paths))
+        return F.transform(sources, step)
 
     empty = F.array_repeat(path(F.lit(0.0), F.lit(0), F.lit(0)), len(STAGES))
     return F.aggregate(symbols, empty, extend, F.array_max)

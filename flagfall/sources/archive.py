@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructType
 
+from flagfall.functions.periods import MONTH_PATTERN
 from flagfall.operators.frames import stack
 from flagfall.session import concurrently
 from flagfall.sources.files import join_path, matching_names
@@ -17,7 +18,6 @@ from flagfall.sources.schemas import GAMES, require_columns
 
 DEFAULT_LAYOUT = "archive_month={month}"
 
-_MONTH = r"\d{4}-(?:0[1-9]|1[0-2])"
 _RATINGS = ("whiteelo", "blackelo")
 _CONVERTIBLE = {"utcdate": DateType, **dict.fromkeys(_RATINGS, (NumericType, StringType))}
 _STORED_COLUMNS = set(GAMES.names) - {"archive_month"}
@@ -42,7 +42,7 @@ class MonthlyArchive:
         if layout.count("{month}") != 1:
             raise ValueError("layout must contain {month} exactly once")
         self._spark, self._root, self._layout = spark, root, layout
-        self._name_pattern = f"({_MONTH})".join(map(re.escape, layout.split("{month}")))
+        self._name_pattern = f"({MONTH_PATTERN})".join(map(re.escape, layout.split("{month}")))
         self._checked_schemas: dict[str, StructType] = {}
 
     def path(self, month: str) -> str:

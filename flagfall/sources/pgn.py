@@ -1,9 +1,12 @@
 """Splitting PGN export text into game records and reading their tags."""
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.movetext import RESULT_TOKEN
+from flagfall.functions.periods import MONTH_PATTERN
 
 # The PGN tags that fill the archive's columns of the same name.
 TAGS = (
@@ -27,6 +30,23 @@ _TAG_LINE = r'(?dm)^\[{name} "(.*)"\]$'
 _LONGEST_RESULT = len("1/2-1/2")
 
 
+def read_pgn_files(spark: SparkSession, path: str, month: str) -> DataFrame:
+    """PGN text files of any size as dumps of one record each, to be filed under `month`.
+
+    The files are cut at record starts, so a large one is read by many tasks. A `dump_id` is a hash
+    of the month and the text, and so is the same in every run.
+    """
+    if not re.fullmatch(MONTH_PATTERN, month):
+        raise ValueError(f"month must be yyyy-MM, not {month!r}")
+    opener, piece = "[Event ", F.col("value")
+    pgn = F.when(piece.startswith('"'), F.concat(F.lit(opener), piece)).otherwise(piece)
+    return spark.read.text(path, lineSep=f"\n{opener}").select(
+        F.xxhash64(F.lit(month), pgn).alias("dump_id"),
+        F.lit(month).alias("archive_month"),
+        F.concat(pgn, F.lit("\n")).alias("pgn"),
+    )
+
+
 def split_records(dumps: DataFrame) -> DataFrame:
     """Replace each dump's `pgn` by one row per `record`, with its `record_no` from 1.
 

@@ -1,109 +1,160 @@
-"""Live games: scores and movetext that stay right while plies arrive late or get corrected."""
+"""Live games: scores and movetext that stay right while plies arrive late or get corrected.
 
-from abc import abstractmethod
+State is kept per block of a game's plies, not per game. A block has one slot for the newest message
+about each of its plies, which makes it an ordinary streaming aggregation: resent copies collapse
+before the shuffle, no state row can grow, and a batch touches only the blocks it has news for.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flagfall.functions.games import side_name
 from flagfall.operators.plies import annotate_plies, with_accuracy
-from flagfall.operators.ply_table import newest_plies, with_previous_plies
 from flagfall.sources.schemas import LIVE_PLIES
-from flagfall.sources.scratch import scratch_folder
+from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_live_plies
 from flagfall.streaming.change_log import ChangeLog
-from flagfall.streaming.job import StreamJob, by_receipt, replay
+from flagfall.streaming.job import KeyedStateJob, by_receipt, replay
 
+SLOTS = 16
 
-class _LiveGameStream(StreamJob):
-    """Logs each batch's newest plies, and derives the games they belong to anew.
 
-    Plies are kept in a table rather than in per-game state, because a correction may come at any
-    time, and because resent copies must collapse before a game's rows meet in one task.
-    """
-
-    feed_schema = LIVE_PLIES
-    ply_columns: str
-    result_schema: str
+def newest_by_block(messages: DataFrame, *columns: str, context: int = 0) -> DataFrame:
+    """Per `site` and `block`, the array `plies` of each ply's newest message, or null if lost.
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        super().__init__(spark, store_dir)
-        ply_schema = f"site string, move_index int, message_id bigint, {self.ply_columns}"
-        self._kept = StructType.fromDDL(self.ply_columns).names
-        self._plies = ChangeLog(spark, self.path("plies"), ply_schema, key=("site",))
-        self._games = ChangeLog(spark, self.path("games"), self.result_schema, key=("site",))
-
-    @abstractmethod
-    def derive(self, plies: DataFrame) -> DataFrame:
-        """The result rows of whole games, from one row per ply."""
+    The array begins with the last `context` plies of the block before.
+    """
+    index, slot = F.col("move_index").cast("long"), F.col("slot")
+    blocks = F.sequence(F.floor(index / SLOTS), F.floor((index + context) / SLOTS))
+    newest = [F.max(F.when(slot == place, F.col("message"))) for place in range(-context, SLOTS)]
+    return (
+        messages.withColumn("message", F.struct("message_id", "move_index", *columns))
+        .withColumn("block", F.explode(blocks))
+        .withColumn("slot", index - SLOTS * F.col("block"))
+        .groupBy("site", "block")
+        .agg(F.array(newest).alias("plies"))
+    )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._plies.write(newest_plies(batch, *self._kept), batch_id)
-        plies = newest_plies(self._plies.history_of(arrived, batch_id), *self._kept)
-        self._games.write(self.derive(plies), batch_id)
 
-    def result(self) -> DataFrame:
-        return self._games.current()
+class MoveScoreStream(KeyedStateJob):
+    """Each side's accuracy, blunders and last clock, stored as sums per block.
 
+    A block sees the ply before it, so a late or corrected ply always rescores its successor too.
+    """
 
-class MoveScoreStream(_LiveGameStream):
-    """Each side's accuracy, blunders and last clock. A changed ply also rescores its successor."""
+    feed_schema = LIVE_PLIES
 
-    ply_columns = "eval_pawns double, clock_seconds int, is_blunder boolean"
-    result_schema = (
-        "site string, side string, n_moves bigint, n_scored bigint, avg_accuracy double, "
-        "n_blunders bigint, last_clock int"
-    )
+    def __init__(self, spark: SparkSession, store_dir: str, state_partitions: int | None = None):
+        super().__init__(spark, store_dir, state_partitions)
+        self._scores = ChangeLog(
+            spark,
+            self.path("scores"),
+            "site string, block bigint, side string, n_moves bigint, n_scored bigint, "
+            "accuracy_sum double, n_blunders bigint, last_clock int",
+            key=("site", "block"),
+        )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return annotate_plies(feed).select("site", "move_index", "message_id", *self._kept)
+        parsed = annotate_plies(feed)
+        return newest_by_block(parsed, "eval_pawns", "clock_seconds", "is_blunder", context=1)
 
-    def derive(self, plies: DataFrame) -> DataFrame:
-        index, clock = F.col("move_index"), F.col("clock_seconds")
-        return (
-            with_accuracy(with_previous_plies(plies), "mover")
-            .groupBy("site", side_name(index).alias("side"))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        index, clock, place = F.col("move_index"), F.col("clock_seconds"), F.col("place")
+        plies = (
+            batch.select("*", F.posexplode("plies").alias("place", "ply"))
+            .where((place > 0) & F.col("ply").isNotNull())
+            .withColumn("eval_before", F.get("plies", place - 1)["eval_pawns"])
+            .select("site", "block", "ply.*", "eval_before")
+        )
+        scores = (
+            with_accuracy(plies, "mover")
+            .groupBy("site", "block", side_name(index).alias("side"))
             .agg(
                 F.count("*").alias("n_moves"),
                 F.count("accuracy").alias("n_scored"),
-                F.avg("accuracy").alias("avg_accuracy"),
+                F.sum("accuracy").alias("accuracy_sum"),
                 F.count_if("is_blunder").alias("n_blunders"),
                 F.max_by(clock, F.when(clock.isNotNull(), index)).alias("last_clock"),
             )
         )
+        self._scores.write(scores, batch_id)
+
+    def result(self) -> DataFrame:
+        clock = F.col("last_clock")
+        return (
+            self._scores.current()
+            .groupBy("site", "side")
+            .agg(
+                F.sum("n_moves").alias("n_moves"),
+                F.sum("n_scored").alias("n_scored"),
+                F.try_divide(F.sum("accuracy_sum"), F.sum("n_scored")).alias("avg_accuracy"),
+                F.sum("n_blunders").alias("n_blunders"),
+                F.max_by(clock, F.when(clock.isNotNull(), F.col("block"))).alias("last_clock"),
+            )
+        )
 
 
-class GameAssemblyStream(_LiveGameStream):
+class GameAssemblyStream(KeyedStateJob):
     """Each game's `status`, and once it is `complete` its movetext in the archive's form.
 
     A game is `open` until its last ply has a result, and has `gaps` while any ply lacks text.
     """
 
-    ply_columns = "move_text string, result string"
-    result_schema = (
-        "site string, last_index int, result string, n_missing int, status string, moves string"
-    )
+    feed_schema = LIVE_PLIES
 
-    def derive(self, plies: DataFrame) -> DataFrame:
-        last_index = F.max("move_index")
-        n_missing = last_index - F.count_if(F.col("move_text") != "") + 1
-        result = F.max_by("result", "move_index")
-        status = F.when(result.isNull(), "open").when(n_missing > 0, "gaps").otherwise("complete")
-        games = plies.groupBy("site").agg(
-            last_index.alias("last_index"),
-            result.alias("result"),
-            n_missing.try_cast("int").alias("n_missing"),
-            status.alias("status"),
+    def __init__(self, spark: SparkSession, store_dir: str, state_partitions: int | None = None):
+        super().__init__(spark, store_dir, state_partitions)
+        self._blocks = ChangeLog(
+            spark,
+            self.path("blocks"),
+            "site string, block bigint, last_index int, result string, texts array<string>",
+            key=("site", "block"),
+        )
+        self._games = ChangeLog(
+            spark,
+            self.path("games"),
+            "site string, last_index int, result string, n_missing int, status string, "
+            "moves string",
+            key=("site",),
         )
-        # Text is gathered for complete games only, where it is no larger than the stored row.
-        in_order = F.sort_array(F.collect_list(F.struct("move_index", "move_text")))["move_text"]
-        texts = (
-            plies.join(games.where(F.col("status") == "complete"), "site", "left_semi")
-            .groupBy("site")
-            .agg(F.concat_ws(" ", in_order, result).alias("moves"))
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        last = F.element_at(F.array_compact("plies"), -1)
+        return newest_by_block(feed, "move_text", "result").select(
+            "site",
+            "block",
+            last["move_index"].alias("last_index"),
+            last["result"].alias("result"),
+            F.filter("plies.move_text", lambda text: text != "").alias("texts"),
         )
-        return games.join(texts, "site", "left")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        touched = self._blocks.write(batch, batch_id).select("site")
+        blocks = materialize(self._blocks.current_of(touched, batch_id))
+        self._games.write(_assemble(blocks), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._games.current()
+
+
+def _assemble(blocks: DataFrame) -> DataFrame:
+    last_index, result = F.max("last_index"), F.max_by("result", "block")
+    n_missing = last_index - F.sum(F.array_size("texts")) + 1
+    status = F.when(result.isNull(), "open").when(n_missing > 0, "gaps").otherwise("complete")
+    games = blocks.groupBy("site").agg(
+        last_index.alias("last_index"),
+        result.alias("result"),
+        n_missing.try_cast("int").alias("n_missing"),
+        status.alias("status"),
+    )
+    # Text is gathered for complete games only, where it is no larger than the stored row.
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("block", "texts")))["texts"])
+    movetexts = (
+        blocks.join(games.where(F.col("status") == "complete"), "site", "left_semi")
+        .groupBy("site")
+        .agg(F.concat_ws(" ", in_order, result).alias("moves"))
+    )
+    return games.join(movetexts, "site", "left")
 
 
 def run_stream_move_scores(spark: SparkSession, data_dir: str) -> DataFrame:

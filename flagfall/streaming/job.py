@@ -13,7 +13,7 @@ from flagfall.sources.files import join_path, make_folder, matching_names, publi
 from flagfall.sources.scratch import scratch_folder
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -77,6 +77,20 @@ class StreamJob(ABC):
             return writer.start()
 
 
+class KeyedStateJob(StreamJob):
+    """A job that prepares a streaming aggregation with many keys, and stores those that change.
+
+    The state is kept on disk. The first run fixes its `state_partitions`, by default one per core.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, store_dir: str, state_partitions: int | None = None):
+        super().__init__(spark, store_dir)
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self.settings = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: partitions}
+
+
 def replay(job: StreamJob, recorded: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
     """Feed a recorded table to a job in order of the number `arrival`, and return its result.
 

@@ -14,26 +14,20 @@ from flagfall.sources.schemas import LIVE_PLIES
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_live_plies
 from flagfall.streaming.change_log import ChangeLog
-from flagfall.streaming.job import SHUFFLE_PARTITIONS, STATE_ON_DISK, StreamJob, by_receipt, replay
+from flagfall.streaming.job import KeyedStateJob, StreamJob, by_receipt, replay
 
 
-class TimeTroubleAlertStream(StreamJob):
+class TimeTroubleAlertStream(KeyedStateJob):
     """One alert per game and side whose clock falls below a tenth of the base time.
 
     The alert describes the earliest such ply, so one that arrives late amends it. That is a
-    streaming minimum, whose state is one small row per alert and is kept on disk. The first run
-    fixes its `state_partitions`, by default one per core.
+    streaming minimum, whose state is one small row per alert.
     """
 
     feed_schema = LIVE_PLIES
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, store_dir: str, state_partitions: int | None = None):
-        super().__init__(spark, store_dir)
-        self.settings = {
-            **STATE_ON_DISK,
-            SHUFFLE_PARTITIONS: state_partitions or spark.sparkContext.defaultParallelism,
-        }
+        super().__init__(spark, store_dir, state_partitions)
         self._alerts = ChangeLog(
             spark,
             self.path("alerts"),

@@ -3,16 +3,21 @@
 import pytest
 
 from flagfall.cli import main
+from flagfall.plans.archive.ingest import ingest_pgn
 from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.reports.speeds import TIME_CONTROL_SHARE
+from flagfall.session import overridden
 from flagfall.sources.archive import open_games
+from flagfall.sources.schemas import GAMES, PGN_DUMPS
+from flagfall.sources.screened import ACCEPTED
 from flagfall.sources.tables import load_games, table_path
 from flagfall.streaming.reports import BlunderReportStream
 from tests.support.compare import assert_same_rows, select
+from tests.support.rows import frame, read_rows
 
 
-def run(*words, source, target, options=()):
-    main([*words, "--input", str(source), "--output", str(target), *options])
+def run(*words, source, target):
+    main([*words, "--input", str(source), "--output", str(target)])
 
 
 def test_from_pgn_to_a_yearly_report(spark, medium_dir, tmp_path):
@@ -20,11 +25,22 @@ def test_from_pgn_to_a_yearly_report(spark, medium_dir, tmp_path):
     for step in ("ingest", "validate", "dedup"):
         run(step, source=source, target=tmp_path / step)
         source = str(tmp_path / step / "status=accepted")
-    run("report", "time_control_share", source=source, target=tmp_path, options=["--years", "2023"])
+    run("report", "time_control_share", "--years", "2023", source=source, target=tmp_path)
     report = TIME_CONTROL_SHARE.load(spark, str(tmp_path)).groupBy("year").sum("count")
     assert_same_rows(report, [(2023, 2 * open_games(spark, source, [2023]).count())])
 
 
+def test_a_pgn_file_read_in_many_splits_gives_the_games_of_one_dump(spark, medium_dir, tmp_path):
+    text = "\n".join(row["pgn"] or "" for row in read_rows(medium_dir, "pgn_dumps"))
+    (tmp_path / "all.pgn").write_bytes(text.encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        for _ in range(2):
+            run("ingest", "--month", "2024-01", source=tmp_path / "all.pgn", target=tmp_path / "a")
+    dump = frame(spark, [{"dump_id": 1, "archive_month": "2024-01", "pgn": text}], PGN_DUMPS)
+    expected = ingest_pgn(dump, str(tmp_path / "b")).read(ACCEPTED).select(GAMES.names)
+    assert_same_rows(open_games(spark, str(tmp_path / "a" / "status=accepted")), expected)
+
+
 def test_store_and_merge(spark, awkward_dir, tmp_path):
     run("store", source=table_path(awkward_dir, "games"), target=tmp_path)
     run("merge", source=table_path(awkward_dir, "game_revisions"), target=tmp_path)
@@ -33,8 +49,7 @@ def test_store_and_merge(spark, awkward_dir, tmp_path):
 
 
 def test_backfill_shows_its_manifest(spark, small_dir, tmp_path, capsys):
-    source = table_path(small_dir, "games")
-    run("backfill", source=source, target=tmp_path, options=["--years", "2022"])
+    run("backfill", "--years", "2022", source=table_path(small_dir, "games"), target=tmp_path)
     assert capsys.readouterr().out.count("|2022|") == 4
 
 
