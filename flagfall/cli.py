@@ -15,9 +15,9 @@ from flagfall.plans.reports import accuracy, blunders, speeds
 from flagfall.plans.reports.backfill import backfill_reports
 from flagfall.session import build_session
 from flagfall.sources import schemas
-from flagfall.sources.archive import DEFAULT_LAYOUT, open_games
+from flagfall.sources.archive import DEFAULT_LAYOUT
 from flagfall.sources.pgn import read_pgn_files
-from flagfall.sources.tables import check_tables
+from flagfall.sources.tables import check_tables, open_games
 from flagfall.streaming.games import GameAssemblyStream, MoveScoreStream
 from flagfall.streaming.monitors import BlunderWindowStream, TimeTroubleAlertStream
 from flagfall.streaming.reports import AccuracyReportStream, BlunderReportStream
@@ -59,7 +59,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     manifest = backfill_reports(spark, args.input, args.years, args.output, layout=args.layout)
-    manifest.show(manifest.count(), truncate=False)
+    manifest.orderBy("year", "report").show(manifest.count(), truncate=False)
 
 
 def _game_command(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -42,7 +42,10 @@ def clock_style_clusters(games: DataFrame, n_styles: int = 4, seed: int = 0) ->
     if habits.isEmpty():
         return habits.withColumn("style_id", F.lit(None).cast("int"))
     points = habits.withColumn("features", array_to_vector(F.array(*habits.drop("player").columns)))
-    learner = KMeans(k=n_styles, seed=seed, maxIter=100, tol=1e-5, predictionCol="style_id")
+    # The default block solver fails when there are fewer different points than clusters.
+    learner = KMeans(
+        k=n_styles, seed=seed, maxIter=100, tol=1e-5, solver="row", predictionCol="style_id"
+    )
     return learner.fit(points).transform(points).drop("features")
 
 

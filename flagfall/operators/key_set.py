@@ -7,12 +7,32 @@ from flagfall.functions.numeric import WORD_BITS, bit_in_word, word_of
 from flagfall.operators.frames import BYTES_PER_FIELD, MAX_BROADCAST_BYTES, fits_broadcast
 
 
+def _bitmap(keys: DataFrame, tested: list[Column], max_bytes: int) -> tuple[DataFrame, Column]:
+    """The words of a bitmap of the keys' hashes, and the join condition that looks a row up.
+
+    However many keys there are, the bitmap has at most `max_bytes` and so may be broadcast.
+    """
+    n_bits = F.lit(WORD_BITS * max(max_bytes // (2 * BYTES_PER_FIELD), 1))
+    stored, wanted = (F.pmod(F.xxhash64(*parts), n_bits) for parts in (keys.columns, tested))
+    words = keys.groupBy(word_of(stored).alias("_word")).agg(
+        F.bit_or(bit_in_word(stored)).alias("_bits")
+    )
+    bit_is_set = F.col("_bits").bitwiseAND(bit_in_word(wanted)) != 0
+    return words, (word_of(wanted) == F.col("_word")) & bit_is_set
+
+
+def maybe_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join on the columns of `keys` that never shuffles `rows` but lets more keys in."""
+    words, passes = _bitmap(keys, [F.col(name) for name in keys.columns], MAX_BROADCAST_BYTES)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 class KeySet:
     """The values in a stored frame of one column. Rows are tested by the expression `key`.
 
-    A set of at most `max_bytes` is broadcast as it is. A larger one is broadcast as a bitmap of
-    that size, with a bit set for each key's hash. The bitmap still rules out most other rows, and
-    only those it lets through need a shuffled join. A null key is in no set.
+    A set of at most `max_bytes` is broadcast as it is, and a larger one as a bitmap of that size.
+    The bitmap still rules out most other rows, and only those it lets through need a shuffled
+    join. A null key is in no set.
     """
 
     def __init__(self, keys: DataFrame, key: Column, max_bytes: int = MAX_BROADCAST_BYTES):
@@ -20,14 +40,9 @@ class KeySet:
         self._exact = fits_broadcast(self._keys, max_bytes)
         if self._exact:
             self._sieve, self._passes = self._keys, self._is_member
-            return
-        n_bits = F.lit(WORD_BITS * max(max_bytes // (2 * BYTES_PER_FIELD), 1))
-        stored, tested = (F.pmod(F.xxhash64(value), n_bits) for value in ("_key", key))
-        self._sieve = self._keys.groupBy(word_of(stored).alias("_word")).agg(
-            F.bit_or(bit_in_word(stored)).alias("_bits")
-        )
-        bit_is_set = F.col("_bits").bitwiseAND(bit_in_word(tested)) != 0
-        self._passes = key.isNotNull() & (word_of(tested) == F.col("_word")) & bit_is_set
+        else:
+            self._sieve, in_bitmap = _bitmap(self._keys, [key], max_bytes)
+            self._passes = key.isNotNull() & in_bitmap
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows whose key is in the set, and perhaps some others. Never shuffles."""

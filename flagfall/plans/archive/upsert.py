@@ -1,131 +1,74 @@
 """Merging late analysis, corrections, missed games and removals into the stored archive."""
 
 import uuid
-from collections.abc import Iterable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flagfall.operators.frames import MAX_BROADCAST_BYTES
-from flagfall.operators.key_set import KeySet
+from flagfall.operators.key_set import KeySet, maybe_matching
 from flagfall.operators.revisions import deciding_revisions, recency, upserted_games
-from flagfall.sources.archive import MonthlyArchive, regroup_by_month, write_by_month
-from flagfall.sources.files import join_path, matching_names, read_marker, write_marker
+from flagfall.sources.archive import regroup_by_month
+from flagfall.sources.files import join_path
 from flagfall.sources.schemas import GAME_REVISIONS, GAMES
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import load_games, load_revisions
+from flagfall.sources.versioned import Manifest, VersionedArchive
 
-REVISED_GAMES = StructType([*GAMES.fields, GAME_REVISIONS["revision_id"]])
 
-
-class RevisableArchive:
-    """A games table, laid out by month, that takes revisions in any order and any number of times.
-
-    A merge writes the months it changes to a new folder, and only then a small manifest that says
-    which folder holds each month. Nothing is changed in place, so readers never see half a merge,
-    and a merge that was stopped leaves the table as it was. One merge may run at a time.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._games, self._revisions, self._manifests = (
-            join_path(root, name) for name in ("games", "revisions", "manifests")
-        )
+class RevisableArchive(VersionedArchive):
+    """A games table, laid out by month, that takes revisions in any order, any number of times."""
 
     @classmethod
-    def create(cls, games: DataFrame, root: str) -> "RevisableArchive":
+    def create(cls, games: DataFrame, root: str) -> Self:
         """Store `games` in `root`, unless an earlier run already did."""
         archive = cls(games.sparkSession, root)
-        manifest = archive._manifest()
-        if manifest["version"] == 0:
+        if archive.manifest().version == 0:
             untouched = games.select(*GAMES.names, F.lit(None).cast("long").alias("revision_id"))
-            archive._commit({**manifest, "months": archive._write_months(untouched)})
+            archive.commit(Manifest(1, archive.write_months(untouched)))
         return archive
 
-    def month_folders(self) -> dict[str, str]:
-        """The folder that now holds each month."""
-        return {
-            month: join_path(self._games, write, f"archive_month={month}")
-            for month, write in self._manifest()["months"].items()
-        }
-
-    def unused_folders(self) -> list[str]:
-        """Month folders that merges replaced or left unfinished. They are never deleted here.
-
-        They may be removed once no merge is running and no reader of an older state is left.
-        """
-        archives = (
-            MonthlyArchive(self._spark, join_path(self._games, write))
-            for write in matching_names(self._spark, join_path(self._games, "write=*"))
-        )
-        stored = {archive.path(month) for archive in archives for month in archive.months()}
-        return sorted(stored.difference(self.month_folders().values()))
-
-    def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The games of some months or of all, with the `revision_id` that last changed them."""
-        folders = self.month_folders()
-        wanted = folders.keys() if months is None else folders.keys() & set(months)
-        reader = self._spark.read.schema(REVISED_GAMES).option("basePath", self._games)
-        return reader.parquet(*(folders[month] for month in wanted)).select(*REVISED_GAMES.names)
-
     def merge(self, revisions: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         """Apply each site's most recent revision, unless a more recent one was applied before.
 
         It removes all rows of the site, in whatever month, and if it is an upsert adds its own.
-        Only months that lose or gain a row are rewritten.
+        Only months that lose or gain a row are rewritten. A stopped merge can simply be run again.
         """
-        manifest, batch = self._manifest(), uuid.uuid4().hex
-        if manifest["version"] == 0:
-            raise FileNotFoundError(f"no archive has been stored in {self._games}")
-        fresh = self._record_fresh(revisions, manifest["revisions"], batch)
+        before, batch = self.manifest(), uuid.uuid4().hex
+        if before.version == 0:
+            raise FileNotFoundError(f"no archive has been stored in {self.root}")
+        fresh = self._record_fresh(revisions, before.revisions, batch)
         revised = KeySet(fresh.select("site"), F.col("site"), max_broadcast_bytes)
         added = upserted_games(fresh)
 
         changed_rows = revised.members(self.read()).unionByName(added)
         changed = {month for (month,) in changed_rows.select("archive_month").distinct().collect()}
-        months = {m: write for m, write in manifest["months"].items() if m not in changed}
+        months = {month: write for month, write in before.months.items() if month not in changed}
         if changed:
             old = self.read(changed)
             shuffled = regroup_by_month(revised.false_alarms(old).unionByName(added))
-            months |= self._write_months(revised.ruled_out(old).unionByName(shuffled))
+            months |= self.write_months(revised.ruled_out(old).unionByName(shuffled))
         if changed or not fresh.isEmpty():
-            applied = [*manifest["revisions"], batch]
-            self._commit({**manifest, "months": months, "revisions": applied})
+            self.commit(Manifest(before.version + 1, months, [*before.revisions, batch]))
 
     def _record_fresh(self, revisions: DataFrame, applied: list[str], batch: str) -> DataFrame:
         """Store the deciding revisions that are news. Stored deletes keep late upserts out."""
         fresh = deciding_revisions(revisions.select(*GAME_REVISIONS.names))
         if applied:
-            known = self._read_revisions(applied).select(
+            known = maybe_matching(self._read_revisions(applied), revisions.select("site")).select(
                 F.col("site").alias("known_site"), recency().alias("known_recency")
             )
             stale = (F.col("known_site") == F.col("site")) & (F.col("known_recency") >= recency())
             fresh = fresh.join(known, stale, "left_anti")
-        fresh.write.parquet(join_path(self._revisions, batch))
+        fresh.write.parquet(self._batch_path(batch))
         return self._read_revisions([batch])
 
     def _read_revisions(self, batches: list[str]) -> DataFrame:
-        paths = (join_path(self._revisions, batch) for batch in batches)
-        return self._spark.read.schema(GAME_REVISIONS).parquet(*paths)
-
-    def _write_months(self, games: DataFrame) -> dict[str, str]:
-        write = f"write=w{uuid.uuid4().hex}"
-        folder = join_path(self._games, write)
-        write_by_month(games, folder)
-        return dict.fromkeys(MonthlyArchive(self._spark, folder).months(), write)
-
-    def _manifest(self) -> dict:
-        names = matching_names(self._spark, join_path(self._manifests, "*.json"))
-        if not names:
-            return {"version": 0, "months": {}, "revisions": []}
-        return read_marker(self._spark, self._manifests, names[-1])
+        return self.spark.read.schema(GAME_REVISIONS).parquet(*map(self._batch_path, batches))
 
-    def _commit(self, manifest: dict) -> None:
-        version = manifest["version"] + 1
-        write_marker(
-            self._spark, self._manifests, f"{version:010d}.json", {**manifest, "version": version}
-        )
+    def _batch_path(self, batch: str) -> str:
+        return join_path(self.root, "revisions", batch)
 
 
 def run_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from flagfall.functions.games import white_score
 from flagfall.functions.movetext import is_analysed, line_of, move_list, move_marks
 from flagfall.functions.numeric import count_where
 from flagfall.functions.plies import BLUNDER
-from flagfall.operators.frames import MAX_BROADCAST_BYTES, broadcast_if_small
+from flagfall.operators.frames import broadcast_if_small
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import load_games, load_openings
 
@@ -41,9 +41,7 @@ def catalogue_tree(openings: DataFrame) -> DataFrame:
     )
 
 
-def opening_performance(
-    games: DataFrame, openings: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def opening_performance(games: DataFrame, openings: DataFrame) -> DataFrame:
     """Games, White's score and blunders per opening. A game takes its longest catalogue match.
 
     Picking that match per game would need a shuffle of all games. Instead every game starts out
@@ -66,7 +64,7 @@ def opening_performance(
         games.withColumns({"move_list": move_list(text), **tallies})
         .withColumn("depth", F.explode(depths))
         .withColumn("line", line_of(F.col("move_list"), depth))
-        .join(broadcast_if_small(tree, max_broadcast_bytes), ["line", "depth"], "left")
+        .join(broadcast_if_small(tree), ["line", "depth"], "left")
         .where((depth == 0) | F.col("opening_id").isNotNull())
         .groupBy("opening_id", "opening_name", "parent_id", "parent_name")
         .agg(*(F.sum(name).alias(name) for name in tallies))

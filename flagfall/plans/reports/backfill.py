@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +14,14 @@ from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR
 from flagfall.plans.reports.report import Report
 from flagfall.plans.reports.speeds import TIME_CONTROL_SHARE
 from flagfall.session import concurrently
-from flagfall.sources.archive import DEFAULT_LAYOUT, open_games
+from flagfall.sources.archive import DEFAULT_LAYOUT
 from flagfall.sources.csv_files import write_report
-from flagfall.sources.files import join_path, matching_names, read_marker, write_marker
+from flagfall.sources.files import join_path, make_folder, write_marker
 from flagfall.sources.scratch import materialize, scratch_folder
-from flagfall.sources.tables import table_path
+from flagfall.sources.tables import open_games, table_path
 
-MANIFEST = "_manifest"
-_ENTRY = pa.schema(
-    {"report": pa.string(), "year": pa.int32(), "n_rows": pa.int64(), "n_counted": pa.int64()}
-)
+MANIFEST = "manifest"
+_ENTRY = "report string, year int, n_rows bigint, n_counted bigint"
 
 
 @dataclass(frozen=True)
@@ -61,7 +58,8 @@ class _YearlyReport:
         measured = {year: (n_rows, n_counted) for year, n_rows, n_counted in totals.collect()}
         name, manifest = self.report.name, join_path(output_dir, MANIFEST)
         for year in years:
-            entry = dict(zip(_ENTRY.names, (name, year, *measured.get(year, (0, 0)))))
+            n_rows, n_counted = measured.get(year, (0, 0))
+            entry = {"report": name, "year": year, "n_rows": n_rows, "n_counted": n_counted}
             write_marker(spark, manifest, f"{year}-{name}.json", entry)
 
 
@@ -95,7 +93,7 @@ def backfill_reports(
     mean fewer scans of a source that is not laid out by month, and more work lost on a stop.
     """
     years = sorted(set(years))
-    finished = {(entry["report"], entry["year"]) for entry in _manifest(spark, output_dir)}
+    finished = {(entry.report, entry.year) for entry in _manifest(spark, output_dir).collect()}
 
     def catch_up(output: _YearlyReport) -> None:
         pending = [year for year in years if (output.report.name, year) not in finished]
@@ -104,13 +102,13 @@ def backfill_reports(
             output.record(spark, some_years, output_dir)
 
     concurrently(spark, catch_up, _BACKFILLED)
-    return spark.createDataFrame(pa.Table.from_pylist(_manifest(spark, output_dir), _ENTRY))
+    return _manifest(spark, output_dir)
 
 
-def _manifest(spark: SparkSession, output_dir: str) -> list[dict]:
+def _manifest(spark: SparkSession, output_dir: str) -> DataFrame:
     folder = join_path(output_dir, MANIFEST)
-    names = matching_names(spark, join_path(folder, "*.json"))
-    return [read_marker(spark, folder, name) for name in names]
+    make_folder(spark, folder)
+    return spark.read.schema(_ENTRY).json(folder)
 
 
 def run_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

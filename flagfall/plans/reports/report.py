@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.sources.archive import DEFAULT_LAYOUT, open_games
+from flagfall.sources.archive import DEFAULT_LAYOUT
 from flagfall.sources.csv_files import read_report, write_report, write_reports_by
 from flagfall.sources.files import join_path
 from flagfall.sources.scratch import scratch_folder
-from flagfall.sources.tables import table_path
+from flagfall.sources.tables import open_games, table_path
 
 
 @dataclass(frozen=True)

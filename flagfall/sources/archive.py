@@ -3,8 +3,6 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,29 +121,11 @@ def _as_games(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_games(spark: SparkSession, path: str) -> DataFrame:
+def read_games(spark: SparkSession, path: str, also_required: Iterable[str] = ()) -> DataFrame:
     """Any Parquet games table or wildcard, checked, with absent optional columns as null."""
     rows = spark.read.parquet(path)
     _require_report_columns(rows.schema, path)
-    return _as_games(rows)
-
-
-def open_games(
-    spark: SparkSession,
-    source: str,
-    years: Iterable[int] | None = None,
-    layout: str = DEFAULT_LAYOUT,
-) -> DataFrame:
-    """The games of some years, or all, from a monthly archive or a table with `archive_month`."""
-    archive = MonthlyArchive(spark, source, layout)
-    if archive.months():
-        return archive.read_matching() if years is None else archive.read_years(years)
-    rows = spark.read.parquet(source)
-    _require_report_columns(rows.schema, source)
-    require_columns(rows.schema, StructType([GAMES["archive_month"]]), source)
-    if years is not None:
-        in_year = (F.col("archive_month").startswith(f"{year:04d}-") for year in years)
-        rows = rows.where(reduce(or_, in_year, F.lit(False)))
+    require_columns(rows.schema, StructType([GAMES[name] for name in also_required]), path)
     return _as_games(rows)
 
 

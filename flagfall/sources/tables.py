@@ -1,9 +1,42 @@
-"""The input tables of a data folder, which holds one `<table>.parquet` dataset for each."""
+"""Opening a job's input: games wherever they are stored, and the tables of a data folder.
+
+A data folder holds one `<table>.parquet` dataset for each table.
+"""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall.sources.archive import DEFAULT_LAYOUT, MonthlyArchive, read_games
 from flagfall.sources.files import join_path, matching_names
-from flagfall.sources.schemas import TABLES, require_columns
+from flagfall.sources.schemas import GAMES, TABLES, require_columns
+from flagfall.sources.versioned import VersionedArchive
+
+
+def open_games(
+    spark: SparkSession,
+    source: str,
+    years: Iterable[int] | None = None,
+    layout: str = DEFAULT_LAYOUT,
+) -> DataFrame:
+    """The games of some years, or of all.
+
+    `source` is a monthly archive, a versioned one, or a single table with an `archive_month`.
+    """
+    monthly, versioned = MonthlyArchive(spark, source, layout), VersionedArchive(spark, source)
+    if monthly.months():
+        return monthly.read_matching() if years is None else monthly.read_years(years)
+    if versioned.manifest().version:
+        games = versioned.read().select(*GAMES.names)
+    else:
+        games = read_games(spark, source, also_required=["archive_month"])
+    if years is None:
+        return games
+    in_year = (F.col("archive_month").startswith(f"{year:04d}-") for year in years)
+    return games.where(reduce(or_, in_year, F.lit(False)))
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from flagfall.operators.key_set import maybe_matching
 from flagfall.sources.files import join_path, make_folder
 
 
@@ -38,13 +39,13 @@ class ChangeLog:
         return self._spark.read.schema(schema).parquet(self._root)
 
     def history_of(self, touched: DataFrame, last_batch: int) -> DataFrame:
-        """The `history`, up to `last_batch`, of the keys or leading parts of keys in `touched`.
+        """The `history`, up to `last_batch`, of at least the keys that occur in `touched`.
 
-        Of a long history only the key columns are scanned, and the rest just where the keys occur.
+        `touched` may have just some of the key columns. The log is never shuffled, and of a long
+        one only the key columns are scanned in full.
         """
         batch, shared = F.col("batch"), [name for name in self._key if name in touched.columns]
-        rows = self.history().where(batch <= last_batch)
-        rows = rows.join(touched.select(*shared), shared, "left_semi")
+        rows = maybe_matching(self.history().where(batch <= last_batch), touched.select(*shared))
         if last_batch < self.probe_from_batch:
             return rows
         return rows.where(batch.isin(rows.agg(F.collect_set(batch)).first()[0]))
@@ -54,7 +55,7 @@ class ChangeLog:
         return self._newest(self.history())
 
     def current_of(self, touched: DataFrame, last_batch: int) -> DataFrame:
-        """The rows of the `touched` keys as they stood after `last_batch`."""
+        """The rows of at least the `touched` keys, as they stood after `last_batch`."""
         return self._newest(self.history_of(touched, last_batch))
 
     def add(self, changes: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 """The life cycle that all stream jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -20,6 +21,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
+# A query copies the session's settings as it starts, so only one job may change them at a time.
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -73,7 +76,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.path("progress"))
             .trigger(**trigger)
         )
-        with overridden(self.spark, self.settings):
+        with _STARTING, overridden(self.spark, self.settings):
             return writer.start()
 
 

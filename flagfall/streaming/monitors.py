@@ -77,7 +77,7 @@ class BlunderWindowStream(StreamJob):
             self.path("plies"),
             "site string, move_index int, message struct<message_id: bigint, played_at: timestamp,"
             " speed: string, analysed: boolean, is_blunder: boolean>",
-            key=("site",),
+            key=self._PLY,
         )
         self._windows = ChangeLog(
             spark,
@@ -99,7 +99,8 @@ class BlunderWindowStream(StreamJob):
             .groupBy(*self._PLY)
             .agg(F.min(message).alias("message"))
         )
-        history = self._plies.history_of(self._plies.write(firsts, batch_id), batch_id)
+        touched = self._plies.write(firsts, batch_id).select("site")
+        history = self._plies.history_of(touched, batch_id)
         self._windows.add(materialize(self._window_changes(history, batch_id)), batch_id)
 
     def _window_changes(self, history: DataFrame, batch_id: int) -> DataFrame:

@@ -68,8 +68,7 @@ class SittingStream(StreamJob):
         new_spans = arrived.groupBy("player", "slot").agg(
             F.min("start").alias("start"), F.max("end").alias("end")
         )
-        players = arrived.select("player").distinct()
-        stored = self._sittings.current_of(players, batch_id - 1).dropna()
+        stored = self._sittings.current_of(arrived.select("player"), batch_id - 1).dropna()
         changed = materialize(_changed_sittings(stored, new_spans))
 
         span = F.sequence(_slot_of(F.col("start")), _slot_of(F.col("end")), F.lit(_GAP_MICROS))

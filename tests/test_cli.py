@@ -7,10 +7,9 @@ from flagfall.plans.archive.ingest import ingest_pgn
 from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.reports.speeds import TIME_CONTROL_SHARE
 from flagfall.session import overridden
-from flagfall.sources.archive import open_games
 from flagfall.sources.schemas import GAMES, PGN_DUMPS
 from flagfall.sources.screened import ACCEPTED
-from flagfall.sources.tables import load_games, table_path
+from flagfall.sources.tables import load_games, open_games, table_path
 from flagfall.streaming.reports import BlunderReportStream
 from tests.support.compare import assert_same_rows, select
 from tests.support.rows import frame, read_rows
@@ -46,6 +45,8 @@ def test_store_and_merge(spark, awkward_dir, tmp_path):
     run("merge", source=table_path(awkward_dir, "game_revisions"), target=tmp_path)
     merged = RevisableArchive(spark, str(tmp_path)).read()
     assert_same_rows(merged, select("SELECT * FROM revised_game", awkward_dir))
+    of_2021 = merged.where("archive_month LIKE '2021%'").drop("revision_id")
+    assert_same_rows(open_games(spark, str(tmp_path), [2021]), of_2021)
 
 
 def test_backfill_shows_its_manifest(spark, small_dir, tmp_path, capsys):

@@ -6,6 +6,7 @@ from flagfall.definitions import sql_definition
 from flagfall.jobs import all_jobs
 from flagfall.session import overridden
 from tests.support.compare import assert_same_table, run_sql
+from tests.support.running import run_selected
 
 JOBS = all_jobs()
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
@@ -18,21 +19,34 @@ UNUSUAL_SETTINGS = {
 }
 
 
+@pytest.fixture(scope="module")
+def realistic(spark, request, medium_dir):
+    return run_selected(spark, request, medium_dir)
+
+
+@pytest.fixture(scope="module")
+def on_edge_cases(spark, request, awkward_dir):
+    with overridden(spark, UNUSUAL_SETTINGS):
+        return run_selected(spark, request, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_nothing(spark, request, empty_dir):
+    return run_selected(spark, request, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_sql_on_realistic_tables(spark, medium_dir, name):
-    job = JOBS[name]
-    assert_same_table(job(spark, medium_dir), run_sql(sql_definition(job), medium_dir))
+def test_job_matches_its_sql_on_realistic_tables(realistic, medium_dir, name):
+    assert_same_table(realistic[name].result(), run_sql(sql_definition(JOBS[name]), medium_dir))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_sql_on_edge_cases(spark, awkward_dir, name):
-    job = JOBS[name]
-    expected = run_sql(sql_definition(job), awkward_dir)
+def test_job_matches_its_sql_on_edge_cases(on_edge_cases, awkward_dir, name):
+    expected = run_sql(sql_definition(JOBS[name]), awkward_dir)
     assert len(expected) > 0
-    with overridden(spark, UNUSUAL_SETTINGS):
-        assert_same_table(job(spark, awkward_dir), expected)
+    assert_same_table(on_edge_cases[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(on_nothing, name):
+    assert len(on_nothing[name].result()) == 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flagfall.models import blunder_risk, fair_play, outcome, rating
 from flagfall.models.accuracy_regression import accuracy_regression, run_accuracy_regression
-from flagfall.models.clock_styles import run_clock_style_clusters
+from flagfall.models.clock_styles import clock_style_clusters, run_clock_style_clusters
 from flagfall.models.stages import learned_game_stages, likeliest_bounds, run_learned_game_stages
 from flagfall.models.win_curve import run_win_curve_fit
 from flagfall.sources.schemas import ACCOUNTS
@@ -203,6 +203,11 @@ def test_clock_styles_are_tight_clusters(spark, request, folder):
     assert within <= ((shares - shares.mean()) ** 2).to_numpy().sum() / 2
 
 
+def test_fewer_different_players_than_styles(spark):
+    found = clock_style_clusters(frame(spark, [game(moves=movetext(*[("e4", None, 90)] * 204))]))
+    assert_same_rows(found, [("ann", 0.0, 0.0, 0.0, 0), ("bo", 0.0, 0.0, 0.0, 0)])
+
+
 def test_likeliest_bounds_are_the_best_of_all(spark):
     rng = np.random.default_rng(4)
     log_chances = np.log(rng.dirichlet(np.ones(6), size=3))

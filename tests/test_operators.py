@@ -3,16 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.operators import frames, key_set
 from flagfall.operators.frames import filter_parsed, fits_broadcast
 from flagfall.operators.key_set import KeySet
 from flagfall.operators.plies import annotate_plies, explode_plies, ply_facts, with_accuracy
 from flagfall.operators.ply_table import with_game_stage, with_previous_plies
-from flagfall.plans.openings.catalogue import opening_performance
 from flagfall.plans.openings.lines import opening_tree
 from flagfall.session import overridden
-from flagfall.sources.tables import load_games, load_openings
+from flagfall.sources.tables import load_games
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, read_rows
+from tests.support.running import run_selected
 
 
 @pytest.mark.parametrize("block_size", [2, 7, 4096])
@@ -56,11 +57,35 @@ def test_opening_tree_does_not_depend_on_its_passes(spark, awkward_dir):
     assert_same_rows(opening_tree(games, first_depth=1), opening_tree(games, first_depth=1000))
 
 
-def test_opening_catalogue_need_not_fit_a_broadcast(spark, awkward_dir):
-    games, openings = load_games(spark, awkward_dir), load_openings(spark, awkward_dir)
-    expected = opening_performance(games, openings).collect()
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert_same_rows(opening_performance(games, openings, max_broadcast_bytes=0), expected)
+@pytest.fixture(scope="module")
+def broadcast(spark, request, awkward_dir):
+    return run_selected(spark, request, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def shuffled(spark, request, awkward_dir):
+    no_broadcasts = overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with no_broadcasts, pytest.MonkeyPatch.context() as patch:
+        for module in (frames, key_set):
+            patch.setattr(module, "fits_broadcast", lambda *_: False)
+        return run_selected(spark, request, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "accuracy_outliers",
+        "blunder_report_refresh",
+        "monthly_rating_replay",
+        "opening_performance",
+        "opening_tree",
+        "player_strength_fit",
+        "player_win_rank",
+        "rating_pools",
+    ],
+)
+def test_results_are_the_same_when_nothing_fits_a_broadcast(broadcast, shuffled, name):
+    assert_same_rows(shuffled[name].result(), broadcast[name].result(), tolerance=1e-7)
 
 
 def test_overridden_settings_are_put_back(spark):

@@ -9,8 +9,7 @@ from flagfall.plans.reports.accuracy import accuracy_by_stage, accuracy_by_time
 from flagfall.plans.reports.blunders import blunders_by_year
 from flagfall.plans.reports.speeds import time_control_share
 from flagfall.session import overridden
-from flagfall.sources.archive import open_games
-from flagfall.sources.tables import load_games, table_path
+from flagfall.sources.tables import load_games, open_games, table_path
 
 JOBS = all_jobs()
 ROW_LOCAL = [

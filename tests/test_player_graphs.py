@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 from flagfall.operators.components import connected_components
 from flagfall.operators.fixed_point import ConvergenceError, solve_fixed_point
 from flagfall.plans.players.pools import rating_pools
-from flagfall.plans.players.rating_replay import run_monthly_rating_replay
-from flagfall.plans.players.strength import (
-    fit_strengths,
-    run_player_strength_fit,
-    run_player_win_rank,
-)
+from flagfall.plans.players.strength import fit_strengths
 from flagfall.sources.tables import load_games
-from tests.support.compare import assert_same_rows, select
+from tests.support.compare import assert_same_rows, rows_of, select
 from tests.support.rows import game, write_tables
+from tests.support.running import run_together
 
 
 @pytest.fixture(scope="module")
@@ -32,17 +28,23 @@ def lopsided_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("lopsided"), games=games)
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "lopsided_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "lopsided_dir"])
 def graph_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def ranked(spark, graph_dir):
+    names = ["player_strength_fit", "player_win_rank", "monthly_rating_replay"]
+    return run_together(spark, names, graph_dir)
+
+
 def results(data_dir, columns="white_player, black_player, white_score"):
     condition = "white_player <> black_player AND white_score IS NOT NULL"
     return select(f"SELECT {columns} FROM game WHERE {condition}", data_dir)
 
 
-def test_strengths_minimise_the_penalised_loss(spark, graph_dir):
+def test_strengths_minimise_the_penalised_loss(ranked, graph_dir):
     games = results(graph_dir)
     players = sorted({name for row in games for name in row[:2]})
     design = np.zeros((len(games), len(players)))
@@ -57,7 +59,7 @@ def test_strengths_minimise_the_penalised_loss(spark, graph_dir):
     assert abs(gradient).max() < 1e-9
     n_games = abs(design).sum(axis=0).astype(int).tolist()
     expected = zip(players, n_games, 1500 + 400 * strengths / math.log(10))
-    assert_same_rows(run_player_strength_fit(spark, graph_dir), expected, tolerance=1e-6)
+    assert_same_rows(ranked["player_strength_fit"].result(), expected, tolerance=1e-6)
 
 
 def test_strengths_converge_beside_a_pair_with_a_billion_one_sided_games(spark):
@@ -73,7 +75,7 @@ def test_strengths_converge_beside_a_pair_with_a_billion_one_sided_games(spark):
     assert surplus == pytest.approx(strength, abs=1e-5)
 
 
-def test_win_rank_solves_its_equations(spark, graph_dir):
+def test_win_rank_solves_its_equations(ranked, graph_dir):
     defeats = [(w, b) if score else (b, w) for w, b, score in results(graph_dir) if score != 0.5]
     wins, losses = (Counter(names) for names in zip(*defeats))
     players = sorted(wins | losses)
@@ -83,12 +85,12 @@ def test_win_rank_solves_its_equations(spark, graph_dir):
         flow[players.index(winner), players.index(loser)] += 1 / losses[loser]
     ranks = np.linalg.solve(np.eye(len(flow)) - 0.85 * flow, np.full(len(flow), 0.15 / len(flow)))
 
-    found = sorted(run_player_win_rank(spark, graph_dir).collect())
+    found = sorted(rows_of(ranked["player_win_rank"].result()))
     assert [row[:3] for row in found] == [(name, wins[name], losses[name]) for name in players]
-    assert [row.win_rank for row in found] == pytest.approx(ranks, rel=1e-6)
+    assert [row[3] for row in found] == pytest.approx(ranks, rel=1e-6)
 
 
-def test_monthly_ratings_follow_the_update_rule(spark, graph_dir):
+def test_monthly_ratings_follow_the_update_rule(ranked, graph_dir):
     months = defaultdict(list)
     for month, *row in results(graph_dir, "archive_month, white_player, black_player, white_score"):
         months[month].append(row)
@@ -103,7 +105,7 @@ def test_monthly_ratings_follow_the_update_rule(spark, graph_dir):
             before = ratings[player]
             ratings[player] += 32 * sum(values) / max(1, len(values) / 10)
             expected.append((player, month, len(values), before, ratings[player]))
-    assert_same_rows(run_monthly_rating_replay(spark, graph_dir), expected)
+    assert_same_rows(ranked["monthly_rating_replay"].result(), expected)
 
 
 def groups_of(edges) -> set[frozenset]:

@@ -11,18 +11,12 @@ from pyspark.errors import AnalysisException
 
 from flagfall.plans.moves.from_games import export_move_facts
 from flagfall.plans.reports import accuracy, blunders, speeds
-from flagfall.sources.archive import (
-    MissingMonthError,
-    MonthlyArchive,
-    open_games,
-    read_games,
-    write_by_month,
-)
+from flagfall.sources.archive import MissingMonthError, MonthlyArchive, read_games, write_by_month
 from flagfall.sources.csv_files import read_report, write_moves
 from flagfall.sources.files import read_marker, write_marker
 from flagfall.sources.schemas import GAMES, SchemaError
 from flagfall.sources.scratch import scratch_folder, shared_folder
-from flagfall.sources.tables import check_tables, load_games, table_path
+from flagfall.sources.tables import check_tables, load_games, open_games, table_path
 from tests.support.compare import assert_same_rows
 from tests.support.rows import arrow_table, frame, game
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from flagfall.cli import STREAMS
 from flagfall.definitions import sql_definition
 from flagfall.jobs import all_jobs
+from flagfall.operators import key_set
 from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.moves.from_games import move_facts
 from flagfall.sources.schemas import TABLES
@@ -46,6 +47,7 @@ class Feed:
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_batches_and_a_crash_do_not_matter(spark, awkward_dir, tmp_path, monkeypatch, name):
     monkeypatch.setattr(ChangeLog, "probe_from_batch", 2)
+    monkeypatch.setattr(key_set, "MAX_BROADCAST_BYTES", 0)
     feed, games = Feed(STREAMS[name], spark, tmp_path), load_games(spark, awkward_dir)
     defined_by = f"stream_{name}"
     if isinstance(feed.job, RevisionStream):

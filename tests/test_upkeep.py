@@ -5,19 +5,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.plans.archive import upsert
 from flagfall.plans.archive.dedup import deduplicate_archive
 from flagfall.plans.archive.ingest import ingest_pgn
-from flagfall.plans.archive.upsert import REVISED_GAMES, RevisableArchive
+from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.archive.validation import validate_archive
 from flagfall.plans.reports import backfill
 from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR, blunders_by_year
 from flagfall.plans.reports.refresh import refresh_blunder_report, save_refreshable_report
 from flagfall.plans.reports.rollup import accuracy_rollup, save_accuracy_summaries
-from flagfall.sources.archive import open_games, write_by_month
-from flagfall.sources.schemas import GAME_REVISIONS, GAMES, SchemaError
+from flagfall.sources.archive import write_by_month
+from flagfall.sources.schemas import GAME_REVISIONS, GAMES, REVISED_GAMES, SchemaError
 from flagfall.sources.screened import ACCEPTED, QUARANTINED
-from flagfall.sources.tables import load_games, load_pgn_dumps, load_revisions
+from flagfall.sources.tables import load_games, load_pgn_dumps, load_revisions, open_games
 from tests.support.compare import assert_same_rows, select
 from tests.support.rows import frame, game, revision
 
@@ -122,7 +121,7 @@ def test_an_older_upsert_does_not_revive_a_game_deleted_before_it_arrived(spark,
 def test_a_stopped_merge_changes_nothing_and_can_be_redone(spark, stored, monkeypatch):
     changes = frame(spark, [revision(1, "a", 0, delete=True), revision(2, "b", 0)], GAME_REVISIONS)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(upsert, "write_marker", stop)
+        patch.setattr(stored, "commit", stop)
         stored.merge(changes)
     assert_same_rows(stored.read().select("site"), ["a", "b", "c"])
     stored.merge(changes)
