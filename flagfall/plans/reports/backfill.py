@@ -1,7 +1,8 @@
 """Writing the four standing reports for many years, in a run that can be stopped and resumed."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,11 @@ from flagfall.operators.frames import stack, with_period
 from flagfall.plans.reports.accuracy import ACCURACY_BY_STAGE, ACCURACY_BY_TIME
 from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR
 from flagfall.plans.reports.report import Report
+from flagfall.plans.reports.rollup import (
+    period_report_from,
+    stage_report_from,
+    staged_accuracy_sums,
+)
 from flagfall.plans.reports.speeds import TIME_CONTROL_SHARE
 from flagfall.session import concurrently
 from flagfall.sources.archive import DEFAULT_LAYOUT
@@ -26,15 +32,20 @@ _ENTRY = "report string, year int, n_rows bigint, n_counted bigint"
 
 @dataclass(frozen=True)
 class _YearlyReport:
-    """A report, the column that starts with a row's year, and the one that the manifest sums."""
+    """A report and how it is backfilled.
+
+    `dated_by` is the column that starts with a row's year, `counted` the one that the manifest
+    sums, and `derive` makes the report's rows from what the scan computed.
+    """
 
     report: Report
     dated_by: str
     counted: str
+    derive: Callable[[DataFrame], DataFrame] = lambda scanned: scanned
 
-    def write(self, games: DataFrame, years: Sequence[int], output_dir: str) -> None:
-        """Compute the report once and overwrite each year's output; a year may be just a header."""
-        rows = materialize(self.report.build(games))
+    def write(self, scanned: DataFrame, years: Sequence[int], output_dir: str) -> None:
+        """Overwrite each year's output, which is just a header if the year has no rows."""
+        rows = materialize(self.derive(scanned))
         row_year = year_of(F.col(self.dated_by).cast("string"))
         filled = rows.agg(F.collect_set(row_year)).first()[0]
 
@@ -46,7 +57,7 @@ class _YearlyReport:
                 header = [name for name in rows.columns if name != self.report.split_by]
                 write_report(rows.select(header).limit(0), self.report.path(folder))
 
-        concurrently(games.sparkSession, write_year, years)
+        concurrently(rows.sparkSession, write_year, years)
 
     def record(self, spark: SparkSession, years: Sequence[int], output_dir: str) -> None:
         """Measure the written files and enter them in the manifest."""
@@ -63,12 +74,15 @@ class _YearlyReport:
             write_marker(spark, manifest, f"{year}-{name}.json", entry)
 
 
-_BACKFILLED = (
-    _YearlyReport(TIME_CONTROL_SHARE, dated_by="year", counted="count"),
-    _YearlyReport(BLUNDERS_BY_YEAR, dated_by="Date", counted="TotalGames"),
-    _YearlyReport(ACCURACY_BY_TIME, dated_by="period", counted="n_moves"),
-    _YearlyReport(ACCURACY_BY_STAGE, dated_by="year", counted="n_moves"),
-)
+# Each scan of the games, and the reports it feeds. The accuracy reports share the parsing of plies.
+_SCANS = {
+    TIME_CONTROL_SHARE.build: [_YearlyReport(TIME_CONTROL_SHARE, "year", "count")],
+    BLUNDERS_BY_YEAR.build: [_YearlyReport(BLUNDERS_BY_YEAR, "Date", "TotalGames")],
+    staged_accuracy_sums: [
+        _YearlyReport(ACCURACY_BY_TIME, "period", "n_moves", period_report_from),
+        _YearlyReport(ACCURACY_BY_STAGE, "year", "n_moves", stage_report_from),
+    ],
+}
 
 
 def archived_years(games: DataFrame) -> list[int]:
@@ -95,13 +109,22 @@ def backfill_reports(
     years = sorted(set(years))
     finished = {(entry.report, entry.year) for entry in _manifest(spark, output_dir).collect()}
 
-    def catch_up(output: _YearlyReport) -> None:
-        pending = [year for year in years if (output.report.name, year) not in finished]
-        for some_years in batched(pending, years_per_pass):
-            output.write(open_games(spark, source, some_years, layout), some_years, output_dir)
-            output.record(spark, some_years, output_dir)
+    def pending(output: _YearlyReport, among: Iterable[int]) -> list[int]:
+        return [year for year in among if (output.report.name, year) not in finished]
+
+    def finish(output: _YearlyReport, scanned: DataFrame, scanned_years: Sequence[int]) -> None:
+        if todo := pending(output, scanned_years):
+            output.write(scanned, todo, output_dir)
+            output.record(spark, todo, output_dir)
+
+    def catch_up(scan: Callable[[DataFrame], DataFrame]) -> None:
+        outputs = _SCANS[scan]
+        todo = sorted({year for output in outputs for year in pending(output, years)})
+        for some_years in batched(todo, years_per_pass):
+            scanned = materialize(scan(open_games(spark, source, some_years, layout)))
+            concurrently(spark, partial(finish, scanned=scanned, scanned_years=some_years), outputs)
 
-    concurrently(spark, catch_up, _BACKFILLED)
+    concurrently(spark, catch_up, _SCANS)
     return _manifest(spark, output_dir)
 
 

@@ -6,49 +6,69 @@ plies, which the plain reports do not keep.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.periods import ALL_TIME, quarter_label, year_label
-from flagfall.functions.ratings import LEVEL_RANGES, rating_level
-from flagfall.plans.reports.accuracy import reported_plies
+from flagfall.functions.periods import ALL_TIME, quarter_label, report_period, year_label
+from flagfall.functions.ratings import LEVEL_NAMES_LOWER, LEVEL_RANGES, rating_level
+from flagfall.operators.games import with_year
+from flagfall.plans.reports.accuracy import STAGE_CELL, reported_plies
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.summaries import MonthlySummaries
 from flagfall.sources.tables import load_games
 
-_SUMMARY = "elo_band string, time_bin bigint, accuracy_sum double, n_moves bigint, n_scored bigint"
+ACCURACY_SUMS = (
+    "elo_band string, time_bin bigint, accuracy_sum double, n_moves bigint, n_scored bigint"
+)
 
 
-def save_accuracy_summaries(games: DataFrame, root: str, months: Iterable[str] = ()) -> None:
-    """Redo the summaries of `months`, by default of all that have reported plies in `games`."""
+def accuracy_sums(plies: DataFrame, *by: str) -> DataFrame:
+    """The mergeable sums of reported plies per rating band, second of thinking and `by`."""
     band = rating_level(F.col("player_elo"), LEVEL_RANGES)
-    summaries = (
-        reported_plies(games)
-        .groupBy("archive_month", band.alias("elo_band"), "time_bin")
-        .agg(
-            F.sum("accuracy").alias("accuracy_sum"),
-            F.count("*").alias("n_moves"),
-            F.count("accuracy").alias("n_scored"),
-        )
+    return plies.groupBy(*by, band.alias("elo_band"), "time_bin").agg(
+        F.sum("accuracy").alias("accuracy_sum"),
+        F.count("*").alias("n_moves"),
+        F.count("accuracy").alias("n_scored"),
+    )
+
+
+def _merged(sums: DataFrame, *by: Column | str) -> DataFrame:
+    return sums.groupBy(*by).agg(
+        F.try_divide(F.sum("accuracy_sum"), F.sum("n_scored")).alias("avg_accuracy"),
+        F.sum("n_moves").alias("n_moves"),
+        F.sum("n_scored").alias("n_scored"),
     )
-    MonthlySummaries(games.sparkSession, root, _SUMMARY).replace(summaries, months)
+
+
+def staged_accuracy_sums(games: DataFrame) -> DataFrame:
+    """Sums per month and stage, from which both standing accuracy reports follow."""
+    return accuracy_sums(reported_plies(games), "archive_month", "game_stage")
+
+
+def period_report_from(sums: DataFrame) -> DataFrame:
+    """`accuracy_by_period`, from monthly sums."""
+    period = report_period(F.col("archive_month")).alias("period")
+    return _merged(sums, period, "elo_band", "time_bin").drop("n_scored")
+
+
+def stage_report_from(sums: DataFrame) -> DataFrame:
+    """`accuracy_by_stage`, from `staged_accuracy_sums`."""
+    named = with_year(sums).replace(list(LEVEL_RANGES), list(LEVEL_NAMES_LOWER), "elo_band")
+    return _merged(named, *STAGE_CELL).drop("n_scored").withColumn("total_games", F.col("n_moves"))
+
+
+def save_accuracy_summaries(games: DataFrame, root: str, months: Iterable[str] = ()) -> None:
+    """Redo the summaries of `months`, by default of all that have reported plies in `games`."""
+    summaries = accuracy_sums(reported_plies(games), "archive_month")
+    MonthlySummaries(games.sparkSession, root, ACCURACY_SUMS).replace(summaries, months)
 
 
 def accuracy_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The accuracy report of every month, quarter and year and of all time, from the summaries."""
     month = F.col("archive_month")
     periods = F.array(month, quarter_label(month), year_label(month), F.lit(ALL_TIME))
-    return (
-        MonthlySummaries(spark, root, _SUMMARY)
-        .read()
-        .withColumn("period", F.explode(periods))
-        .groupBy("period", "elo_band", "time_bin")
-        .agg(
-            F.try_divide(F.sum("accuracy_sum"), F.sum("n_scored")).alias("avg_accuracy"),
-            F.sum("n_moves").alias("n_moves"),
-            F.sum("n_scored").alias("n_scored"),
-        )
-    )
+    sums = MonthlySummaries(spark, root, ACCURACY_SUMS).read()
+    return _merged(sums.withColumn("period", F.explode(periods)), "period", "elo_band", "time_bin")
 
 
 def run_accuracy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

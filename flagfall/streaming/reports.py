@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.periods import month_number
-from flagfall.functions.ratings import LEVEL_RANGES, rating_level
 from flagfall.operators.plies import rated_plies, within_think_time
 from flagfall.plans.moves.from_games import move_facts
 from flagfall.plans.reports.blunders import blunders_by_period
+from flagfall.plans.reports.rollup import ACCURACY_SUMS, accuracy_sums
 from flagfall.sources.schemas import GAMES
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_games
@@ -60,28 +60,15 @@ class AccuracyReportStream(StreamJob):
             key=("game_id",),
         )
         self._report = ChangeLog(
-            spark,
-            self.path("report"),
-            "year int, elo_band string, time_bin bigint, accuracy_sum double, n_scored bigint, "
-            "n_moves bigint",
-            key=self._CELL,
+            spark, self.path("report"), f"year int, {ACCURACY_SUMS}", key=self._CELL
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return move_facts(feed, stages=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        sums = (
-            within_think_time(rated_plies(self._moves.write(batch, batch_id)))
-            .withColumn("elo_band", rating_level(F.col("player_elo"), LEVEL_RANGES))
-            .groupBy(*self._CELL)
-            .agg(
-                F.sum("accuracy").alias("accuracy_sum"),
-                F.count("accuracy").alias("n_scored"),
-                F.count("*").alias("n_moves"),
-            )
-        )
-        self._report.add(materialize(sums), batch_id)
+        plies = within_think_time(rated_plies(self._moves.write(batch, batch_id)))
+        self._report.add(materialize(accuracy_sums(plies, "year")), batch_id)
 
     def moves(self) -> DataFrame:
         """The move table: every ply of every analysed game that has arrived."""

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.cli import REPORTS
 from flagfall.plans.archive.dedup import deduplicate_archive
 from flagfall.plans.archive.ingest import ingest_pgn
 from flagfall.plans.archive.upsert import RevisableArchive
@@ -16,7 +17,13 @@ from flagfall.plans.reports.rollup import accuracy_rollup, save_accuracy_summari
 from flagfall.sources.archive import write_by_month
 from flagfall.sources.schemas import GAME_REVISIONS, GAMES, REVISED_GAMES, SchemaError
 from flagfall.sources.screened import ACCEPTED, QUARANTINED
-from flagfall.sources.tables import load_games, load_pgn_dumps, load_revisions, open_games
+from flagfall.sources.tables import (
+    load_games,
+    load_pgn_dumps,
+    load_revisions,
+    open_games,
+    table_path,
+)
 from tests.support.compare import assert_same_rows, select
 from tests.support.rows import frame, game, revision
 
@@ -157,6 +164,18 @@ def test_redoing_a_month_replaces_only_its_summary(spark, tmp_path):
     )
 
 
+def test_backfilled_files_hold_the_standing_reports(spark, awkward_dir, tmp_path):
+    source, years = table_path(awkward_dir, "games"), [2020, 2021]
+    backfill.backfill_reports(spark, source, years, str(tmp_path), years_per_pass=2)
+    (tmp_path / backfill.MANIFEST / "2021-accuracy_by_stage.json").unlink()
+    untouched = files_in(tmp_path / "2021" / "accuracy_by_time")
+    manifest = backfill.backfill_reports(spark, source, years, str(tmp_path)).collect()
+    assert len(manifest) == 8 and untouched < files_in(tmp_path)
+    for name, year, *_ in manifest:
+        saved = REPORTS[name].load(spark, str(tmp_path / str(year)))
+        assert_same_rows(saved, REPORTS[name].build(open_games(spark, source, [year])))
+
+
 def test_backfill_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     source, output = str(tmp_path / "archive"), str(tmp_path / "reports")
     games = [game(archive_month="2020-05"), game(archive_month="2021-01")]
