@@ -18,6 +18,11 @@ def year_of(month: Column) -> Column:
     return year_label(month).try_cast("int")
 
 
+def year_text(year: Column) -> Column:
+    """The number 2021 gives `2021`."""
+    return F.lpad(year.cast("string"), 4, "0")
+
+
 def _month_of_year(month: Column) -> Column:
     return F.substring(month, 6, 2).try_cast("int")
 

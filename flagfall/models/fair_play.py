@@ -5,9 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.numeric import array_sum, count_where
-from flagfall.models.features import strength, with_paces
+from flagfall.models.features import paced_games, strength
 from flagfall.models.training import feature_array, train_and_score
-from flagfall.operators.games import analysed_games, with_time_control
 from flagfall.operators.sides import own, side_summaries
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_accounts, load_games
@@ -20,7 +19,7 @@ _NEAR_PERFECT = 98
 def playing_habits(games: DataFrame) -> DataFrame:
     """One feature vector per `username` with an analysed game: precision, rhythm and results."""
     sides = (
-        with_paces(side_summaries(with_time_control(analysed_games(games))))
+        side_summaries(paced_games(games))
         .where(F.col("player").isNotNull())
         .withColumns(
             {

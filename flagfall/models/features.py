@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.numeric import shifted
 from flagfall.functions.ratings import POINTS_PER_TENFOLD_ODDS, STARTING_RATING, is_plausible
 from flagfall.functions.time_controls import TYPICAL_MOVES
+from flagfall.operators.games import analysed_games, with_time_control
+from flagfall.operators.plies import with_ply_arrays
 
 
 def strength(rating: Column) -> Column:
@@ -13,8 +15,8 @@ def strength(rating: Column) -> Column:
     return F.when(is_plausible(rating), (rating - STARTING_RATING) / POINTS_PER_TENFOLD_ODDS)
 
 
-def with_paces(parsed: DataFrame) -> DataFrame:
-    """Add `paces` to games with ply arrays and time control: thinking times in even shares.
+def paced_games(games: DataFrame) -> DataFrame:
+    """Analysed games with time control, ply arrays and `paces`: thinking times in even shares.
 
     A pace of 1 is a fortieth of the `duration`. It is null if unknown or negative.
     """
@@ -23,4 +25,5 @@ def with_paces(parsed: DataFrame) -> DataFrame:
         spent = before.cast("long") - after + F.col("increment")
         return F.when(spent >= 0, F.try_divide(TYPICAL_MOVES * spent, F.col("duration")))
 
+    parsed = with_ply_arrays(with_time_control(analysed_games(games)))
     return parsed.withColumn("paces", F.zip_with(shifted(F.col("clocks"), 2), "clocks", pace))

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.games import side_sign
 from flagfall.functions.numeric import array_mean, clamp
 from flagfall.functions.ratings import HIGHEST_RATING, LOWEST_RATING, is_plausible
-from flagfall.models.features import with_paces
+from flagfall.models.features import paced_games
 from flagfall.models.training import FIRST_TEST_YEAR, feature_array, split_by_year, train_and_score
-from flagfall.operators.games import analysed_games, with_time_control
 from flagfall.operators.sides import opposing, own, side_summaries
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_games
@@ -46,7 +45,7 @@ def rating_cases(games: DataFrame) -> DataFrame:
         "black": side,
     }
     return (
-        with_paces(side_summaries(with_time_control(analysed_games(games))))
+        side_summaries(paced_games(games))
         .where(F.col("n_plies") - side >= 2 * MIN_OWN_PLIES - 1)
         .select("site", "side", "rating", feature_array(features))
     )

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.numeric import classify, shifted
 from flagfall.functions.plies import is_capture, is_king_move, move_notation
 from flagfall.functions.stages import STAGES
-from flagfall.models.features import with_paces
-from flagfall.operators.games import analysed_games, with_time_control
-from flagfall.operators.plies import with_ply_arrays
+from flagfall.models.features import paced_games
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import load_games
 
@@ -35,7 +33,6 @@ def _grade(value: Column, steps: tuple[float, ...]) -> Column:
 
 def ply_symbols(games: DataFrame) -> DataFrame:
     """Analysed games with their `symbols`, and the fixed rule's `bounds` to start from."""
-    parsed = with_paces(with_ply_arrays(with_time_control(analysed_games(games))))
     kinds = F.transform(
         F.transform("ply_texts", move_notation),
         lambda move: 2 * is_capture(move).cast("int") + is_king_move(move).cast("int"),
@@ -43,7 +40,7 @@ def ply_symbols(games: DataFrame) -> DataFrame:
     swings = F.zip_with(shifted(F.col("evals")), "evals", lambda before, now: F.abs(now - before))
     graded = F.zip_with(kinds, swings, lambda s, x: s * _SHAPE[1] + _grade(x, SWING_STEPS))
     symbols = F.zip_with(graded, "paces", lambda s, x: s * _SHAPE[2] + _grade(x, PACE_STEPS))
-    return parsed.select(
+    return paced_games(games).select(
         "site",
         "n_plies",
         F.array_compact(symbols).alias("symbols"),
@@ -106,11 +103,11 @@ def _log_chances(counts: np.ndarray) -> np.ndarray:
         return np.log((table + 1) / (table + 1).sum(axis=1, keepdims=True))
 
     kinds = log_shares(counts.sum(axis=(2, 3)))
-    evals, paces = (
+    swings, paces = (
         np.pad(log_shares(counts.sum(axis=others)[:, :-1]), ((0, 0), (0, 1)))
         for others in ((1, 3), (1, 2))
     )
-    joint = kinds[:, :, None, None] + evals[:, None, :, None] + paces[:, None, None, :]
+    joint = kinds[:, :, None, None] + swings[:, None, :, None] + paces[:, None, None, :]
     return joint.reshape(len(STAGES), -1)
 
 

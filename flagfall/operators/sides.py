@@ -8,7 +8,6 @@ from flagfall.functions.numeric import array_mean, count_where, shifted
 from flagfall.functions.plies import BLUNDER, INACCURACY, MISTAKE, mark
 from flagfall.functions.scoring import capped_eval, move_accuracy, win_percent
 from flagfall.operators.games import player_appearances
-from flagfall.operators.plies import with_ply_arrays
 
 
 def own(per_ply: Column | str) -> Column:
@@ -40,14 +39,14 @@ def with_ply_changes(parsed: DataFrame) -> DataFrame:
     ).withColumns({"win_drops": drops("win_percents"), "eval_drops": drops("capped_evals")})
 
 
-def side_summaries(games: DataFrame) -> DataFrame:
-    """`player_appearances` with the side's move and error counts and its mean move quality.
+def side_summaries(parsed: DataFrame) -> DataFrame:
+    """The `player_appearances` of `with_ply_arrays`, with each side's errors and move quality.
 
     Adds `n_moves`, `n_inaccuracies`, `n_mistakes`, `n_blunders`, and from the side's own view
     `avg_accuracy` and `avg_cp_loss`, which are null without a scored ply.
     """
     sign, marks = side_sign(F.col("side_index")), F.col("own_marks")
-    sides = player_appearances(with_ply_changes(with_ply_arrays(games))).withColumns(
+    sides = player_appearances(with_ply_changes(parsed)).withColumns(
         {
             "own_marks": own("marks"),
             "own_accuracies": F.transform(own("win_drops"), lambda x: move_accuracy(sign * x)),

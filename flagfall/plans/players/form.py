@@ -7,7 +7,13 @@ from flagfall.functions.games import SECONDS_PER_DAY, utc_day
 from flagfall.functions.movetext import is_analysed
 from flagfall.operators.frames import broadcast_if_small
 from flagfall.operators.games import analysed_games, started_games, with_player_names
-from flagfall.operators.plies import leveled_plies, ply_facts, scored_plies, with_mover
+from flagfall.operators.plies import (
+    leveled_plies,
+    ply_facts,
+    scored_plies,
+    with_mover,
+    with_ply_arrays,
+)
 from flagfall.operators.sides import side_summaries
 from flagfall.operators.windows import look_back
 from flagfall.sources.scratch import materialize
@@ -48,7 +54,7 @@ def session_fatigue(games: DataFrame, gap_seconds: int = 1800, last_place: int =
     start = F.col("start")
     only_analysis = F.when(is_analysed(F.col("moves")), F.col("moves"))
     starts = (
-        side_summaries(started_games(games).withColumn("moves", only_analysis))
+        side_summaries(with_ply_arrays(started_games(games).withColumn("moves", only_analysis)))
         .where(F.col("player").isNotNull())
         .groupBy("player", start)
         .agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.games import known
 from flagfall.functions.numeric import classify
+from flagfall.functions.periods import year_text
 from flagfall.functions.plies import BLUNDER, INACCURACY, MISTAKE
 from flagfall.operators.aggregates import cube_with_distinct, group_share
 from flagfall.operators.games import analysed_games, with_year
@@ -22,7 +23,7 @@ def blunder_rate_cube(games: DataFrame) -> DataFrame:
     The dimensions are year, rating level, speed and stage; one that is summed over shows `ALL`.
     """
     games = with_year(analysed_games(games)).withColumns(
-        {"year": F.col("year").cast("string"), "site": known(F.col("site"))}
+        {"year": year_text(F.col("year")), "site": known(F.col("site"))}
     )
     dimensions = ("year", "rating_level", "speed", "game_stage")
     counts = {"n_moves": F.count("*"), "n_blunders": F.count_if("is_blunder")}

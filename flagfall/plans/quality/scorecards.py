@@ -18,7 +18,7 @@ _EQUAL_DROPS = 1e-9
 
 def game_scorecards(games: DataFrame) -> DataFrame:
     """Each side's error counts, mean accuracy and mean centipawn loss in every analysed game."""
-    return side_summaries(analysed_games(games)).select(
+    return side_summaries(with_ply_arrays(analysed_games(games))).select(
         "site",
         "side",
         "rating",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.movetext import EVAL_WORD, blunder_count
+from flagfall.functions.periods import year_text
 from flagfall.functions.ratings import game_level
 from flagfall.functions.time_controls import BLUNDER_SPEEDS
 from flagfall.operators.games import (
@@ -44,7 +45,7 @@ def blunders_by_year(games: DataFrame, timed_only: bool = False) -> DataFrame:
     """
     if timed_only:
         games = without_clockless_games(games)
-    dated = with_year(games).withColumn("Date", F.col("year").cast("string"))
+    dated = with_year(games).withColumn("Date", year_text(F.col("year")))
     return blunders_by_period(dated, "Date")
 
 
