@@ -44,9 +44,9 @@ def blunder_cases(games: DataFrame) -> DataFrame:
         "after_blunder": F.col("follows_blunder"),
     }
     return (
-        leveled_plies(timed_games(analysed_games(games)))
+        leveled_plies(timed_games(analysed_games(games)).withColumn("game", F.xxhash64("moves")))
         .where(F.col("eval_before").isNotNull() & clock.isNotNull())
-        .select("site", index, "is_blunder", feature_array(features))
+        .select("site", "game", index, "is_blunder", feature_array(features))
     )
 
 
@@ -56,10 +56,12 @@ def blunder_risk_model(
     """Learn a logistic model from the earlier years, and give each later ply its `risk`.
 
     All earlier plies are learned from, but as counts per situation, so they are read only once.
+    The counts are estimates of different plies, which keeps copies of a game from adding weight.
     """
     past, future = split_by_year(games, first_test_year)
     label = F.col("is_blunder").cast("double").alias("label")
-    training = materialize(blunder_cases(past).groupBy("features", label).count())
+    n_different = F.approx_count_distinct(F.xxhash64("game", "move_index"), 0.1).alias("count")
+    training = materialize(blunder_cases(past).groupBy("features", label).agg(n_different))
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-5)
     return train_and_score(learner, training, blunder_cases(future), model_dir).select(
         "site",

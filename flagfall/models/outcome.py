@@ -47,7 +47,7 @@ def outcome_predictor(
     """
     past, future = split_by_year(games, first_test_year)
     training = (
-        materialize(outcome_cases(past))
+        materialize(outcome_cases(past).select("features", "white_score").distinct())
         .withColumn("label", F.explode(F.lit([0.0, 1.0])))
         .withColumn("weight", 1 - F.abs(F.col("label") - F.col("white_score")))
         .where(F.col("weight") > 0)

@@ -56,7 +56,8 @@ def rating_estimator(
 ) -> DataFrame:
     """Learn a ridge regression from the earlier years, and rate each later side, listed or not."""
     past, future = split_by_year(games, first_test_year)
-    training = materialize(rating_cases(past).where(is_plausible(F.col("rating"))))
+    labelled = rating_cases(past).where(is_plausible(F.col("rating")))
+    training = materialize(labelled.select("features", "rating").distinct())
     learner = LinearRegression(labelCol="rating", solver="normal", regParam=1.0)
     return train_and_score(learner, training, rating_cases(future), model_dir).select(
         "site",

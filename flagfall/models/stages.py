@@ -17,6 +17,7 @@ from flagfall.functions.numeric import classify, shifted
 from flagfall.functions.plies import is_capture, is_king_move, move_notation
 from flagfall.functions.stages import STAGES
 from flagfall.models.features import paced_games
+from flagfall.operators.frames import spread
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import load_games
 
@@ -118,11 +119,11 @@ def learned_game_stages(games: DataFrame, settled: float = 0.02, max_passes: int
     than the share `settled` of the counts.
     """
     encoded = materialize(ply_symbols(games)).where(F.col("n_plies") > 0)
-    staged, counts = encoded.withColumn("rule", F.col("bounds")), _count_symbols(encoded)
+    different = spread(materialize(encoded.select("symbols", "bounds").distinct()))
+    counts = _count_symbols(different)
     for _ in range(max_passes):
         bounds = likeliest_bounds(F.col("symbols"), _log_chances(counts))
-        staged = encoded.withColumns({"rule": F.col("bounds"), "bounds": bounds})
-        previous, counts = counts, _count_symbols(staged)
+        previous, counts = counts, _count_symbols(different.withColumn("bounds", bounds))
         if abs(counts - previous).sum() / 2 <= settled * counts.sum():
             break
 
@@ -133,7 +134,8 @@ def learned_game_stages(games: DataFrame, settled: float = 0.02, max_passes: int
             F.when(end < F.col("n_plies"), end).alias(f"{prefix}_end_from"),
         ]
 
-    return staged.select("site", "n_plies", *starts("bounds", "learned"), *starts("rule", "rule"))
+    staged = encoded.withColumn("best", likeliest_bounds(F.col("symbols"), _log_chances(counts)))
+    return staged.select("site", "n_plies", *starts("best", "learned"), *starts("bounds", "rule"))
 
 
 def run_learned_game_stages(spark: SparkSession, data_dir: str) -> DataFrame:

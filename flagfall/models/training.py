@@ -1,4 +1,8 @@
-"""What the learned models share: feature vectors, the split by year, saving and scoring."""
+"""What the learned models share: feature arrays, the split by year, saving and scoring.
+
+Every case is scored, repeated or not, but models learn from each different case once. A flood of
+copies of one game would otherwise be all that they learn.
+"""
 
 from collections.abc import Mapping
 

@@ -17,7 +17,17 @@ from flagfall.models.win_curve import run_win_curve_fit
 from flagfall.sources.schemas import ACCOUNTS
 from flagfall.sources.tables import load_games
 from tests.support.compare import assert_same_rows, select
-from tests.support.rows import frame, game, movetext
+from tests.support.rows import frame, game, movetext, read_rows, write_tables
+
+
+@pytest.fixture(scope="module", params=["as given", "flooded with copies"])
+def ample_dir(request, large_dir, tmp_path_factory):
+    """Enough games to measure a model on; in one variant a third are copies of one old game."""
+    if request.param == "as given":
+        return large_dir
+    games = read_rows(large_dir)
+    copied = next(row for row in games if (row["moves"] or "").count("%eval") > 50)
+    return write_tables(tmp_path_factory.mktemp("flood"), games=games + len(games) // 2 * [copied])
 
 
 def log_loss(labels, chances):
@@ -79,9 +89,9 @@ def test_blunder_risk_scores_every_later_case(spark, data_dir):
     assert all(0 < row.risk < 1 for row in found)
 
 
-def test_blunder_risk_beats_the_base_rate(spark, large_dir):
-    found = blunder_risk.run_blunder_risk_model(spark, large_dir).toPandas()
-    [(base_rate,)] = select(f"SELECT avg(blunder::INT) {BLUNDER_CASES} AND year < 2023", large_dir)
+def test_blunder_risk_beats_the_base_rate(spark, ample_dir):
+    found = blunder_risk.run_blunder_risk_model(spark, ample_dir).toPandas()
+    [(base_rate,)] = select(f"SELECT avg(blunder::INT) {BLUNDER_CASES} AND year < 2023", ample_dir)
     labels = found.is_blunder.astype(int)
     assert roc_auc(labels, found.risk) >= 0.62
     assert log_loss(labels, found.risk) < log_loss(labels, base_rate)
@@ -94,9 +104,9 @@ def test_outcome_predictor_scores_every_later_case(spark, data_dir):
     assert all(0 <= row.predicted_score <= 1 for row in found)
 
 
-def test_outcome_predictor_beats_the_eval_and_the_mean(spark, large_dir):
-    found = outcome.run_outcome_predictor(spark, large_dir).toPandas()
-    [(mean,)] = select(f"SELECT avg(white_score) {OUTCOME_CASES} AND year < 2023", large_dir)
+def test_outcome_predictor_beats_the_eval_and_the_mean(spark, ample_dir):
+    found = outcome.run_outcome_predictor(spark, ample_dir).toPandas()
+    [(mean,)] = select(f"SELECT avg(white_score) {OUTCOME_CASES} AND year < 2023", ample_dir)
     error, *rivals = (
         np.mean((found.white_score - guess) ** 2)
         for guess in (found.predicted_score, found.eval_only, mean)
@@ -111,10 +121,10 @@ def test_rating_estimator_scores_every_later_case(spark, data_dir):
     assert all(1 <= row.estimated_rating <= 4000 for row in found)
 
 
-def test_rating_estimator_beats_the_mean(spark, large_dir):
-    found = rating.run_rating_estimator(spark, large_dir).toPandas().query("1 <= rating <= 4000")
+def test_rating_estimator_beats_the_mean(spark, ample_dir):
+    found = rating.run_rating_estimator(spark, ample_dir).toPandas().query("1 <= rating <= 4000")
     training = f"{RATING_CASES} AND year < 2023 AND rating BETWEEN 1 AND 4000"
-    [(mean,)] = select(f"SELECT avg(rating) {training}", large_dir)
+    [(mean,)] = select(f"SELECT avg(rating) {training}", ample_dir)
     error, baseline = (np.linalg.norm(found.rating - x) for x in (found.estimated_rating, mean))
     assert error <= 0.95 * baseline
 
