@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -59,10 +59,16 @@ class ChangeLog:
         return self._newest(self.history_of(touched, last_batch))
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add one row of `changes` per key to a table of running totals."""
-        totals = self.current_of(changes, batch_id - 1).unionByName(changes)
-        sums = [F.sum(name).alias(name) for name in self._schema.names if name not in self._key]
-        self.write(totals.groupBy(*self._key).agg(*sums), batch_id)
+        """Add `changes` to a table of running totals with one row per key. Null counts as 0."""
+
+        def total(name: str) -> Column:
+            stored = F.max_by(name, "batch")
+            added = F.sum(F.when(F.col("batch").isNull(), F.col(name)))
+            return (F.zeroifnull(stored) + F.zeroifnull(added)).alias(name)
+
+        rows = self.history_of(changes, batch_id - 1).unionByName(changes, allowMissingColumns=True)
+        totals = [total(name) for name in self._schema.names if name not in self._key]
+        self.write(rows.groupBy(*self._key).agg(*totals), batch_id)
 
     def _newest(self, history: DataFrame) -> DataFrame:
         last = history.groupBy(*self._key).agg(F.max("batch").alias("batch"))

@@ -75,7 +75,8 @@ class SittingStream(StreamJob):
         slots = changed.select("player", "start", F.explode(span)).toDF("player", "sitting", "slot")
         fragments = self._fragments.history_of(slots, batch_id).join(slots, ["player", "slot"])
         absorbed = changed.select("player", F.explode("absorbed").alias("start"))
-        self._sittings.write(_count(fragments).unionByName(absorbed, True), batch_id)
+        rows = _count(fragments).unionByName(absorbed, allowMissingColumns=True)
+        self._sittings.write(rows, batch_id)
 
     def result(self) -> DataFrame:
         return (
