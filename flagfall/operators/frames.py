@@ -3,11 +3,12 @@
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_SETTING = "spark.flagfall.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
 
@@ -30,7 +31,12 @@ def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a job may broadcast in one join."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a frame of flat columns and tell whether every executor may hold a copy."""
     width = F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:
@@ -38,19 +44,17 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
             raise TypeError(f"cannot measure the nested column {field.name}")
         if isinstance(field.dataType, (StringType, BinaryType)):
             width += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (rows.agg(F.sum(width)).first()[0] or 0) <= max_bytes
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
-def broadcast_rule(
-    rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
-) -> Callable[[DataFrame], DataFrame]:
+def broadcast_rule(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """`broadcast_if_small` for any number of frames as large as `rows`, which is measured once."""
-    return F.broadcast if fits_broadcast(rows, max_bytes) else lambda frame: frame
+    return F.broadcast if fits_broadcast(rows) else lambda frame: frame
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows; else leave it to be shuffled."""
-    return broadcast_rule(rows, max_bytes)(rows)
+    return broadcast_rule(rows)(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:

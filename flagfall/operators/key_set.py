@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.numeric import WORD_BITS, bit_in_word, word_of
-from flagfall.operators.frames import BYTES_PER_FIELD, MAX_BROADCAST_BYTES, fits_broadcast
+from flagfall.operators.frames import BYTES_PER_FIELD, broadcast_limit, fits_broadcast
 
 
-def _bitmap(keys: DataFrame, tested: list[Column], max_bytes: int) -> tuple[DataFrame, Column]:
+def _bitmap(keys: DataFrame, tested: list[Column]) -> tuple[DataFrame, Column]:
     """The words of a bitmap of the keys' hashes, and the join condition that looks a row up.
 
-    However many keys there are, the bitmap has at most `max_bytes` and so may be broadcast.
+    However many keys there are, the bitmap stays within the broadcast limit.
     """
-    n_bits = F.lit(WORD_BITS * max(max_bytes // (2 * BYTES_PER_FIELD), 1))
+    n_words = max(broadcast_limit(keys.sparkSession) // (2 * BYTES_PER_FIELD), 1)
+    n_bits = F.lit(WORD_BITS * n_words)
     stored, wanted = (F.pmod(F.xxhash64(*parts), n_bits) for parts in (keys.columns, tested))
     words = keys.groupBy(word_of(stored).alias("_word")).agg(
         F.bit_or(bit_in_word(stored)).alias("_bits")
@@ -23,25 +24,25 @@ def _bitmap(keys: DataFrame, tested: list[Column], max_bytes: int) -> tuple[Data
 
 def maybe_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """A semi join on the columns of `keys` that never shuffles `rows` but lets more keys in."""
-    words, passes = _bitmap(keys, [F.col(name) for name in keys.columns], MAX_BROADCAST_BYTES)
+    words, passes = _bitmap(keys, [F.col(name) for name in keys.columns])
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 class KeySet:
     """The values in a stored frame of one column. Rows are tested by the expression `key`.
 
-    A set of at most `max_bytes` is broadcast as it is, and a larger one as a bitmap of that size.
+    A set within the broadcast limit is sent as it is, and a larger one as a bitmap of that size.
     The bitmap still rules out most other rows, and only those it lets through need a shuffled
     join. A null key is in no set.
     """
 
-    def __init__(self, keys: DataFrame, key: Column, max_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, keys: DataFrame, key: Column):
         self._keys, self._is_member = keys.toDF("_key"), key == F.col("_key")
-        self._exact = fits_broadcast(self._keys, max_bytes)
+        self._exact = fits_broadcast(self._keys)
         if self._exact:
             self._sieve, self._passes = self._keys, self._is_member
         else:
-            self._sieve, in_bitmap = _bitmap(self._keys, [key], max_bytes)
+            self._sieve, in_bitmap = _bitmap(self._keys, [key])
             self._passes = key.isNotNull() & in_bitmap
 
     def candidates(self, rows: DataFrame) -> DataFrame:

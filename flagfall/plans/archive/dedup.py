@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from flagfall.functions.games import is_known, known
 from flagfall.functions.movetext import is_analysed, movetext_length
 from flagfall.functions.periods import month_number
-from flagfall.operators.frames import MAX_BROADCAST_BYTES
 from flagfall.operators.key_set import KeySet
 from flagfall.sources.archive import regroup_by_month
 from flagfall.sources.schemas import GAMES
@@ -30,9 +29,7 @@ def richest_copies(games: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate_archive(
-    games: DataFrame, root: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> ScreenedTables:
+def deduplicate_archive(games: DataFrame, root: str) -> ScreenedTables:
     """Write each known site's richest copy to the new folder `root`; quarantine rows without one.
 
     A scan of `site` alone finds the repeated sites. Only rows that may belong to one are shuffled,
@@ -42,7 +39,7 @@ def deduplicate_archive(
     repeated = materialize(
         games.where(has_site).groupBy("site").count().where(F.col("count") > 1).select("site")
     )
-    contested = KeySet(repeated, known(F.col("site")), max_broadcast_bytes)
+    contested = KeySet(repeated, known(F.col("site")))
     kept = regroup_by_month(richest_copies(contested.candidates(games))).unionByName(
         contested.ruled_out(games).withColumn("n_copies", F.lit(1))
     )

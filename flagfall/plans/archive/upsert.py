@@ -6,7 +6,6 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.operators.frames import MAX_BROADCAST_BYTES
 from flagfall.operators.key_set import KeySet, maybe_matching
 from flagfall.operators.revisions import deciding_revisions, recency, upserted_games
 from flagfall.sources.archive import regroup_by_month
@@ -29,7 +28,7 @@ class RevisableArchive(VersionedArchive):
             archive.commit(Manifest(1, archive.write_months(untouched)))
         return archive
 
-    def merge(self, revisions: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+    def merge(self, revisions: DataFrame) -> None:
         """Apply each site's most recent revision, unless a more recent one was applied before.
 
         It removes all rows of the site, in whatever month, and if it is an upsert adds its own.
@@ -39,7 +38,7 @@ class RevisableArchive(VersionedArchive):
         if before.version == 0:
             raise FileNotFoundError(f"no archive has been stored in {self.root}")
         fresh = self._record_fresh(revisions, before.revisions, batch)
-        revised = KeySet(fresh.select("site"), F.col("site"), max_broadcast_bytes)
+        revised = KeySet(fresh.select("site"), F.col("site"))
         added = upserted_games(fresh)
 
         changed_rows = revised.members(self.read()).unionByName(added)

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flagfall.jobs import all_jobs
+from flagfall.operators.frames import BROADCAST_SETTING
+
+NO_BROADCASTS = {BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def run_selected(

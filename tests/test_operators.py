@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.operators import frames, key_set
-from flagfall.operators.frames import filter_parsed, fits_broadcast
+from flagfall.operators.frames import BROADCAST_SETTING, filter_parsed, fits_broadcast
 from flagfall.operators.key_set import KeySet
 from flagfall.operators.plies import annotate_plies, explode_plies, ply_facts, with_accuracy
 from flagfall.operators.ply_table import with_game_stage, with_previous_plies
@@ -13,7 +12,7 @@ from flagfall.session import overridden
 from flagfall.sources.tables import load_games
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame, read_rows
-from tests.support.running import run_selected
+from tests.support.running import NO_BROADCASTS, run_selected
 
 
 @pytest.mark.parametrize("block_size", [2, 7, 4096])
@@ -36,8 +35,9 @@ def test_late_filter_keeps_what_a_filter_keeps(spark):
 
 def test_broadcast_check_weighs_text(spark):
     rows = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("text"))
-    assert fits_broadcast(rows, 11_000)
-    assert not fits_broadcast(rows, 10_000)
+    for limit, fits in [(11_000, True), (10_000, False)]:
+        with overridden(spark, {BROADCAST_SETTING: limit}):
+            assert fits_broadcast(rows) == fits
     with pytest.raises(TypeError):
         fits_broadcast(rows.select(F.array("text")))
 
@@ -45,7 +45,8 @@ def test_broadcast_check_weighs_text(spark):
 @pytest.mark.parametrize(("max_bytes", "most_false_alarms"), [(10**6, 0), (640, 150), (0, 900)])
 def test_key_set_of_any_size_divides_rows_exactly(spark, max_bytes, most_false_alarms):
     rows = spark.range(-1, 1000).select(F.nullif("id", F.lit(-1)).alias("n"))
-    tens = KeySet(spark.range(0, 1000, 10), F.col("n"), max_bytes)
+    with overridden(spark, {BROADCAST_SETTING: max_bytes}):
+        tens = KeySet(spark.range(0, 1000, 10), F.col("n"))
     assert_same_rows(tens.members(rows), rows.where("n % 10 = 0"))
     others = tens.ruled_out(rows).union(tens.false_alarms(rows))
     assert_same_rows(others, rows.where("n IS NULL OR n % 10 > 0"))
@@ -64,10 +65,7 @@ def broadcast(spark, request, awkward_dir):
 
 @pytest.fixture(scope="module")
 def shuffled(spark, request, awkward_dir):
-    no_broadcasts = overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
-    with no_broadcasts, pytest.MonkeyPatch.context() as patch:
-        for module in (frames, key_set):
-            patch.setattr(module, "fits_broadcast", lambda *_: False)
+    with overridden(spark, NO_BROADCASTS):
         return run_selected(spark, request, awkward_dir)
 
 

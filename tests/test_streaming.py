@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from flagfall.cli import STREAMS
 from flagfall.definitions import sql_definition
 from flagfall.jobs import all_jobs
-from flagfall.operators import key_set
+from flagfall.operators.frames import BROADCAST_SETTING
 from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.moves.from_games import move_facts
+from flagfall.session import overridden
 from flagfall.sources.schemas import TABLES
 from flagfall.sources.tables import load_games
 from flagfall.streaming.change_log import ChangeLog
@@ -44,10 +45,17 @@ class Feed:
         return self.catch_up()
 
 
+@pytest.fixture
+def long_history(spark, monkeypatch):
+    """Look up keys as in a long log: by probing first, and with a bitmap that lets others in."""
+    monkeypatch.setattr(ChangeLog, "probe_from_batch", 2)
+    with overridden(spark, {BROADCAST_SETTING: 0}):
+        yield
+
+
+@pytest.mark.usefixtures("long_history")
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_batches_and_a_crash_do_not_matter(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(ChangeLog, "probe_from_batch", 2)
-    monkeypatch.setattr(key_set, "MAX_BROADCAST_BYTES", 0)
     feed, games = Feed(STREAMS[name], spark, tmp_path), load_games(spark, awkward_dir)
     defined_by = f"stream_{name}"
     if isinstance(feed.job, RevisionStream):

@@ -14,6 +14,7 @@ from flagfall.plans.reports import backfill
 from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR, blunders_by_year
 from flagfall.plans.reports.refresh import refresh_blunder_report, save_refreshable_report
 from flagfall.plans.reports.rollup import accuracy_rollup, save_accuracy_summaries
+from flagfall.session import overridden
 from flagfall.sources.archive import write_by_month
 from flagfall.sources.schemas import GAME_REVISIONS, GAMES, REVISED_GAMES, SchemaError
 from flagfall.sources.screened import ACCEPTED, QUARANTINED
@@ -26,6 +27,7 @@ from flagfall.sources.tables import (
 )
 from tests.support.compare import assert_same_rows, select
 from tests.support.rows import frame, game, revision
+from tests.support.running import NO_BROADCASTS
 
 
 class Stop(Exception):
@@ -86,7 +88,8 @@ def test_validation_refuses_a_wrong_schema(spark, tmp_path):
 def test_dedup_is_the_same_with_and_without_a_broadcast(spark, awkward_dir, tmp_path):
     games = load_games(spark, awkward_dir)
     tables = deduplicate_archive(games, str(tmp_path / "a"))
-    shuffled = deduplicate_archive(games, str(tmp_path / "b"), max_broadcast_bytes=0)
+    with overridden(spark, NO_BROADCASTS):
+        shuffled = deduplicate_archive(games, str(tmp_path / "b"))
     assert_same_rows(shuffled.read(), tables.read())
     siteless = games.where("site IS NULL OR site IN ('', '?')")
     assert_same_rows(tables.read(QUARANTINED).select(GAMES.names), siteless)
@@ -137,7 +140,8 @@ def test_a_stopped_merge_changes_nothing_and_can_be_redone(spark, stored, monkey
 
 def test_merge_of_more_sites_than_a_broadcast_holds(spark, awkward_dir, tmp_path):
     archive = RevisableArchive.create(load_games(spark, awkward_dir), str(tmp_path))
-    archive.merge(load_revisions(spark, awkward_dir), max_broadcast_bytes=0)
+    with overridden(spark, NO_BROADCASTS):
+        archive.merge(load_revisions(spark, awkward_dir))
     assert_same_rows(archive.read(), select("SELECT * FROM revised_game", awkward_dir))
 
 
