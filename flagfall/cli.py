@@ -15,7 +15,7 @@ from flagfall.plans.reports import accuracy, blunders, speeds
 from flagfall.plans.reports.backfill import backfill_reports
 from flagfall.session import build_session
 from flagfall.sources import schemas
-from flagfall.sources.archive import DEFAULT_LAYOUT
+from flagfall.sources.archive import DEFAULT_LAYOUT, REPORT_COLUMNS, STORED_COLUMNS
 from flagfall.sources.pgn import read_pgn_files
 from flagfall.sources.tables import check_tables, open_games
 from flagfall.streaming.games import GameAssemblyStream, MoveScoreStream
@@ -64,7 +64,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _game_command(spark: SparkSession, args: argparse.Namespace) -> None:
     action, _ = GAME_COMMANDS[args.command]
-    action(open_games(spark, args.input, args.years, args.layout), args.output)
+    required = STORED_COLUMNS if action is validate_archive else REPORT_COLUMNS
+    action(open_games(spark, args.input, args.years, args.layout, required), args.output)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

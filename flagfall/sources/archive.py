@@ -18,10 +18,8 @@ DEFAULT_LAYOUT = "archive_month={month}"
 
 _RATINGS = ("whiteelo", "blackelo")
 _CONVERTIBLE = {"utcdate": DateType, **dict.fromkeys(_RATINGS, (NumericType, StringType))}
-_STORED_COLUMNS = set(GAMES.names) - {"archive_month"}
-_REPORT_COLUMNS = StructType(
-    [GAMES[name] for name in ("site", "utcdate", "utctime", *_RATINGS, "timecontrol", "moves")]
-)
+STORED_COLUMNS = tuple(name for name in GAMES.names if name != "archive_month")
+REPORT_COLUMNS = ("site", "utcdate", "utctime", *_RATINGS, "timecontrol", "moves")
 
 
 class MissingMonthError(FileNotFoundError):
@@ -32,14 +30,20 @@ class MonthlyArchive:
     """The monthly datasets in the folder `root`.
 
     `layout` is a dataset's name with `{month}` in place of its `yyyy-MM`, such as
-    `rated_games_{month}.parquet`. Every read checks each dataset's columns, matches them by name
-    and tags the rows with the `archive_month` of the dataset they came from.
+    `rated_games_{month}.parquet`. Every read checks that each dataset has the `required` columns,
+    matches columns by name and tags the rows with the `archive_month` of their dataset.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: str = DEFAULT_LAYOUT,
+        required: Sequence[str] = REPORT_COLUMNS,
+    ):
         if layout.count("{month}") != 1:
             raise ValueError("layout must contain {month} exactly once")
-        self._spark, self._root, self._layout = spark, root, layout
+        self._spark, self._root, self._layout, self._required = spark, root, layout, required
         self._name_pattern = f"({MONTH_PATTERN})".join(map(re.escape, layout.split("{month}")))
         self._checked_schemas: dict[str, StructType] = {}
 
@@ -95,20 +99,20 @@ class MonthlyArchive:
 
     def _checked_schema(self, month: str) -> StructType:
         stored = self._spark.read.parquet(self.path(month)).schema
-        _require_report_columns(stored, self.path(month))
-        used = [field for field in stored if field.name.lower() in _STORED_COLUMNS]
+        _require_readable(stored, self._required, self.path(month))
+        used = [field for field in stored if field.name.lower() in STORED_COLUMNS]
         return StructType(sorted(used, key=lambda field: field.name))
 
 
-def _require_report_columns(stored: StructType, table: str) -> None:
-    """Check the columns that the reports need, allowing the types that `_as_games` converts."""
+def _require_readable(stored: StructType, required: Sequence[str], table: str) -> None:
+    """Check the required columns, allowing the types that `_as_games` converts."""
     readable = [
         GAMES[field.name.lower()]
         if isinstance(field.dataType, _CONVERTIBLE.get(field.name.lower(), ()))
         else field
         for field in stored
     ]
-    require_columns(StructType(readable), _REPORT_COLUMNS, table)
+    require_columns(StructType(readable), StructType([GAMES[name] for name in required]), table)
 
 
 def _as_games(rows: DataFrame) -> DataFrame:
@@ -121,11 +125,12 @@ def _as_games(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_games(spark: SparkSession, path: str, also_required: Iterable[str] = ()) -> DataFrame:
-    """Any Parquet games table or wildcard, checked, with absent optional columns as null."""
+def read_games(
+    spark: SparkSession, path: str, required: Sequence[str] = REPORT_COLUMNS
+) -> DataFrame:
+    """Any Parquet games table or wildcard that has the `required` columns; others may be absent."""
     rows = spark.read.parquet(path)
-    _require_report_columns(rows.schema, path)
-    require_columns(rows.schema, StructType([GAMES[name] for name in also_required]), path)
+    _require_readable(rows.schema, required, path)
     return _as_games(rows)
 
 

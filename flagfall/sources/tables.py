@@ -3,14 +3,14 @@
 A data folder holds one `<table>.parquet` dataset for each table.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.sources.archive import DEFAULT_LAYOUT, MonthlyArchive, read_games
+from flagfall.sources.archive import DEFAULT_LAYOUT, REPORT_COLUMNS, MonthlyArchive, read_games
 from flagfall.sources.files import join_path, matching_names
 from flagfall.sources.schemas import GAMES, TABLES, require_columns
 from flagfall.sources.versioned import VersionedArchive
@@ -21,18 +21,20 @@ def open_games(
     source: str,
     years: Iterable[int] | None = None,
     layout: str = DEFAULT_LAYOUT,
+    required: Sequence[str] = REPORT_COLUMNS,
 ) -> DataFrame:
-    """The games of some years, or of all.
+    """The games of some years, or of all. Absent columns are null unless they are `required`.
 
     `source` is a monthly archive, a versioned one, or a single table with an `archive_month`.
     """
-    monthly, versioned = MonthlyArchive(spark, source, layout), VersionedArchive(spark, source)
+    monthly = MonthlyArchive(spark, source, layout, required)
     if monthly.months():
         return monthly.read_matching() if years is None else monthly.read_years(years)
+    versioned = VersionedArchive(spark, source)
     if versioned.manifest().version:
         games = versioned.read().select(*GAMES.names)
     else:
-        games = read_games(spark, source, also_required=["archive_month"])
+        games = read_games(spark, source, [*required, "archive_month"])
     if years is None:
         return games
     in_year = (F.col("archive_month").startswith(f"{year:04d}-") for year in years)

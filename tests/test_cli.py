@@ -7,7 +7,8 @@ from flagfall.plans.archive.ingest import ingest_pgn
 from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.reports.speeds import TIME_CONTROL_SHARE
 from flagfall.session import overridden
-from flagfall.sources.schemas import GAMES, PGN_DUMPS
+from flagfall.sources.archive import write_by_month
+from flagfall.sources.schemas import GAMES, PGN_DUMPS, SchemaError
 from flagfall.sources.screened import ACCEPTED
 from flagfall.sources.tables import load_games, open_games, table_path
 from flagfall.streaming.reports import BlunderReportStream
@@ -40,6 +41,14 @@ def test_a_pgn_file_read_in_many_splits_gives_the_games_of_one_dump(spark, mediu
     assert_same_rows(open_games(spark, str(tmp_path / "a" / "status=accepted")), expected)
 
 
+def test_validation_needs_every_column_but_a_report_does_not(spark, small_dir, tmp_path):
+    source = tmp_path / "archive"
+    write_by_month(load_games(spark, small_dir).drop("result").limit(3), str(source))
+    run("report", "blunders_by_year", source=source, target=tmp_path)
+    with pytest.raises(SchemaError, match="result is missing"):
+        run("validate", source=source, target=tmp_path / "checked")
+
+
 def test_store_and_merge(spark, awkward_dir, tmp_path):
     run("store", source=table_path(awkward_dir, "games"), target=tmp_path)
     run("merge", source=table_path(awkward_dir, "game_revisions"), target=tmp_path)
