@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall.jobs import all_jobs
+from flagfall.operators.key_set import KeySet
 from flagfall.plans.reports.accuracy import accuracy_by_stage, accuracy_by_time
 from flagfall.plans.reports.blunders import blunders_by_year
 from flagfall.plans.reports.speeds import time_control_share
 from flagfall.session import overridden
 from flagfall.sources.tables import load_games, open_games, table_path
+from tests.support.running import NO_BROADCASTS
 
 JOBS = all_jobs()
 ROW_LOCAL = [
@@ -117,3 +120,17 @@ def test_top_traps_are_cut_before_the_shuffle(spark, small_dir, plan_of):
 def test_games_are_replayed_once(spark, small_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, small_dir))
     assert plan.count("ArrowEvalPython") == plan.count("regexp_extract_all") == 1
+
+
+def test_running_counts_read_their_input_once(spark, small_dir, plan_of):
+    stages = JOBS["ply_table_stages"](spark, small_dir)
+    with overridden(spark, {"spark.sql.adaptive.enabled": False}):
+        assert plan_of(stages).count("FileScan") == 1
+
+
+def test_rows_outside_a_large_key_set_are_not_shuffled(spark, small_dir, plan_of):
+    games = load_games(spark, small_dir)
+    with overridden(spark, NO_BROADCASTS):
+        plan = plan_of(KeySet(games.select("site"), F.col("site")).ruled_out(games))
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert_aggregated_before_any_shuffle(plan)
