@@ -25,7 +25,7 @@ EDGES_PER_CHUNK = 2_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """`node` and `component`, one of its nodes, for undirected `edges` of two text columns.
+    """`node` and `component`, one of its nodes, for undirected `edges` of two like columns.
 
     No task holds more than about `edges_per_chunk` edges at a time, and the edges of a hub are
     spread over as many tasks as they need.
@@ -51,6 +51,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Each node with every local `name` it got, and one of them as its `component`."""
+    kind = edges.dtypes[0][1]
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in edges.columns
@@ -61,7 +62,7 @@ def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
         .toDF("low_rank", "low", "high_rank", "high")
         .distinct()
         .repartitionByRange("high_rank", "low_rank")
-        .mapInArrow(partial(_merge_chunks, size=edges_per_chunk), "node string, name string")
+        .mapInArrow(partial(_merge_chunks, size=edges_per_chunk), f"node {kind}, name {kind}")
         .repartition("node")
         .distinct()
         .withColumn("component", F.min("name").over(Window.partitionBy("node")))
@@ -85,12 +86,17 @@ def _local_components(edges: pa.Table) -> pa.RecordBatch:
     """Name each node after the lowest-ranked node that these edges connect it to."""
     edges = edges.sort_by("low_rank")
     nodes = pa.concat_arrays(edges["low"].chunks + edges["high"].chunks).dictionary_encode()
-    ends = nodes.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes.dictionary), dtype=ends.dtype)
+    root = lowest_connected(len(nodes.dictionary), nodes.indices.to_numpy().reshape(2, -1))
+    return pa.record_batch({"node": nodes.dictionary, "name": nodes.dictionary.take(root)})
+
+
+def lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest that the columns of `ends` connect each one to."""
+    root = np.arange(n_nodes, dtype=ends.dtype)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"node": nodes.dictionary, "name": nodes.dictionary.take(root)})
+    return root

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 BROADCAST_SETTING = "spark.flagfall.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -37,13 +37,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a frame of flat columns and tell whether every executor may hold a copy."""
+    """Measure flat columns and arrays of numbers, and tell whether executors may hold a copy."""
     width = F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
+        kind = field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
             width += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            width += F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") * BYTES_PER_FIELD
+        elif not isinstance(kind, AtomicType):
+            raise TypeError(f"cannot measure the nested column {field.name}")
     return (rows.agg(F.sum(width)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 

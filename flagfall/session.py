@@ -40,6 +40,11 @@ def build_session(
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block, then put the caller's values back."""

@@ -16,6 +16,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of the file system that Spark takes it for."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted last path components of whatever a wildcard pattern matches."""
     file_system, location = _locate(spark, pattern)

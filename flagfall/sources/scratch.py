@@ -35,10 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame, purpose: str) -> DataFrame:
+def write_through(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table, of which a scan reads only what it needs."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
