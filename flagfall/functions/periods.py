@@ -1,5 +1,7 @@
 """Reporting periods. They come from the `yyyy-MM` month a game was filed in, not from its date."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,21 @@ ALL_TIME = "all"
 FIRST_QUARTERLY_YEAR = 2021
 
 
+def month_patterns(selection: int | str) -> list[str]:
+    """The `yyyy-MM` patterns, in which `*` matches any text, of the months that a selection names.
+
+    A selection is a year, a quarter such as `2023q1`, a month, or itself such a pattern.
+    """
+    text = f"{selection:04d}" if isinstance(selection, int) else selection
+    if re.fullmatch(r"\d{4}", text):
+        return [f"{text}-*"]
+    if re.fullmatch(r"\d{4}q[1-4]", text):
+        return [f"{text[:4]}-{3 * int(text[-1]) - back:02d}" for back in (2, 1, 0)]
+    if re.fullmatch(rf"{MONTH_PATTERN}|[\d-]*\*[\d*-]*", text):
+        return [text]
+    raise ValueError(f"{selection!r} is not a year, a quarter, a month or a pattern of months")
+
+
 def year_label(month: Column) -> Column:
     """`2021-07` gives `2021`."""
     return F.substring(month, 1, 4)
@@ -32,6 +49,11 @@ def month_number(month: Column) -> Column:
     return year_of(month) * 12 + _month_of_year(month) - 1
 
 
+def month_text(number: Column) -> Column:
+    """The `yyyy-MM` of a `month_number`."""
+    return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+
+
 def quarter_label(month: Column) -> Column:
     """`2021-07` gives `2021q3`."""
     return F.concat(year_label(month), F.lit("q"), F.ceil(_month_of_year(month) / 3).cast("string"))

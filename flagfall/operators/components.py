@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.operators.frames import broadcast_if_small
+from flagfall.operators.skew import lookup_join
 from flagfall.session import ship_with_tasks
 from flagfall.sources.scratch import materialize
 
@@ -40,12 +40,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
     labels = passes.pop()
     for finer in reversed(passes):
-        coarser = broadcast_if_small(labels.toDF("component", "merged_into"))
-        labels = materialize(
-            finer.join(coarser, "component", "left").select(
-                "node", F.coalesce("merged_into", "component").alias("component")
-            )
-        )
+        joined = lookup_join(finer, labels.toDF("component", "merged_into"), ["component"], "node")
+        component = F.coalesce("merged_into", "component").alias("component")
+        labels = materialize(joined.select("node", component))
     return labels
 
 

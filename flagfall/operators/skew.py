@@ -11,34 +11,54 @@ from flagfall.sources.scratch import materialize
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "left",
+    popularity: str | None = None,
 ) -> DataFrame:
-    """Join stored `rows` to a stored `table` that has at most one row for each key.
+    """Join `rows` to a stored `table` that has at most one row for each key.
 
-    A table that is measured to be small is broadcast. Otherwise the rows of each hot key are dealt
-    over several tasks by their `spread_by` column, and the table's row is repeated for each task.
+    A table that is measured to be small is broadcast, and a larger one takes a `salted_join`. To
+    find the hot keys `rows` are then counted, so they should be stored too, unless the table has a
+    column of `popularity` that is roughly proportional to each key's rows.
     """
-    keys = list(keys)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = hot_keys(table, keys, popularity) if popularity else hot_keys(rows, keys)
+    return salted_join(rows, table, keys, spread_by, hot, how)
 
-    hot = F.broadcast(hot_keys(rows, F.xxhash64(*keys)).toDF("_hot_key", "_tasks"))
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The hash of each key with more than one task's share of the rows, and the tasks it fills.
+
+    There are fewer such keys than shuffle partitions, so the result can always be broadcast.
+    """
+    load = F.sum(weight) if weight else F.count("*")
+    share = (rows.agg(load).first()[0] or 0) // shuffle_partitions(rows.sparkSession) + 1
+    tasks = F.ceil(load / share).alias("_tasks")
+    return materialize(rows.groupBy(F.xxhash64(*keys).alias("_hot")).agg(tasks).where("_tasks > 1"))
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    hot: DataFrame,
+    how: str = "left",
+) -> DataFrame:
+    """A shuffled join that deals the rows of `hot_keys` over their tasks by `spread_by`.
+
+    The table's row for such a key is repeated for each of these tasks.
+    """
     tasks = F.coalesce("_tasks", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(hot, F.xxhash64(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_tasks")
+        marked = frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_tasks")
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), tasks))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), tasks - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def hot_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """Each numeric `key` with more than one task's share of the rows, and the `tasks` it fills.
-
-    There are fewer such keys than shuffle partitions, so the result can always be broadcast.
-    """
-    share = rows.count() // shuffle_partitions(rows.sparkSession) + 1
-    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > share)
-    return materialize(counts.select("key", F.ceil(F.col("count") / share).alias("tasks")))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.components import EDGES_PER_CHUNK, connected_components
-from flagfall.operators.frames import broadcast_if_small
 from flagfall.operators.games import pairings, with_time_control, with_year
+from flagfall.operators.skew import lookup_join
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import load_games
 
@@ -26,7 +26,7 @@ def rating_pools(games: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> Da
             F.min("player").alias("pool"), F.count("*").alias("pool_size")
         )
     )
-    return members.join(broadcast_if_small(pools), "component").drop("component")
+    return lookup_join(members, pools, ["component"], "player").drop("component")
 
 
 def run_rating_pools(spark: SparkSession, data_dir: str) -> DataFrame:

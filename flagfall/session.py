@@ -24,6 +24,7 @@ SQL_DEFAULTS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+ROWS_PER_TASK = 50_000
 
 
 def build_session(
@@ -61,6 +62,30 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, in which changing them reaches no other running job."""
+    private = spark.newSession()
+    for key, value in spark.conf.getAll.items() - private.conf.getAll.items():
+        private.conf.set(key, value)
+    return private
+
+
+def tune_for_passes(private: SparkSession, n_rows: int, most_tasks: int) -> None:
+    """Set up a `private_session` for many like passes, each of which shuffles into `n_rows` rows.
+
+    Their sizes are known, so adaptive planning would only add to every pass. Without it a
+    checkpoint also keeps its partitioning, which later joins are allowed to use as it is.
+    """
+    for key, value in {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.constraintPropagation.enabled": False,
+        "spark.sql.requireAllClusterKeysForCoPartition": False,
+        "spark.sql.shuffle.partitions": min(n_rows // ROWS_PER_TASK + 1, most_tasks),
+    }.items():
+        private.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int = 8) -> list:
     """`action(item)` for every item, with their Spark jobs running side by side."""
 

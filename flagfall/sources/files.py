@@ -28,6 +28,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().getName() for found in file_system.globStatus(location) or ())
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that a wildcard pattern matches, by its path."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location) or ()
+    return {status.getPath().toString(): status.getLen() for status in found}
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

@@ -35,11 +35,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_through(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
-    """Like `materialize`, but as a Parquet table, of which a scan reads only what it needs."""
+def write_through(
+    rows: DataFrame,
+    purpose: str,
+    compression: str | None = None,
+    reader: SparkSession | None = None,
+) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, of which a scan reads only what it needs.
+
+    The result belongs to the session `reader`, by default that of `rows`.
+    """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def carry_over(state: DataFrame, pass_number: int) -> DataFrame:
