@@ -9,7 +9,14 @@ from flagfall.functions.numeric import clamp
 from flagfall.functions.scoring import win_percent
 from flagfall.functions.time_controls import in_time_trouble
 from flagfall.models.features import strength
-from flagfall.models.training import FIRST_TEST_YEAR, feature_array, split_by_year, train_and_score
+from flagfall.models.training import (
+    FIRST_TEST_YEAR,
+    MAX_COPIES,
+    feature_array,
+    split_by_year,
+    train_and_score,
+    with_weights,
+)
 from flagfall.operators.games import analysed_games, timed_games
 from flagfall.operators.plies import leveled_plies
 from flagfall.sources.scratch import materialize, scratch_folder
@@ -23,7 +30,7 @@ def _on_grid(value: Column, step: float) -> Column:
     return F.rint(value / step) * step
 
 
-def blunder_cases(games: DataFrame) -> DataFrame:
+def blunder_cases(games: DataFrame, *carried: str) -> DataFrame:
     """Plies with an eval and a clock before them, and features known before the move is made.
 
     Every feature lies on a coarse grid, so there is a bounded number of different situations.
@@ -44,25 +51,27 @@ def blunder_cases(games: DataFrame) -> DataFrame:
         "after_blunder": F.col("follows_blunder"),
     }
     return (
-        leveled_plies(timed_games(analysed_games(games)).withColumn("game", F.xxhash64("moves")))
+        leveled_plies(timed_games(analysed_games(games)))
         .where(F.col("eval_before").isNotNull() & clock.isNotNull())
-        .select("site", "game", index, "is_blunder", feature_array(features))
+        .select("site", index, "is_blunder", feature_array(features), *carried)
     )
 
 
 def blunder_risk_model(
-    games: DataFrame, model_dir: str, first_test_year: int = FIRST_TEST_YEAR
+    games: DataFrame,
+    model_dir: str,
+    first_test_year: int = FIRST_TEST_YEAR,
+    max_copies: int | None = MAX_COPIES,
 ) -> DataFrame:
     """Learn a logistic model from the earlier years, and give each later ply its `risk`.
 
-    All earlier plies are learned from, but as counts per situation, so they are read only once.
-    The counts are estimates of different plies, which keeps copies of a game from adding weight.
+    All earlier plies are learned from, as exact sums per situation, so they are read only once.
     """
     past, future = split_by_year(games, first_test_year)
     label = F.col("is_blunder").cast("double").alias("label")
-    n_different = F.approx_count_distinct(F.xxhash64("game", "move_index"), 0.1).alias("count")
-    training = materialize(blunder_cases(past).groupBy("features", label).agg(n_different))
-    learner = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-5)
+    cases = blunder_cases(with_weights(past, max_copies), "weight")
+    training = materialize(cases.groupBy("features", label).agg(F.sum("weight").alias("weight")))
+    learner = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-4, tol=1e-5)
     return train_and_score(learner, training, blunder_cases(future), model_dir).select(
         "site",
         "move_index",

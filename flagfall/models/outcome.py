@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from flagfall.functions.games import white_score
 from flagfall.functions.scoring import capped_eval, win_percent
 from flagfall.models.features import strength
-from flagfall.models.training import FIRST_TEST_YEAR, feature_array, split_by_year, train_and_score
+from flagfall.models.training import (
+    FIRST_TEST_YEAR,
+    MAX_COPIES,
+    feature_array,
+    split_by_year,
+    train_and_score,
+    with_weights,
+)
 from flagfall.operators.frames import filter_parsed
 from flagfall.operators.games import analysed_games, finished_games, rated_games, with_time_control
 from flagfall.operators.plies import with_ply_arrays
@@ -17,7 +24,7 @@ from flagfall.sources.tables import load_games
 LAST_SEEN_PLY = 39
 
 
-def outcome_cases(games: DataFrame) -> DataFrame:
+def outcome_cases(games: DataFrame, *carried: str) -> DataFrame:
     """Finished, rated games that go on after move twenty, with features known at that point."""
     pawns = F.get("evals", LAST_SEEN_PLY)
     white_clock, black_clock = (F.get("clocks", LAST_SEEN_PLY - back) + 1.0 for back in (1, 0))
@@ -35,21 +42,26 @@ def outcome_cases(games: DataFrame) -> DataFrame:
         white_score(F.col("result")).alias("white_score"),
         (win_percent(pawns) / 100).alias("eval_only"),
         feature_array(features),
+        *carried,
     )
 
 
 def outcome_predictor(
-    games: DataFrame, model_dir: str, first_test_year: int = FIRST_TEST_YEAR
+    games: DataFrame,
+    model_dir: str,
+    first_test_year: int = FIRST_TEST_YEAR,
+    max_copies: int | None = MAX_COPIES,
 ) -> DataFrame:
     """Learn White's expected score from the earlier years, and predict it for each later game.
 
     A draw is learned from as half a win and half a loss. `eval_only` is the figure to beat.
     """
     past, future = split_by_year(games, first_test_year)
+    cases = outcome_cases(with_weights(past, max_copies), "weight")
     training = (
-        materialize(outcome_cases(past).select("features", "white_score").distinct())
+        materialize(cases.select("features", "white_score", "weight"))
         .withColumn("label", F.explode(F.lit([0.0, 1.0])))
-        .withColumn("weight", 1 - F.abs(F.col("label") - F.col("white_score")))
+        .withColumn("weight", F.col("weight") * (1 - F.abs(F.col("label") - F.col("white_score"))))
         .where(F.col("weight") > 0)
     )
     learner = LogisticRegression(family="binomial", weightCol="weight", regParam=0.01, tol=1e-5)

@@ -8,7 +8,14 @@ from flagfall.functions.games import side_sign
 from flagfall.functions.numeric import array_mean, clamp
 from flagfall.functions.ratings import HIGHEST_RATING, LOWEST_RATING, is_plausible
 from flagfall.models.features import paced_games
-from flagfall.models.training import FIRST_TEST_YEAR, feature_array, split_by_year, train_and_score
+from flagfall.models.training import (
+    FIRST_TEST_YEAR,
+    MAX_COPIES,
+    feature_array,
+    split_by_year,
+    train_and_score,
+    with_weights,
+)
 from flagfall.operators.sides import opposing, own, side_summaries
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_games
@@ -16,7 +23,7 @@ from flagfall.sources.tables import load_games
 MIN_OWN_PLIES = 10
 
 
-def rating_cases(games: DataFrame) -> DataFrame:
+def rating_cases(games: DataFrame, *carried: str) -> DataFrame:
     """Sides with enough plies, and features from nothing but movetext, time control and colour.
 
     Opponents are paired by rating, so the other side's play is evidence too.
@@ -47,18 +54,21 @@ def rating_cases(games: DataFrame) -> DataFrame:
     return (
         side_summaries(paced_games(games))
         .where(F.col("n_plies") - side >= 2 * MIN_OWN_PLIES - 1)
-        .select("site", "side", "rating", feature_array(features))
+        .select("site", "side", "rating", feature_array(features), *carried)
     )
 
 
 def rating_estimator(
-    games: DataFrame, model_dir: str, first_test_year: int = FIRST_TEST_YEAR
+    games: DataFrame,
+    model_dir: str,
+    first_test_year: int = FIRST_TEST_YEAR,
+    max_copies: int | None = MAX_COPIES,
 ) -> DataFrame:
     """Learn a ridge regression from the earlier years, and rate each later side, listed or not."""
     past, future = split_by_year(games, first_test_year)
-    labelled = rating_cases(past).where(is_plausible(F.col("rating")))
-    training = materialize(labelled.select("features", "rating").distinct())
-    learner = LinearRegression(labelCol="rating", solver="normal", regParam=1.0)
+    cases = rating_cases(with_weights(past, max_copies), "weight")
+    training = materialize(cases.where(is_plausible(F.col("rating"))).drop("site", "side"))
+    learner = LinearRegression(labelCol="rating", weightCol="weight", solver="normal", regParam=1.0)
     return train_and_score(learner, training, rating_cases(future), model_dir).select(
         "site",
         "side",

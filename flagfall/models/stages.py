@@ -17,7 +17,8 @@ from flagfall.functions.numeric import classify, shifted
 from flagfall.functions.plies import is_capture, is_king_move, move_notation
 from flagfall.functions.stages import STAGES
 from flagfall.models.features import paced_games
-from flagfall.operators.frames import spread
+from flagfall.operators.fixed_point import ConvergenceError
+from flagfall.operators.frames import filter_parsed, spread
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import load_games
 
@@ -112,20 +113,24 @@ def _log_chances(counts: np.ndarray) -> np.ndarray:
     return joint.reshape(len(STAGES), -1)
 
 
-def learned_game_stages(games: DataFrame, settled: float = 0.02, max_passes: int = 20) -> DataFrame:
+def learned_game_stages(
+    games: DataFrame, settled: float = 1e-6, max_passes: int = 300
+) -> DataFrame:
     """Per analysed game, the ply at which `middle` and `end` begin, as learned and by the rule.
 
-    A bound is null if the game has no ply in that stage. Training stops once a pass shifts less
-    than the share `settled` of the counts.
+    A bound is null if the game has no ply in that stage. Every game is learned from, repeats too,
+    until a pass shifts no more than the share `settled` of the counts; below a million plies that
+    means none at all. If `max_passes` do not get there, `ConvergenceError` is raised.
     """
-    encoded = materialize(ply_symbols(games)).where(F.col("n_plies") > 0)
-    different = spread(materialize(encoded.select("symbols", "bounds").distinct()))
-    counts = _count_symbols(different)
+    encoded = materialize(filter_parsed(ply_symbols(games), F.col("n_plies") > 0))
+    counts = _count_symbols(encoded)
     for _ in range(max_passes):
         bounds = likeliest_bounds(F.col("symbols"), _log_chances(counts))
-        previous, counts = counts, _count_symbols(different.withColumn("bounds", bounds))
+        previous, counts = counts, _count_symbols(encoded.withColumn("bounds", bounds))
         if abs(counts - previous).sum() / 2 <= settled * counts.sum():
             break
+    else:
+        raise ConvergenceError(f"the stages had not settled after {max_passes} passes")
 
     def starts(bounds: str, prefix: str) -> list[Column]:
         middle, end = F.col(bounds)["middle_from"], F.col(bounds)["end_from"]
@@ -140,4 +145,4 @@ def learned_game_stages(games: DataFrame, settled: float = 0.02, max_passes: int
 
 def run_learned_game_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage boundaries learned from the play itself, beside the fixed rule's, for each game."""
-    return learned_game_stages(load_games(spark, data_dir))
+    return learned_game_stages(spread(load_games(spark, data_dir)))

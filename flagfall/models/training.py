@@ -1,7 +1,7 @@
 """What the learned models share: feature arrays, the split by year, saving and scoring.
 
-Every case is scored, repeated or not, but models learn from each different case once. A flood of
-copies of one game would otherwise be all that they learn.
+Models learn from every case and score every case, repeated or not. Cases carry a weight, which is
+1 unless their game has been archived more often than a model's `max_copies`.
 """
 
 from collections.abc import Mapping
@@ -12,9 +12,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.games import is_known
 from flagfall.functions.numeric import logistic
+from flagfall.operators.skew import lookup_join
+from flagfall.sources.scratch import materialize
 
 FIRST_TEST_YEAR = 2023
+MAX_COPIES = 100
 
 
 def feature_array(features: Mapping[str, Column]) -> Column:
@@ -29,6 +33,21 @@ def split_by_year(games: DataFrame, first_test_year: int) -> tuple[DataFrame, Da
     return games.where(is_past), games.where(~is_past)
 
 
+def with_weights(games: DataFrame, max_copies: int | None) -> DataFrame:
+    """Add each row's `weight`: 1, or its share of `max_copies` if its game has more rows than that.
+
+    A game is told by its known site and its start, never by how it was played. The bound keeps an
+    accidental flood of one game from being all that a model learns, and `None` lifts it.
+    """
+    if max_copies is None:
+        return games.withColumn("weight", F.lit(1.0))
+    identity = F.when(is_known(F.col("site")), F.xxhash64("site", "utcdate", "utctime"))
+    games = games.withColumn("identity", identity)
+    floods = games.groupBy("identity").count().where(F.col("count") > max_copies)
+    weights = materialize(floods.select("identity", (max_copies / F.col("count")).alias("weight")))
+    return lookup_join(games, weights, ["identity"], "moves").fillna({"weight": 1.0})
+
+
 def train_and_score(
     learner: LogisticRegression | LinearRegression,
     training: DataFrame,

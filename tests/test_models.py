@@ -13,7 +13,9 @@ from flagfall.models import blunder_risk, fair_play, outcome, rating
 from flagfall.models.accuracy_regression import accuracy_regression, run_accuracy_regression
 from flagfall.models.clock_styles import clock_style_clusters, run_clock_style_clusters
 from flagfall.models.stages import learned_game_stages, likeliest_bounds, run_learned_game_stages
+from flagfall.models.training import with_weights
 from flagfall.models.win_curve import run_win_curve_fit
+from flagfall.operators.fixed_point import ConvergenceError
 from flagfall.sources.schemas import ACCOUNTS
 from flagfall.sources.tables import load_games
 from tests.support.compare import assert_same_rows, select
@@ -157,6 +159,30 @@ def test_predictions_are_null_only_without_training_cases(spark, tmp_path, model
     assert all(np.isfinite(row[-1]) for row in model(games, str(tmp_path / "b")).collect())
 
 
+def test_different_games_with_equal_features_all_count(spark, tmp_path):
+    def played(number: int, month: str) -> dict:
+        is_upset = number % 10 == 0
+        plies = [("e4", 0, 100)] * 41 + [("e4??" if is_upset else "e4", 0, 100)]
+        columns = {"result": "0-1" if is_upset else "1-0", "archive_month": month}
+        return game(f"g{number}", moves=movetext(*plies), **columns)
+
+    games = frame(spark, [*(played(n, "2022-12") for n in range(300)), played(301, "2023-01")])
+    [scored] = outcome.outcome_predictor(games, str(tmp_path / "outcome")).collect()
+    assert scored.predicted_score == pytest.approx(0.9, abs=0.01)
+    risks = blunder_risk.blunder_risk_model(games, str(tmp_path / "risk")).collect()
+    assert sum(row.risk for row in risks) == pytest.approx(0.1, rel=0.02)
+    listed = games.withColumn("whiteelo", F.when(F.col("result") == "0-1", 2500).otherwise(1500))
+    rated = rating.rating_estimator(listed, str(tmp_path / "rating")).collect()
+    assert [row.estimated_rating for row in rated] == pytest.approx([1600, 1600], abs=1)
+
+
+def test_only_a_flood_of_one_game_is_weighed_down(spark):
+    games = frame(spark, [game("flood")] * 8 + [game("twice")] * 2 + [game("?")] * 8)
+    for max_copies, flood in [(2, 2.0), (None, 8.0)]:
+        totals = with_weights(games, max_copies).groupBy("site").sum("weight")
+        assert_same_rows(totals, [("flood", flood), ("twice", 2.0), ("?", 8.0)])
+
+
 def test_saved_model_reproduces_the_predictions(spark, medium_dir, tmp_path):
     games = load_games(spark, medium_dir)
     found = outcome.outcome_predictor(games, str(tmp_path / "model"))
@@ -269,3 +295,8 @@ def test_learned_stages_cover_every_analysed_game_in_order(spark, data_dir):
     for row in found:
         edges = [-1, *(bound for bound in row[2:4] if bound is not None), row.n_plies]
         assert edges == sorted(set(edges))
+
+
+def test_stages_that_have_not_settled_are_an_error(spark, small_dir):
+    with pytest.raises(ConvergenceError):
+        learned_game_stages(load_games(spark, small_dir), max_passes=1)
