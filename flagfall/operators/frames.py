@@ -1,6 +1,6 @@
 """General operators: stacking, late filters and size-checked broadcasts."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,14 +50,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(width)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
-def broadcast_rule(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """`broadcast_if_small` for any number of frames as large as `rows`, which is measured once."""
-    return F.broadcast if fits_broadcast(rows) else lambda frame: frame
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows; else leave it to be shuffled."""
-    return broadcast_rule(rows)(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:

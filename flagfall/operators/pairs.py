@@ -1,12 +1,18 @@
 """Results summed per pair of players, and the way from pairs back to single players."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.games import white_score
+from flagfall.operators.frames import fits_broadcast
 from flagfall.operators.games import finished_games, pairings
+from flagfall.session import shuffle_partitions, tune_for_passes
+from flagfall.sources.scratch import materialize
+
+ENDS = ("first", "second")
 
 
 def head_to_head(games: DataFrame, *by: str) -> DataFrame:
@@ -27,11 +33,50 @@ def head_to_head(games: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add `first_value` and `second_value` from a frame of two columns, a player and a value."""
-    return pairs.join(values.toDF("first", "first_value"), "first").join(
-        values.toDF("second", "second_value"), "second"
-    )
+class PairTable:
+    """Stored pairs, laid out once for many passes that each give their players new values.
+
+    Values that fit the broadcast limit are broadcast. Otherwise the pairs are dealt once into a
+    square grid of blocks, by one hash for each end, and stay there. A pass then sends each value
+    only to the blocks that hold pairs of its player. These lie in one row and one column of the
+    grid, which bounds the copies of a value and also spreads a busy player's pairs.
+
+    `pairs` and `players` must belong to a `private_session`, which is tuned here. `players` has a
+    `player` column and another for a value. Only the named `ends` of a pair get values.
+    """
+
+    def __init__(self, pairs: DataFrame, players: DataFrame, ends: Sequence[str] = ENDS):
+        self._pairs, self._ends, self._routes = pairs, ends, None
+        passes = pairs.sparkSession
+        tasks, fits = shuffle_partitions(passes), fits_broadcast(players)
+        tune_for_passes(passes, (players if fits else pairs).count(), tasks)
+        if not fits:
+            side = math.isqrt(tasks - 1) + 1
+            row, column = (F.pmod(F.hash(end), F.lit(side)) for end in ENDS)
+            self._blocks = side * side
+            self._pairs = materialize(self._dealt(pairs.withColumn("block", row * side + column)))
+            self._routes = materialize(
+                self._pairs.select(F.explode(F.array(*ends)).alias("player"), "block")
+                .distinct()
+                .groupBy("player")
+                .agg(F.collect_list("block").alias("blocks"))
+            )
+
+    def with_values(self, values: DataFrame) -> DataFrame:
+        """The pairs with an `<end>_value` for each end, from a `player` and a `value` column."""
+        if self._routes is None:
+            sent, place = F.broadcast(values.select("player", "value")), []
+        else:
+            routed = values.join(self._routes.hint("shuffle_hash"), "player")
+            copies = routed.select(F.explode("blocks").alias("block"), "player", "value")
+            sent, place = self._dealt(copies).hint("shuffle_hash"), ["block"]
+        joined = self._pairs
+        for end in self._ends:
+            joined = joined.join(sent.toDF(*place, end, f"{end}_value"), [*place, end])
+        return joined
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._blocks, "block")
 
 
 def both_players(shared: Mapping[str, Column], opposite: Mapping[str, Column]) -> Column:

@@ -1,17 +1,26 @@
 """Elo ratings recomputed from results alone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import batched
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.periods import month_number, month_text
 from flagfall.functions.ratings import STARTING_RATING, expected_score
-from flagfall.operators.frames import broadcast_rule
-from flagfall.operators.pairs import both_players, head_to_head, with_values
-from flagfall.sources.files import join_path, make_folder
-from flagfall.sources.scratch import scratch_folder, write_through
+from flagfall.operators.frames import BYTES_PER_FIELD, broadcast_limit, stack
+from flagfall.operators.pairs import ENDS, head_to_head
+from flagfall.operators.skew import hot_keys, salted_join
+from flagfall.session import private_session, shuffle_partitions, tune_for_passes
+from flagfall.sources.files import make_folder
+from flagfall.sources.scratch import materialize, scratch_folder, write_through
 from flagfall.sources.tables import load_games
 
-_HISTORY = (
-    "player string, archive_month string, n_games bigint, rating_before double, rating_after double"
+MONTHS_PER_WRITE = 8
+
+_STANDING = (
+    "player string, month int, next_month int, n_games bigint, rating_before double, "
+    "rating_after double"
 )
 
 
@@ -23,43 +32,80 @@ def monthly_rating_replay(
     All games of a month use the ratings from its start. Beyond `full_weight_games` a month's games
     share the weight of that many, so a very busy account cannot overshoot.
 
-    Months depend on each other and take one pass each, which reads only that month's pairs and
-    stores everyone's standing for the next.
+    Months depend on each other and take one pass each, which handles only those who play in it. A
+    new rating is stored with the month in which its player is next active, and lies untouched until
+    then. A month's ratings are broadcast if their size allows; else its busy players are salted.
     """
-    spark = games.sparkSession
-    pairs = write_through(
-        head_to_head(games, "archive_month")
-        .repartitionByRange("archive_month", F.xxhash64("first", "second"))
-        .sortWithinPartitions("archive_month"),
-        "pairs",
-    )
-    months = sorted(pairs.agg(F.collect_set("archive_month")).first()[0])
+    spark, passes = games.sparkSession, private_session(games.sparkSession)
+    numbered = games.withColumn("month", month_number(F.col("archive_month")))
+    pairs = _by_month(head_to_head(numbered, "month"), ENDS, passes)
+    activity = _by_month(_activity(pairs), ["player"], passes)
+    size = F.sum(F.octet_length("player") + 2 * BYTES_PER_FIELD)
+    months = sorted(activity.groupBy("month").agg(F.count("*"), size).collect())
 
-    lead = F.col("first_value") - F.col("second_value")
-    surplus = F.col("points") - F.col("n_games") * expected_score(lead)
-    sides = both_players({"n_games": F.col("n_games")}, {"surplus": surplus})
-    n, before = F.sum("n_games"), F.max("rating_after")
+    first, second = (F.coalesce(f"{end}_rating", F.lit(STARTING_RATING)) for end in ENDS)
+    surplus = F.col("points") - F.col("n_games") * expected_score(first - second)
+    sides = F.stack(F.lit(2), "first", first, surplus, "second", second, -surplus)
+    sides = sides.alias("player", "rating", "surplus")
+    n, before = F.max("n_games"), F.max("rating")
     gain = k_factor * F.sum("surplus") / F.greatest(F.lit(1.0), n / full_weight_games)
     standing = [
-        n.alias("n_games"),
+        *(F.max(name).alias(name) for name in ("month", "next_month", "n_games")),
         before.alias("rating_before"),
-        F.coalesce(before + gain, before).alias("rating_after"),
+        (before + gain).alias("rating_after"),
     ]
 
-    players = pairs.select(F.explode(F.array("first", "second")).alias("player")).distinct()
-    ratings = write_through(players.withColumn("rating_after", F.lit(STARTING_RATING)), "players")
-    distribute, reader = broadcast_rule(ratings), spark.read.schema(ratings.schema)
-    root = scratch_folder(spark, "standings")
-    make_folder(spark, root)
-    for month in months:
-        played = with_values(pairs.where(F.col("archive_month") == month), distribute(ratings))
-        everyone = played.select(sides).unionByName(ratings, allowMissingColumns=True)
-        path = join_path(root, f"archive_month={month}")
-        everyone.groupBy("player").agg(*standing).write.parquet(path)
-        ratings = reader.parquet(path)
-
-    history = spark.read.schema(_HISTORY).parquet(root).where(F.col("n_games").isNotNull())
-    return history.select("player", "archive_month", "n_games", "rating_before", "rating_after")
+    make_folder(spark, root := scratch_folder(spark, "standings"))
+    most_tasks, most_bytes = shuffle_partitions(spark), broadcast_limit(spark)
+    for some_months in batched(months, MONTHS_PER_WRITE):
+        tune_for_passes(passes, max(n_players for _, n_players, _ in some_months), most_tasks)
+        known, recent = passes.read.schema(_STANDING).parquet(root), []
+        for month, _, n_bytes in some_months:
+            in_month = F.col("month") == month
+            due = known.where(F.col("next_month") == month).select("player", "rating_after")
+            played = _with_ratings(pairs.where(in_month), due, n_bytes <= most_bytes).select(sides)
+            active = played.unionByName(activity.where(in_month), allowMissingColumns=True)
+            recent.append(materialize(active.groupBy("player").agg(*standing)))
+            known = known.union(recent[-1])
+        written = stack(recent).coalesce(shuffle_partitions(passes))
+        written.sortWithinPartitions("next_month").write.parquet(root, mode="append")
+    standings = spark.read.schema(_STANDING).parquet(root)
+    return standings.select(
+        "player",
+        month_text(F.col("month")).alias("archive_month"),
+        "n_games",
+        "rating_before",
+        "rating_after",
+    )
+
+
+def _by_month(rows: DataFrame, key: Sequence[str], reader: SparkSession) -> DataFrame:
+    """Store rows so that a filter on one month skips the others."""
+    ranged = rows.repartitionByRange("month", F.xxhash64(*key))
+    return write_through(ranged.sortWithinPartitions("month"), "by-month", reader=reader)
+
+
+def _activity(pairs: DataFrame) -> DataFrame:
+    """Each player's `n_games` per month, and the `next_month` in which they play."""
+    career = Window.partitionBy("player").orderBy("month")
+    return (
+        pairs.withColumn("player", F.explode(F.array(*ENDS)))
+        .groupBy("month", "player")
+        .agg(F.sum("n_games").alias("n_games"))
+        .withColumn("next_month", F.lead("month").over(career))
+    )
+
+
+def _with_ratings(pairs: DataFrame, ratings: DataFrame, fits: bool) -> DataFrame:
+    """Add `first_rating` and `second_rating`, which are null for a newcomer."""
+    rated = pairs
+    for end, other in (ENDS, ENDS[::-1]):
+        named = ratings.toDF(end, f"{end}_rating")
+        if fits:
+            rated = rated.join(F.broadcast(named), end, "left")
+        else:
+            rated = salted_join(rated, named, [end], other, hot_keys(pairs, [end]))
+    return rated
 
 
 def run_monthly_rating_replay(spark: SparkSession, data_dir: str) -> DataFrame:

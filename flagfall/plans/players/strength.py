@@ -1,8 +1,7 @@
 """Ranking players from all results at once, without the site's own ratings.
 
-Games are summed per pair of players once. Each pass then joins the pairs with the players' current
-values, which are broadcast if their measured size allows. Otherwise the join is shuffled, and
-adaptive execution splits a hot player's partition.
+Games are summed per pair of players once, and the pairs are never shuffled again: each pass brings
+the players' current values to them, and sums per player within every task first.
 """
 
 import math
@@ -14,9 +13,9 @@ from flagfall.functions.games import BLACK_WINS, WHITE_WINS
 from flagfall.functions.numeric import log_loss, logistic
 from flagfall.functions.ratings import POINTS_PER_TENFOLD_ODDS, STARTING_RATING
 from flagfall.operators.fixed_point import solve_fixed_point
-from flagfall.operators.frames import broadcast_rule
 from flagfall.operators.games import pairings
-from flagfall.operators.pairs import both_players, head_to_head, with_values
+from flagfall.operators.pairs import PairTable, both_players, head_to_head
+from flagfall.session import private_session
 from flagfall.sources.scratch import write_through
 from flagfall.sources.tables import load_games
 
@@ -27,7 +26,8 @@ def fit_strengths(pairs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     A standard normal prior makes the solution unique, also for unbeaten players and separate
     pools. Each pass takes a Newton step for every player, with the opponents held still.
     """
-    pairs = write_through(pairs, "pairs")
+    spark = pairs.sparkSession
+    pairs = write_through(pairs, "pairs", reader=private_session(spark))
     n, points, strength = F.col("n_games"), F.col("points"), F.col("value")
     start = write_through(
         pairs.select(both_players({"n_games": n}, {}))
@@ -35,7 +35,7 @@ def fit_strengths(pairs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
         .agg(F.sum(n).alias("n_games"), F.lit(0.0).alias("value")),
         "players",
     )
-    distribute = broadcast_rule(start.select("player", strength))
+    table = PairTable(pairs, start.select("player", strength))
 
     lead = F.col("first_value") - F.col("second_value")
     # Both chances are computed, since `1 - chance` has no digits left in a very one-sided pair.
@@ -55,13 +55,14 @@ def fit_strengths(pairs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     }
 
     def improve(players: DataFrame) -> DataFrame:
-        judged = with_values(pairs, distribute(players.select("player", strength)))
-        sums = judged.withColumns(terms).select(sides).groupBy("player").agg(*totals)
+        judged = table.with_values(players).withColumns(terms)
+        sums = judged.select(sides).groupBy("player").agg(*totals)
         return players.join(sums.hint("shuffle_hash"), "player", "left").withColumns(newton_step)
 
     fitted = solve_fixed_point(start, improve, tolerance)
     rating = STARTING_RATING + strength * POINTS_PER_TENFOLD_ODDS / math.log(10)
-    return fitted.select("player", "n_games", rating.alias("fitted_rating"))
+    ratings = fitted.select("player", "n_games", rating.alias("fitted_rating"))
+    return write_through(ratings, "strengths", reader=spark)
 
 
 def _defeats(games: DataFrame) -> DataFrame:
@@ -96,22 +97,22 @@ def player_win_rank(games: DataFrame, damping: float = 0.85, tolerance: float =
     The rank of unbeaten players is spread evenly over everyone. That only rescales the solution,
     so it is left out of the passes and accounted for by normalising at the end.
     """
-    n, rank = F.col("count"), F.col("value")
-    defeats = write_through(_defeats(games), "defeats")
+    spark, n, rank = games.sparkSession, F.col("count"), F.col("value")
+    defeats = write_through(_defeats(games), "defeats", reader=private_session(spark))
     start = write_through(_records(defeats).withColumn("value", F.lit(1.0)), "players")
-    share = [F.col("player").alias("loser"), F.try_divide(rank, "n_losses").alias("share")]
-    distribute = broadcast_rule(start.select(share))
+    share = ["player", F.try_divide(rank, "n_losses").alias("value")]
+    table = PairTable(defeats.toDF("first", "second", "count"), start.select(share), ["second"])
 
-    winner, inflow = F.col("winner").alias("player"), F.sum(n * F.col("share")).alias("inflow")
+    winner, inflow = F.col("first").alias("player"), F.sum(n * F.col("second_value"))
     step = 1 + damping * F.coalesce("inflow", F.lit(0.0)) - rank
     usual_size = F.sqrt(1 + F.col("n_beaten"))
     power_step = {"step": step, "residual": step / usual_size, "loss": F.abs(step)}
 
     def improve(players: DataFrame) -> DataFrame:
-        flows = defeats.join(distribute(players.select(share)), "loser").groupBy(winner).agg(inflow)
+        flows = table.with_values(players.select(share)).groupBy(winner).agg(inflow.alias("inflow"))
         return players.join(flows.hint("shuffle_hash"), "player", "left").withColumns(power_step)
 
-    ranked = solve_fixed_point(start, improve, tolerance)
+    ranked = write_through(solve_fixed_point(start, improve, tolerance), "ranks", reader=spark)
     total = ranked.select(F.sum(rank)).scalar()
     return ranked.select("player", "n_wins", "n_losses", (rank / total).alias("win_rank"))
 
