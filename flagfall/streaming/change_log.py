@@ -1,31 +1,21 @@
-"""Tables that a stream updates by writing only what changed."""
+"""The tables to which streams write their results."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flagfall.operators.key_set import maybe_matching
-from flagfall.sources.files import join_path, make_folder
+from flagfall.sources.files import file_sizes, join_path, matching_names, publish
 
 
-class ChangeLog:
-    """A Parquet table with one folder per batch. Redoing a batch replaces its folder.
+class BatchTable:
+    """A Parquet table with one folder per batch. Redoing a batch replaces its folder."""
 
-    For a `key`, the rows of the last batch that has any supersede all earlier ones. Keys are
-    never null.
-    """
-
-    # With more batches than this, it pays to find out first which of them hold the wanted keys.
-    probe_from_batch = 8
-
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]
-    ):
-        self._spark, self._root, self._key = spark, root, list(key)
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+        self._spark, self._root = spark, root
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        make_folder(spark, root)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's rows, and return them as stored."""
@@ -33,43 +23,62 @@ class ChangeLog:
         rows.select(*self._schema.names).write.parquet(path, mode="overwrite")
         return self._spark.read.schema(self._schema).parquet(path)
 
-    def history(self) -> DataFrame:
-        """The rows of all batches, each with its `batch`."""
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._read(self._root, self._batches(self._root)).drop("batch")
+
+    def _batches(self, folder: str) -> list[int]:
+        names = matching_names(self._spark, join_path(folder, "batch=*"))
+        return sorted(int(name.removeprefix("batch=")) for name in names)
+
+    def _read(self, folder: str, batches: Sequence[int]) -> DataFrame:
         schema = StructType([*self._schema.fields, StructField("batch", LongType())])
-        return self._spark.read.schema(schema).parquet(self._root)
-
-    def history_of(self, touched: DataFrame, last_batch: int) -> DataFrame:
-        """The `history`, up to `last_batch`, of at least the keys that occur in `touched`.
-
-        `touched` may have just some of the key columns. The log is never shuffled, and of a long
-        one only the key columns are scanned in full.
-        """
-        batch, shared = F.col("batch"), [name for name in self._key if name in touched.columns]
-        rows = maybe_matching(self.history().where(batch <= last_batch), touched.select(*shared))
-        if last_batch < self.probe_from_batch:
-            return rows
-        return rows.where(batch.isin(rows.agg(F.collect_set(batch)).first()[0]))
-
-    def current(self) -> DataFrame:
-        """The table as it stands."""
-        return self._newest(self.history())
-
-    def current_of(self, touched: DataFrame, last_batch: int) -> DataFrame:
-        """The rows of at least the `touched` keys, as they stood after `last_batch`."""
-        return self._newest(self.history_of(touched, last_batch))
-
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Add `changes` to a table of running totals with one row per key. Null counts as 0."""
-
-        def total(name: str) -> Column:
-            stored = F.max_by(name, "batch")
-            added = F.sum(F.when(F.col("batch").isNull(), F.col(name)))
-            return (F.zeroifnull(stored) + F.zeroifnull(added)).alias(name)
-
-        rows = self.history_of(changes, batch_id - 1).unionByName(changes, allowMissingColumns=True)
-        totals = [total(name) for name in self._schema.names if name not in self._key]
-        self.write(rows.groupBy(*self._key).agg(*totals), batch_id)
-
-    def _newest(self, history: DataFrame) -> DataFrame:
-        last = history.groupBy(*self._key).agg(F.max("batch").alias("batch"))
-        return history.join(last, [*self._key, "batch"], "left_semi").select(*self._schema.names)
+        reader = self._spark.read.schema(schema).options(**{"basePath": folder} if batches else {})
+        return reader.parquet(*(join_path(folder, f"batch={number}") for number in batches))
+
+
+class ChangeLog(BatchTable):
+    """For a `key`, which is never null, the rows of the last batch that has any are the valid ones.
+
+    Whenever the batches since the last snapshot have outgrown it, they are folded into a new one.
+    Reading thus costs about twice the table's size, and folding a constant share of writing.
+    Folders that a snapshot has superseded are no longer read, but are not deleted.
+    """
+
+    batches_between_snapshots = 32
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str]
+    ):
+        super().__init__(spark, root, schema)
+        self._key, self._snapshots = list(key), f"{root}-snapshots"
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id and batch_id % self.batches_between_snapshots == 0:
+            self._fold(batch_id)
+        return super().write(rows, batch_id)
+
+    def current(self, before: float = float("inf")) -> DataFrame:
+        """The table as it stands, or as it stood `before` a batch."""
+        snapshot, later = (self._read(*part) for part in self._parts(before))
+        rows = snapshot.unionByName(later)
+        last = rows.groupBy(*self._key).agg(F.max("batch").alias("batch"))
+        return rows.join(last, [*self._key, "batch"], "left_semi").select(*self._schema.names)
+
+    def _parts(self, before: float) -> list[tuple[str, list[int]]]:
+        """The folder and batch of the last snapshot, and those of the batches after it."""
+        snapshot = [number for number in self._batches(self._snapshots) if number < before][-1:]
+        folded = max(snapshot, default=-1)
+        later = [number for number in self._batches(self._root) if folded < number < before]
+        return [(self._snapshots, snapshot), (self._root, later)]
+
+    def _fold(self, before: int) -> None:
+        def size(folder: str, batches: list[int]) -> int:
+            patterns = (join_path(folder, f"batch={number}", "part-*") for number in batches)
+            return sum(sum(file_sizes(self._spark, pattern).values()) for pattern in patterns)
+
+        snapshot, later = self._parts(before)
+        if size(*later) > size(*snapshot):
+            draft = join_path(self._snapshots, f"draft-{uuid.uuid4().hex}")
+            self.current(before).hint("rebalance").write.parquet(draft)
+            publish(self._spark, draft, join_path(self._snapshots, f"batch={before - 1}"))

@@ -1,20 +1,26 @@
 """Live games: scores and movetext that stay right while plies arrive late or get corrected.
 
-State is kept per block of a game's plies, not per game. A block has one slot for the newest message
-about each of its plies, which makes it an ordinary streaming aggregation: resent copies collapse
-before the shuffle, no state row can grow, and a batch touches only the blocks it has news for.
+Both keep the newest message about each ply in Spark's state store, so a batch touches only the
+games that it has news for.
 """
 
+from collections.abc import Iterator
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.games import side_name
 from flagfall.operators.plies import annotate_plies, with_accuracy
+from flagfall.session import ship_with_tasks
 from flagfall.sources.schemas import LIVE_PLIES
-from flagfall.sources.scratch import materialize, scratch_folder
+from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import load_live_plies
 from flagfall.streaming.change_log import ChangeLog
 from flagfall.streaming.job import KeyedStateJob, by_receipt, replay
+from flagfall.streaming.state import extremes, with_state
+
+ship_with_tasks(__name__)
 
 SLOTS = 16
 
@@ -22,6 +28,9 @@ SLOTS = 16
 def newest_by_block(messages: DataFrame, *columns: str, context: int = 0) -> DataFrame:
     """Per `site` and `block`, the array `plies` of each ply's newest message, or null if lost.
 
+    A block has a slot for each of its plies, which makes this an ordinary streaming aggregation:
+    resent copies collapse before the shuffle, and no state row can grow.
+
     The array begins with the last `context` plies of the block before.
     """
     index, slot = F.col("move_index").cast("long"), F.col("slot")
@@ -97,19 +106,15 @@ class MoveScoreStream(KeyedStateJob):
 class GameAssemblyStream(KeyedStateJob):
     """Each game's `status`, and once it is `complete` its movetext in the archive's form.
 
-    A game is `open` until its last ply has a result, and has `gaps` while any ply lacks text.
+    A game is `open` until its last ply has a result, and has `gaps` while any ply lacks text. Its
+    state is one message per ply, and so no larger than the row that it becomes.
     """
 
     feed_schema = LIVE_PLIES
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, store_dir: str, state_partitions: int | None = None):
         super().__init__(spark, store_dir, state_partitions)
-        self._blocks = ChangeLog(
-            spark,
-            self.path("blocks"),
-            "site string, block bigint, last_index int, result string, texts array<string>",
-            key=("site", "block"),
-        )
         self._games = ChangeLog(
             spark,
             self.path("games"),
@@ -119,42 +124,37 @@ class GameAssemblyStream(KeyedStateJob):
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        last = F.element_at(F.array_compact("plies"), -1)
-        return newest_by_block(feed, "move_text", "result").select(
-            "site",
-            "block",
-            last["move_index"].alias("last_index"),
-            last["result"].alias("result"),
-            F.filter("plies.move_text", lambda text: text != "").alias("texts"),
+        messages = feed.withColumn("has_result", F.isnotnull("result")).select(
+            "site", "move_index", "message_id", "move_text", "has_result", "result"
+        )
+        games = with_state(
+            extremes(messages.fillna(""), ["site", "move_index"], "message_id"),
+            ["site"],
+            _assemble,
+            "move_index int, message_id bigint, text string, has_result boolean, result string",
+            "last_index int, result string, n_missing bigint, status string, moves string",
         )
+        return games.withColumn("n_missing", F.col("n_missing").try_cast("int"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._blocks.write(batch, batch_id).select("site")
-        blocks = materialize(self._blocks.current_of(touched, batch_id))
-        self._games.write(_assemble(blocks), batch_id)
+        self._games.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._games.current()
 
 
-def _assemble(blocks: DataFrame) -> DataFrame:
-    last_index, result = F.max("last_index"), F.max_by("result", "block")
-    n_missing = last_index - F.sum(F.array_size("texts")) + 1
-    status = F.when(result.isNull(), "open").when(n_missing > 0, "gaps").otherwise("complete")
-    games = blocks.groupBy("site").agg(
-        last_index.alias("last_index"),
-        result.alias("result"),
-        n_missing.try_cast("int").alias("n_missing"),
-        status.alias("status"),
-    )
-    # Text is gathered for complete games only, where it is no larger than the stored row.
-    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("block", "texts")))["texts"])
-    movetexts = (
-        blocks.join(games.where(F.col("status") == "complete"), "site", "left_semi")
-        .groupBy("site")
-        .agg(F.concat_ws(" ", in_order, result).alias("moves"))
-    )
-    return games.join(movetexts, "site", "left")
+def _assemble(kept: list[tuple], arrived: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
+    newest: dict[int, tuple] = {}
+    for message in chain(kept, arrived):
+        newest[message[0]] = max(message, newest.get(message[0], message))
+    plies = sorted(newest.values())
+    last_index, _, _, has_result, result = plies[-1]
+    texts = [text for _, _, text, *_ in plies if text]
+    n_missing = last_index + 1 - len(texts)
+    status = "open" if not has_result else "gaps" if n_missing else "complete"
+    moves = " ".join([*texts, result]) if status == "complete" else None
+    game = last_index, result if has_result else None, n_missing, status, moves
+    return plies, [] if plies == kept else [game]
 
 
 def run_stream_move_scores(spark: SparkSession, data_dir: str) -> DataFrame:

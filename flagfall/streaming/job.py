@@ -81,7 +81,7 @@ class StreamJob(ABC):
 
 
 class KeyedStateJob(StreamJob):
-    """A job that prepares a streaming aggregation with many keys, and stores those that change.
+    """A job with many keys in Spark's state store, which stores the results of those that change.
 
     The state is kept on disk. The first run fixes its `state_partitions`, by default one per core.
     """

@@ -1,20 +1,31 @@
 """Watching the live feed: time-trouble alerts and the blunder rate of the last minutes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.feed import delay_seconds, is_on_time
+from flagfall.functions.feed import MICROS_PER_SECOND, delay_seconds, is_on_time
 from flagfall.functions.games import player_name, side_name
 from flagfall.functions.movetext import is_analysed
 from flagfall.functions.time_controls import in_time_trouble
 from flagfall.operators.frames import filter_parsed
 from flagfall.operators.games import with_time_control
 from flagfall.operators.plies import annotate_plies
+from flagfall.session import ship_with_tasks
 from flagfall.sources.schemas import LIVE_PLIES
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_live_plies
-from flagfall.streaming.change_log import ChangeLog
-from flagfall.streaming.job import KeyedStateJob, StreamJob, by_receipt, replay
+from flagfall.streaming.change_log import BatchTable, ChangeLog
+from flagfall.streaming.job import KeyedStateJob, by_receipt, replay
+from flagfall.streaming.state import extremes, with_state
+
+ship_with_tasks(__name__)
+
+PLIES_PER_STATE = 256
+_SLIDE_MICROS = 300 * MICROS_PER_SECOND
 
 
 class TimeTroubleAlertStream(KeyedStateJob):
@@ -56,29 +67,24 @@ class TimeTroubleAlertStream(KeyedStateJob):
         return self._alerts.current()
 
 
-class BlunderWindowStream(StreamJob):
+class BlunderWindowStream(KeyedStateJob):
     """The blunder rate of evaluated plies per speed, in ten-minute windows every five minutes.
 
     A message is on time if it was received within ten minutes of being played; all others go to a
     side table. That is judged per message and not by a watermark, which would depend on batching.
 
     A ply counts by its on-time message with the lowest id. If that arrives after another, the
-    other is taken back out of its windows.
+    other is taken back out of its windows: the plies' state emits signed changes, which a
+    streaming aggregation sums.
     """
 
     feed_schema = LIVE_PLIES
-    _PLY = ("site", "move_index")
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        super().__init__(spark, store_dir)
-        self._late = ChangeLog(spark, self.path("late"), LIVE_PLIES, key=("message_id",))
-        self._plies = ChangeLog(
-            spark,
-            self.path("plies"),
-            "site string, move_index int, message struct<message_id: bigint, played_at: timestamp,"
-            " speed: string, analysed: boolean, is_blunder: boolean>",
-            key=self._PLY,
-        )
+    def __init__(self, spark: SparkSession, store_dir: str, state_partitions: int | None = None):
+        super().__init__(spark, store_dir, state_partitions)
+        # That check guards chained state against rows behind a watermark, and there is none here.
+        self.settings["spark.sql.streaming.statefulOperator.checkCorrectness.enabled"] = False
+        self._late = BatchTable(spark, self.path("late"), LIVE_PLIES)
         self._windows = ChangeLog(
             spark,
             self.path("windows"),
@@ -87,52 +93,62 @@ class BlunderWindowStream(StreamJob):
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        delay = delay_seconds(F.col("played_at"), F.col("received_at"))
-        return feed.withColumn("on_time", is_on_time(delay))
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._late.write(batch.where(~F.col("on_time")), batch_id)
-        analysed = is_analysed(F.col("move_text")).alias("analysed")
-        message = F.struct("message_id", "played_at", "speed", analysed, "is_blunder")
-        firsts = (
-            annotate_plies(with_time_control(batch.where("on_time")))
-            .groupBy(*self._PLY)
-            .agg(F.min(message).alias("message"))
+        on_time = is_on_time(delay_seconds(F.col("played_at"), F.col("received_at")))
+        played, slide = F.unix_micros("played_at"), F.col("slide")
+        messages = annotate_plies(with_time_control(feed.where(on_time))).select(
+            "site",
+            F.floor(F.col("move_index") / PLIES_PER_STATE).alias("block"),
+            "move_index",
+            "message_id",
+            is_analysed(F.col("move_text")).alias("analysed"),
+            (played - F.pmod(played, F.lit(_SLIDE_MICROS))).alias("slide"),
+            "speed",
+            "is_blunder",
         )
-        touched = self._plies.write(firsts, batch_id).select("site")
-        history = self._plies.history_of(touched, batch_id)
-        self._windows.add(materialize(self._window_changes(history, batch_id)), batch_id)
-
-    def _window_changes(self, history: DataFrame, batch_id: int) -> DataFrame:
-        def signed(name: str, sign: int) -> Column:
-            return F.struct(F.col(name).alias("message"), F.lit(sign).alias("sign"))
-
-        window = F.window("message.played_at", "10 minutes", "5 minutes")
-        return (
-            history.groupBy(*self._PLY)
-            .agg(
-                F.min("message").alias("counted_now"),
-                F.min(F.when(F.col("batch") < batch_id, F.col("message"))).alias("counted_before"),
-            )
-            .where(~F.col("counted_now").eqNullSafe(F.col("counted_before")))
-            .select(F.inline(F.array(signed("counted_now", 1), signed("counted_before", -1))))
-            .where(F.col("message.analysed"))
-            .groupBy(window["start"].alias("window_start"), F.col("message.speed").alias("speed"))
+        changes = with_state(
+            extremes(messages, ["site", "move_index"], "message_id"),
+            ["site", "block"],
+            _count_firsts,
+            "move_index int, message_id bigint, analysed boolean, slide bigint, speed string, "
+            "is_blunder boolean",
+            "slide bigint, speed string, is_blunder boolean, change bigint",
+        )
+        windows = (
+            changes.withColumn("start", F.explode(F.array(slide, slide - _SLIDE_MICROS)))
+            .groupBy(F.timestamp_micros("start").alias("window_start"), "speed")
             .agg(
-                F.sum("sign").alias("n_moves"),
-                F.sum(F.col("sign") * F.col("message.is_blunder").cast("int")).alias("n_blunders"),
+                F.sum("change").alias("n_moves"),
+                F.sum(F.col("change") * F.col("is_blunder").cast("int")).alias("n_blunders"),
             )
         )
+        return windows.unionByName(feed.where(~on_time), allowMissingColumns=True)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        batch, is_late = materialize(batch), F.isnull("window_start")
+        self._late.write(batch.where(is_late), batch_id)
+        self._windows.write(batch.where(~is_late), batch_id)
 
     def late_messages(self) -> DataFrame:
         """The side table of messages that were not on time."""
-        return self._late.history().drop("batch")
+        return self._late.read()
 
     def result(self) -> DataFrame:
         windows = self._windows.current().where(F.col("n_moves") > 0)
         return windows.withColumn("blunder_rate", F.col("n_blunders") / F.col("n_moves"))
 
 
+def _count_firsts(kept: list[tuple], arrived: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Keep each ply's message with the lowest id, and emit what that changes in the counts."""
+    lowest: dict[int, tuple] = {}
+    for message in chain(kept, arrived):
+        lowest[message[0]] = min(message, lowest.get(message[0], message))
+    firsts, changes = sorted(lowest.values()), Counter()
+    for messages, sign in (firsts, 1), (kept, -1):
+        for _, _, analysed, *counted_as in messages:
+            changes[*counted_as] += sign * analysed
+    return firsts, [(*counted_as, change) for counted_as, change in changes.items() if change]
+
+
 def run_stream_time_trouble_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the live feed into one alert per side that gets into time trouble."""
     job = TimeTroubleAlertStream(spark, scratch_folder(spark, "alert-stream"))

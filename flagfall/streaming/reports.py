@@ -9,9 +9,9 @@ from flagfall.plans.moves.from_games import move_facts
 from flagfall.plans.reports.blunders import blunders_by_period
 from flagfall.plans.reports.rollup import ACCURACY_SUMS, accuracy_sums
 from flagfall.sources.schemas import GAMES
-from flagfall.sources.scratch import materialize, scratch_folder
+from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import load_games
-from flagfall.streaming.change_log import ChangeLog
+from flagfall.streaming.change_log import BatchTable, ChangeLog
 from flagfall.streaming.job import SHUFFLE_PARTITIONS, StreamJob, replay
 
 
@@ -51,13 +51,12 @@ class AccuracyReportStream(StreamJob):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self._moves = ChangeLog(
+        self._moves = BatchTable(
             spark,
             self.path("moves"),
             "game_id string, move_index int, player string, player_elo int, centipawns double, "
             "win_percent_before double, win_percent double, accuracy double, time_spent int, "
             "TimeControl string, game_stage string, year int",
-            key=("game_id",),
         )
         self._report = ChangeLog(
             spark, self.path("report"), f"year int, {ACCURACY_SUMS}", key=self._CELL
@@ -68,11 +67,14 @@ class AccuracyReportStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         plies = within_think_time(rated_plies(self._moves.write(batch, batch_id)))
-        self._report.add(materialize(accuracy_sums(plies, "year")), batch_id)
+        # The whole report is under two hundred cells a year.
+        both = self._report.current(before=batch_id).unionByName(accuracy_sums(plies, "year"))
+        sums = [F.sum(name).alias(name) for name in both.columns if name not in self._CELL]
+        self._report.write(both.groupBy(*self._CELL).agg(*sums), batch_id)
 
     def moves(self) -> DataFrame:
         """The move table: every ply of every analysed game that has arrived."""
-        return self._moves.history().drop("batch")
+        return self._moves.read()
 
     def result(self) -> DataFrame:
         average = F.try_divide("accuracy_sum", "n_scored").alias("avg_accuracy")

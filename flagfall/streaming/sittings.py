@@ -1,87 +1,122 @@
-"""Grouping each player's live moves into sittings."""
+"""Grouping each player's live moves into sittings.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+A session window would have to hold every ply of a sitting to count them exactly, and a bot's
+sitting never ends. So the counts are made additive. Time is cut into slots as long as the gap,
+each of which lies within one sitting. A game or ply counts once in every slot in which it occurs,
+and each such slot after its first also yields a *repeat* that names the slot before. A sitting's
+distinct count is the sum over its slots, less the repeats that have both slots inside it.
+
+One stream keeps state per game and works out how these counts change, and a second keeps state
+per player and adds them up. Neither ever looks at a sitting's earlier plies again.
+"""
+
+import uuid
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from flagfall.functions.feed import MICROS_PER_SECOND
 from flagfall.functions.games import is_known, player_name
-from flagfall.functions.numeric import bit_in_word, word_of
+from flagfall.session import ship_with_tasks
+from flagfall.sources.files import join_path, make_folder, matching_names, publish
 from flagfall.sources.schemas import LIVE_PLIES
-from flagfall.sources.scratch import materialize, scratch_folder
+from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import load_live_plies
 from flagfall.streaming.change_log import ChangeLog
-from flagfall.streaming.job import StreamJob, by_receipt, replay
+from flagfall.streaming.job import KeyedStateJob, by_receipt, replay
+from flagfall.streaming.state import extremes, with_state
+
+ship_with_tasks(__name__)
 
 GAP_SECONDS = 600
 _GAP_MICROS = GAP_SECONDS * MICROS_PER_SECOND
+# Counts of a span of play if both slots are the same, and otherwise the negative ones of repeats.
+_COUNTS = "earlier bigint, slot bigint, start bigint, end bigint, n_games bigint, n_moves bigint"
+_SITTING = "start bigint, end bigint, n_games bigint, n_moves bigint"
 
 
-class SittingStream(StreamJob):
+class SittingStream(KeyedStateJob):
     """A player's runs of moves at most ten minutes apart, with their distinct games and plies.
 
-    A session window would have to hold every ply of a sitting in one state row to count them
-    exactly, and a bot's sitting never ends. Instead each batch is reduced to fragments: the plies
-    of one game within one gap-sized slot of time, as a bit set. A slot cannot hold a gap, so the
-    new slots alone show which stored sittings grow or merge, and only those are counted again.
-    Fragments are found by player and slot, which spreads a busy account over many tasks.
+    This is the first of the two streams. It sums its changes per player and slot, which leaves a
+    busy account only a few rows, and hands them to the second as files.
     """
 
     feed_schema = LIVE_PLIES
+    output_mode = "append"
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        super().__init__(spark, store_dir)
-        self._fragments = ChangeLog(
-            spark,
-            self.path("fragments"),
-            "player string, slot bigint, site string, word bigint, plies bigint, start bigint, "
-            "end bigint",
-            key=("player", "slot"),
-        )
-        # A sitting that became part of another is overwritten by a row with nothing but its key.
-        self._sittings = ChangeLog(
-            spark,
-            self.path("sittings"),
-            "player string, start bigint, end bigint, n_games bigint, n_moves bigint",
-            key=("player", "start"),
-        )
+    def __init__(self, spark: SparkSession, store_dir: str, state_partitions: int | None = None):
+        super().__init__(spark, store_dir, state_partitions)
+        self._totals = _SittingTotals(spark, self.path("totals"), state_partitions)
+        self.queries: list[StreamingQuery] = []
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        index, played = F.col("move_index"), F.unix_micros("played_at")
-        return feed.where(is_known(F.col("username")) & played.isNotNull()).select(
+        played = F.unix_micros("played_at")
+        plies = feed.where(is_known(F.col("username")) & played.isNotNull()).select(
             player_name(F.col("username")).alias("player"),
-            _slot_of(played).alias("slot"),
             "site",
-            word_of(index).alias("word"),
-            bit_in_word(index).alias("ply"),
+            (played - F.pmod(played, F.lit(_GAP_MICROS))).alias("slot"),
+            "move_index",
             played.alias("played"),
         )
+        plies = extremes(plies, plies.columns[:-1], "played")
+        return with_state(plies, ["player", "site"], _count, "slot bigint, ply int", _COUNTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._fragments.write(
-            batch.groupBy("player", "slot", "site", "word").agg(
-                F.bit_or("ply").alias("plies"),
-                F.min("played").alias("start"),
-                F.max("played").alias("end"),
-            ),
-            batch_id,
-        )
-        new_spans = arrived.groupBy("player", "slot").agg(
-            F.min("start").alias("start"), F.max("end").alias("end")
+        draft = join_path(self.path("drafts"), uuid.uuid4().hex)
+        batch.groupBy("player", "earlier", "slot").agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("n_games").alias("n_games"),
+            F.sum("n_moves").alias("n_moves"),
+        ).write.parquet(draft)
+        # A redone batch has the same changes, which must not be handed over twice.
+        if not matching_names(self.spark, path := join_path(self.path("changes"), str(batch_id))):
+            publish(self.spark, draft, path)
+
+    def start(
+        self, landing_dir: str, interval: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        """Start both streams and return the second. `queries` holds both, to watch or stop them."""
+        make_folder(self.spark, self.path("changes"))
+        self.queries = [super().start(landing_dir, interval, max_files)]
+        if not interval:
+            self.queries[0].awaitTermination()
+        self.queries.append(self._totals.start(self.path("changes"), interval))
+        return self.queries[-1]
+
+    def result(self) -> DataFrame:
+        return self._totals.result()
+
+
+class _SittingTotals(KeyedStateJob):
+    """A sitting that has become part of another is overwritten by a row without moves."""
+
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, store_dir: str, state_partitions: int | None):
+        super().__init__(spark, store_dir, state_partitions)
+        self.feed_schema = StructType.fromDDL(f"player string, {_COUNTS}")
+        self._sittings = ChangeLog(
+            spark, self.path("sittings"), f"player string, {_SITTING}", key=("player", "start")
         )
-        stored = self._sittings.current_of(arrived.select("player"), batch_id - 1).dropna()
-        changed = materialize(_changed_sittings(stored, new_spans))
 
-        span = F.sequence(_slot_of(F.col("start")), _slot_of(F.col("end")), F.lit(_GAP_MICROS))
-        slots = changed.select("player", "start", F.explode(span)).toDF("player", "sitting", "slot")
-        fragments = self._fragments.history_of(slots, batch_id).join(slots, ["player", "slot"])
-        absorbed = changed.select("player", F.explode("absorbed").alias("start"))
-        rows = _count(fragments).unionByName(absorbed, allowMissingColumns=True)
-        self._sittings.write(rows, batch_id)
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return with_state(feed, ["player"], _merge, _COUNTS, _SITTING)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._sittings.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         return (
             self._sittings.current()
-            .dropna()
+            .where(F.col("n_moves") > 0)
             .select(
                 "player",
                 F.timestamp_micros("start").alias("session_start"),
@@ -92,40 +127,61 @@ class SittingStream(StreamJob):
         )
 
 
-def _slot_of(micros: Column) -> Column:
-    return micros - F.pmod(micros, F.lit(_GAP_MICROS))
-
-
-def _changed_sittings(stored: DataFrame, new_spans: DataFrame) -> DataFrame:
-    """The sittings that hold a new span, each with the starts of the stored ones it `absorbed`."""
-    start, is_new = F.col("start"), F.col("slot").isNotNull()
-    timeline = Window.partitionBy("player").orderBy(start, "end")
-    busy_until = F.max("end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    stored_starts = F.collect_list(F.when(~is_new & (start != F.col("sitting")), start))
-    return (
-        stored.unionByName(new_spans, allowMissingColumns=True)
-        .withColumn("opens_at", F.when(start - busy_until <= _GAP_MICROS, None).otherwise(start))
-        .withColumn("sitting", F.max("opens_at").over(timeline))
-        .groupBy("player", "sitting")
-        .agg(
-            F.max("end").alias("end"), stored_starts.alias("absorbed"), F.some(is_new).alias("new")
-        )
-        .where("new")
-        .withColumnRenamed("sitting", "start")
-    )
-
-
-def _count(fragments: DataFrame) -> DataFrame:
-    return (
-        fragments.groupBy("player", "sitting", "site", "word")
-        .agg(F.bit_count(F.bit_or("plies")).alias("n_moves"), F.max("end").alias("end"))
-        .groupBy("player", F.col("sitting").alias("start"))
-        .agg(
-            F.max("end").alias("end"),
-            F.count_distinct("site").alias("n_games"),
-            F.sum("n_moves").alias("n_moves"),
-        )
-    )
+def _count(seen: list[tuple], arrived: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Note the slots in which a player's plies of one game occur, and emit how counts change."""
+    now, spans = set(seen), {}
+    for slot, ply, played in arrived:
+        now.add((slot, ply))
+        start, end = spans.get((slot, slot), (played, played))
+        spans[slot, slot] = min(start, played), max(end, played)
+    games, moves = _tally((slot, 0) for slot, _ in now), _tally(now)
+    games.subtract(_tally((slot, 0) for slot, _ in seen))
+    moves.subtract(_tally(seen))
+    changed = [s for s in games.keys() | moves.keys() if games[s] or moves[s] or s in spans]
+    return sorted(now), [(*s, *spans.get(s, s), games[s], moves[s]) for s in changed]
+
+
+def _tally(occurrences: Iterable[tuple[int, int]]) -> Counter:
+    ordered = sorted({(item, slot) for slot, item in occurrences})
+    counts = Counter((slot, slot) for _, slot in ordered)
+    counts.subtract((a[1], b[1]) for a, b in pairwise(ordered) if a[0] == b[0])
+    return counts
+
+
+def _merge(kept: list[tuple], arrived: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Keep a player's sittings and the repeats that lie across two; emit the changed sittings."""
+    spans, games, moves = [], Counter(), Counter()
+    for earlier, slot, start, end, n_games, n_moves in chain(kept, arrived):
+        if earlier == slot:
+            spans.append([start, end, n_games, n_moves])
+        else:
+            games[earlier, slot] += n_games
+            moves[earlier, slot] += n_moves
+
+    sittings: list[list[int]] = []
+
+    def add(index: int, n_games: int, n_moves: int) -> None:
+        sittings[index][2] += n_games
+        sittings[index][3] += n_moves
+
+    for start, end, *counts in sorted(spans):
+        if not sittings or start - sittings[-1][1] > _GAP_MICROS:
+            sittings.append([start, end, 0, 0])
+        sittings[-1][1] = max(sittings[-1][1], end)
+        add(-1, *counts)
+
+    across, first_slots = [], [start - start % _GAP_MICROS for start, *_ in sittings]
+    for slots in sorted(games):
+        index, counts = bisect_right(first_slots, slots[0]) - 1, (games[slots], moves[slots])
+        if index >= 0 and slots[1] <= sittings[index][1]:
+            add(index, *counts)
+        elif any(counts):
+            across.append((*slots, *slots, *counts))
+
+    before = {row[2]: row[2:] for row in kept if row[0] == row[1]}
+    after = {start: (start, start, 0, 0) for start in before} | {s[0]: tuple(s) for s in sittings}
+    changed = [row for start, row in after.items() if row != before.get(start)]
+    return [(0, 0, *sitting) for sitting in sittings] + across, changed
 
 
 def run_stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

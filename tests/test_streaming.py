@@ -1,6 +1,7 @@
 """Stream jobs under shuffled arrival, many small batches, and a crash in the middle of a batch."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,13 +10,11 @@ from pyspark.errors import StreamingQueryException
 from flagfall.cli import STREAMS
 from flagfall.definitions import sql_definition
 from flagfall.jobs import all_jobs
-from flagfall.operators.frames import BROADCAST_SETTING
 from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.moves.from_games import move_facts
-from flagfall.session import overridden
 from flagfall.sources.schemas import TABLES
 from flagfall.sources.tables import load_games
-from flagfall.streaming.change_log import ChangeLog
+from flagfall.streaming.change_log import BatchTable, ChangeLog
 from flagfall.streaming.games import GameAssemblyStream, MoveScoreStream
 from flagfall.streaming.monitors import BlunderWindowStream, TimeTroubleAlertStream
 from flagfall.streaming.reports import AccuracyReportStream
@@ -46,14 +45,11 @@ class Feed:
 
 
 @pytest.fixture
-def long_history(spark, monkeypatch):
-    """Look up keys as in a long log: by probing first, and with a bitmap that lets others in."""
-    monkeypatch.setattr(ChangeLog, "probe_from_batch", 2)
-    with overridden(spark, {BROADCAST_SETTING: 0}):
-        yield
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr(ChangeLog, "batches_between_snapshots", 2)
 
 
-@pytest.mark.usefixtures("long_history")
+@pytest.mark.usefixtures("frequent_snapshots")
 @pytest.mark.parametrize("name", STREAMS)
 def test_order_batches_and_a_crash_do_not_matter(spark, awkward_dir, tmp_path, monkeypatch, name):
     feed, games = Feed(STREAMS[name], spark, tmp_path), load_games(spark, awkward_dir)
@@ -81,6 +77,37 @@ def test_order_batches_and_a_crash_do_not_matter(spark, awkward_dir, tmp_path, m
         assert_same_rows(feed.job.moves(), move_facts(games, stages=True))
 
 
+@pytest.mark.parametrize("job_type", [BlunderWindowStream, GameAssemblyStream, SittingStream])
+def test_equal_batches_of_a_tireless_bot_cost_the_same(spark, tmp_path, monkeypatch, job_type):
+    feed = Feed(partial(job_type, state_partitions=1), spark, tmp_path)
+    for batch in range(30):
+        plies = [(f"g{batch}", 1), (f"g{batch + 1}", 0)]
+        feed.drop(
+            message(2 * batch + n, site, n, ply(n, "e4", 0), 300 * batch, username="bot")
+            for site, n in plies
+        )
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "_read", lambda *_: pytest.fail("a batch read earlier results"))
+        last = feed.job.start(str(feed.landing), max_files=1)
+        last.awaitTermination()
+    progress = getattr(feed.job, "queries", [last])[0].recentProgress
+    costs = [(p.numInputRows, *(op.numRowsUpdated for op in p.stateOperators)) for p in progress]
+    assert len(costs) == 30 and len(set(costs)) == 1
+    if job_type is SittingStream:
+        assert_same_rows(feed.job.result().select("n_games", "n_moves"), [(31, 60)])
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
+def test_a_snapshot_spares_readers_the_batches_before_it(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"), "id long, version int", key=["id"])
+    for batch in range(3):
+        log.write(spark.range(batch, 4).coalesce(1).selectExpr("id", f"{batch} version"), batch)
+    assert_same_rows(log.current(), [(0, 0), (1, 1), (2, 2), (3, 2)])
+    assert_same_rows(log.current(before=1), [(0, 0), (1, 0), (2, 0), (3, 0)])
+    folders = {"/".join(path.split("/")[-3:-1]) for path in log.current().inputFiles()}
+    assert folders == {"log-snapshots/batch=1", "log/batch=2"}
+
+
 def test_a_late_or_corrected_ply_rescores_its_successor(spark, tmp_path):
     feed = Feed(MoveScoreStream, spark, tmp_path)
 
