@@ -5,6 +5,7 @@ of the piece on each square: 1 pawn, 2 knight, 3 bishop, 4 rook, 5 queen, 6 king
 board is an exact grouping key about half the size of its text form.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -17,6 +18,21 @@ _DIGITS = {"ones": 1, "twos": 2, "fours": 4}
 _LETTERS = ".pnbrqk"
 
 
+def starting_board() -> Column:
+    """The board before the first move."""
+    pieces = "RNBQKBNR" + 8 * "P" + 32 * "." + 8 * "p" + "rnbqkbnr"
+
+    def squares(test: Callable[[str], int]) -> Column:
+        bits = sum(1 << square for square, piece in enumerate(pieces) if test(piece))
+        return F.lit(int.from_bytes(bits.to_bytes(8), signed=True)).cast("long")
+
+    digits = [
+        squares(lambda piece, digit=digit: _LETTERS.index(piece.lower()) & digit).alias(name)
+        for name, digit in _DIGITS.items()
+    ]
+    return F.struct(squares(str.isupper).alias("white"), *digits)
+
+
 def squares_of(board: Column, letter: str) -> Column:
     """The squares of both colours' pieces of one kind: `p`, `n`, `b`, `r`, `q` or `k`."""
     number = _LETTERS.index(letter)

@@ -20,6 +20,8 @@ from flagfall.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+POSITION = (*BOARD_FIELDS, "side_to_move")
+
 _BOARDS = ArrayType(StructType([StructField(name, LongType()) for name in BOARD_FIELDS]))
 
 
@@ -68,3 +70,11 @@ def explode_boards(games: DataFrame) -> DataFrame:
     """One row per played move of `with_boards`, with its `move_index` and the `board` after it."""
     played = games.select("*", F.posexplode_outer("boards").alias("move_index", "board"))
     return played.where(F.col("move_index").isNotNull())
+
+
+def position_columns() -> list[Column]:
+    """The `POSITION` of a row of `explode_boards`: the board, and 0 or 1 for the side to move.
+
+    Castling and en passant rights do not tell positions apart.
+    """
+    return [F.col("board.*"), ((F.col("move_index") + 1) % 2).alias("side_to_move")]

@@ -1,6 +1,6 @@
 """Move orders that many games share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.games import BLACK_WINS, DRAW, WHITE_WINS, by_side, white_score
@@ -10,38 +10,41 @@ from flagfall.functions.plies import BLUNDER
 from flagfall.functions.ratings import rating_level
 from flagfall.operators.frames import filter_parsed, stack
 from flagfall.operators.games import analysed_games
-from flagfall.operators.key_set import KeySet
-from flagfall.sources.scratch import materialize
+from flagfall.operators.skew import lookup_join
+from flagfall.sources.scratch import materialize, write_through
 from flagfall.sources.tables import load_games
 
 _RESULTS = {"n_white_wins": WHITE_WINS, "n_draws": DRAW, "n_black_wins": BLACK_WINS}
 
 
-def opening_tree(games: DataFrame, min_games: int = 5, first_depth: int = 16) -> DataFrame:
+def opening_tree(games: DataFrame, min_games: int = 5, first_depth: int = 6) -> DataFrame:
     """Every line, of any length, that at least `min_games` games begin with, and its results.
 
     Nearly all long lines are played once, and unfolding them all would shuffle text quadratic in
     a game's length. So the tree grows in passes: the first counts lines of up to `first_depth`
-    moves, and each further one doubles the depth for just the games still on a shared line,
-    with copies of a game merged into one row.
+    moves, and each further one doubles the depth for just the games still on a shared line.
+    Only those games are stored, and they are picked by the hash of their line, since one that goes
+    on needlessly changes nothing.
     """
     line, depth = F.col("line"), F.col("depth")
-    listed = games.select(move_list(F.col("moves")).alias("move_list"), "result").select(
+    listed = games.withColumn("move_list", move_list(F.col("moves"))).select(
         F.array_join("move_list", " ").alias("moves"),
         F.array_size("move_list").alias("n_moves"),
-        F.lit(1).alias("n_games"),
-        *(F.col("result").eqNullSafe(text).cast("int").alias(n) for n, text in _RESULTS.items()),
+        F.xxhash64("site", "utctime").alias("game"),
+        "result",
     )
-    on_shared_line = materialize(listed).where(F.col("n_moves") > 0)
     levels, low, high = [], 0, first_depth
+    on_shared_line = filter_parsed(listed, F.col("n_moves") > 0)
     while True:
         levels.append(materialize(_shared_lines(on_shared_line, low, high, min_games)))
-        frontier = levels[-1].where(depth == high).select(line)
+        frontier = levels[-1].where(depth == high).select(F.xxhash64(line).alias("hash"), "n_games")
         if frontier.isEmpty():
             break
-        longer = on_shared_line.where(F.col("n_moves") > high)
-        going_on = KeySet(frontier, F.substring_index("moves", " ", high)).members(longer)
-        on_shared_line = materialize(going_on.groupBy("moves", "n_moves").agg(*_tallies()))
+        longer = filter_parsed(on_shared_line, F.col("n_moves") > high).withColumn(
+            "hash", F.xxhash64(F.substring_index("moves", " ", high))
+        )
+        going_on = lookup_join(longer, frontier, ["hash"], "game", "left_semi", "n_games")
+        on_shared_line = write_through(going_on.drop("hash"), "shared-lines")
         low, high = high + 1, 2 * high
 
     tree = stack(levels)
@@ -65,18 +68,15 @@ def opening_tree(games: DataFrame, min_games: int = 5, first_depth: int = 16) ->
     )
 
 
-def _tallies() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("n_games", *_RESULTS)]
-
-
 def _shared_lines(games: DataFrame, low: int, high: int, min_games: int) -> DataFrame:
     """The shared lines of `low..high` moves. The line of no moves is the root of the tree."""
     line = F.call_function("substring_index", F.col("moves"), F.lit(" "), F.col("depth"))
     depths = F.sequence(F.lit(low), F.least("n_moves", F.lit(high)))
+    results = [F.count_if(F.col("result") == text).alias(name) for name, text in _RESULTS.items()]
     return (
         games.withColumn("depth", F.explode(depths))
         .groupBy(line.alias("line"), "depth")
-        .agg(*_tallies())
+        .agg(F.count("*").alias("n_games"), *results)
         .where(F.col("n_games") >= min_games)
     )
 

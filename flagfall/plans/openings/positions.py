@@ -3,26 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.boards import BOARD_FIELDS, placement
+from flagfall.functions.boards import BOARD_FIELDS, placement, starting_board
 from flagfall.functions.games import by_side, side_name, white_score
 from flagfall.functions.plies import move_number
 from flagfall.operators.frames import spread
-from flagfall.operators.replay import explode_boards, with_boards
+from flagfall.operators.replay import POSITION, position_columns, with_boards
+from flagfall.operators.skew import lookup_join
+from flagfall.sources.scratch import write_through
 from flagfall.sources.tables import load_games
 
 
-def position_frequency(games: DataFrame, min_games: int = 5) -> DataFrame:
-    """Positions reached in at least `min_games` games, how early, and how they were continued.
+def position_visits(games: DataFrame) -> DataFrame:
+    """The position at every `depth` of every game, with the valid `reply` played from it, if any.
 
-    A position is the placement of the pieces and the side to move; castling and en passant rights
-    are ignored. A game that returns to a position counts once, but all its continuations do.
-
-    Positions are shuffled once, after partial aggregation. A position's set of continuations
-    cannot outgrow its legal moves, however many games reach it.
+    `first_visit` marks where a game's moves first reach a position, which at depth 0 none has.
     """
-    index, depth = F.col("move_index"), F.col("move_index") + 1
+    index, depth = F.col("move_index"), F.col("depth")
     same_turn = by_side(index, F.col("after_white"), F.col("after_black"))
-    first_visit = F.array_position(same_turn, F.col("board")) == move_number(index)
+    first_visit = (depth > 0) & (F.array_position(same_turn, F.col("board")) == move_number(index))
     reply = F.when(depth < F.array_size("boards"), F.rtrim(F.get("move_list", depth), F.lit("+#")))
     replayed = with_boards(games).withColumns(
         {
@@ -31,14 +29,35 @@ def position_frequency(games: DataFrame, min_games: int = 5) -> DataFrame:
             "after_black": F.filter("boards", lambda _, at: at % 2 == 1),
         }
     )
+    boards = F.posexplode_outer(F.array_prepend("boards", starting_board()))
     return (
-        explode_boards(replayed)
+        replayed.select("*", boards.alias("depth", "board"))
+        .withColumn("move_index", depth - 1)
         .withColumns({"first_visit": first_visit, "reply": reply})
-        .select("board.*", index, "first_visit", "reply", "score")
-        .groupBy(*BOARD_FIELDS, (depth % 2).alias("side_to_move"))
+        .select(*position_columns(), depth, "first_visit", "reply", "score")
+    )
+
+
+def position_frequency(games: DataFrame, min_games: int = 5) -> DataFrame:
+    """Positions reached in at least `min_games` games, how early, and how they were continued.
+
+    A position is the placement of the pieces and the side to move. A game that returns to a
+    position counts once, but all its continuations do.
+
+    Nearly all positions occur in a single game. They fall away in a count by hash, so boards and
+    continuations are gathered only for the rest. Positions that share a hash are parted there.
+    """
+    visits = write_through(position_visits(games), "visits").withColumns(
+        {"hash": F.xxhash64(*POSITION), "row": F.col("_metadata.row_index")}
+    )
+    counts = visits.where("first_visit").groupBy("hash").count()
+    frequent = write_through(counts.where(F.col("count") >= min_games), "frequent-positions")
+    return (
+        lookup_join(visits, frequent, ["hash"], "row", "left_semi", popularity="count")
+        .groupBy(*POSITION)
         .agg(
             F.count_if("first_visit").alias("n_games"),
-            F.min(depth).alias("min_depth"),
+            F.min(F.nullif("depth", F.lit(0))).alias("min_depth"),
             F.array_size(F.collect_set("reply")).alias("n_continuations"),
             F.avg(F.when(F.col("first_visit"), F.col("score"))).alias("white_score"),
         )

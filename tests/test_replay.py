@@ -1,8 +1,9 @@
 """Replayed games against a brute-force statement of the rules."""
 
 import random
+import re
 from collections import Counter, defaultdict
-from statistics import fmean
+from statistics import fmean, median_low
 
 import pyarrow as pa
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.boards import placement
 from flagfall.operators.replay import boards_after, valid_move_count
 from flagfall.plans.archive.audits import run_move_legality_audit
+from flagfall.plans.openings.evaluations import run_position_eval_transfer
 from flagfall.plans.openings.positions import run_position_frequency
 from flagfall.plans.quality.endgames import endgame_outcomes
 from flagfall.plans.quality.stages import run_stage_vs_material
@@ -129,6 +131,8 @@ def test_stage_vs_material(spark, data_dir):
 def test_position_frequency(spark, data_dir):
     scores, depths, replies = defaultdict(dict), defaultdict(list), defaultdict(set)
     for number, (game, moves, positions) in enumerate(replayed_games(data_dir)):
+        if positions:
+            replies[Position.start().placement(), "White"].add(moves[0].rstrip("+#"))
         for depth, position in enumerate(positions, start=1):
             key = position.placement(), "White" if position.white else "Black"
             scores[key][number] = {"1-0": 1, "0-1": 0, "1/2-1/2": 0.5}.get(game["result"])
@@ -144,6 +148,24 @@ def test_position_frequency(spark, data_dir):
     assert_same_rows(run_position_frequency(spark, data_dir), expected)
 
 
+def test_position_eval_transfer(spark, data_dir):
+    observed, unanalysed = defaultdict(list), []
+    for game, moves, positions in replayed_games(data_dir):
+        keys = [(position.placement(), position.white) for position in positions]
+        if "%eval" not in (game["moves"] or ""):
+            unanalysed += [(game["site"], game["archive_month"], *move) for move in enumerate(keys)]
+        elif len(plies := game["moves"].split("}")[:-1]) == len(moves):
+            for key, text in zip(keys, plies):
+                observed[key] += map(float, re.findall(r"%eval\s+(-?\d+\.?\d*)", text)[:1])
+    expected = [
+        (*move, len(observed[key]), median_low(observed[key]))
+        for *move, key in unanalysed
+        if observed[key]
+    ]
+    assert expected
+    assert_same_rows(run_position_eval_transfer(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize(("folder", "max_pieces"), [("medium_dir", 2), ("awkward_dir", 14)])
 def test_endgame_outcomes(spark, request, folder, max_pieces):
     data_dir, endings = request.getfixturevalue(folder), defaultdict(list)
