@@ -2,6 +2,7 @@ SELECT
     date_trunc('hour', first_received) AS hour_start,
     count(*) AS n_plies,
     sum(n_messages)::BIGINT AS n_messages,
+    count(*) FILTER (n_messages > n_texts) AS n_resent,
     count(*) FILTER (n_texts > 1) AS n_corrected,
     count(*) FILTER (NOT on_time) AS n_never_on_time,
     max(delay) AS max_delay_seconds

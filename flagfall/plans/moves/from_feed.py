@@ -41,18 +41,26 @@ def ply_table_stages(messages: DataFrame) -> DataFrame:
 def feed_health(messages: DataFrame) -> DataFrame:
     """Per hour in which plies first arrived: how many were resent, corrected or never on time.
 
-    A ply's delay is that of its quickest message.
+    A ply was resent if one text of it came more than once, and corrected if it came with different
+    texts; it can be both. Its delay is that of its quickest message.
     """
     version, delay = F.xxhash64(F.coalesce("move_text", F.lit(""))), F.col("delay")
-    plies = messages.groupBy("site", "move_index").agg(
+    versions = messages.groupBy("site", "move_index", version).agg(
         F.min("received_at").alias("first_received"),
         F.count("*").alias("n_messages"),
-        (F.min(version) != F.max(version)).alias("corrected"),
         F.min(delay_seconds(F.col("played_at"), F.col("received_at"))).alias("delay"),
     )
+    plies = versions.groupBy("site", "move_index").agg(
+        F.min("first_received").alias("first_received"),
+        F.sum("n_messages").alias("n_messages"),
+        (F.max("n_messages") > 1).alias("resent"),
+        (F.count("*") > 1).alias("corrected"),
+        F.min(delay).alias("delay"),
+    )
     return plies.groupBy(F.window("first_received", "1 hour")["start"].alias("hour_start")).agg(
         F.count("*").alias("n_plies"),
         F.sum("n_messages").alias("n_messages"),
+        F.count_if("resent").alias("n_resent"),
         F.count_if("corrected").alias("n_corrected"),
         F.count_if(~is_on_time(delay)).alias("n_never_on_time"),
         F.max(delay).alias("max_delay_seconds"),

@@ -15,7 +15,8 @@ def winning_streaks(games: DataFrame, min_wins: int = 3) -> DataFrame:
 
     Games are ordered by their start. Those with the same start continue a run only if all of them
     were won. A long run against much weaker players points to a deliberately low rating, so
-    `avg_rating_lead` says by how much the player outrated the opponents.
+    `avg_rating_lead` says by how much the player outrated the opponents. Copies of one win share
+    their start, so `n_starts` tells them from a run of different games.
     """
     lead = F.col("whiteelo").cast("long") - F.col("blackelo")
     starts = materialize(
@@ -44,6 +45,7 @@ def winning_streaks(games: DataFrame, min_wins: int = 3) -> DataFrame:
             F.timestamp_seconds(F.max("start")).alias("last_start"),
             F.sum("n_games").alias("n_wins"),
             F.try_divide(F.sum("lead_sum"), F.sum("n_rated")).alias("avg_rating_lead"),
+            F.count("*").alias("n_starts"),
         )
         .where(F.col("n_wins") >= min_wins)
         .drop("setbacks")
