@@ -3,16 +3,18 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.jobs import all_jobs
 from flagfall.plans.archive.dedup import deduplicate_archive
 from flagfall.plans.archive.ingest import ingest_pgn
+from flagfall.plans.archive.loading import DumpLoader
 from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.archive.validation import validate_archive
-from flagfall.plans.moves.from_games import export_move_facts
+from flagfall.plans.moves.export import export_move_facts
 from flagfall.plans.reports import accuracy, blunders, speeds
 from flagfall.plans.reports.backfill import backfill_reports
+from flagfall.plans.reports.selections import report_selection
 from flagfall.session import build_session
 from flagfall.sources import schemas
 from flagfall.sources.archive import DEFAULT_LAYOUT, REPORT_COLUMNS, STORED_COLUMNS
@@ -46,7 +48,6 @@ STREAMS = {
 }
 # Commands that read games and write one output folder.
 GAME_COMMANDS = {
-    "export-moves": (export_move_facts, "write the per-move table as Parquet and CSV"),
     "validate": (validate_archive, "split games into a clean table and a quarantine"),
     "dedup": (deduplicate_archive, "rewrite the archive with one row per game"),
     "store": (RevisableArchive.create, "store games as an archive that can take revisions"),
@@ -54,7 +55,17 @@ GAME_COMMANDS = {
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    REPORTS[args.name].produce(spark, args.input, args.years, args.output, args.layout)
+    if args.select and args.years:
+        raise SystemExit("give either --select or --years")
+    for selection in args.select:
+        report_selection(spark, args.input, args.name, selection, args.output, args.layout)
+    if not args.select:
+        REPORTS[args.name].produce(spark, args.input, args.years, args.output, args.layout)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    games = open_games(spark, args.input, args.years, args.layout)
+    export_move_facts(games, args.output, args.stages, args.files)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,12 +79,21 @@ def _game_command(spark: SparkSession, args: argparse.Namespace) -> None:
     action(open_games(spark, args.input, args.years, args.layout, required), args.output)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _dumps(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.month:
-        dumps = read_pgn_files(spark, args.input, args.month)
-    else:
-        dumps = spark.read.schema(schemas.PGN_DUMPS).parquet(args.input)
-    ingest_pgn(dumps, args.output)
+        return read_pgn_files(spark, args.input, args.month)
+    return spark.read.schema(schemas.PGN_DUMPS).parquet(args.input)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    ingest_pgn(_dumps(spark, args), args.output)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    loader = DumpLoader(spark, args.output, args.reports)
+    if args.recount:
+        loader.save_reports()
+    loader.load(_dumps(spark, args).dropDuplicates(["dump_id"])).orderBy("year").show()
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,11 +137,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     report = games_command("report", _report, "write one of the standing reports as CSV")
     report.add_argument("name", choices=REPORTS)
+    report.add_argument(
+        "--select", nargs="+", default=[], help="one file each for 2023-01, 2023q1, '2017*', ..."
+    )
+    export = games_command("export-moves", _export, "write the per-move table as Parquet and CSV")
+    export.add_argument("--stages", action="store_true", help="add each move's stage and year")
+    export.add_argument("--files", type=int, help="number of files in each copy")
     games_command("backfill", _backfill, "write four reports per year; resumes after a stop", True)
     for name, (_, summary) in GAME_COMMANDS.items():
         games_command(name, _game_command, summary)
     ingest = command("ingest", _ingest, "add PGN to an archive", "table of PGN dumps", "archive")
-    ingest.add_argument("--month", help="read PGN text files instead, and file them under yyyy-MM")
+    load = command("load", _load, "add new games and update reports", "PGN dumps", "archive")
+    load.add_argument("--reports", required=True, help="folder of the archive's saved reports")
+    load.add_argument("--recount", action="store_true", help="save all reports afresh first")
+    for options in ingest, load:
+        options.add_argument("--month", help="read PGN text files, and file them under yyyy-MM")
     command("merge", _merge, "apply revisions", "table of revisions", "archive made by `store`")
 
     stream = command("stream", _stream, "keep a result current", "landing folder", "job's folder")

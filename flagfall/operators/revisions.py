@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.sources.schemas import GAMES
 
-
-def recency() -> Column:
+def recency(made_at: str = "revised_at", number: str = "revision_id") -> Column:
     """What orders a site's revisions: when they were made, then their id."""
-    return F.struct("revised_at", "revision_id")
+    return F.struct(made_at, number)
 
 
 def deciding_revisions(revisions: DataFrame) -> DataFrame:
@@ -20,6 +18,6 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def upserted_games(revisions: DataFrame) -> DataFrame:
-    """The game rows that the upserts among these revisions bring, with their `revision_id`."""
-    return revisions.where(F.col("change_type") == "upsert").select(*GAMES.names, "revision_id")
+def is_upsert() -> Column:
+    """Whether a revision brings a new row for its site, rather than deleting it."""
+    return F.col("change_type") == "upsert"

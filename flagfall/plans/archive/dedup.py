@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flagfall.functions.games import is_known, known
+from flagfall.functions.games import is_known
 from flagfall.functions.movetext import is_analysed, movetext_length
 from flagfall.functions.periods import month_number
-from flagfall.operators.key_set import KeySet
+from flagfall.operators.frames import stack
+from flagfall.operators.marked_rows import MarkedRows, with_places
+from flagfall.operators.skew import lookup_join
 from flagfall.sources.archive import regroup_by_month
 from flagfall.sources.schemas import GAMES
-from flagfall.sources.scratch import materialize, scratch_folder
+from flagfall.sources.scratch import materialize, scratch_folder, write_through
 from flagfall.sources.screened import ACCEPTED, ScreenedTables
 from flagfall.sources.tables import load_games
 
+_KEPT = StructType(list(GAMES)).add("n_copies", "long")
+
 
 def richest_copies(games: DataFrame) -> DataFrame:
     """Per site one whole row and `n_copies`: analysed if any is, then longest, then filed first."""
@@ -32,19 +37,19 @@ def richest_copies(games: DataFrame) -> DataFrame:
 def deduplicate_archive(games: DataFrame, root: str) -> ScreenedTables:
     """Write each known site's richest copy to the new folder `root`; quarantine rows without one.
 
-    A scan of `site` alone finds the repeated sites. Only rows that may belong to one are shuffled,
-    and all others go straight to the writer.
+    A join on `site` alone finds the rows of repeated sites. Exactly those are shuffled, and all
+    others go straight from their files to the writer.
     """
-    games, has_site = games.select(*GAMES.names), is_known(F.col("site"))
-    repeated = materialize(
-        games.where(has_site).groupBy("site").count().where(F.col("count") > 1).select("site")
-    )
-    contested = KeySet(repeated, known(F.col("site")))
-    kept = regroup_by_month(richest_copies(contested.candidates(games))).unionByName(
-        contested.ruled_out(games).withColumn("n_copies", F.lit(1))
-    )
-    tables = ScreenedTables(games.sparkSession, root, kept.schema)
-    tables.write(kept, accept=has_site)
+    games, has_site = with_places(games.select(*GAMES.names)), is_known(F.col("site"))
+    repeated = materialize(games.where(has_site).groupBy("site").count().where(F.col("count") > 1))
+    copies = MarkedRows(lookup_join(games, repeated, ["site"], "row", "left_semi", "count"))
+
+    tables, contested = ScreenedTables(games.sparkSession, root, _KEPT), []
+    for part in copies.flag(games):
+        single = part.where(~F.col("is_marked")).withColumn("n_copies", F.lit(1)).to(_KEPT)
+        tables.write(single, accept=has_site, append=bool(contested))
+        contested.append(write_through(part.where("is_marked").select(*GAMES.names), "copies"))
+    tables.write(regroup_by_month(richest_copies(stack(contested))), has_site, append=True)
     return tables
 
 

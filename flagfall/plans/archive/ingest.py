@@ -12,8 +12,8 @@ from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.screened import ACCEPTED, ScreenedTables
 from flagfall.sources.tables import load_pgn_dumps
 
-_RECORD_KEY = ["dump_id", "record_no"]
-_STORED = (
+RECORD_KEY = ["dump_id", "record_no"]
+STORED_RECORDS = (
     StructType(list(GAMES))
     .add("dump_id", "long")
     .add("record_no", "integer")
@@ -22,26 +22,29 @@ _STORED = (
 )
 
 
+def parse_for_storing(records: DataFrame) -> DataFrame:
+    """The `STORED_RECORDS` columns of `split_records`. A rejected record keeps its text."""
+    rejected_text = F.when(F.isnotnull("reason"), F.col("record"))
+    parsed = parse_records(records).withColumn("rejected_text", rejected_text)
+    return parsed.select(*STORED_RECORDS.names)
+
+
 def ingest_pgn(dumps: DataFrame, root: str) -> ScreenedTables:
     """Add the dumps' games to the archive in `root`.
 
     Anything else in the dumps is quarantined with its `reason` and `rejected_text`. Records that
     are already stored are skipped, so a rerun adds nothing and completes an interrupted run.
     """
-    tables, records = ScreenedTables(dumps.sparkSession, root, _STORED), split_records(dumps)
+    tables, records = ScreenedTables(dumps.sparkSession, root, STORED_RECORDS), split_records(dumps)
     if tables.exist():
-        stored = tables.read().join(dumps, "dump_id", "left_semi").select(*_RECORD_KEY)
-        records = records.join(broadcast_if_small(materialize(stored)), _RECORD_KEY, "left_anti")
+        stored = tables.read().join(dumps, "dump_id", "left_semi").select(*RECORD_KEY)
+        records = records.join(broadcast_if_small(materialize(stored)), RECORD_KEY, "left_anti")
     # Parsing after the shuffle shares out the work of a very large dump.
-    rejected = F.col("reason").isNotNull()
-    parsed = parse_records(regroup_by_month(records)).withColumn(
-        "rejected_text", F.when(rejected, F.col("record"))
-    )
-    tables.write(parsed.select(*_STORED.names), accept=~rejected, append=True)
+    tables.write(parse_for_storing(regroup_by_month(records)), F.isnull("reason"), append=True)
     return tables
 
 
 def run_pgn_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the games found in raw PGN exports by month, quarantine the rest, and return them."""
     tables = ingest_pgn(load_pgn_dumps(spark, data_dir), scratch_folder(spark, "ingested"))
-    return tables.read(ACCEPTED).select(*_RECORD_KEY, *GAMES.names)
+    return tables.read(ACCEPTED).select(*RECORD_KEY, *GAMES.names)

@@ -9,7 +9,7 @@ from flagfall.functions.periods import ALL_TIME, month_number, year_label, year_
 from flagfall.operators.aggregates import group_share
 from flagfall.operators.frames import stack
 from flagfall.operators.games import with_time_control, with_year
-from flagfall.sources.archive import MonthlyArchive, write_by_month
+from flagfall.sources.archive import MonthlyArchive, grouped_by_month, write_by_month
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import load_games
 
@@ -95,7 +95,7 @@ def run_filing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_archive_period_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the games month by month, and count what each way of reading them finds."""
     root = scratch_folder(spark, "archive")
-    write_by_month(load_games(spark, data_dir), root)
+    write_by_month(grouped_by_month(load_games(spark, data_dir)), root)
     return period_inventory(MonthlyArchive(spark, root))
 
 

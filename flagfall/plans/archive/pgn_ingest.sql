@@ -1,43 +1 @@
-WITH line AS (
-    SELECT
-        *,
-        (sum(starts_with(text, '[Event "')::INT) OVER (PARTITION BY dump_id ORDER BY line_no))::INT
-            AS record_no,
-        regexp_extract(text, '^\[(\w+) "(.*)"\]$', 1) AS tag,
-        regexp_extract(text, '^\[(\w+) "(.*)"\]$', 2) AS tag_value,
-        regexp_replace(text, '^\s+|\s+$', '', 'g') AS trimmed
-    FROM (
-        SELECT dump_id, archive_month, unnest(lines) AS text,
-            generate_subscripts(lines, 1) AS line_no
-        FROM (
-            SELECT *, regexp_split_to_array(regexp_replace(pgn, '^\x{FEFF}', ''), '\r?\n') AS lines
-            FROM pgn_dumps
-        )
-    )
-),
-record AS (
-    SELECT
-        dump_id,
-        record_no,
-        min_by(tag_value, line_no) FILTER (tag = 'Site') AS site,
-        min_by(tag_value, line_no) FILTER (tag = 'UTCDate') AS utcdate,
-        min_by(tag_value, line_no) FILTER (tag = 'UTCTime') AS utctime,
-        min_by(tag_value, line_no) FILTER (tag = 'White') AS white,
-        min_by(tag_value, line_no) FILTER (tag = 'Black') AS black,
-        min_by(tag_value, line_no) FILTER (tag = 'Result') AS result,
-        min_by(tag_value, line_no) FILTER (tag = 'WhiteElo') AS whiteelo,
-        min_by(tag_value, line_no) FILTER (tag = 'BlackElo') AS blackelo,
-        min_by(tag_value, line_no) FILTER (tag = 'TimeControl') AS timecontrol,
-        min_by(tag_value, line_no) FILTER (tag = 'Termination') AS termination,
-        string_agg(trimmed, ' ' ORDER BY line_no) FILTER (tag = '' AND trimmed <> '') AS moves,
-        archive_month
-    FROM line
-    WHERE record_no > 0
-    GROUP BY dump_id, record_no, archive_month
-)
-SELECT * REPLACE (
-    nullif(regexp_extract(whiteelo, '^-?\d{1,9}$'), '')::INT AS whiteelo,
-    nullif(regexp_extract(blackelo, '^-?\d{1,9}$'), '')::INT AS blackelo
-)
-FROM record
-WHERE site IS NOT NULL AND regexp_matches(moves, '(1-0|0-1|1/2-1/2|\*)$')
+SELECT * FROM accepted_record

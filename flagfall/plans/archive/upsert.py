@@ -1,73 +1,92 @@
 """Merging late analysis, corrections, missed games and removals into the stored archive."""
 
-import uuid
+from collections import Counter
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.operators.key_set import KeySet, maybe_matching
-from flagfall.operators.revisions import deciding_revisions, recency, upserted_games
-from flagfall.sources.archive import regroup_by_month
-from flagfall.sources.files import join_path
+from flagfall.operators.marked_rows import MarkedRows, with_places
+from flagfall.operators.revisions import deciding_revisions, is_upsert, recency
+from flagfall.operators.skew import lookup_join
+from flagfall.sources.archive import grouped_by_month, regroup_by_month
 from flagfall.sources.schemas import GAME_REVISIONS, GAMES
-from flagfall.sources.scratch import scratch_folder
+from flagfall.sources.scratch import materialize, scratch_folder, write_through
 from flagfall.sources.tables import load_games, load_revisions
-from flagfall.sources.versioned import Manifest, VersionedArchive
+from flagfall.sources.versioned import (
+    DELETED,
+    STORED_GAMES,
+    Manifest,
+    VersionedArchive,
+    file_name,
+    month_of,
+)
+
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+SMALL_FILES_PER_MONTH = 16
 
 
 class RevisableArchive(VersionedArchive):
-    """A games table, laid out by month, that takes revisions in any order, any number of times."""
+    """A games table, laid out by month, that takes revisions in any order, any number of times.
+
+    A revised row remembers its revision, and a deleted site keeps a row that readers never see. An
+    older revision that arrives later is thus recognised without any log of past merges.
+    """
 
     @classmethod
     def create(cls, games: DataFrame, root: str) -> Self:
         """Store `games` in `root`, unless an earlier run already did."""
         archive = cls(games.sparkSession, root)
         if archive.manifest().version == 0:
-            untouched = games.select(*GAMES.names, F.lit(None).cast("long").alias("revision_id"))
-            archive.commit(Manifest(1, archive.write_months(untouched)))
+            unrevised = grouped_by_month(games.select(*GAMES.names)).to(STORED_GAMES)
+            archive.commit(Manifest(1, archive.write_files(unrevised)))
         return archive
 
     def merge(self, revisions: DataFrame) -> None:
-        """Apply each site's most recent revision, unless a more recent one was applied before.
+        """Apply each site's most recent revision, unless one as recent was applied before.
 
         It removes all rows of the site, in whatever month, and if it is an upsert adds its own.
-        Only months that lose or gain a row are rewritten. A stopped merge can simply be run again.
+        The rows are found by a join that reads no movetext, and only their files are rewritten,
+        without a shuffle. A stopped merge can simply be run again.
         """
-        before, batch = self.manifest(), uuid.uuid4().hex
+        before = self.manifest()
         if before.version == 0:
             raise FileNotFoundError(f"no archive has been stored in {self.root}")
-        fresh = self._record_fresh(revisions, before.revisions, batch)
-        revised = KeySet(fresh.select("site"), F.col("site"))
-        added = upserted_games(fresh)
-
-        changed_rows = revised.members(self.read()).unionByName(added)
-        changed = {month for (month,) in changed_rows.select("archive_month").distinct().collect()}
-        months = {month: write for month, write in before.months.items() if month not in changed}
-        if changed:
-            old = self.read(changed)
-            shuffled = regroup_by_month(revised.false_alarms(old).unionByName(added))
-            months |= self.write_months(revised.ruled_out(old).unionByName(shuffled))
-        if changed or not fresh.isEmpty():
-            self.commit(Manifest(before.version + 1, months, [*before.revisions, batch]))
-
-    def _record_fresh(self, revisions: DataFrame, applied: list[str], batch: str) -> DataFrame:
-        """Store the deciding revisions that are news. Stored deletes keep late upserts out."""
-        fresh = deciding_revisions(revisions.select(*GAME_REVISIONS.names))
-        if applied:
-            known = maybe_matching(self._read_revisions(applied), revisions.select("site")).select(
-                F.col("site").alias("known_site"), recency().alias("known_recency")
-            )
-            stale = (F.col("known_site") == F.col("site")) & (F.col("known_recency") >= recency())
-            fresh = fresh.join(known, stale, "left_anti")
-        fresh.write.parquet(self._batch_path(batch))
-        return self._read_revisions([batch])
-
-    def _read_revisions(self, batches: list[str]) -> DataFrame:
-        return self.spark.read.schema(GAME_REVISIONS).parquet(*map(self._batch_path, batches))
-
-    def _batch_path(self, batch: str) -> str:
-        return join_path(self.root, "revisions", batch)
+        deciding = deciding_revisions(revisions.select(*GAME_REVISIONS.names))
+        deciding = write_through(deciding, "revisions")
+        met = materialize(self._rows_of_sites(before, deciding))
+
+        outdated = MarkedRows(met.where("is_outdated"))
+        replaced = set(map(file_name, outdated.files))
+        files = {name: size for name, size in before.files.items() if name not in replaced}
+        for part in outdated.flag(with_places(self.read_files(replaced))):
+            files |= self.write_files(part.where(~F.col("is_marked")))
+
+        news = deciding.join(met.where(~F.col("is_outdated")), "site", "left_anti")
+        month = F.when(is_upsert(), F.col("archive_month")).otherwise(DELETED)
+        added = self.write_files(regroup_by_month(news.withColumn("archive_month", month)))
+        if added:
+            files = self._join_small(files | added, set(map(month_of, added)))
+            self.commit(Manifest(before.version + 1, files))
+
+    def _rows_of_sites(self, manifest: Manifest, deciding: DataFrame) -> DataFrame:
+        """Where the revised sites' rows lie, and whether the revision is more recent than each."""
+        offered = deciding.select("site", "revised_at", "revision_id").toDF("site", "at", "id")
+        stored = with_places(self.read_files(manifest.files))
+        is_outdated = F.isnull("revision_id") | (recency() < recency("at", "id"))
+        return lookup_join(stored, offered, ["site"], "row", "inner").select(
+            "site", "file", "row", is_outdated.alias("is_outdated")
+        )
+
+    def _join_small(self, files: dict[str, int], months: set[str]) -> dict[str, int]:
+        """Merge the small files of those months in which they have piled up."""
+        small = [name for name, size in files.items() if size < SMALL_FILE_BYTES]
+        counts = Counter(month for month in map(month_of, small) if month in months)
+        piled = {name for name in small if counts[month_of(name)] > SMALL_FILES_PER_MONTH}
+        if not piled:
+            return files
+        joined = self.write_files(regroup_by_month(self.read_files(piled)))
+        return {name: size for name, size in files.items() if name not in piled} | joined
 
 
 def run_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

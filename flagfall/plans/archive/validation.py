@@ -8,6 +8,7 @@ from flagfall.functions.movetext import last_token
 from flagfall.functions.ratings import is_plausible
 from flagfall.functions.time_controls import NO_CLOCK, is_timed
 from flagfall.operators.aggregates import group_share
+from flagfall.sources.archive import grouped_by_month
 from flagfall.sources.schemas import GAMES, require_columns
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.screened import ScreenedTables
@@ -37,7 +38,7 @@ def validate_archive(games: DataFrame, root: str) -> ScreenedTables:
     Both lie in the new folder `root`. A missing or mistyped column raises `SchemaError` first.
     """
     require_columns(games.schema, GAMES, "games")
-    judged = games.select(*GAMES.names, verdict().alias("verdict"))
+    judged = grouped_by_month(games).select(*GAMES.names, verdict().alias("verdict"))
     tables = ScreenedTables(games.sparkSession, root, judged.schema)
     tables.write(judged, accept=F.col("verdict") == SOUND)
     return tables

@@ -9,6 +9,7 @@ from flagfall.operators.aggregates import ALL
 from flagfall.operators.games import known_appearances, with_time_control
 from flagfall.operators.plies import scored_plies
 from flagfall.plans.reports.accuracy import STAGE_CELL, reported_plies, stage_report_plies
+from flagfall.sources.archive import months_in
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.summaries import MonthlySummaries
 from flagfall.sources.tables import load_games
@@ -31,7 +32,7 @@ def save_activity_sketches(games: DataFrame, root: str) -> None:
             F.hll_sketch_agg("player", REGISTER_BITS).alias("players"),
         )
     )
-    MonthlySummaries(games.sparkSession, root, _ACTIVITY).replace(sketches)
+    MonthlySummaries(games.sparkSession, root, _ACTIVITY).replace(sketches, months_in(games))
 
 
 def approx_active_players(spark: SparkSession, root: str) -> DataFrame:

@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.games import BLACK, WHITE, game_id
 from flagfall.functions.movetext import EVAL_WORD, blunder_count, side_movetext
 from flagfall.functions.plies import centipawns
-from flagfall.operators.frames import spread
 from flagfall.operators.games import analysed_games, with_year
 from flagfall.operators.plies import Perspective, annotate_plies, explode_plies, ply_facts
-from flagfall.sources.csv_files import write_moves
-from flagfall.sources.files import join_path
-from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import load_games
 
 
@@ -61,19 +57,6 @@ def move_facts(
     )
 
 
-def export_move_facts(games: DataFrame, output_dir: str, stages: bool = False) -> DataFrame:
-    """Overwrite `moves.parquet` and `moves.csv` in `output_dir`, and return the stored table.
-
-    The CSV copy is made from the Parquet one, so the movetext is parsed once.
-    """
-    moves = move_facts(spread(analysed_games(games)), stages=stages)
-    parquet_path = join_path(output_dir, "moves.parquet")
-    write_moves(moves, parquet_path)
-    stored = games.sparkSession.read.schema(moves.schema).parquet(parquet_path)
-    write_moves(stored, join_path(output_dir, "moves.csv"), "csv")
-    return stored
-
-
 def side_movetext_blunders(games: DataFrame) -> DataFrame:
     """White's and Black's own movetext and `??` counts, for the games the blunder report counts."""
     moves = F.col("moves")
@@ -96,11 +79,6 @@ def run_ply_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ply_annotations(load_games(spark, data_dir))
 
 
-def run_move_facts_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the move table as Parquet and as CSV, and return it as stored."""
-    return export_move_facts(load_games(spark, data_dir), scratch_folder(spark, "move-facts"))
-
-
 def run_staged_move_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The move table with each ply's stage and year."""
     return move_facts(load_games(spark, data_dir), stages=True)

@@ -82,10 +82,14 @@ def accuracy_by_time(
     )
 
 
+def with_report_period(games: DataFrame) -> DataFrame:
+    """Add `period`: the year for the archive's early years, and the quarter after them."""
+    return games.withColumn("period", report_period(F.col("archive_month")))
+
+
 def accuracy_by_period(games: DataFrame) -> DataFrame:
-    """`accuracy_by_time` per year for the archive's early years, and per quarter after them."""
-    periods = games.withColumn("period", report_period(F.col("archive_month")))
-    return accuracy_by_time(periods, by=["period"])
+    """`accuracy_by_time` for each period of `with_report_period`."""
+    return accuracy_by_time(with_report_period(games), by=["period"])
 
 
 def accuracy_by_narrow_band(games: DataFrame) -> DataFrame:
@@ -119,6 +123,7 @@ ACCURACY_BY_TIME = Report(
     schema="period string, elo_band string, time_bin bigint, avg_accuracy double, n_moves bigint",
     order=("elo_band", "time_bin"),
     split_by="period",
+    with_split=with_report_period,
 )
 ACCURACY_BY_TIME_200 = Report(
     name="accuracy_by_time_200",

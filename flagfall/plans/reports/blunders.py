@@ -17,23 +17,35 @@ from flagfall.plans.reports.report import Report
 from flagfall.sources.tables import load_games
 
 
+def with_blunder_cell(games: DataFrame) -> DataFrame:
+    """Add the report's `PlayerElo` and `TimeControlLevel`, and the game's `n_blunders`.
+
+    The level is that of the weaker rated player. The blunders are both sides' together, and a `??`
+    inside a comment counts too.
+    """
+    return with_time_control(games, BLUNDER_SPEEDS).withColumns(
+        {
+            "PlayerElo": game_level(F.col("whiteelo"), F.col("blackelo")),
+            "TimeControlLevel": F.col("speed"),
+            "n_blunders": blunder_count(F.col("moves")),
+        }
+    )
+
+
+def with_date(games: DataFrame) -> DataFrame:
+    """Add `Date`, the year as text."""
+    return with_year(games).withColumn("Date", year_text(F.col("year")))
+
+
 def blunders_by_period(games: DataFrame, period: str) -> DataFrame:
     """Games and `??` marks per value of the column `period`, level and speed. Works on streams.
 
-    A game counts if its movetext mentions `eval`, under the level of its weaker rated player.
-    Its blunders are both sides' together, and a `??` inside a comment counts too.
+    A game counts if its movetext mentions `eval`.
     """
     return (
-        with_time_control(analysed_games(games, EVAL_WORD), BLUNDER_SPEEDS)
-        .groupBy(
-            period,
-            game_level(F.col("whiteelo"), F.col("blackelo")).alias("PlayerElo"),
-            F.col("speed").alias("TimeControlLevel"),
-        )
-        .agg(
-            F.count("*").alias("TotalGames"),
-            F.sum(blunder_count(F.col("moves"))).alias("TotalBlunders"),
-        )
+        with_blunder_cell(analysed_games(games, EVAL_WORD))
+        .groupBy(period, "PlayerElo", "TimeControlLevel")
+        .agg(F.count("*").alias("TotalGames"), F.sum("n_blunders").alias("TotalBlunders"))
         .withColumn("AverageBlunders", F.col("TotalBlunders") / F.col("TotalGames"))
     )
 
@@ -45,8 +57,7 @@ def blunders_by_year(games: DataFrame, timed_only: bool = False) -> DataFrame:
     """
     if timed_only:
         games = without_clockless_games(games)
-    dated = with_year(games).withColumn("Date", year_text(F.col("year")))
-    return blunders_by_period(dated, "Date")
+    return blunders_by_period(with_date(games), "Date")
 
 
 BLUNDERS_BY_YEAR = Report(

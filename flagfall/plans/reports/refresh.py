@@ -1,65 +1,117 @@
-"""Bringing a saved blunder report up to date by recounting only the games that were revised.
+"""Bringing a saved blunder report up to date without reading the archive again.
 
-The report is kept twice: as it stood for the unrevised archive, and as it stands now. A refresh
-always starts from the first, so a repeated revision or a repeated run changes nothing.
+Beside the report lie two narrow tables: what each site contributed to the unrevised report, and
+what each revised site contributes according to its deciding revision so far. The current report is
+the unrevised one, less the first and plus the second for the revised sites. Revisions can therefore
+come in any batches, in any order and any number of times.
 """
 
+import uuid
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.movetext import EVAL_WORD, has_eval
 from flagfall.operators.frames import stack
-from flagfall.operators.key_set import KeySet
-from flagfall.operators.revisions import deciding_revisions, upserted_games
-from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR, blunders_by_year
+from flagfall.operators.games import analysed_games
+from flagfall.operators.revisions import deciding_revisions, is_upsert
+from flagfall.operators.skew import lookup_join
+from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR, with_blunder_cell, with_date
+from flagfall.sources.files import join_path, matching_names, publish
 from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import load_games, load_revisions
 
 UNREVISED = replace(BLUNDERS_BY_YEAR, name="blunders_by_year_unrevised")
 
+_CELL, _COUNTS = BLUNDERS_BY_YEAR.order, ("TotalGames", "TotalBlunders")
+_SITES, _REVISED_SITES = "blunders_by_site", "blunders_by_revised_site"
+_ENTRY = (
+    "site string, Date string, PlayerElo string, TimeControlLevel string, TotalGames int, "
+    "TotalBlunders int"
+)
+
 
 def save_refreshable_report(games: DataFrame, output_dir: str) -> None:
-    """Count the unrevised archive once, and save the blunder report so that it can be refreshed."""
-    BLUNDERS_BY_YEAR.save(UNREVISED.publish(games, output_dir), output_dir)
+    """Count the unrevised archive once, and save the blunder report so that it can be refreshed.
+
+    `output_dir` must not hold such a report yet.
+    """
+    spark, path = games.sparkSession, join_path(output_dir, _SITES)
+    _entries(analysed_games(games, EVAL_WORD), F.lit(True)).write.parquet(path)
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    cells = spark.read.schema(_ENTRY).parquet(path).groupBy(*_CELL).agg(*totals)
+    UNREVISED.save(_with_average(cells), output_dir)
+    BLUNDERS_BY_YEAR.save(UNREVISED.load(spark, output_dir), output_dir)
 
 
-def refresh_blunder_report(games: DataFrame, revisions: DataFrame, output_dir: str) -> DataFrame:
-    """Update the saved report, and return each cell's counts before and after the revisions.
+def refresh_blunder_report(revisions: DataFrame, output_dir: str) -> DataFrame:
+    """Apply further revisions to the saved report.
 
-    `games` is the unrevised archive and `revisions` holds every revision received so far. The
-    revised sites' old rows are subtracted and their new rows added.
+    Returns each cell's counts before any revision and after all that have been applied.
     """
-    deciding = materialize(deciding_revisions(revisions))
-    replaced = KeySet(deciding.select("site"), F.col("site")).members(games)
+    spark = revisions.sparkSession
+    revised = _record(revisions, join_path(output_dir, _REVISED_SITES))
+    sites = spark.read.schema(_ENTRY).parquet(join_path(output_dir, _SITES))
+    sites = sites.withColumn("row", F.col("_metadata.row_index"))
+    replaced = lookup_join(sites, revised.select("site"), ["site"], "row", "left_semi")
 
-    def weighted(report: DataFrame, before: int, after: int) -> DataFrame:
-        return report.withColumns({"before": F.lit(before), "after": F.lit(after)})
+    def weighted(entries: DataFrame, before: int, after: int) -> DataFrame:
+        weights = F.lit(before).alias("before"), F.lit(after).alias("after")
+        return entries.select(*_CELL, *_COUNTS, *weights)
 
+    n_games, n_blunders = map(F.col, _COUNTS)
     parts = [
-        weighted(UNREVISED.load(games.sparkSession, output_dir), before=1, after=1),
-        weighted(blunders_by_year(replaced), before=0, after=-1),
-        weighted(blunders_by_year(upserted_games(deciding)), before=0, after=1),
+        weighted(UNREVISED.load(spark, output_dir), before=1, after=1),
+        weighted(replaced, before=0, after=-1),
+        weighted(revised.where(n_games > 0), before=0, after=1),
     ]
-    n_games, n_blunders = F.col("TotalGames"), F.col("TotalBlunders")
-    changes = materialize(
+    changes = (
         stack(parts)
-        .groupBy(*BLUNDERS_BY_YEAR.order)
+        .groupBy(*_CELL)
         .agg(
             F.sum(F.col("before") * n_games).alias("games_before"),
             F.sum(F.col("before") * n_blunders).alias("blunders_before"),
             F.sum(F.col("after") * n_games).alias("TotalGames"),
             F.sum(F.col("after") * n_blunders).alias("TotalBlunders"),
         )
-        .withColumn("AverageBlunders", F.coalesce(F.try_divide(n_blunders, n_games), F.lit(0.0)))
     )
+    changes = materialize(_with_average(changes))
     current = changes.where(n_games > 0).drop("games_before", "blunders_before")
     BLUNDERS_BY_YEAR.save(current, output_dir)
     return changes
 
 
+def _entries(games: DataFrame, is_counted: Column, *carried: str) -> DataFrame:
+    return with_blunder_cell(with_date(games)).select(
+        "site",
+        *_CELL,
+        is_counted.cast("int").alias("TotalGames"),
+        F.col("n_blunders").alias("TotalBlunders"),
+        *carried,
+    )
+
+
+def _with_average(cells: DataFrame) -> DataFrame:
+    average = F.coalesce(F.try_divide("TotalBlunders", "TotalGames"), F.lit(0.0))
+    return cells.withColumn("AverageBlunders", average)
+
+
+def _record(revisions: DataFrame, folder: str) -> DataFrame:
+    """Store, as a new version, the entry of every revised site's deciding revision so far."""
+    spark, draft = revisions.sparkSession, join_path(folder, f"draft-{uuid.uuid4().hex}")
+    reader = spark.read.schema(f"{_ENTRY}, revised_at timestamp, revision_id bigint")
+    versions = matching_names(spark, join_path(folder, "version-*"))
+    is_counted = is_upsert() & has_eval(F.col("moves"))
+    entries = [_entries(revisions, is_counted, "revised_at", "revision_id")]
+    entries += [reader.parquet(join_path(folder, name)) for name in versions[-1:]]
+    deciding_revisions(stack(entries)).write.parquet(draft)
+    publish(spark, draft, path := join_path(folder, f"version-{len(versions):010d}"))
+    return reader.parquet(path)
+
+
 def run_blunder_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the blunder report, update it for the revisions, and return both sets of counts."""
-    games, output_dir = load_games(spark, data_dir), scratch_folder(spark, "reports")
-    save_refreshable_report(games, output_dir)
-    return refresh_blunder_report(games, load_revisions(spark, data_dir), output_dir)
+    output_dir = scratch_folder(spark, "reports")
+    save_refreshable_report(load_games(spark, data_dir), output_dir)
+    return refresh_blunder_report(load_revisions(spark, data_dir), output_dir)

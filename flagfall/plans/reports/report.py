@@ -1,14 +1,15 @@
 """How a report is computed, and how it lies on disk."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.sources.archive import DEFAULT_LAYOUT
 from flagfall.sources.csv_files import read_report, write_report, write_reports_by
 from flagfall.sources.files import join_path
-from flagfall.sources.scratch import scratch_folder
+from flagfall.sources.scratch import materialize, scratch_folder
 from flagfall.sources.tables import open_games, table_path
 
 
@@ -16,7 +17,8 @@ from flagfall.sources.tables import open_games, table_path
 class Report:
     """A report that is saved as CSV in `<output folder>/<name>`, sorted by `order`.
 
-    With `split_by`, each value of that column gets a file of its own, named after the value.
+    With `split_by`, each value of that column gets a file of its own, named after the value, and
+    `with_split` adds the column to games.
     """
 
     name: str
@@ -24,8 +26,13 @@ class Report:
     schema: str
     order: tuple[str, ...]
     split_by: str | None = None
+    with_split: Callable[[DataFrame], DataFrame] | None = None
     single_file: bool = True
 
+    def unsplit(self, build: Callable[[DataFrame], DataFrame]) -> Self:
+        """The report as one file without its first column, `split_by`, as `build` computes it."""
+        return replace(self, build=build, schema=self.schema.split(", ", 1)[1], split_by=None)
+
     def path(self, output_dir: str) -> str:
         """The report's folder."""
         return join_path(output_dir, self.name)
@@ -45,20 +52,30 @@ class Report:
         return read_report(spark, self.path(output_dir), self.schema)
 
     def publish(self, games: DataFrame, output_dir: str) -> DataFrame:
-        """Compute and save the report, and return it as saved, so the games are read only once."""
-        self.save(self.build(games), output_dir)
-        return self.load(games.sparkSession, output_dir)
+        """Compute and save the report, and return it as saved, so the games are parsed only once.
+
+        Every `split_by` value that has games is overwritten, with just a header if it has no rows.
+        """
+        spark, rows = games.sparkSession, self.build(games)
+        if self.split_by:
+            rows = materialize(rows)
+            values = self.with_split(games).select(self.split_by).distinct()
+            for (value,) in values.join(rows, self.split_by, "left_anti").collect():
+                folder = join_path(self.path(output_dir), f"{self.split_by}={value}")
+                write_report(rows.drop(self.split_by).limit(0), folder)
+        self.save(rows, output_dir)
+        return self.load(spark, output_dir)
 
     def produce(
         self,
         spark: SparkSession,
         source: str,
-        years: Iterable[int] | None,
+        periods: Iterable[int | str] | None,
         output_dir: str,
         layout: str = DEFAULT_LAYOUT,
     ) -> DataFrame:
-        """Publish the report over some years of an archive, or all, reading each month once."""
-        return self.publish(open_games(spark, source, years, layout), output_dir)
+        """Publish the report over `periods` as `open_games` takes them, each month read once."""
+        return self.publish(open_games(spark, source, periods, layout), output_dir)
 
     def run(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Produce the report for all of a data folder's games in a scratch folder."""

@@ -13,6 +13,7 @@ from flagfall.functions.periods import ALL_TIME, quarter_label, report_period, y
 from flagfall.functions.ratings import LEVEL_NAMES_LOWER, LEVEL_RANGES, rating_level
 from flagfall.operators.games import with_year
 from flagfall.plans.reports.accuracy import STAGE_CELL, reported_plies
+from flagfall.sources.archive import months_in
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.summaries import MonthlySummaries
 from flagfall.sources.tables import load_games
@@ -58,9 +59,10 @@ def stage_report_from(sums: DataFrame) -> DataFrame:
 
 
 def save_accuracy_summaries(games: DataFrame, root: str, months: Iterable[str] = ()) -> None:
-    """Redo the summaries of `months`, by default of all that have reported plies in `games`."""
+    """Redo the summaries of `months`, by default of all that occur in `games`."""
     summaries = accuracy_sums(reported_plies(games), "archive_month")
-    MonthlySummaries(games.sparkSession, root, ACCURACY_SUMS).replace(summaries, months)
+    stored = MonthlySummaries(games.sparkSession, root, ACCURACY_SUMS)
+    stored.replace(summaries, list(months) or months_in(games))
 
 
 def accuracy_rollup(spark: SparkSession, root: str) -> DataFrame:

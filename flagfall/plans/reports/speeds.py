@@ -19,20 +19,22 @@ from flagfall.plans.reports.report import Report
 from flagfall.sources.tables import load_games
 
 
-def time_control_share(games: DataFrame) -> DataFrame:
+def time_control_share(games: DataFrame, yearly: bool = True) -> DataFrame:
     """The percentage of each rating level's appearances that falls on each speed, per year.
 
-    Every game counts, once for each side. A side without a rating counts as Expert.
+    Every game counts, once for each side. A side without a rating counts as Expert. Unless
+    `yearly`, all games are taken together.
     """
+    period = ["year"] if yearly else []
     return (
         player_appearances(with_time_control(with_year(games)))
         .groupBy(
-            "year",
+            *period,
             rating_level(F.col("rating")).alias("RatingLevel"),
             F.col("speed").alias("TimeCategory"),
         )
         .count()
-        .withColumn("total_count", group_total("count", "year", "RatingLevel"))
+        .withColumn("total_count", group_total("count", *period, "RatingLevel"))
         .withColumn("percentage", F.col("count") / F.col("total_count") * 100.0)
     )
 
@@ -44,6 +46,7 @@ TIME_CONTROL_SHARE = Report(
     "percentage double",
     order=("RatingLevel", "TimeCategory"),
     split_by="year",
+    with_split=with_year,
 )
 
 

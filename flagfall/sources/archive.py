@@ -15,6 +15,7 @@ from flagfall.sources.files import join_path, matching_names
 from flagfall.sources.schemas import GAMES, require_columns
 
 DEFAULT_LAYOUT = "archive_month={month}"
+FILES_PER_TASK_OR_MONTH = 2
 
 _RATINGS = ("whiteelo", "blackelo")
 _CONVERTIBLE = {"utcdate": DateType, **dict.fromkeys(_RATINGS, (NumericType, StringType))}
@@ -56,6 +57,10 @@ class MonthlyArchive:
         names = matching_names(self._spark, self.path(wildcard))
         return [found[1] for name in names if (found := re.fullmatch(self._name_pattern, name))]
 
+    def is_empty(self) -> bool:
+        """Whether the archive has been written, but without any game."""
+        return matching_names(self._spark, join_path(self._root, "*")) == ["_SUCCESS"]
+
     def read_month(self, year: int, month: int) -> DataFrame:
         """One month, which must exist."""
         return self.read_months([f"{year:04d}-{month:02d}"])
@@ -134,14 +139,30 @@ def read_games(
     return _as_games(rows)
 
 
+def months_in(rows: DataFrame) -> list[str]:
+    """The values of `archive_month`, in ascending order."""
+    return sorted(rows.agg(F.collect_set("archive_month")).first()[0])
+
+
 def regroup_by_month(rows: DataFrame) -> DataFrame:
     """Shuffle rows so that writing them by month gives few files. Large months are split."""
     return rows.hint("rebalance", "archive_month")
 
 
+def grouped_by_month(rows: DataFrame) -> DataFrame:
+    """Stored rows, regrouped only if a scan of their months shows that tasks hold many of them."""
+    task = F.spark_partition_id().alias("task")
+    pieces = rows.select(task, "archive_month").groupBy("task").agg(F.collect_set("archive_month"))
+    months = F.explode(pieces.columns[1]).alias("month")
+    counts = F.count("*"), F.max("task") + 1, F.size(F.collect_set("month"))
+    n_files, n_tasks, n_months = pieces.select("task", months).agg(*counts).first()
+    is_scattered = n_files > FILES_PER_TASK_OR_MONTH * ((n_tasks or 0) + n_months)
+    return regroup_by_month(rows) if is_scattered else rows
+
+
 def write_by_month(rows: DataFrame, root: str) -> None:
     """Create the folder `root` with one dataset per `archive_month`, in the default layout.
 
-    Rows that were read month by month need no shuffle; pass others through `regroup_by_month`.
+    Every task writes a file for each of its months, so rows should come grouped by month.
     """
     rows.write.partitionBy("archive_month").parquet(root)

@@ -6,6 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flagfall.sources.files import join_path, matching_names
+
+SEVERAL_FILES = 4
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -63,9 +67,13 @@ def write_moves(
 ) -> None:
     """Overwrite `path` with a move table.
 
-    It gets one file per task and needs no shuffle, unless `partitions` asks for a file count.
+    It gets one file per task and needs no shuffle, unless `partitions` asks for a file count. A
+    table so small that one or two tasks wrote it is written again, dealt over `SEVERAL_FILES`.
     """
-    if partitions:
-        moves = moves.repartition(partitions)
     options = _DIALECT if file_format == "csv" else {}
-    moves.write.format(file_format).options(**options).save(path, mode="overwrite")
+    writer = moves.write
+    if partitions:
+        writer = moves.repartition(partitions).write.option("maxRecordsPerFile", 0)
+    writer.format(file_format).options(**options).save(path, mode="overwrite")
+    if not partitions and len(matching_names(moves.sparkSession, join_path(path, "part-*"))) <= 2:
+        write_moves(moves, path, file_format, SEVERAL_FILES)

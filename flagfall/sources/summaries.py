@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.sources.files import join_path
+from flagfall.sources.archive import MonthlyArchive
 from flagfall.sources.scratch import materialize
 
 _WRITERS = 8
@@ -17,17 +17,15 @@ class MonthlySummaries:
     def __init__(self, spark: SparkSession, root: str, schema: str):
         self._spark, self._root, self._schema = spark, root, schema
 
-    def replace(self, summaries: DataFrame, months: Iterable[str] = ()) -> None:
-        """Replace the named months, or else those that occur in `summaries`, and no others.
-
-        A named month without rows is left with an empty summary.
-        """
-        if months := set(months):
-            summaries = materialize(summaries.where(F.col("archive_month").isin(*months)))
-            filled = summaries.agg(F.collect_set("archive_month")).first()[0]
-            nothing = summaries.drop("archive_month").limit(0)
-            for month in months.difference(filled):
-                nothing.write.parquet(join_path(self._root, f"archive_month={month}"), "overwrite")
+    def replace(self, summaries: DataFrame, months: Iterable[str]) -> None:
+        """Replace the named months and no others. One without rows loses its old summary."""
+        months = set(months)
+        summaries = materialize(summaries.where(F.col("archive_month").isin(*months)))
+        filled = summaries.agg(F.collect_set("archive_month")).first()[0]
+        nothing = summaries.drop("archive_month").limit(0)
+        stored = MonthlyArchive(self._spark, self._root)
+        for month in months.intersection(stored.months()).difference(filled):
+            nothing.write.parquet(stored.path(month), "overwrite")
         (
             summaries.repartition(_WRITERS, "archive_month")
             .write.partitionBy("archive_month")

@@ -4,12 +4,14 @@ A data folder holds one `<table>.parquet` dataset for each table.
 """
 
 from collections.abc import Iterable, Sequence
+from fnmatch import fnmatchcase
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.periods import month_patterns
 from flagfall.sources.archive import DEFAULT_LAYOUT, REPORT_COLUMNS, MonthlyArchive, read_games
 from flagfall.sources.files import join_path, matching_names
 from flagfall.sources.schemas import GAMES, TABLES, require_columns
@@ -19,26 +21,32 @@ from flagfall.sources.versioned import VersionedArchive
 def open_games(
     spark: SparkSession,
     source: str,
-    years: Iterable[int] | None = None,
+    periods: Iterable[int | str] | None = None,
     layout: str = DEFAULT_LAYOUT,
     required: Sequence[str] = REPORT_COLUMNS,
 ) -> DataFrame:
-    """The games of some years, or of all. Absent columns are null unless they are `required`.
+    """The games of some years, quarters, months or patterns of months, or all of them.
 
-    `source` is a monthly archive, a versioned one, or a single table with an `archive_month`.
+    `source` is a monthly archive, a versioned one, or a single table with an `archive_month`. Of
+    an archive only the selected months are opened. Absent columns are null unless `required`.
     """
+    selections = ["*"] if periods is None else periods
+    patterns = [pattern for selection in selections for pattern in month_patterns(selection)]
+
+    def selected(months: Iterable[str]) -> list[str]:
+        return [month for month in months if any(fnmatchcase(month, p) for p in patterns)]
+
     monthly = MonthlyArchive(spark, source, layout, required)
-    if monthly.months():
-        return monthly.read_matching() if years is None else monthly.read_years(years)
+    if (months := monthly.months()) or monthly.is_empty():
+        return monthly.read_months(selected(months))
     versioned = VersionedArchive(spark, source)
-    if versioned.manifest().version:
-        games = versioned.read().select(*GAMES.names)
-    else:
-        games = read_games(spark, source, [*required, "archive_month"])
-    if years is None:
+    if (manifest := versioned.manifest()).version:
+        return versioned.read(selected(manifest.months())).select(*GAMES.names)
+    games = read_games(spark, source, [*required, "archive_month"])
+    if periods is None:
         return games
-    in_year = (F.col("archive_month").startswith(f"{year:04d}-") for year in years)
-    return games.where(reduce(or_, in_year, F.lit(False)))
+    matches = (F.col("archive_month").like(pattern.replace("*", "%")) for pattern in patterns)
+    return games.where(reduce(or_, matches, F.lit(False)))
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -1,27 +1,45 @@
-"""A monthly archive in which any set of months can be replaced all at once."""
+"""A monthly archive in which any set of files can be replaced all at once."""
 
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from flagfall.sources.archive import MonthlyArchive, write_by_month
-from flagfall.sources.files import join_path, matching_names, read_marker, write_marker
-from flagfall.sources.schemas import REVISED_GAMES
+from flagfall.sources.archive import write_by_month
+from flagfall.sources.files import file_sizes, join_path, matching_names, read_marker, write_marker
+from flagfall.sources.schemas import GAME_REVISIONS, REVISED_GAMES
+
+STORED_GAMES = StructType([*REVISED_GAMES.fields, GAME_REVISIONS["revised_at"]])
+# What stands in for the month of a row that only records a site's deletion.
+DELETED = "deleted"
+
+
+def file_name(path: str) -> str:
+    """What a manifest calls the file at `path`: its write, its month and its own name."""
+    return "/".join(path.split("/")[-3:])
+
+
+def month_of(name: str) -> str:
+    """The month in a `file_name`."""
+    return name.split("/")[1].removeprefix("archive_month=")
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One state of the archive: the write that holds each month, and the revision batches in it."""
+    """One state of the archive: its files, with their sizes in bytes."""
 
     version: int = 0
-    months: dict[str, str] = field(default_factory=dict)
-    revisions: list[str] = field(default_factory=list)
+    files: dict[str, int] = field(default_factory=dict)
+
+    def months(self) -> list[str]:
+        """The months that have games, in ascending order."""
+        return sorted(set(map(month_of, self.files)) - {DELETED})
 
 
 class VersionedArchive:
-    """Months are written to a new folder, and only then named in a small manifest.
+    """Files are written to a new folder, and only then named in a manifest.
 
     Nothing is changed in place, so readers never see half a change, and a writer that was stopped
     leaves the archive as it was. One writer may run at a time.
@@ -36,36 +54,36 @@ class VersionedArchive:
         names = matching_names(self.spark, join_path(self._manifests, "*.json"))
         return Manifest(**read_marker(self.spark, self._manifests, names[-1]) if names else {})
 
-    def month_folders(self) -> dict[str, str]:
-        """The folder that now holds each month."""
-        months = self.manifest().months
-        return {month: self._write(name).path(month) for month, name in months.items()}
-
-    def unused_folders(self) -> list[str]:
-        """Month folders that were replaced or never committed. They are never deleted here.
+    def unused_files(self) -> list[str]:
+        """Files that were replaced or never committed. They are never deleted here.
 
         They may be removed once no writer is running and no reader of an older state is left.
         """
-        writes = map(self._write, matching_names(self.spark, join_path(self._games, "write=*")))
-        stored = {write.path(month) for write in writes for month in write.months()}
-        return sorted(stored.difference(self.month_folders().values()))
+        unused = self._written("write=*").keys() - self.manifest().files.keys()
+        return [join_path(self._games, name) for name in sorted(unused)]
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The games of some months or of all, with the `revision_id` that last changed them."""
-        folders = self.month_folders()
-        wanted = sorted(folders if months is None else folders.keys() & set(months))
-        reader = self.spark.read.schema(REVISED_GAMES).option("basePath", self._games)
-        return reader.parquet(*(folders[month] for month in wanted)).select(*REVISED_GAMES.names)
-
-    def write_months(self, games: DataFrame) -> dict[str, str]:
-        """Write games where no reader sees them yet, and return their entries for a manifest."""
-        name = f"write=w{uuid.uuid4().hex}"
-        write_by_month(games, join_path(self._games, name))
-        return dict.fromkeys(self._write(name).months(), name)
+        manifest = self.manifest()
+        wanted = set(manifest.months() if months is None else months)
+        names = [name for name in manifest.files if month_of(name) in wanted]
+        return self.read_files(names).select(*REVISED_GAMES.names)
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        """The `STORED_GAMES` in some of the archive's files."""
+        reader = self.spark.read.schema(STORED_GAMES).option("basePath", self._games)
+        return reader.parquet(*(join_path(self._games, name) for name in sorted(names)))
+
+    def write_files(self, games: DataFrame) -> dict[str, int]:
+        """Write `STORED_GAMES` where no reader sees them yet; return the entries for a manifest."""
+        write = f"write=w{uuid.uuid4().hex}"
+        write_by_month(games.select(*STORED_GAMES.names), join_path(self._games, write))
+        return self._written(write)
 
     def commit(self, manifest: Manifest) -> None:
         """Make a state the current one. Fails if its version has been taken meanwhile."""
         write_marker(self.spark, self._manifests, f"{manifest.version:010d}.json", asdict(manifest))
 
-    def _write(self, name: str) -> MonthlyArchive:
-        return MonthlyArchive(self.spark, join_path(self._games, name))
+    def _written(self, writes: str) -> dict[str, int]:
+        sizes = file_sizes(self.spark, join_path(self._games, writes, "archive_month=*", "part-*"))
+        return {file_name(path): size for path, size in sizes.items()}

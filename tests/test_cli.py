@@ -13,7 +13,7 @@ from flagfall.sources.screened import ACCEPTED
 from flagfall.sources.tables import load_games, open_games, table_path
 from flagfall.streaming.reports import BlunderReportStream
 from tests.support.compare import assert_same_rows, select
-from tests.support.rows import frame, read_rows
+from tests.support.rows import frame, game, read_rows
 
 
 def run(*words, source, target):
@@ -58,6 +58,33 @@ def test_store_and_merge(spark, awkward_dir, tmp_path):
     assert_same_rows(open_games(spark, str(tmp_path), [2021]), of_2021)
 
 
+def test_a_report_for_one_month(spark, small_dir, tmp_path):
+    source = table_path(small_dir, "games")
+    run("report", "time_control_share", "--select", "2023-01", source=source, target=tmp_path)
+    report = spark.read.csv(str(tmp_path / "2023-01" / "time_control_share"), header=True)
+    n_games = load_games(spark, small_dir).where("archive_month = '2023-01'").count()
+    assert sum(int(row["count"]) for row in report.collect()) == 2 * n_games > 0
+
+
+def test_a_staged_export_replaces_one_with_more_files(spark, small_dir, tmp_path):
+    source = table_path(small_dir, "games")
+    for files in ("5", "3"):
+        run("export-moves", "--stages", "--files", files, source=source, target=tmp_path)
+    assert len(list(tmp_path.glob("moves.parquet/part-*"))) == 3
+    headers = [path.read_text().split("\n")[0] for path in tmp_path.glob("moves.csv/part-*")]
+    assert len(headers) == 3 and all(header.endswith(",game_stage,year") for header in headers)
+
+
+def test_loading_a_pgn_file_into_an_archive(spark, tmp_path):
+    # A made-up export that holds one game twice.
+    (tmp_path / "new.pgn").write_text(2 * '[Event "e"]\n[Site "new"]\n\n1. e4 1-0\n\n')
+    archive, reports = tmp_path / "archive", str(tmp_path / "reports")
+    write_by_month(frame(spark, [game()]), str(archive))
+    options = "--month", "2023-02", "--reports", reports, "--recount"
+    run("load", *options, source=tmp_path / "new.pgn", target=archive)
+    assert_same_rows(TIME_CONTROL_SHARE.load(spark, reports).groupBy().sum("count"), [(4,)])
+
+
 def test_backfill_shows_its_manifest(spark, small_dir, tmp_path, capsys):
     run("backfill", "--years", "2022", source=table_path(small_dir, "games"), target=tmp_path)
     assert capsys.readouterr().out.count("|2022|") == 4

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.operators.frames import BROADCAST_SETTING, filter_parsed, fits_broadcast
-from flagfall.operators.key_set import KeySet
+from flagfall.operators.frames import BROADCAST_SETTING, filter_parsed, fits_broadcast, stack
+from flagfall.operators.marked_rows import MarkedRows, with_places
 from flagfall.operators.plies import annotate_plies, explode_plies, ply_facts, with_accuracy
 from flagfall.operators.ply_table import with_game_stage, with_previous_plies
+from flagfall.operators.skew import lookup_join
 from flagfall.plans.openings.lines import opening_tree
 from flagfall.session import overridden
 from flagfall.sources.tables import load_games
@@ -42,15 +43,25 @@ def test_broadcast_check_weighs_text(spark):
         fits_broadcast(rows.select(F.array("text")))
 
 
-@pytest.mark.parametrize(("max_bytes", "most_false_alarms"), [(10**6, 0), (640, 150), (0, 900)])
-def test_key_set_of_any_size_divides_rows_exactly(spark, max_bytes, most_false_alarms):
-    rows = spark.range(-1, 1000).select(F.nullif("id", F.lit(-1)).alias("n"))
+@pytest.mark.parametrize(("max_bytes", "n_parts"), [(10**6, 1), (400, 2), (0, 3)])
+def test_any_number_of_marked_rows_is_singled_out_exactly(spark, max_bytes, n_parts):
+    rows, wanted = with_places(spark.range(1000, numPartitions=4)), "id % 7 = 0 AND id < 750"
     with overridden(spark, {BROADCAST_SETTING: max_bytes}):
-        tens = KeySet(spark.range(0, 1000, 10), F.col("n"))
-    assert_same_rows(tens.members(rows), rows.where("n % 10 = 0"))
-    others = tens.ruled_out(rows).union(tens.false_alarms(rows))
-    assert_same_rows(others, rows.where("n IS NULL OR n % 10 > 0"))
-    assert tens.false_alarms(rows).count() <= most_false_alarms
+        marked = MarkedRows(rows.where(wanted))
+    parts = list(marked.flag(rows))
+    assert len(marked.files) == 3 and len(parts) == n_parts
+    assert_same_rows(stack(parts).select("id", "is_marked"), rows.selectExpr("id", wanted))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark, how):
+    key = "if(id % 3 = 0, 7, nullif(id, 1)) AS key"
+    rows, table = spark.range(3000).selectExpr("id", key), spark.range(900).toDF("key")
+    with overridden(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": False}):
+        joined = lookup_join(rows, table, ["key"], "id", how)
+        assert_same_rows(joined, rows.join(table, "key", how))
+        tasks = joined.select("key", F.spark_partition_id()).distinct().where("key = 7").count()
+    assert tasks > 1
 
 
 def test_opening_tree_does_not_depend_on_its_passes(spark, awkward_dir):
@@ -79,6 +90,8 @@ def shuffled(spark, request, awkward_dir):
         "opening_tree",
         "player_strength_fit",
         "player_win_rank",
+        "position_eval_transfer",
+        "position_frequency",
         "rating_pools",
     ],
 )

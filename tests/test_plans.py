@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.jobs import all_jobs
-from flagfall.operators.key_set import KeySet
+from flagfall.operators.marked_rows import MarkedRows, with_places
+from flagfall.operators.pairs import PairTable
+from flagfall.plans.openings.positions import position_visits
 from flagfall.plans.reports.accuracy import accuracy_by_stage, accuracy_by_time
 from flagfall.plans.reports.blunders import blunders_by_year
 from flagfall.plans.reports.speeds import time_control_share
-from flagfall.session import overridden
+from flagfall.session import overridden, private_session
 from flagfall.sources.tables import load_games, open_games, table_path
 from tests.support.running import NO_BROADCASTS
 
@@ -36,6 +38,7 @@ AGGREGATED = [
     "blunder_rate_cube",
     "blunder_replies",
     "blunders_by_clock_left",
+    "first_blunder_survival",
     "halved_clock_outcomes",
     "increment_effect",
     "mark_eval_agreement",
@@ -50,6 +53,7 @@ AGGREGATED = [
     "time_lead_value",
     "time_trouble_outcomes",
     "win_percent_calibration",
+    "within_player_speed_effect",
 ]
 
 
@@ -116,21 +120,46 @@ def test_top_traps_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("name", ["move_legality_audit", "stage_vs_material", "position_frequency"])
+@pytest.mark.parametrize(
+    "name", ["move_legality_audit", "stage_vs_material", "position_eval_transfer"]
+)
 def test_games_are_replayed_once(spark, small_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, small_dir))
     assert plan.count("ArrowEvalPython") == plan.count("regexp_extract_all") == 1
 
 
+def test_positions_are_replayed_once_and_pruned_before_their_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(position_visits(load_games(spark, small_dir)))
+    assert plan.count("ArrowEvalPython") == plan.count("regexp_extract_all") == 1
+    plan = plan_of(JOBS["position_frequency"](spark, small_dir))
+    assert "Python" not in plan and plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 def test_running_counts_read_their_input_once(spark, small_dir, plan_of):
     stages = JOBS["ply_table_stages"](spark, small_dir)
     with overridden(spark, {"spark.sql.adaptive.enabled": False}):
         assert plan_of(stages).count("FileScan") == 1
 
 
-def test_rows_outside_a_large_key_set_are_not_shuffled(spark, small_dir, plan_of):
-    games = load_games(spark, small_dir)
+def test_movetext_is_not_shuffled_however_many_rows_are_marked(spark, small_dir, plan_of):
+    games = with_places(load_games(spark, small_dir))
     with overridden(spark, NO_BROADCASTS):
-        plan = plan_of(KeySet(games.select("site"), F.col("site")).ruled_out(games))
-    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
-    assert_aggregated_before_any_shuffle(plan)
+        for part in MarkedRows(games.where("whiteelo > 1500")).flag(games):
+            plan = plan_of(part)
+            assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_a_pass_without_broadcasts_moves_values_and_leaves_the_pairs_in_place(spark, plan_of):
+    with overridden(spark, NO_BROADCASTS):
+        passes = private_session(spark)
+    players = passes.range(600).selectExpr("string(id) AS player", "double(id) AS value")
+    pairs = passes.range(1, 600).selectExpr("string(id % 3) AS first", "string(id) AS second")
+    joined = PairTable(pairs, players).with_values(players)
+
+    below_pairs = plan_of(joined).split("Scan ExistingRDD[first")[0]
+    assert below_pairs.count("ShuffledHashJoin") == 2 and "Exchange" not in below_pairs
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.second_value, row.first_value) for row in rows) == [
+        (n, n % 3) for n in range(1, 600)
+    ]
+    assert len({row.task for row in rows if row.first == "0"}) == 3

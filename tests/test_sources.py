@@ -9,9 +9,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from flagfall.plans.moves.from_games import export_move_facts
+from flagfall.functions.periods import month_patterns
+from flagfall.plans.moves.export import export_move_facts
 from flagfall.plans.reports import accuracy, blunders, speeds
-from flagfall.sources.archive import MissingMonthError, MonthlyArchive, read_games, write_by_month
+from flagfall.plans.reports.selections import SELECTION_REPORTS, report_selection
+from flagfall.sources.archive import (
+    MissingMonthError,
+    MonthlyArchive,
+    grouped_by_month,
+    read_games,
+    write_by_month,
+)
 from flagfall.sources.csv_files import read_report, write_moves
 from flagfall.sources.files import read_marker, write_marker
 from flagfall.sources.schemas import GAMES, SchemaError
@@ -131,6 +139,44 @@ def test_redoing_one_year_leaves_the_other_years_reports(spark, tmp_path):
     assert_same_rows(again.select("year", "count"), [(2022, 2), (2023, 6)])
 
 
+def test_a_period_that_has_games_but_no_rows_is_overwritten_with_a_header(spark, tmp_path):
+    report, folder = accuracy.ACCURACY_BY_TIME, str(tmp_path)
+    report.publish(frame(spark, [game(archive_month="2020-01"), game()]), folder)
+    again = report.publish(frame(spark, [game(moves="1. e4 1-0")]), folder)
+    assert_same_rows(again.select("period"), [("2020",)])
+    [emptied] = (tmp_path / report.name / "period=2023q1").glob("part-*")
+    assert emptied.read_text() == "elo_band,time_bin,avg_accuracy,n_moves\n"
+
+
+def test_selections_name_months():
+    assert month_patterns(2017) == month_patterns("2017") == ["2017-*"]
+    assert month_patterns("2023q4") == ["2023-10", "2023-11", "2023-12"]
+    assert [month_patterns(text) for text in ("2023-01", "*-01")] == [["2023-01"], ["*-01"]]
+    for text in ("2023-13", "2023q5", "../*", ""):
+        with pytest.raises(ValueError):
+            month_patterns(text)
+
+
+@pytest.mark.parametrize("name", SELECTION_REPORTS)
+def test_a_selection_opens_only_its_own_months(spark, archive, tmp_path, name):
+    # Made up to be unreadable, so that opening it would be an error.
+    Path(archive.path("2021-04")).write_text("no Parquet")
+    report, output = SELECTION_REPORTS[name], tmp_path / "reports"
+    for selection, months in [("2021q1", ["2021-01"]), ("2030*", [])]:
+        rows = report_selection(spark, str(tmp_path), name, selection, str(output), LAYOUT)
+        assert_same_rows(rows, report.build(archive.read_months(months)))
+        [file] = (output / selection.replace("*", "x") / name).glob("part-*")
+        assert file.read_text().splitlines()[0] == ",".join(rows.columns)
+
+
+def test_only_rows_with_scattered_months_are_regrouped(spark):
+    def rows(month: str):
+        return spark.range(800, numPartitions=8).selectExpr(f"string({month}) AS archive_month")
+
+    in_order, scattered = rows("id div 80"), rows("id % 10")
+    assert grouped_by_month(in_order) is in_order and grouped_by_month(scattered) is not scattered
+
+
 def test_both_move_exports_read_back_as_the_move_table(spark, awkward_dir, tmp_path):
     for _ in range(2):
         moves = export_move_facts(load_games(spark, awkward_dir), str(tmp_path))
@@ -143,6 +189,8 @@ def test_both_move_exports_read_back_as_the_move_table(spark, awkward_dir, tmp_p
 def test_move_export_with_a_given_file_count(spark, tmp_path):
     write_moves(spark.range(100), str(tmp_path / "moves"), "csv", partitions=3)
     assert len(csv_files(tmp_path)) == 3
+    write_moves(spark.range(100, numPartitions=1), str(tmp_path / "moves"), "csv")
+    assert [len(rows) for rows in csv_files(tmp_path).values()] == [25] * 4
 
 
 def test_a_marker_is_never_overwritten(spark, tmp_path):

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from flagfall.cli import REPORTS
 from flagfall.plans.archive.dedup import deduplicate_archive
 from flagfall.plans.archive.ingest import ingest_pgn
+from flagfall.plans.archive.loading import REPEAT, UNIDENTIFIED, DumpLoader
 from flagfall.plans.archive.upsert import RevisableArchive
 from flagfall.plans.archive.validation import validate_archive
+from flagfall.plans.estimates.sketches import approx_active_players, save_activity_sketches
 from flagfall.plans.reports import backfill
 from flagfall.plans.reports.blunders import BLUNDERS_BY_YEAR, blunders_by_year
 from flagfall.plans.reports.refresh import refresh_blunder_report, save_refreshable_report
 from flagfall.plans.reports.rollup import accuracy_rollup, save_accuracy_summaries
 from flagfall.session import overridden
 from flagfall.sources.archive import write_by_month
-from flagfall.sources.schemas import GAME_REVISIONS, GAMES, REVISED_GAMES, SchemaError
+from flagfall.sources.schemas import GAME_REVISIONS, GAMES, PGN_DUMPS, REVISED_GAMES, SchemaError
 from flagfall.sources.screened import ACCEPTED, QUARANTINED
 from flagfall.sources.tables import (
     load_games,
@@ -25,6 +27,7 @@ from flagfall.sources.tables import (
     open_games,
     table_path,
 )
+from flagfall.sources.versioned import file_name, month_of
 from tests.support.compare import assert_same_rows, select
 from tests.support.rows import frame, game, revision
 from tests.support.running import NO_BROADCASTS
@@ -107,14 +110,32 @@ def stored(spark, tmp_path):
 
 
 def test_merge_rewrites_only_changed_months(spark, stored):
-    before = stored.month_folders()
+    january, *others = sorted(stored.manifest().files, key=month_of)
     changes = [revision(1, "b", 0, delete=True), revision(2, "c", 0, archive_month="2023-04")]
     stored.merge(frame(spark, changes, GAME_REVISIONS))
-    after = stored.month_folders()
-    assert after.keys() == {"2023-01", "2023-04"} and after["2023-01"] == before["2023-01"]
+    after = stored.manifest()
+    assert after.months() == ["2023-01", "2023-04"]
+    assert [name for name in after.files if month_of(name) == "2023-01"] == [january]
+
     stored.merge(frame(spark, changes, GAME_REVISIONS))
-    assert stored.month_folders() == after
-    assert stored.unused_folders() == [before["2023-02"], before["2023-03"]]
+    assert stored.manifest() == after
+    assert list(map(file_name, stored.unused_files())) == others
+
+
+def test_a_small_merge_rewrites_one_file_of_a_month(spark, tmp_path):
+    games = frame(spark, [game(f"g{n}") for n in range(40)]).repartition(4)
+    archive = RevisableArchive.create(games, str(tmp_path))
+    before = archive.manifest().files.keys()
+    archive.merge(frame(spark, [revision(1, "g7", 0, whiteelo=7)], GAME_REVISIONS))
+    assert len(before) == 4 and len(before - archive.manifest().files.keys()) == 1
+    assert_same_rows(archive.read().groupBy("whiteelo").count(), [(7, 1), (1500, 39)])
+
+
+def test_small_files_do_not_pile_up(spark, stored, monkeypatch):
+    monkeypatch.setattr("flagfall.plans.archive.upsert.SMALL_FILES_PER_MONTH", 1)
+    stored.merge(frame(spark, [revision(1, "new", 0)], GAME_REVISIONS))
+    assert sorted(map(month_of, stored.manifest().files)) == ["2023-01", "2023-02", "2023-03"]
+    assert_same_rows(stored.read(["2023-01"]).select("site"), [("a",), ("new",)])
 
 
 def test_merging_into_a_mistyped_folder_is_an_error(spark, tmp_path):
@@ -145,12 +166,14 @@ def test_merge_of_more_sites_than_a_broadcast_holds(spark, awkward_dir, tmp_path
     assert_same_rows(archive.read(), select("SELECT * FROM revised_game", awkward_dir))
 
 
-def test_refresh_equals_a_recount_and_can_be_repeated(spark, awkward_dir, tmp_path):
+def test_refresh_in_any_batches_equals_a_recount_and_can_be_repeated(spark, awkward_dir, tmp_path):
     games, revisions = load_games(spark, awkward_dir), load_revisions(spark, awkward_dir)
     save_refreshable_report(games, str(tmp_path))
-    once = refresh_blunder_report(games, revisions, str(tmp_path)).collect()
-    only_revised = games.join(revisions, "site", "left_semi")
-    assert_same_rows(refresh_blunder_report(only_revised, revisions, str(tmp_path)), once)
+    even, odd = (revisions.where(F.col("revision_id") % 2 == rest) for rest in (0, 1))
+    refresh_blunder_report(even, str(tmp_path))
+    once = refresh_blunder_report(odd, str(tmp_path)).collect()
+    assert_same_rows(refresh_blunder_report(even, str(tmp_path)), once)
+
     revised = spark.createDataFrame(select("FROM revised_game", awkward_dir), REVISED_GAMES)
     assert_same_rows(BLUNDERS_BY_YEAR.load(spark, str(tmp_path)), blunders_by_year(revised))
 
@@ -168,6 +191,55 @@ def test_redoing_a_month_replaces_only_its_summary(spark, tmp_path):
     )
 
 
+def test_a_month_whose_games_no_longer_count_loses_its_summaries(spark, tmp_path):
+    sums, sketches = str(tmp_path / "sums"), str(tmp_path / "sketches")
+    for row in game(), game(white="?", black="?", moves=None):
+        save_accuracy_summaries(frame(spark, [row]), sums)
+        save_activity_sketches(frame(spark, [row]), sketches)
+    assert accuracy_rollup(spark, sums).isEmpty()
+    assert approx_active_players(spark, sketches).isEmpty()
+
+
+def dump(dump_id: int, month: str, *sites: str) -> dict:
+    """A made-up export with one short game for each site."""
+    tags = '[Event "e"]\n[Site "{}"]\n[White "{}"]\n[WhiteElo "1500"]\n\n'
+    text = "".join(f"{tags.format(site, dump_id)}{game()['moves']}\n" for site in sites)
+    return {"dump_id": dump_id, "archive_month": month, "pgn": text}
+
+
+def test_a_load_adds_each_new_game_once_despite_a_stop(spark, tmp_path, monkeypatch):
+    archive, reports = tmp_path / "archive", tmp_path / "reports"
+    write_by_month(frame(spark, [game("old", archive_month="2020-05"), game("kept")]), str(archive))
+    loader = DumpLoader(spark, str(archive), str(reports))
+    loader.save_reports()
+    untouched = files_in(archive) | {path for path in files_in(reports) if "=2020" in str(path)}
+    rows = [dump(2, "2020-05", "new", "?"), dump(1, "2023-01", "new", "old", "new")]
+    rows += [dump(3, "2024-02", "later"), {"dump_id": 4, "archive_month": "2019-01", "pgn": "log"}]
+    dumps = frame(spark, rows, PGN_DUMPS)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(loader, "_recount", stop)
+        loader.load(dumps)
+    expected = [
+        (2020, 1, 0, 1, 1, 2, 1, 1),
+        (2023, 1, 1, 2, 0, 4, 2, 2),
+        (2024, 0, 1, 0, 0, 2, 1, 1),
+    ]
+    assert_same_rows(loader.load(dumps), expected)
+    written = files_in(tmp_path)
+    assert_same_rows(loader.load(dumps), expected)
+    assert untouched < written == files_in(tmp_path)
+
+    assert_same_rows(
+        open_games(spark, str(archive)).select("site", "white"),
+        [("old", "Ann"), ("kept", "Ann"), ("new", "1"), ("later", "3")],
+    )
+    assert_same_rows(
+        loader.quarantine(dumps).select("dump_id", "reason"),
+        [*[(1, REPEAT)] * 2, (2, REPEAT), (2, UNIDENTIFIED), (4, "text_before_first_record")],
+    )
+
+
 def test_backfilled_files_hold_the_standing_reports(spark, awkward_dir, tmp_path):
     source, years = table_path(awkward_dir, "games"), [2020, 2021]
     backfill.backfill_reports(spark, source, years, str(tmp_path), years_per_pass=2)
