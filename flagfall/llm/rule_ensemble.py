@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flagfall.sources.scratch import materialize
 
 ROWS_PER_TASK = 250_000
+FEWEST_TASKS = 4
 
 _BRANCH = re.compile(r"(?m)^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$")
 
@@ -75,9 +76,11 @@ def fit_rule_ensemble(
     if n_ones in (0, n_rows):
         return constant
 
-    # Both fits pass over their rows many times, which only pays with well-filled tasks.
-    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
-    examples = examples.coalesce(tasks)
+    # The forest draws rows by their place. A layout that follows from the rows alone thus gives the
+    # same rules on any cluster, and well-filled tasks keep the many passes of both fits cheap.
+    tasks = max(FEWEST_TASKS, n_rows // ROWS_PER_TASK)
+    dealt = examples.repartitionById(tasks, F.pmod(F.hash("*"), F.lit(tasks)))
+    examples = materialize(dealt.sortWithinPartitions(*examples.columns))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed).fit(
         examples.select(array_to_vector(F.array(*statistics)).alias("features"), "label")
     )
@@ -86,11 +89,11 @@ def fit_rule_ensemble(
         return constant
 
     rules = _different(sorted(paths, key=lambda rule: (len(rule), rule)), examples)
-    patterns = examples.groupBy(_holding(rules).alias("holding"), "label").count().coalesce(tasks)
+    patterns = examples.groupBy(_holding(rules).alias("holding"), "label").count()
     features = array_to_vector(F.col("holding").cast("array<double>")).alias("features")
     lasso = LogisticRegression(
         weightCol="count", regParam=penalty, elasticNetParam=1.0, standardization=False
-    ).fit(materialize(patterns.select(features, "label", "count")))
+    ).fit(materialize(patterns.repartition(tasks).select(features, "label", "count")))
     weights = zip(rules, lasso.coefficients.toArray().tolist())
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
 
