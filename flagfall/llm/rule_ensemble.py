@@ -79,7 +79,7 @@ def fit_rule_ensemble(
     # The forest draws rows by their place. A layout that follows from the rows alone thus gives the
     # same rules on any cluster, and well-filled tasks keep the many passes of both fits cheap.
     tasks = max(FEWEST_TASKS, n_rows // ROWS_PER_TASK)
-    dealt = examples.repartitionById(tasks, F.pmod(F.hash("*"), F.lit(tasks)))
+    dealt = examples.repartitionById(tasks, F.pmod(F.hash(*statistics), F.lit(tasks)))
     examples = materialize(dealt.sortWithinPartitions(*examples.columns))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed).fit(
         examples.select(array_to_vector(F.array(*statistics)).alias("features"), "label")
