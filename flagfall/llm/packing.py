@@ -2,20 +2,21 @@
 
 A document's token counts are hashed into a vector and projected to a few dimensions. Sorting by the
 Hilbert index of that point puts similar documents side by side, and the resulting stream of ids is
-cut into sequences. Splitters with exact token counts tell each task where its range starts in the
-stream, so the ids are shuffled once; only the sequences that straddle two ranges are joined after.
+cut into sequences. Every task is given a whole number of sequences, and histograms of the token
+counts find the documents in which its share begins and ends. So the ids are shuffled only once.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.splitters import constant_array, find_splitters, part_of
-from flagfall.llm.texts import apply_to_text, byte_strings, chunk_bounds, raw_bytes
+from flagfall.llm.splitters import enclose, part_of
+from flagfall.llm.texts import apply_to_text, byte_strings, chunk_bounds, offsets_of, raw_bytes
 from flagfall.llm.tokenizing import Encoder, Vocabulary, shared_encoder
 from flagfall.session import shuffle_partitions
 from flagfall.sources.scratch import write_through
@@ -23,10 +24,13 @@ from flagfall.sources.scratch import write_through
 VECTOR_BITS = 10
 DIMENSIONS = 5
 BITS_PER_AXIS = 8
-TASK_TOLERANCE = 0.25
 
 _TIE_BITS = 63 - DIMENSIONS * BITS_PER_AXIS
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_SEQUENCE = (
+    "sequence_id long, n_tokens long, ids binary, "
+    "pieces array<struct<offset: long, doc_id: long, start: long, length: long, doc_tokens: long>>"
+)
 
 
 def pack_documents(
@@ -61,21 +65,24 @@ def pack_documents(
         compression="zstd",
     )
 
-    splitters = find_splitters(stored, shuffle_partitions(spark), TASK_TOLERANCE)
-    first_tokens = constant_array([splitter.weight_below for splitter in splitters], "long")
-    stretches = (
-        stored.withColumn("part", part_of(F.col("key"), splitters))
-        .repartitionById(len(splitters), "part")
+    total, tasks = stored.agg(F.sum("weight")).first()[0] or 0, shuffle_partitions(spark)
+    starts = range(0, total, length * (total // (length * tasks) + 1))
+    firsts = [edges[0] for edges in enclose(stored, starts)]
+    spans = pairwise([*starts, total])
+    shares = [(first.weight_below, *span) for first, span in zip(firsts, spans)]
+
+    # A document in which shares meet goes to all of them.
+    key, n_tokens = F.col("key"), F.col("n_tokens")
+    reached = F.sequence(F.greatest(part_of(key - 1, firsts), F.lit(0)), part_of(key, firsts))
+    padded = F.rpad("ids", 4 * length, F.lit(pad_id.to_bytes(4, "little")))
+    is_short = (n_tokens < length) & (F.bit_count(n_tokens) > 1)
+    return (
+        stored.withColumn("share", F.explode(reached))
+        .repartitionById(max(len(shares), 1), "share")
         .sortWithinPartitions("key", "doc_id", "ids")
-        .select("doc_id", "weight", "ids", first_tokens[F.col("part")].alias("first_token"))
-        .mapInArrow(
-            partial(_cut_range, length),
-            "sequence_id long, n_tokens long, ids binary, pieces array<struct<"
-            "offset: long, doc_id: long, start: long, length: long, doc_tokens: long>>",
-        )
+        .mapInArrow(partial(_cut_share, shares, length), _SEQUENCE)
+        .withColumn("ids", F.when(is_short, padded).otherwise(F.col("ids")))
     )
-    is_full = F.col("n_tokens") == length
-    return stretches.where(is_full).unionByName(_join(stretches.where(~is_full), length, pad_id))
 
 
 def project(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -115,61 +122,52 @@ def _encode(encoder: Callable[[], Encoder], texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["curve", "weight", "ids"])
 
 
-def _cut_range(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a task's sorted documents at every multiple of `length` in the whole stream."""
-    done = 0
-    for batch in batches:
-        for start, stop in chunk_bounds(raw_bytes(batch["ids"])[1]):
-            docs = batch[start:stop]
-            yield _cut(docs, docs["first_token"][0].as_py() + done, length)
-            done += int(docs["weight"].to_numpy().sum())
-
+def _cut_share(
+    shares: list[tuple[int, int, int]], length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Cut a task's sorted documents into sequences, holding back those of an unfinished one.
 
-def _cut(docs: pa.RecordBatch, position: int, length: int) -> pa.RecordBatch:
-    sizes = docs["weight"].to_numpy()
-    data, doc_edges = raw_bytes(docs["ids"])
-    width = len(data) // sizes.sum()
-    ids, doc_edges = data.view(f"<u{width}").astype("<u4"), doc_edges // width
-
-    sequence_edges = np.union1d([0, len(ids)], np.arange(-position % length, len(ids), length))
-    edges = np.union1d(doc_edges, sequence_edges)
+    A share is where in the stream its first document begins, where it starts and where it stops.
+    """
+    held = None
+    for batch in batches:
+        if held is None:
+            held, (position, done, stop) = batch[:0], shares[batch["share"][0].as_py()]
+        for first, last in chunk_bounds(raw_bytes(batch["ids"])[1]):
+            docs = pa.concat_batches([held, batch[first:last]])
+            doc_edges = position + offsets_of(docs["weight"].to_numpy())
+            until = stop if doc_edges[-1] >= stop else doc_edges[-1] // length * length
+            if until > done:
+                yield _cut(docs, doc_edges, np.r_[done:until:length, until], length)
+                done = until
+            used = len(docs) if done == stop else np.searchsorted(doc_edges, done, "right") - 1
+            held, position = docs[used:], doc_edges[used]
+
+
+def _cut(
+    docs: pa.RecordBatch, doc_edges: np.ndarray, cuts: np.ndarray, length: int
+) -> pa.RecordBatch:
+    data, _ = raw_bytes(docs["ids"])
+    stream = data.view(f"<u{len(data) // (doc_edges[-1] - doc_edges[0])}")
+    ids = stream[cuts[0] - doc_edges[0] : cuts[-1] - doc_edges[0]].astype("<u4")
+
+    edges = np.union1d(doc_edges.clip(cuts[0], cuts[-1]), cuts)
     doc = np.searchsorted(doc_edges, edges[:-1], "right") - 1
     pieces = pa.record_batch(
         {
-            "offset": (position + edges[:-1]) % length,
+            "offset": edges[:-1] % length,
             "doc_id": docs["doc_id"].take(doc),
             "start": edges[:-1] - doc_edges[doc],
             "length": np.diff(edges),
-            "doc_tokens": sizes[doc],
+            "doc_tokens": docs["weight"].take(doc),
         }
     )
-    first_pieces = np.searchsorted(edges, sequence_edges).astype(np.int32)
+    first_pieces = np.searchsorted(edges, cuts).astype(np.int32)
     return pa.record_batch(
         {
-            "sequence_id": (position + sequence_edges[:-1]) // length,
-            "n_tokens": np.diff(sequence_edges),
-            "ids": byte_strings(ids, sequence_edges).cast(pa.binary()),
+            "sequence_id": cuts[:-1] // length,
+            "n_tokens": np.diff(cuts),
+            "ids": byte_strings(ids, cuts - cuts[0]).cast(pa.binary()),
             "pieces": pa.ListArray.from_arrays(first_pieces, pieces.to_struct_array()),
         }
     )
-
-
-def _join(stretches: DataFrame, length: int, pad_id: int) -> DataFrame:
-    """Put together the sequences that were cut in several stretches, and pad the last one."""
-    stretch = F.struct(F.col("pieces")[0]["offset"], "ids", "pieces")
-    n_tokens = F.col("n_tokens")
-    ids = F.aggregate("stretches.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padded = F.rpad(ids, 4 * length, F.lit(pad_id.to_bytes(4, "little")))
-    return (
-        stretches.groupBy("sequence_id")
-        .agg(
-            F.sum(n_tokens).alias("n_tokens"),
-            F.sort_array(F.collect_list(stretch)).alias("stretches"),
-        )
-        .select(
-            "sequence_id",
-            n_tokens,
-            F.when(F.bit_count(n_tokens) == 1, ids).otherwise(padded).alias("ids"),
-            F.flatten("stretches.pieces").alias("pieces"),
-        )
-    )

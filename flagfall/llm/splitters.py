@@ -48,36 +48,51 @@ def part_of(key: Column, splitters: Sequence[Splitter]) -> Column:
 def find_splitters(weighted: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
     """One splitter per part, for stored rows with a 64-bit `key` and a positive `weight`.
 
+    No part is further from the mean weight than `tolerance` times the mean, or than the weight of
+    the heaviest key.
+    """
+    total, heaviest = weighted.agg(F.sum("weight"), F.max("weight")).first()
+    if not total:
+        return [Splitter(LOWEST_KEY, 0, 0)] * parts
+    targets = [total * part // parts for part in range(1, parts)]
+    slack = max(tolerance * total / parts, heaviest) / 2
+    nearest = [
+        min(edges, key=lambda edge: abs(edge.weight_below - target))
+        for target, edges in zip(targets, enclose(weighted, targets, slack))
+    ]
+    return [Splitter(LOWEST_KEY, 0, 0), *nearest]
+
+
+def enclose(weighted: DataFrame, targets: Sequence[int], slack: float = -1) -> list[list[Splitter]]:
+    """For each weight below the total, the splitters before and after the keys that reach it.
+
     Every pass sums the weight between probe keys exactly, and then puts finer probes into the bins
-    in which a splitter is still too far from its target. No part ends up further from the mean
-    than `tolerance` times the mean, or than the weight of the heaviest key. What is collected
-    depends on the number of parts, not of rows.
+    whose edges are both further than `slack` from their target. By default that goes on until a
+    single key is enclosed. What is collected depends on the number of targets, not of rows.
     """
-    splitters = [Splitter(LOWEST_KEY, 0, 0)] * parts
-    probes = set(_probes_within(LOWEST_KEY, HIGHEST_KEY, max(PROBES_PER_PASS, parts)))
-    while parts > 1 and (bins := _histogram(weighted, sorted(probes))):
+    probes = set(_probes_within(LOWEST_KEY, HIGHEST_KEY, max(PROBES_PER_PASS, len(targets))))
+    while True:
+        bins = _histogram(weighted, sorted(probes))
         rows_below = list(accumulate((found.n_rows for found in bins), initial=0))
         weight_below = list(accumulate((found.weight for found in bins), initial=0))
-        slack = max(tolerance * weight_below[-1] / parts, *(found.heaviest for found in bins)) / 2
 
-        probes, too_coarse = set(), set()
-        for part in range(1, parts):
-            target = weight_below[-1] * part // parts
+        enclosures, too_coarse = [], set()
+        for target in targets:
             at = bisect_right(weight_below, target) - 1
             low, high = bins[at].low, bins[at].high
             edges = [Splitter(low, rows_below[at], weight_below[at])]
             if high < HIGHEST_KEY:
                 edges.append(Splitter(high + 1, rows_below[at + 1], weight_below[at + 1]))
-            error, splitters[part] = min((abs(edge.weight_below - target), edge) for edge in edges)
-            probes.update(edge.key for edge in edges)
-            if error > slack and low < high:
+            enclosures.append(edges)
+            if low < high and all(abs(edge.weight_below - target) > slack for edge in edges):
                 too_coarse.add((low, high))
         if not too_coarse:
-            break
+            return enclosures
+
+        probes = {edge.key for edges in enclosures for edge in edges}
         per_bin = max(FEWEST_PROBES_PER_BIN, PROBES_PER_PASS // len(too_coarse))
         for low, high in too_coarse:
             probes.update(_probes_within(low, high, per_bin))
-    return splitters
 
 
 def _histogram(weighted: DataFrame, probes: list[int]) -> list[Row]:
@@ -88,7 +103,6 @@ def _histogram(weighted: DataFrame, probes: list[int]) -> list[Row]:
         F.max("key").alias("high"),
         F.count("*").alias("n_rows"),
         F.sum("weight").alias("weight"),
-        F.max("weight").alias("heaviest"),
     )
     return sorted(bins.collect())
 

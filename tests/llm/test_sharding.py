@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.queries import run_sharding
 from flagfall.llm.sharding import assign_shards, write_shards
 from flagfall.llm.splitters import HIGHEST_KEY, LOWEST_KEY, find_splitters
+from flagfall.sources.scratch import materialize
 from tests.llm.support import documents, odd_documents, prose, read_table, table
 
 
@@ -26,7 +27,7 @@ def test_splitters_of_clustered_keys_are_refined_and_exactly_counted(spark):
     draw = random.Random(1)
     rows = [(10**15 + int(draw.expovariate(1e-4)), draw.randint(1, 9)) for _ in range(5000)]
     rows += [(LOWEST_KEY, 1), (HIGHEST_KEY, 1)]
-    splitters = find_splitters(table(spark, rows, "key long, weight long"), 7, 0.01)
+    splitters = find_splitters(materialize(table(spark, rows, "key long, weight long")), 7, 0.01)
     mean = sum(weight for _, weight in rows) / 7
     for part, splitter in enumerate(splitters):
         below = [weight for key, weight in rows if key < splitter.key]
