@@ -11,15 +11,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.sources.scratch import materialize
 
-ROWS_PER_TASK = 250_000
-FEWEST_TASKS = 4
+MAX_EXAMPLES = 100_000
+DECIMALS = 2
+LOSS_TOLERANCE = 1e-9
+SWEEPS_PER_STEP = 30
 
 _BRANCH = re.compile(r"(?m)^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$")
 
@@ -63,39 +66,76 @@ def fit_rule_ensemble(
     trees: int = 20,
     depth: int = 3,
     penalty: float = 0.001,
+    max_examples: int = MAX_EXAMPLES,
     seed: int = 0,
 ) -> RuleEnsemble:
-    """Learn from all `examples`, rows of non-null `statistics` with a `label` of 0 or 1.
+    """Learn from `examples`, rows of non-null `statistics` with a `label` of 0 or 1.
 
-    A higher `penalty` leaves fewer rules. Unless both labels occur there is nothing to tell apart,
-    and the score is the smoothed share of label 1, which is one half without any example.
+    Of more than `max_examples` rows, about that many and never more are drawn by a hash of all
+    their columns. The rules thus depend on the rows alone and not on their partitioning. A higher
+    `penalty` leaves fewer rules. Unless both labels occur there is nothing to tell apart, and the
+    score is the smoothed share of label 1, which is one half without any example.
     """
-    examples = materialize(examples.select(*statistics, F.col("label").cast("double")))
-    n_rows, n_ones = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    lot = F.pmod(F.xxhash64(*examples.columns), F.lit(max(examples.count(), 1)))
+    drawn = examples.where(lot < max_examples).select(lot.alias("lot"), *statistics, "label")
+    drawn = materialize(drawn.orderBy(*drawn.columns).limit(max_examples))
+    n_rows, n_ones = drawn.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     constant = RuleEnsemble(math.log((n_ones + 1) / (n_rows - n_ones + 1)), {})
     if n_ones in (0, n_rows):
         return constant
 
-    # The forest draws rows by their place. A layout that follows from the rows alone thus gives the
-    # same rules on any cluster, and well-filled tasks keep the many passes of both fits cheap.
-    tasks = max(FEWEST_TASKS, n_rows // ROWS_PER_TASK)
-    dealt = examples.repartitionById(tasks, F.pmod(F.hash(*statistics), F.lit(tasks)))
-    examples = materialize(dealt.sortWithinPartitions(*examples.columns))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed).fit(
-        examples.select(array_to_vector(F.array(*statistics)).alias("features"), "label")
+    # With few different values the forest tries every threshold, each in the middle of a gap.
+    rounded = F.array(*(F.round(name, DECIMALS) for name in statistics))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=256, seed=seed).fit(
+        drawn.select(array_to_vector(rounded).alias("features"), "label")
     )
     paths = {path for tree in forest.trees for path in tree_paths(tree.toDebugString, statistics)}
     if not paths:
         return constant
 
-    rules = _different(sorted(paths, key=lambda rule: (len(rule), rule)), examples)
-    patterns = examples.groupBy(_holding(rules).alias("holding"), "label").count()
-    features = array_to_vector(F.col("holding").cast("array<double>")).alias("features")
-    lasso = LogisticRegression(
-        weightCol="count", regParam=penalty, elasticNetParam=1.0, standardization=False
-    ).fit(materialize(patterns.repartition(tasks).select(features, "label", "count")))
-    weights = zip(rules, lasso.coefficients.toArray().tolist())
-    return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
+    rules = sorted(paths, key=lambda rule: (len(rule), rule))
+    digits = ", ".join(f"IF({rule_sql(rule)}, '1', '0')" for rule in rules)
+    patterns = drawn.groupBy(F.expr(f"concat({digits}) AS holds"), "label").count().collect()
+    written, labels, counts = zip(*sorted(patterns))
+    holds = np.frombuffer("".join(written).encode(), "S1").reshape(len(patterns), -1) == b"1"
+    # Of rules that part the examples alike, only the shortest is offered to the lasso.
+    offered = np.sort(np.unique(holds ^ holds[0], axis=1, return_index=True)[1])
+    intercept, *weights = fit_lasso(holds[:, offered], np.array(labels), np.array(counts), penalty)
+    return RuleEnsemble(intercept, {rules[at]: w for at, w in zip(offered, weights) if w})
+
+
+def fit_lasso(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float
+) -> list[float]:
+    """The intercept and weights that minimise the mean log loss plus `penalty` times their size.
+
+    Each Newton step is found by coordinate descent (Friedman, Hastie and Tibshirani, 2010).
+    """
+    shares = counts / counts.sum()
+    means = shares @ features
+    design = np.column_stack([np.ones(len(labels)), features - means])
+    penalties = np.append(0.0, np.full(len(means), penalty))
+
+    def loss(weights: np.ndarray) -> float:
+        odds = design @ weights
+        return shares @ (np.logaddexp(0, odds) - labels * odds) + penalties @ abs(weights)
+
+    weights, gain = np.zeros(len(penalties)), np.inf
+    while gain > LOSS_TOLERANCE:
+        chances = (1 + np.tanh(design @ weights / 2)) / 2
+        slope = design.T @ (shares * (chances - labels))
+        curvature = (design.T * (shares * np.maximum(chances * (1 - chances), 1e-6))) @ design
+        target = weights.copy()
+        for _ in range(SWEEPS_PER_STEP):
+            for at in np.flatnonzero((target != 0) | (abs(slope) > penalties)):
+                pull = curvature[at, at] * target[at] - slope[at]
+                best = math.copysign(max(abs(pull) - penalties[at], 0), pull) / curvature[at, at]
+                slope += curvature[at] * (best - target[at])
+                target[at] = best
+        while (gain := loss(weights) - loss(target)) < -LOSS_TOLERANCE:
+            target = (weights + target) / 2
+        weights = target
+    return [float(weights[0] - means @ weights[1:]), *weights[1:].tolist()]
 
 
 def tree_paths(description: str, statistics: Sequence[str]) -> Iterator[Rule]:
@@ -106,16 +146,3 @@ def tree_paths(description: str, statistics: Sequence[str]) -> Iterator[Rule]:
         path[len(indent)] = Condition(statistics[int(index)], operator, float(threshold))
         tightest = {condition[:2]: condition for condition in path.values()}
         yield tuple(sorted(tightest.values()))
-
-
-def _holding(rules: Sequence[Rule]) -> Column:
-    return F.expr(f"array({', '.join(map(rule_sql, rules))})")
-
-
-def _different(rules: Sequence[Rule], examples: DataFrame) -> list[Rule]:
-    """Of rules that part the examples alike, the first; the lasso would weigh them all a little."""
-    marked = examples.select(F.hash("*").cast("long").alias("mark"), F.posexplode(_holding(rules)))
-    sides = [F.sum(F.when(F.col("col") == holds, F.col("mark"))) for holds in (True, False)]
-    parting = marked.groupBy("pos").agg(F.least(*sides)).collect()
-    first = {signature: index for index, signature in sorted(parting, reverse=True)}
-    return [rules[index] for index in sorted(first.values())]

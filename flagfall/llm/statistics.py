@@ -20,7 +20,7 @@ STATISTICS = (
     "word_length",
     "words_per_line",
     "short_word_share",
-    "distinct_word_share",
+    "word_variety",
     "top_word_share",
     "repeat_word_share",
     "capital_word_share",
@@ -121,7 +121,8 @@ def _statistics(texts: pa.Array) -> pa.Array:
             "word_length": n_chars / words,
             "words_per_line": n_words / lines,
             "short_word_share": counts.n_short_words() / words,
-            "distinct_word_share": counts.n_distinct_words() / words,
+            # Unlike the plain share of different words, this hardly falls as a text gets longer.
+            "word_variety": np.log1p(counts.n_distinct_words()) / np.log1p(words),
             "top_word_share": counts.n_top_word() / words,
             "repeat_word_share": counts.n_repeat_words() / words,
             "capital_word_share": counts.n_capital_words() / words,

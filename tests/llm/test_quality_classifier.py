@@ -1,14 +1,16 @@
 """The rule ensemble, and the quality classifier built on it."""
 
+import math
 import random
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from flagfall.llm.quality_classifier import score_documents
 from flagfall.llm.queries import run_quality_classifier, training_labels
-from flagfall.llm.rule_ensemble import fit_rule_ensemble, rule_sql, tree_paths
+from flagfall.llm.rule_ensemble import fit_lasso, fit_rule_ensemble, rule_sql, tree_paths
 from flagfall.llm.statistics import text_statistics
 from tests.llm.support import documents, odd_documents, prose, read_table, table
 
@@ -38,13 +40,27 @@ def test_every_node_gives_a_rule_without_implied_conditions():
     ]
 
 
+def test_lasso_weights_meet_the_conditions_of_the_optimum():
+    draw = np.random.default_rng(0)
+    features, counts = draw.random((400, 30)) < 0.4, draw.integers(1, 9, 400)
+    labels = (features[:, 0] | features[:, 1] & features[:, 2]).astype(int)
+    intercept, *weights = fit_lasso(features, labels, counts, 0.01)
+    errors = (1 / (1 + np.exp(-intercept - features @ weights)) - labels) * counts / counts.sum()
+    slopes, signs = errors @ features, np.sign(weights)
+    assert errors.sum() == pytest.approx(0, abs=1e-5) and 3 <= abs(signs).sum() < 10
+    assert slopes[signs != 0] == pytest.approx(-0.01 * signs[signs != 0], abs=1e-5)
+    assert (abs(slopes[signs == 0]) <= 0.01).all()
+
+
 def test_a_few_rules_learn_a_conjunction_from_noisy_labels(spark):
     draw = random.Random(6)
     points = [(draw.random(), draw.random(), draw.random()) for _ in range(3000)]
     truth = [a > 0.3 and b <= 0.6 for a, b, _ in points]
     rows = [(*point, int(holds != (draw.random() < 0.05))) for point, holds in zip(points, truth)]
     schema = "a double, b double, c double, label int"
-    model = fit_rule_ensemble(table(spark, rows[:2000], schema), "abc", penalty=0.01)
+    examples = table(spark, rows[:2000], schema)
+    model = fit_rule_ensemble(examples, "abc", penalty=0.01, max_examples=1500)
+    assert fit_rule_ensemble(examples.repartition(3), "abc", 20, 3, 0.01, 1500) == model
     assert 0 < len(model.weights) < 15
     strongest = max(model.weights, key=lambda rule: abs(model.weights[rule]))
     assert {condition.statistic for condition in strongest} == {"a", "b"}
@@ -56,7 +72,7 @@ def test_statistics(spark):
     docs = documents(spark, [(1, "NO no no 42#\nNO no no 42#\n\nlonger, words"), (2, None)])
     described, empty = (row[0] for row in docs.select(text_statistics("text")).collect())
     assert tuple(described) == pytest.approx(
-        (10, 3.0, 10 / 3, 0.8, 0.5, 0.4, 0.8, 0.2, 1 / 3, 2 / 30, 4 / 30, 3 / 30)
+        (10, 3.0, 10 / 3, 0.8, math.log(6, 11), 0.4, 0.8, 0.2, 1 / 3, 2 / 30, 4 / 30, 3 / 30)
     )
     assert set(empty) == {0}
 
