@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flagfall.llm.texts import as_list, byte_strings, offsets_of, raw_bytes
+from flagfall.llm.texts import as_list, byte_strings, raw_bytes
 
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 48
@@ -27,9 +27,13 @@ WORDS_PER_RUN = 128
 # Bytes with which no white-space character begins in UTF-8.
 _BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_AFTER_WORDS = '.,:;!?)"#$%&*'
+_IS_AFTER_WORD = bytes(chr(byte) in _AFTER_WORDS for byte in range(256))
 # Fragments and joints whose combinations reveal whether a tokenizer looks across a cut.
 _PROBES = ("of", "the", "New", "it's", "12", "3.5", "?!", "é", "語", "", "  ", "\n", "\t")
-_JOINTS = (" ", "\n", ".", ", ")
+_JOINTS = (" ", "\n", ", ", *_AFTER_WORDS)
+# How vocabularies mark the first or the last token of a word.
+_OPENING_MARKS, _CLOSING_MARK = ("Ġ", "▁"), "</w>"
 
 
 @dataclass(frozen=True)
@@ -62,8 +66,15 @@ class Encoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         self._end_id = end_id
         self._known: dict[str, bytes] = {}
-        self.dtype = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4"
-        probes = pa.array(["".join(parts) for parts in product(_PROBES, _JOINTS, _PROBES)])
+
+        tokens = self._tokenizer.get_vocab()
+        all_ids = np.arange(max(end_id, *tokens.values()) + 1)
+        self.dtype = "<u2" if len(all_ids) <= 2**16 else "<u4"
+        self._opens = np.isin(all_ids, [tokens[t] for t in tokens if t.startswith(_OPENING_MARKS)])
+        self._closes = np.isin(all_ids, [tokens[t] for t in tokens if t.endswith(_CLOSING_MARK)])
+
+        added = [f"a {token} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array([*map("".join, product(_PROBES, _JOINTS, _PROBES)), *added])
         self.by_word = self._encode_words(probes).equals(self._encode_whole(probes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,18 +116,17 @@ class Encoder:
         return pc.replace_with_mask(ids, is_other, self._encode_whole(words.filter(is_other)))
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
-        """Encode words of a space and letters as running text, which halves the cost per word."""
-        firsts = np.arange(0, len(words), WORDS_PER_RUN)
+        """Encode words of a space and letters as running text, which halves the cost per word.
+
+        The ids are parted again by the marks with which tokens open or close a word.
+        """
         data, offsets = raw_bytes(words)
-        runs = byte_strings(data, offsets[np.append(firsts, len(words))]).view(pa.large_string())
-        ids, sizes = [], []
-        for first, run in zip(firsts.tolist(), as_list(runs)):
-            encoding = self._tokenizer.encode(run, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(encoding.word_ids).tolist()
-            if len(sizes) != min(first + WORDS_PER_RUN, len(words)):
-                return self._encode_whole(words)
-        return byte_strings(np.array(ids, self.dtype), offsets_of(sizes))
+        runs = byte_strings(data, np.append(offsets[:-1:WORDS_PER_RUN], offsets[-1]))
+        ids = raw_bytes(self._encode_whole(runs.view(pa.large_string())))[0].view(self.dtype)
+        is_edge = np.append(self._opens[ids], True) | np.append(True, self._closes[ids])
+        if is_edge.sum() != len(words) + 1:
+            return self._encode_whole(words)
+        return byte_strings(ids, np.flatnonzero(is_edge))
 
 
 def shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
@@ -135,13 +145,13 @@ def shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[],
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Before a word's space, around its line feed, before its stop or comma, and between texts."""
+    """Before a word's space, around its line feed, before its punctuation, and between texts."""
     cut = np.zeros(len(data) + 1, bool)
     spaces, feeds = (np.flatnonzero(data[:-1] == ord(blank)) for blank in " \n")
     cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
     feeds = feeds[_BEGINS_WORD[data[feeds + 1]]]
     cut[feeds] = cut[feeds + 1] = True
-    last_letters = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    last_letters = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_AFTER_WORD), bool))
     cut[last_letters[_IS_LETTER[data[last_letters]]] + 1] = True
     cut[offsets - 1] = False
     cut[offsets] = True

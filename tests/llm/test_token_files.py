@@ -23,7 +23,7 @@ from tests.support.compare import rows_of
 WORDS = Vocabulary.named("word_bpe_49k.json", 1)
 BYTES = Vocabulary.named("byte_bpe_50k.json", 1)
 FRAGMENTS = [
-    *" \n\t\r.,'!-\u00a0\u0085\u2003\u3000\u0301\x1c\x00éİΣß語ж🙂1",
+    *" \n\t\r.,'!-$;)\u00a0\u0085\u2003\u3000\u0301\x1c\x00éİΣß語ж🙂1",
     *(" ", " ", "a", "The", "word", "'s", "'ll", "<|endoftext|>"),
 ]
 
