@@ -65,7 +65,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
         self._end_id = end_id
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
         tokens = self._tokenizer.get_vocab()
         all_ids = np.arange(max(end_id, *tokens.values()) + 1)
@@ -73,8 +73,11 @@ class Encoder:
         self._opens = np.isin(all_ids, [tokens[t] for t in tokens if t.startswith(_OPENING_MARKS)])
         self._closes = np.isin(all_ids, [tokens[t] for t in tokens if t.endswith(_CLOSING_MARK)])
 
-        added = [f"a {token} b" for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = pa.array([*map("".join, product(_PROBES, _JOINTS, _PROBES)), *added])
+        # An added token ends the text before it, so the white space in front is not a word's.
+        added = list(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._begins_word = _BEGINS_WORD & ~np.isin(range(256), [t.encode()[0] for t in added])
+        probes = [*map("".join, product(_PROBES, _JOINTS, _PROBES))]
+        probes = pa.array(probes + [f"a\n\n{token} b" for token in added])
         self.by_word = self._encode_words(probes).equals(self._encode_whole(probes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +95,7 @@ class Encoder:
 
     def _encode_words(self, texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(texts)
-        cuts = _word_cuts(data, offsets)
+        cuts = _word_cuts(data, offsets, self._begins_word)
         words = byte_strings(data, cuts).view(pa.large_string()).dictionary_encode()
         ids, ends = raw_bytes(self._look_up(words.dictionary).take(words.indices))
         return byte_strings(ids, ends[np.searchsorted(cuts, offsets)])
@@ -144,12 +147,12 @@ def shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[],
     return encoder
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, offsets: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
     """Before a word's space, around its line feed, before its punctuation, and between texts."""
     cut = np.zeros(len(data) + 1, bool)
     spaces, feeds = (np.flatnonzero(data[:-1] == ord(blank)) for blank in " \n")
-    cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
-    feeds = feeds[_BEGINS_WORD[data[feeds + 1]]]
+    cut[spaces] = begins_word[data[spaces + 1]]
+    feeds = feeds[begins_word[data[feeds + 1]]]
     cut[feeds] = cut[feeds + 1] = True
     last_letters = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_AFTER_WORD), bool))
     cut[last_letters[_IS_LETTER[data[last_letters]]] + 1] = True

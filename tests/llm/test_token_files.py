@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -40,6 +40,7 @@ def encode(encoder: Encoder, texts: list[str]) -> list[tuple]:
 
 @pytest.mark.parametrize("vocabulary", [WORDS, BYTES], ids=["words", "bytes"])
 @settings(max_examples=300, deadline=None)
+@example(["a\n\n<|endoftext|>\n\nb  ", "c\n", "d"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(vocabulary, texts):
     assert encoder_of(vocabulary).by_word
