@@ -16,10 +16,12 @@ from flagfall.sources.files import make_folder
 from flagfall.sources.scratch import materialize, scratch_folder, write_through
 from flagfall.sources.tables import load_games
 
-MONTHS_PER_WRITE = 8
+MONTHS_PER_WRITE = 12
 
+# Unlike an integer, a decimal constant is not compiled into a plan, so passes share their code.
+_MONTH = "decimal(10)"
 _STANDING = (
-    "player string, month int, next_month int, n_games bigint, rating_before double, "
+    f"player string, month {_MONTH}, next_month {_MONTH}, n_games bigint, rating_before double, "
     "rating_after double"
 )
 
@@ -37,7 +39,7 @@ def monthly_rating_replay(
     then. A month's ratings are broadcast if their size allows; else its busy players are salted.
     """
     spark, passes = games.sparkSession, private_session(games.sparkSession)
-    numbered = games.withColumn("month", month_number(F.col("archive_month")))
+    numbered = games.withColumn("month", month_number(F.col("archive_month")).cast(_MONTH))
     pairs = _by_month(head_to_head(numbered, "month"), ENDS, passes)
     activity = _by_month(_activity(pairs), ["player"], passes)
     size = F.sum(F.octet_length("player") + 2 * BYTES_PER_FIELD)
@@ -59,20 +61,27 @@ def monthly_rating_replay(
     most_tasks, most_bytes = shuffle_partitions(spark), broadcast_limit(spark)
     for some_months in batched(months, MONTHS_PER_WRITE):
         tune_for_passes(passes, max(n_players for _, n_players, _ in some_months), most_tasks)
-        known, recent = passes.read.schema(_STANDING).parquet(root), []
+        span = some_months[0].month, some_months[-1].month
+        stored = passes.read.schema(_STANDING).parquet(root).coalesce(shuffle_partitions(passes))
+        known, some_pairs, some_activity = inputs = [
+            rows.where(F.col(name).between(*span)).cache()
+            for rows, name in [(stored, "next_month"), (pairs, "month"), (activity, "month")]
+        ]
+        recent = []
         for month, _, n_bytes in some_months:
-            in_month = F.col("month") == month
-            due = known.where(F.col("next_month") == month).select("player", "rating_after")
-            played = _with_ratings(pairs.where(in_month), due, n_bytes <= most_bytes).select(sides)
-            active = played.unionByName(activity.where(in_month), allowMissingColumns=True)
+            due = known.where(f"next_month = {month}").selectExpr("player", "rating_after")
+            played = _with_ratings(some_pairs.where(f"month = {month}"), due, n_bytes <= most_bytes)
+            active = played.select(sides).unionByName(some_activity.where(f"month = {month}"), True)
             recent.append(materialize(active.groupBy("player").agg(*standing)))
             known = known.union(recent[-1])
         written = stack(recent).coalesce(shuffle_partitions(passes))
         written.sortWithinPartitions("next_month").write.parquet(root, mode="append")
+        for rows in inputs:
+            rows.unpersist()
     standings = spark.read.schema(_STANDING).parquet(root)
     return standings.select(
         "player",
-        month_text(F.col("month")).alias("archive_month"),
+        month_text(F.col("month").cast("int")).alias("archive_month"),
         "n_games",
         "rating_before",
         "rating_after",
