@@ -103,7 +103,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAMS[args.name](spark, args.output)
-    job.start(args.input, args.every, args.max_files).awaitTermination()
+    query = job.start(args.input, args.every, args.max_files)
+    if args.every:
+        # A job may consist of several queries, and must end if any of them fails.
+        spark.streams.awaitAnyTermination()
+    query.awaitTermination()
     job.result().show()
 
 

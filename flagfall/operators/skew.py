@@ -33,11 +33,13 @@ def lookup_join(
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """The hash of each key with more than one task's share of the rows, and the tasks it fills.
 
-    There are fewer such keys than shuffle partitions, so the result can always be broadcast.
+    There are fewer such keys than shuffle partitions, so the result can always be broadcast. With
+    a `weight`, every key has one row that stands for so many.
     """
     load = F.sum(weight) if weight else F.count("*")
     share = (rows.agg(load).first()[0] or 0) // shuffle_partitions(rows.sparkSession) + 1
     tasks = F.ceil(load / share).alias("_tasks")
+    rows = rows.where(F.col(weight) > share) if weight else rows
     return materialize(rows.groupBy(F.xxhash64(*keys).alias("_hot")).agg(tasks).where("_tasks > 1"))
 
 

@@ -107,11 +107,14 @@ def accuracy_by_stage(
 ) -> DataFrame:
     """Mean accuracy per year, rating level, second of thinking and game stage.
 
-    `total_games` merely repeats `n_moves`, unless `distinct_games` has it count game keys.
+    `total_games` merely repeats `n_moves`, unless `distinct_games` has it count game keys. They
+    are then shuffled as 128-bit hashes, a third of their size as text.
     """
-    total_games = F.count_distinct("game_key") if distinct_games else F.count("*")
+    key = game_key(F.col("site"), F.col("utcdate"), F.col("utctime"))
+    halves = {f"key_hash_{seed}": F.xxhash64(F.lit(seed), key) for seed in (0, 1)}
+    total_games = F.count_distinct(*halves) if distinct_games else F.count("*")
     return (
-        stage_report_plies(games, perspective, add_increment, stages)
+        stage_report_plies(games.withColumns(halves), perspective, add_increment, stages)
         .groupBy(*STAGE_CELL)
         .agg(*_measures(), total_games.alias("total_games"))
     )

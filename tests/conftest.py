@@ -10,6 +10,16 @@ from flagfall.session import overridden
 from tests.support import awkward
 from tests.support.rows import write_tables
 
+# The tests run thousands of tiny jobs, whose set-up and bookkeeping outweigh their work.
+LESS_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": 10,
+    "spark.ui.retainedJobs": 10,
+    "spark.ui.retainedStages": 10,
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +29,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=LESS_OVERHEAD)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

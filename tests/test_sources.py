@@ -126,8 +126,9 @@ def test_report_files_are_sorted_overwritten_and_exact(spark, awkward_dir, tmp_p
     if report.single_file:
         assert len({path.parent for path in files}) == len(files)
     types = {name: str if kind == "string" else int for name, kind in published.dtypes}
-    for rows in files.values():
-        assert list(rows[0]) == [name for name in published.columns if name != report.split_by]
+    for path, rows in files.items():
+        header = path.read_text(encoding="utf-8").splitlines()[0].split(",")
+        assert header == [name for name in published.columns if name != report.split_by]
         keys = [[types[name](row[name]) for name in report.order] for row in rows]
         assert keys == sorted(keys)
 

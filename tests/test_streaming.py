@@ -77,24 +77,30 @@ def test_order_batches_and_a_crash_do_not_matter(spark, awkward_dir, tmp_path, m
         assert_same_rows(feed.job.moves(), move_facts(games, stages=True))
 
 
-@pytest.mark.parametrize("job_type", [BlunderWindowStream, GameAssemblyStream, SittingStream])
-def test_equal_batches_of_a_tireless_bot_cost_the_same(spark, tmp_path, monkeypatch, job_type):
-    feed = Feed(partial(job_type, state_partitions=1), spark, tmp_path)
+def test_equal_batches_of_a_tireless_bot_cost_the_same(spark, tmp_path, monkeypatch):
+    feed = Feed(partial(SittingStream, state_partitions=1), spark, tmp_path)
     for batch in range(30):
-        plies = [(f"g{batch}", 1), (f"g{batch + 1}", 0)]
         feed.drop(
             message(2 * batch + n, site, n, ply(n, "e4", 0), 300 * batch, username="bot")
-            for site, n in plies
+            for site, n in [(f"g{batch}", 1), (f"g{batch + 1}", 0)]
         )
     with monkeypatch.context() as patch:
         patch.setattr(BatchTable, "_read", lambda *_: pytest.fail("a batch read earlier results"))
-        last = feed.job.start(str(feed.landing), max_files=1)
-        last.awaitTermination()
-    progress = getattr(feed.job, "queries", [last])[0].recentProgress
-    costs = [(p.numInputRows, *(op.numRowsUpdated for op in p.stateOperators)) for p in progress]
-    assert len(costs) == 30 and len(set(costs)) == 1
-    if job_type is SittingStream:
-        assert_same_rows(feed.job.result().select("n_games", "n_moves"), [(31, 60)])
+        queries = [
+            job_type(spark, str(tmp_path / job_type.__name__), 1).start(str(feed.landing), None, 1)
+            for job_type in (BlunderWindowStream, GameAssemblyStream)
+        ]
+        feed.job.start(str(feed.landing), max_files=1)
+        for query in queries + feed.job.queries:
+            query.awaitTermination()
+
+    for query in queries + feed.job.queries[:1]:
+        costs = [
+            (batch.numInputRows, *(state.numRowsUpdated for state in batch.stateOperators))
+            for batch in query.recentProgress
+        ]
+        assert len(costs) == 30 and len(set(costs)) == 1
+    assert_same_rows(feed.job.result().select("n_games", "n_moves"), [(31, 60)])
 
 
 @pytest.mark.usefixtures("frequent_snapshots")
