@@ -21,9 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.decisions import text_digest, without
-from flagfall.llm.texts import flatten, offsets_of, split_words, text_chunks, whole_text
+from flagfall.llm.texts import (
+    flatten,
+    offsets_of,
+    split_words,
+    text_chunks,
+    whole_text,
+    write_in_chunks,
+)
 from flagfall.operators.frames import stack
-from flagfall.sources.scratch import write_through
 
 ERROR_PERCENT = 20
 MIN_WORDS = 4
@@ -62,7 +68,7 @@ def find_contamination(
     for block in _blocks(benchmark, block_bytes):
         items = broadcast(block)
         search = partial(_search, items, error_percent, max(min_words, 1))
-        found.append(write_through(rows.mapInArrow(search, schema), "contamination"))
+        found.append(write_in_chunks(rows.mapInArrow(search, schema), "contamination"))
         items.unpersist()
     return stack(found)
 

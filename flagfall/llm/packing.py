@@ -16,10 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.splitters import enclose, part_of
-from flagfall.llm.texts import apply_to_text, byte_strings, chunk_bounds, offsets_of, raw_bytes
+from flagfall.llm.texts import (
+    apply_to_text,
+    byte_strings,
+    chunk_bounds,
+    offsets_of,
+    raw_bytes,
+    write_in_chunks,
+)
 from flagfall.llm.tokenizing import Encoder, Vocabulary, shared_encoder
 from flagfall.session import shuffle_partitions
-from flagfall.sources.scratch import write_through
 
 VECTOR_BITS = 10
 DIMENSIONS = 5
@@ -57,7 +63,7 @@ def pack_documents(
         "curve long, weight long, ids binary",
     )
     key = F.shiftleft("encoded.curve", _TIE_BITS) + F.pmod(F.xxhash64("doc_id"), 2**_TIE_BITS)
-    stored = write_through(
+    stored = write_in_chunks(
         docs.select(F.col("doc_id").cast("long"), encoded.alias("encoded")).select(
             "doc_id", key.alias("key"), "encoded.weight", "encoded.ids"
         ),

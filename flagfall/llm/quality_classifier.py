@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.decisions import text_digest, without
 from flagfall.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from flagfall.llm.statistics import STATISTICS, text_statistics
-from flagfall.sources.scratch import write_through
+from flagfall.llm.texts import write_in_chunks
 
 THRESHOLD = 0.5
 
@@ -24,7 +24,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> tuple[RuleEnsemble, D
     chance of quality 1 and depends on the text alone, so equal texts score alike and a null text
     like an empty one. The texts are read once, for learning and scoring together.
     """
-    described = write_through(
+    described = write_in_chunks(
         docs.select("doc_id", text_digest(), text_statistics("text").alias("statistics")).select(
             "doc_id", "digest", "statistics.*"
         ),

@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from flagfall.llm.decisions import join_decisions, unused_name
 from flagfall.llm.statistics import SYMBOLS, TextCounts
-from flagfall.llm.texts import apply_to_text, as_list, offsets_of
+from flagfall.llm.texts import apply_to_text, as_list, offsets_of, write_in_chunks
 from flagfall.operators.skew import lookup_join
 from flagfall.sources.scratch import write_through
 
@@ -71,7 +71,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     fails.
     """
     schema = ", ".join([*(f"{name} long" for name in BASE_COUNTS), _LINES])
-    measured = write_through(
+    measured = write_in_chunks(
         docs.select(
             "doc_id",
             rules.digest().alias("digest"),

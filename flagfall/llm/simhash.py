@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from flagfall.llm.decisions import only, text_digest, without
 from flagfall.llm.splitters import constant_array
-from flagfall.llm.texts import apply_to_text, offsets_of, raw_bytes, split_words
+from flagfall.llm.texts import apply_to_text, offsets_of, raw_bytes, split_words, write_in_chunks
 from flagfall.operators.components import connected_components, lowest_connected
 from flagfall.operators.skew import lookup_join
 from flagfall.sources.scratch import write_through
@@ -64,7 +64,7 @@ def near_duplicate_groups(
     marks that document; among different texts with that id, the one with the lowest digest. Texts
     without words all have one fingerprint and so belong to one group.
     """
-    prints = write_through(
+    prints = write_in_chunks(
         docs.select("doc_id", text_digest(), fingerprint("text", shingle_words).alias("node")),
         "fingerprints",
     )

@@ -5,9 +5,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.session import overridden
+from flagfall.sources.scratch import write_through
+
 CHUNK_SIZE = 2 * 1024 * 1024
 CHUNK_ROWS = 2048
 
@@ -28,18 +31,27 @@ def apply_to_text(
     return F.arrow_udf(in_chunks, return_type)(whole_text(text))
 
 
+def write_in_chunks(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
+    """`write_through` for rows computed from texts, which reach Python a chunk at a time.
+
+    Spark's own batches are many times larger, and are held on both sides of the hand-over.
+    """
+    with overridden(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_SIZE}):
+        return write_through(rows, purpose, compression)
+
+
 def chunk_bounds(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Row ranges of about `CHUNK_SIZE`, given where each row starts and the last one ends."""
     start = 0
     while start < len(offsets) - 1:
-        fitting = int(np.searchsorted(offsets, offsets[start] + CHUNK_SIZE, "right")) - 1
-        stop = min(max(fitting, start + 1), start + CHUNK_ROWS)
+        filled = int(np.searchsorted(offsets, offsets[start] + CHUNK_SIZE))
+        stop = min(filled, start + CHUNK_ROWS, len(offsets) - 1)
         yield start, stop
         start = stop
 
 
 def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts. A text beyond the chunk size is a slice of its own."""
+    """Consecutive slices of whole texts, each ending with the text that fills it."""
     for start, stop in chunk_bounds(raw_bytes(texts)[1]):
         yield texts[start:stop]
 
