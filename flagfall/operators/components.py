@@ -22,6 +22,8 @@ from flagfall.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 EDGES_PER_CHUNK = 2_000_000
+# Tasks with only a few edges merge next to nothing, which would add many passes.
+FEWEST_EDGES_PER_TASK = 20_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -59,6 +61,7 @@ def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
         .toDF("low_rank", "low", "high_rank", "high")
         .distinct()
         .repartitionByRange("high_rank", "low_rank")
+        .coalesce(edges.count() // FEWEST_EDGES_PER_TASK + 1)
         .mapInArrow(partial(_merge_chunks, size=edges_per_chunk), f"node {kind}, name {kind}")
         .repartition("node")
         .distinct()
