@@ -5,11 +5,12 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.sources.archive import DEFAULT_LAYOUT
 from flagfall.sources.csv_files import read_report, write_report, write_reports_by
-from flagfall.sources.files import join_path
-from flagfall.sources.scratch import materialize, scratch_folder
+from flagfall.sources.files import file_sizes, join_path
+from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import open_games, table_path
 
 
@@ -57,13 +58,15 @@ class Report:
         Every `split_by` value that has games is overwritten, with just a header if it has no rows.
         """
         spark, rows = games.sparkSession, self.build(games)
-        if self.split_by:
-            rows = materialize(rows)
-            values = self.with_split(games).select(self.split_by).distinct()
-            for (value,) in values.join(rows, self.split_by, "left_anti").collect():
-                folder = join_path(self.path(output_dir), f"{self.split_by}={value}")
-                write_report(rows.drop(self.split_by).limit(0), folder)
+        split_files = join_path(self.path(output_dir), "*=*", "part-*")
+        old_files = file_sizes(spark, split_files).keys()
         self.save(rows, output_dir)
+        if self.split_by:
+            values = self.with_split(games).agg(F.collect_set(self.split_by)).first()[0]
+            filled = {path.split("/")[-2] for path in file_sizes(spark, split_files) - old_files}
+            header = rows.drop(self.split_by).limit(0)
+            for name in {f"{self.split_by}={value}" for value in values} - filled:
+                write_report(header, join_path(self.path(output_dir), name))
         return self.load(spark, output_dir)
 
     def produce(
