@@ -86,10 +86,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_array(path: str, dtype: str) -> np.ndarray:
     """One file of a part, memory-mapped where it is mounted and else fetched from its store."""
+    with _open(path) as file:
+        return np.frombuffer(file.read_buffer(), dtype)
+
+
+def _open(path: str) -> pa.NativeFile:
     store, location = _locate(path)
     opener = pa.memory_map if isinstance(store, fs.LocalFileSystem) else store.open_input_file
-    with opener(location) as file:
-        return np.frombuffer(file.read_buffer(), dtype)
+    return opener(location)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -137,20 +141,27 @@ def _write_part(
 def _read_parts(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         stem = f"{folder}/{part['name']}"
-        tokens = map_array(f"{stem}.tokens", part["dtype"])
-        offsets = map_array(f"{stem}.offsets", "<u8").view("<i8")
-        doc_ids = map_array(f"{stem}.docs", "<i8")
-        if not len(doc_ids) == len(offsets) - 1 == part["n_docs"] or len(tokens) != offsets[-1]:
-            raise OSError(f"the files of {stem} do not have the sizes that the manifest lists")
-        for start, stop in chunk_bounds(offsets):
-            ends = offsets[start : stop + 1]
-            ids = byte_strings(tokens[ends[0] : ends[-1]].astype("<u4"), ends - ends[0])
-            without_id = np.arange(start, stop) < part["n_without_id"]
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids[start:stop], mask=without_id),
-                    "start": part["first_token"] + ends[:-1],
-                    "n_tokens": np.diff(ends),
-                    "ids": ids.cast(pa.binary()),
-                }
-            )
+        with _open(f"{stem}.tokens") as tokens:
+            yield from _read_part(part, stem, tokens)
+
+
+def _read_part(part: dict, stem: str, tokens: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    """Take the ids a chunk at a time, so that a remote part is never held in memory whole."""
+    width = np.dtype(part["dtype"]).itemsize
+    offsets = map_array(f"{stem}.offsets", "<u8").view("<i8")
+    doc_ids = map_array(f"{stem}.docs", "<i8")
+    has_all_docs = len(doc_ids) == len(offsets) - 1 == part["n_docs"]
+    if not has_all_docs or tokens.size() != width * offsets[-1]:
+        raise OSError(f"the files of {stem} do not have the sizes that the manifest lists")
+    for start, stop in chunk_bounds(offsets):
+        ends = offsets[start : stop + 1]
+        stored = np.frombuffer(tokens.read_buffer(width * (ends[-1] - ends[0])), part["dtype"])
+        without_id = np.arange(start, stop) < part["n_without_id"]
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(doc_ids[start:stop], mask=without_id),
+                "start": part["first_token"] + ends[:-1],
+                "n_tokens": np.diff(ends),
+                "ids": byte_strings(stored.astype("<u4"), ends - ends[0]).cast(pa.binary()),
+            }
+        )
