@@ -16,12 +16,14 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.decisions import text_digest, without
+from flagfall.llm.decisions import text_digest
 from flagfall.llm.texts import (
+    PerWorker,
+    apply_to_text,
+    filter_by_text,
     flatten,
     offsets_of,
     split_words,
@@ -58,26 +60,36 @@ def find_contamination(
     `min_words` words, as null and empty ones, prove nothing and are skipped. A repeated item row
     is reported once, a repeated document each time.
     """
-    if not 0 <= error_percent < 100:
-        raise ValueError("error_percent must be at least 0 and below 100")
     text = whole_text("text").alias("text")
     rows = docs.select(F.col("doc_id").cast("long"), text_digest(), text)
     schema = ", ".join(f"{name} long" for name in ("doc_id", "digest", *_MATCH))
-    broadcast = docs.sparkSession.sparkContext.broadcast
     found = []
-    for block in _blocks(benchmark, block_bytes):
-        items = broadcast(block)
-        search = partial(_search, items, error_percent, max(min_words, 1))
-        found.append(write_in_chunks(rows.mapInArrow(search, schema), "contamination"))
-        items.unpersist()
+    for index in _indexes(benchmark, error_percent, min_words, block_bytes):
+        matches = rows.mapInArrow(partial(_search, index), schema)
+        found.append(write_in_chunks(matches, "contamination"))
+        index.release()
     return stack(found)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_percent: int = ERROR_PERCENT,
+    min_words: int = MIN_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows, with all their columns, that contain no item of the benchmark."""
-    return without(docs, find_contamination(docs, benchmark, error_percent))
+    """The rows, with all their columns, in which `find_contamination` would find no item.
+
+    They are filtered where they lie, however many go. What is left is stored between two blocks.
+    """
+    previous = None
+    for index in _indexes(benchmark, error_percent, min_words, block_bytes):
+        if previous is not None:
+            docs = write_in_chunks(docs, "partly-decontaminated")
+            previous.release()
+        is_clean = apply_to_text(partial(_is_clean, index), "text", "boolean")
+        docs, previous = filter_by_text(docs, is_clean, F.col), index
+    return docs
 
 
 def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -189,22 +201,31 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return parts.dictionary, numbers.to_numpy(), owner[origin]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items, dealt by a hash into as many blocks as their measured size asks for."""
+def _indexes(
+    benchmark: DataFrame, error_percent: int, min_words: int, block_bytes: int
+) -> Iterator[PerWorker]:
+    """An `ItemIndex` for each block. A hash deals the items into as many as their size asks for."""
+    if not 0 <= error_percent < 100:
+        raise ValueError("error_percent must be at least 0 and below 100")
+    build = partial(ItemIndex, error_percent=error_percent, min_words=max(min_words, 1))
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
     items = items.distinct()
     count = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // block_bytes + 1
     for number in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).toArrow()
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number)
+        yield PerWorker(benchmark.sparkSession, build, block.toArrow())
+
+
+def _is_clean(index: PerWorker, texts: pa.Array) -> pa.Array:
+    clean = np.ones(len(texts), bool)
+    clean[[text for text, *_ in index().matches(texts)]] = False
+    return pa.array(clean)
 
 
-def _search(
-    items: Broadcast, error_percent: int, min_words: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index = ItemIndex(items.value, error_percent, min_words)
+def _search(index: PerWorker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_chunks(batch["text"]):
-            if found := list(index.matches(texts)):
+            if found := list(index().matches(texts)):
                 rows, *columns = (pa.array(column, pa.int64()) for column in zip(*found))
                 named = batch.select(["doc_id", "digest"]).take(rows)
                 yield pa.record_batch([*named.columns, *columns], [*named.column_names, *_MATCH])

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.decisions import text_digest, without
-from flagfall.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from flagfall.llm.decisions import text_digest
+from flagfall.llm.rule_ensemble import MAX_EXAMPLES, RuleEnsemble, draw_examples, fit_rule_ensemble
 from flagfall.llm.statistics import STATISTICS, text_statistics
-from flagfall.llm.texts import write_in_chunks
+from flagfall.llm.texts import filter_by_text, write_in_chunks
+from flagfall.sources.scratch import write_through
 
 THRESHOLD = 0.5
 
@@ -16,27 +17,54 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> tuple[RuleEnsemble, DataFrame]:
-    """The fitted rules, and `doc_id`, `digest` and `score` for every row.
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> RuleEnsemble:
+    """Rules over the `text_statistics` of at most `max_examples` labelled documents.
 
     `labels` gives some `doc_id`s a `quality` of 0 or 1. Other labels and those without a document
-    are ignored; a repeated label counts once, and contradicting ones both count. The score is the
-    chance of quality 1 and depends on the text alone, so equal texts score alike and a null text
-    like an empty one. The texts are read once, for learning and scoring together.
+    are ignored; a repeated label counts once, and contradicting ones both count. The labels are
+    drawn first and sent to their documents, so nothing wider than an id and its label is shuffled.
     """
-    described = write_in_chunks(
-        docs.select("doc_id", text_digest(), text_statistics("text").alias("statistics")).select(
-            "doc_id", "digest", "statistics.*"
-        ),
-        "statistics",
-    )
     quality = F.col("quality")
     known = labels.where(quality.isin(0, 1)).select("doc_id", quality.alias("label")).distinct()
-    model = fit_rule_ensemble(described.join(known, "doc_id"), STATISTICS)
-    return model, described.select("doc_id", "digest", model.score().alias("score"))
+    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    drawn = draw_examples(write_through(known, "labels"), max_examples)
+    examples = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .select("doc_id", text_digest(), text_statistics("text").alias("statistics"), "label")
+        .select("doc_id", "digest", "statistics.*", "label")
+    )
+    examples = write_in_chunks(examples, "examples")
+    return fit_rule_ensemble(examples, STATISTICS, max_examples=max_examples)
+
+
+def score_documents(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+) -> tuple[RuleEnsemble, DataFrame]:
+    """The rules of `fit_quality_model`, and `doc_id`, `digest` and `score` for every row.
+
+    The score is the chance of quality 1 and depends on the text alone, so equal texts score alike
+    and a null text like an empty one.
+    """
+    model = fit_quality_model(docs, labels, max_examples)
+    described = docs.select("doc_id", text_digest(), F.inline(F.array(text_statistics("text"))))
+    scores = described.select("doc_id", "digest", model.score().alias("score"))
+    return model, write_in_chunks(scores, "scores")
+
+
+def filter_by_quality(
+    docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD
+) -> DataFrame:
+    """The rows, with all their columns, that score at least `threshold`.
+
+    Nothing is shuffled or stored, so a model from one corpus can filter another, or a stream.
+    """
+    statistics = text_statistics("text")
+    return filter_by_text(docs, statistics, lambda name: model.score(name) >= threshold)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, that score at least `threshold`."""
-    _, scores = score_documents(docs, labels)
-    return without(docs, scores.where(F.col("score") < threshold))
+    """`filter_by_quality` with the rules that the labelled ones of these documents teach."""
+    return filter_by_quality(docs, fit_quality_model(docs, labels), threshold)

@@ -38,9 +38,10 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
-def rule_sql(rule: Rule) -> str:
-    """The conjunction of a rule's conditions in Spark SQL."""
-    return " AND ".join(f"`{name}` {operator} {value!r}D" for name, operator, value in rule)
+def rule_sql(rule: Rule, struct: str | None = None) -> str:
+    """The conjunction of a rule's conditions in Spark SQL, on columns or on a struct's fields."""
+    within = f"`{struct}`." if struct else ""
+    return " AND ".join(f"{within}`{name}` {operator} {value!r}D" for name, operator, value in rule)
 
 
 @dataclass(frozen=True)
@@ -50,14 +51,23 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
-    def sql(self) -> str:
-        """The probability of label 1, as Spark SQL over the columns of the statistics."""
-        terms = [f"IF({rule_sql(rule)}, {weight!r}D, 0D)" for rule, weight in self.weights.items()]
+    def sql(self, struct: str | None = None) -> str:
+        """The probability of label 1 in Spark SQL. Statistics are columns or fields of `struct`."""
+        terms = [f"IF({rule_sql(rule, struct)}, {w!r}D, 0D)" for rule, w in self.weights.items()]
         return "1 / (1 + exp(-({})))".format("\n  + ".join([f"{self.intercept!r}D", *terms]))
 
-    def score(self) -> Column:
+    def score(self, struct: str | None = None) -> Column:
         """The same as a column."""
-        return F.expr(self.sql())
+        return F.expr(self.sql(struct))
+
+
+def draw_examples(examples: DataFrame, most: int) -> DataFrame:
+    """All rows, or of more than `most` about that many and never more, by a hash of all columns.
+
+    The choice and its order depend on the rows alone and not on their partitioning.
+    """
+    lot = F.pmod(F.xxhash64(*examples.columns), F.lit(max(examples.count(), 1)))
+    return materialize(examples.where(lot < most).orderBy(lot, *examples.columns).limit(most))
 
 
 def fit_rule_ensemble(
@@ -71,14 +81,11 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn from `examples`, rows of non-null `statistics` with a `label` of 0 or 1.
 
-    Of more than `max_examples` rows, about that many and never more are drawn by a hash of all
-    their columns. The rules thus depend on the rows alone and not on their partitioning. A higher
-    `penalty` leaves fewer rules. Unless both labels occur there is nothing to tell apart, and the
-    score is the smoothed share of label 1, which is one half without any example.
+    At most `max_examples` rows are used, chosen by `draw_examples`. A higher `penalty` leaves fewer
+    rules. Unless both labels occur there is nothing to tell apart, and the score is the smoothed
+    share of label 1, which is one half without any example.
     """
-    lot = F.pmod(F.xxhash64(*examples.columns), F.lit(max(examples.count(), 1)))
-    drawn = examples.where(lot < max_examples).select(lot.alias("lot"), *statistics, "label")
-    drawn = materialize(drawn.orderBy(*drawn.columns).limit(max_examples))
+    drawn = draw_examples(examples, max_examples)
     n_rows, n_ones = drawn.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     constant = RuleEnsemble(math.log((n_ones + 1) / (n_rows - n_ones + 1)), {})
     if n_ones in (0, n_rows):

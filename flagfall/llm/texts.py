@@ -5,15 +5,38 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.llm.decisions import unused_name
 from flagfall.session import overridden
 from flagfall.sources.scratch import write_through
 
 CHUNK_SIZE = 2 * 1024 * 1024
 CHUNK_ROWS = 2048
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+class PerWorker:
+    """Called in a task, gives `build(source)`, which a worker makes once for all tasks of a stage.
+
+    `source` is broadcast, and so must be of bounded size.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable, source: object):
+        self._build, self._shared = build, spark.sparkContext.broadcast({"source": source})
+
+    def __call__(self):
+        held = self._shared.value
+        if "built" not in held:
+            held["built"] = self._build(held["source"])
+        return held["built"]
+
+    def release(self) -> None:
+        """Free the executors' copies of the source."""
+        self._shared.unpersist()
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as valid UTF-8, and empty where it is null."""
@@ -36,10 +59,22 @@ def write_in_chunks(rows: DataFrame, purpose: str, compression: str | None = Non
 
     Spark's own batches are many times larger, and are held on both sides of the hand-over.
     """
-    with overridden(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_SIZE}):
+    with overridden(rows.sparkSession, {_BATCH_BYTES: CHUNK_SIZE}):
         return write_through(rows, purpose, compression)
 
 
+def filter_by_text(docs: DataFrame, value: Column, keep: Callable[[str], Column]) -> DataFrame:
+    """Filter rows where they lie, by a `value` from `apply_to_text` that is computed only once.
+
+    `keep` makes the condition from the name of the value's column. As the result is not computed
+    yet, the session is left with Arrow batches of a chunk's size, unless it has a size of its own.
+    """
+    settings, name = docs.sparkSession.conf, unused_name(docs, "value")
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, None) or CHUNK_SIZE)
+    # A filter is not moved below a generator, which would copy the value into each mention of it.
+    return docs.withColumn(name, F.explode(F.array(value))).where(keep(name)).drop(name)
+
+
 def chunk_bounds(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Row ranges of about `CHUNK_SIZE`, given where each row starts and the last one ends."""
     start = 0

@@ -9,6 +9,7 @@ import os
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice, product
 from pathlib import Path
 
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flagfall.llm.texts import as_list, byte_strings, raw_bytes
+from flagfall.llm.texts import PerWorker, as_list, byte_strings, raw_bytes
 
 REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 48
@@ -135,16 +136,8 @@ class Encoder:
 def shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
     """A function that gives tasks their worker's encoder, which keeps its words between tasks."""
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
-    shared = spark.sparkContext.broadcast({"definition": definition})
-    settings = vocabulary.end_id, vocabulary.specials_as_text
-
-    def encoder() -> Encoder:
-        held = shared.value
-        if "encoder" not in held:
-            held["encoder"] = Encoder(held["definition"], *settings)
-        return held["encoder"]
-
-    return encoder
+    build = partial(Encoder, end_id=vocabulary.end_id, specials_as_text=vocabulary.specials_as_text)
+    return PerWorker(spark, build, definition)
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray, begins_word: np.ndarray) -> np.ndarray:

@@ -1,8 +1,10 @@
 """Small inputs for the training-data operators. All texts are made up for the tests."""
 
+import io
 import random
 import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -69,6 +71,18 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(table(spark, rows, "doc_id long, text string"))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.select("*").explain()
+    return printed.getvalue()
+
+
+def is_one_pass(rows: DataFrame) -> bool:
+    """Whether the texts reach Python once, and nothing is joined or exchanged."""
+    plan = plan_of(rows)
+    return plan.count("in_chunks(") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
 def read_table(data_dir: str, name: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(Path(data_dir, f"{name}.parquet"))
     return list(zip(*(rows[column].to_pylist() for column in columns)))

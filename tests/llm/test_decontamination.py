@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from flagfall.llm.decontamination import closest_end, drop_contaminated, find_contamination
 from flagfall.llm.queries import run_decontamination
-from tests.llm.support import documents, odd_documents, prose, read_table, table
+from tests.llm.support import documents, is_one_pass, odd_documents, prose, read_table, table
 from tests.support.compare import rows_of
 
 ITEMS = "item_id long, text string"
@@ -55,6 +55,11 @@ def test_exactly_the_items_within_their_budget_are_found(spark):
         passage = texts[row.doc_id][row.first_word : row.first_word + row.n_words]
         assert by_matrix(items[row.item_id], passage) == (row.distance, row.n_words)
 
+    clean = sorted(set(range(len(texts))) - {row.doc_id for row in found})
+    kept = drop_contaminated(docs, benchmark, block_bytes=200)
+    assert clean and sorted(row.doc_id for row in kept.collect()) == clean
+    assert is_one_pass(kept)
+
 
 def test_odd_items_and_documents(spark):
     question = "Which river flows through the invented town of Ébène?"

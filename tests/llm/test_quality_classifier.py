@@ -8,11 +8,13 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from flagfall.llm.quality_classifier import score_documents
+from flagfall.llm.quality_classifier import filter_by_quality, fit_quality_model, score_documents
 from flagfall.llm.queries import run_quality_classifier, training_labels
 from flagfall.llm.rule_ensemble import fit_lasso, fit_rule_ensemble, rule_sql, tree_paths
 from flagfall.llm.statistics import text_statistics
-from tests.llm.support import documents, odd_documents, prose, read_table, table
+from flagfall.session import overridden
+from tests.llm.support import documents, is_one_pass, odd_documents, prose, read_table, table
+from tests.support.running import NO_BROADCASTS
 
 LABELS = "doc_id long, quality int"
 
@@ -103,6 +105,34 @@ def test_only_the_text_decides(spark):
     assert [scores[n] >= 0.5 for n in range(80)] == [n % 4 > 0 for n in range(80)]
 
 
+def test_filtering_agrees_with_the_scores_and_moves_no_text(spark):
+    rows = [(n, prose(n) if n % 4 else prose(n).replace(" ", "### ")) for n in range(200)]
+    docs = documents(spark, rows + odd_documents())
+    # Labels without a document must not use up the bounded number of examples.
+    labels = table(spark, [(n, int(n % 4 > 0)) for n in range(5000)], LABELS)
+    with overridden(spark, NO_BROADCASTS):
+        model, scores = score_documents(docs, labels, max_examples=60)
+        kept = filter_by_quality(docs, model)
+        assert kept.dtypes == docs.dtypes and is_one_pass(kept)
+    ids = Counter(row.doc_id for row in kept.collect())
+    assert ids == Counter(row.doc_id for row in scores.collect() if row.score >= 0.5)
+    assert [ids[n] for n in range(200)] == [n % 4 > 0 for n in range(200)]
+
+
+def test_fitted_rules_filter_a_stream(spark, tmp_path):
+    rows = [(n, prose(n) if n % 4 else prose(n).replace(" ", "### ")) for n in range(80)]
+    labels = table(spark, [(n, int(n % 4 > 0)) for n in range(40)], LABELS)
+    model = fit_quality_model(documents(spark, rows[:40]), labels)
+    arriving = table(spark, rows[40:], "doc_id long, text string")
+    inbox, kept, progress = (str(tmp_path / name) for name in ("inbox", "kept", "progress"))
+    arriving.write.parquet(inbox)
+    stream = filter_by_quality(spark.readStream.schema(arriving.schema).parquet(inbox), model)
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(kept, "parquet", checkpointLocation=progress).awaitTermination()
+    found = sorted(row.doc_id for row in spark.read.parquet(kept).collect())
+    assert found == [n for n in range(40, 80) if n % 4]
+
+
 def test_query_is_accurate_on_labels_that_it_never_saw(spark, large_dir):
     labels = dict(read_table(large_dir, "labels", "doc_id", "quality"))
     rows = run_quality_classifier(spark, large_dir).collect()
