@@ -19,6 +19,7 @@ from flagfall.session import build_session
 from flagfall.sources import schemas
 from flagfall.sources.archive import DEFAULT_LAYOUT, REPORT_COLUMNS, STORED_COLUMNS
 from flagfall.sources.pgn import read_pgn_files
+from flagfall.sources.scratch import working_tables
 from flagfall.sources.tables import check_tables, open_games
 from flagfall.streaming.games import GameAssemblyStream, MoveScoreStream
 from flagfall.streaming.monitors import BlunderWindowStream, TimeTroubleAlertStream
@@ -178,6 +179,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command, and remove the working tables that it made."""
     args = build_parser().parse_args(argv)
-    args.handler(SparkSession.getActiveSession() or build_session(args.master), args)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    with working_tables(spark):
+        args.handler(spark, args)

@@ -11,7 +11,7 @@ from flagfall.operators.revisions import deciding_revisions, is_upsert, recency
 from flagfall.operators.skew import lookup_join
 from flagfall.sources.archive import grouped_by_month, regroup_by_month
 from flagfall.sources.schemas import GAME_REVISIONS, GAMES
-from flagfall.sources.scratch import materialize, scratch_folder, write_through
+from flagfall.sources.scratch import materialize, scratch_folder, working_tables, write_through
 from flagfall.sources.tables import load_games, load_revisions
 from flagfall.sources.versioned import (
     DELETED,
@@ -47,13 +47,17 @@ class RevisableArchive(VersionedArchive):
 
         It removes all rows of the site, in whatever month, and if it is an upsert adds its own.
         The rows are found by a join that reads no movetext, and only their files are rewritten,
-        without a shuffle. A stopped merge can simply be run again.
+        without a shuffle. A stopped merge can simply be run again. Its working table is removed, so
+        a stream of merges leaves none behind.
         """
         before = self.manifest()
         if before.version == 0:
             raise FileNotFoundError(f"no archive has been stored in {self.root}")
         deciding = deciding_revisions(revisions.select(*GAME_REVISIONS.names))
-        deciding = write_through(deciding, "revisions")
+        with working_tables(self.spark):
+            self._apply(before, write_through(deciding, "revisions"))
+
+    def _apply(self, before: Manifest, deciding: DataFrame) -> None:
         met = materialize(self._rows_of_sites(before, deciding))
 
         outdated = MarkedRows(met.where("is_outdated"))

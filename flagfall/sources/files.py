@@ -11,49 +11,50 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join((str(folder).rstrip("/"), *names))
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as an object of it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of the file system that Spark takes it for."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted last path components of whatever a wildcard pattern matches."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(found.getPath().getName() for found in file_system.globStatus(location) or ())
 
 
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The bytes of each file that a wildcard pattern matches, by its path."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     found = file_system.globStatus(location) or ()
     return {status.getPath().toString(): status.getLen() for status in found}
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
-    if not file_system.rename(_locate(spark, draft)[1], location):
+    if not file_system.rename(locate(spark, draft)[1], location):
         raise OSError(f"could not publish {draft} as {path}")
 
 
 def write_marker(spark: SparkSession, folder: str, name: str, content: dict) -> None:
     """Write a small JSON file that readers see either whole or not at all."""
     draft = join_path(folder, f"_draft-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, draft)
+    file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
@@ -64,7 +65,7 @@ def write_marker(spark: SparkSession, folder: str, name: str, content: dict) ->
 
 def read_marker(spark: SparkSession, folder: str, name: str) -> dict:
     """The content of a file written by `write_marker`."""
-    file_system, location = _locate(spark, join_path(folder, name))
+    file_system, location = locate(spark, join_path(folder, name))
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

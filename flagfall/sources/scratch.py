@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.sources.files import join_path
+from flagfall.sources.files import join_path, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PASSES_PER_TABLE = 6
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return join_path(shared_folder(spark), "flagfall", f"{purpose}-{uuid.uuid4().hex}")
+    path = join_path(shared_folder(spark), "flagfall", f"{purpose}-{uuid.uuid4().hex}")
+    _made_in_block.get([]).append(path)
+    return path
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove each `scratch_folder` that this thread made within it.
+
+    Nothing else is touched. Frames that read those folders must not be used afterwards.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for own_folder in made:
+            file_system, location = locate(spark, own_folder)
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,6 +73,15 @@ def write_through(
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def settle(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`write_through(compute())`, keeping none of the working tables that were made on the way."""
+    path = scratch_folder(spark, purpose)
+    with working_tables(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def carry_over(state: DataFrame, pass_number: int) -> DataFrame:
     """Materialize the state of an iteration for its next pass.
 

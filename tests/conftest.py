@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flagfall.session import overridden
+from flagfall.sources import scratch
 from tests.support import awkward
 from tests.support.rows import write_tables
 
@@ -44,6 +45,15 @@ def either_mode(request, spark):
         yield spark
 
 
+@pytest.fixture
+def stored_purposes(spark, tmp_path_factory, monkeypatch):
+    """Gives the test working storage that no other job uses, and lists what its tables are for."""
+    scratch.shared_folder(spark)
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(scratch, "shared_folder", lambda session: str(folder))
+    return lambda: sorted(path.name.rpartition("-")[0] for path in folder.glob("flagfall/*"))
+
+
 def _sample(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 

@@ -13,6 +13,7 @@ from flagfall.functions.periods import month_patterns
 from flagfall.plans.moves.export import export_move_facts
 from flagfall.plans.reports import accuracy, blunders, speeds
 from flagfall.plans.reports.selections import SELECTION_REPORTS, report_selection
+from flagfall.session import concurrently
 from flagfall.sources.archive import (
     MissingMonthError,
     MonthlyArchive,
@@ -23,7 +24,13 @@ from flagfall.sources.archive import (
 from flagfall.sources.csv_files import read_report, write_moves
 from flagfall.sources.files import read_marker, write_marker
 from flagfall.sources.schemas import GAMES, SchemaError
-from flagfall.sources.scratch import scratch_folder, shared_folder
+from flagfall.sources.scratch import (
+    scratch_folder,
+    settle,
+    shared_folder,
+    working_tables,
+    write_through,
+)
 from flagfall.sources.tables import check_tables, load_games, open_games, table_path
 from tests.support.compare import assert_same_rows
 from tests.support.rows import arrow_table, frame, game
@@ -206,6 +213,24 @@ def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_block_removes_only_its_own_working_tables_even_if_it_fails(spark, stored_purposes):
+    earlier = write_through(spark.range(3), "earlier")
+    with pytest.raises(ZeroDivisionError), working_tables(spark):
+        write_through(earlier, "own")
+        scratch_folder(spark, "never-written")
+        [beside] = concurrently(spark, lambda name: write_through(earlier, name), ["beside"])
+        assert stored_purposes() == ["beside", "earlier", "own"]
+        raise ZeroDivisionError
+    assert stored_purposes() == ["beside", "earlier"] and earlier.count() == beside.count() == 3
+
+
+def test_a_settled_result_outlasts_its_steps_but_not_the_block_around_it(spark, stored_purposes):
+    with working_tables(spark):
+        result = settle(spark, lambda: write_through(spark.range(3), "step"), "settled")
+        assert stored_purposes() == ["settled"] and result.count() == 3
+    assert stored_purposes() == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
