@@ -40,6 +40,11 @@ def text_part(text: Column) -> Column:
     return F.struct(F.lit("text"), text, *[F.lit(None)] * 5).cast(PART)
 
 
+def segment_of(turn: Column, turns_per_segment: int = TURNS_PER_SEGMENT) -> Column:
+    """The number of the row of `format_conversations` that holds a conversation's turn."""
+    return F.floor(turn / turns_per_segment)
+
+
 @dataclass(frozen=True)
 class PartVisitor:
     """What each type of part is written as, and how many tokens it stands for.
@@ -107,12 +112,21 @@ def format_conversations(
     first, and turns with the same number are all kept, in the order of their formatted text. Rows
     without a `conv_id` form one conversation.
     """
-    parts = F.array(text_part(F.col("text"))) if parts is None else _merge_texts(parts)
+    # Turns are exchanged as they were given, before markers and records make them wider.
+    gathered = turns.select(
+        "conv_id",
+        "turn",
+        "role",
+        segment_of(F.col("turn"), turns_per_segment).alias("segment"),
+        (F.col("text") if parts is None else parts).alias("content"),
+    ).repartition("conv_id", "segment")
+    content = F.col("content")
+    parts = F.array(text_part(content)) if parts is None else _merge_texts(content)
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_LINE_BREAK_IN_ROLE))
-    visited = turns.select(
+    visited = gathered.select(
         "conv_id",
         "turn",
-        F.floor(F.col("turn") / turns_per_segment).alias("segment"),
+        "segment",
         F.col("role").eqNullSafe(trained_role).alias("is_trained"),
         F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("header"),
         F.transform(parts, lambda part: visitor.visit(part)).alias("parts"),

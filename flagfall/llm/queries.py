@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.llm.chat import format_conversations, loss_text, parse_turns
+from flagfall.llm.chat import format_conversations, loss_text, parse_turns, segment_of
 from flagfall.llm.decontamination import find_contamination
 from flagfall.llm.licenses import scan_licenses
 from flagfall.llm.packing import pack_documents
@@ -16,7 +16,8 @@ from flagfall.llm.tables import load_table
 from flagfall.llm.token_files import read_token_files, write_token_files
 from flagfall.llm.tokenizing import Vocabulary
 from flagfall.llm.url_filter import ALLOW, BLOCK, judge_urls
-from flagfall.sources.scratch import scratch_folder
+from flagfall.operators.skew import lookup_join
+from flagfall.sources.scratch import scratch_folder, write_through
 
 END_ID = 1
 FILE_TOKENIZER = "word_bpe_49k.json"
@@ -82,30 +83,43 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest the turns and the trained text of each.
 
     A digest runs over a whole conversation, so unlike the formatting it needs one in a single row.
+    Only conversations that go beyond their first segment are exchanged a second time for that.
     """
+    keyed = turns.select("conv_id", "turn", "role", "text", F.xxhash64("conv_id").alias("key"))
+    beyond = keyed.where(~segment_of(F.col("turn")).eqNullSafe(0))
+    long_ones = write_through(beyond.select("key").distinct(), "long-conversations")
+    whole, segments = (
+        _read_back(format_conversations(lookup_join(keyed, long_ones, ["key"], "turn", how)))
+        for how in ("left_anti", "left_semi")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "lines", "trained")))
+    joined = segments.groupBy("conv_id").agg(
+        F.flatten(in_order["lines"]).alias("lines"),
+        F.array_join(in_order["trained"], "").alias("trained"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+    return joined.unionByName(whole.drop("segment")).select(
+        "conv_id",
+        F.size("lines").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("lines", ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def _read_back(formatted: DataFrame) -> DataFrame:
+    """The role and text of each turn as `lines`, and the `trained` text, of formatted segments."""
     text = F.col("text")
     lines = F.transform(
         parse_turns(text), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
-    segments = format_conversations(turns).select(
+    return formatted.select(
         "conv_id",
         "segment",
         lines.alias("lines"),
         loss_text(text, F.col("loss_spans")).alias("trained"),
-        F.length(text).alias("chars"),
-    )
-    whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("segment", "lines", "trained"))).alias("segments"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    lines, trained = F.flatten("segments.lines"), F.array_join("segments.trained", "")
-    return whole.select(
-        "conv_id",
-        F.size(lines).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length(text).cast("long").alias("formatted_chars"),
     )
 
 

@@ -4,12 +4,15 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from flagfall.llm.chat import PART, format_conversations, loss_text, parse_turns
 from flagfall.llm.queries import chat_digests
+from flagfall.session import overridden
 from tests.llm.support import table, with_clashing_columns
 from tests.support.compare import rows_of
+from tests.support.running import NO_BROADCASTS
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -73,7 +76,8 @@ def test_control_strings_in_texts_and_roles_survive_the_round_trip(spark):
         assert trained == "".join(turn.text for turn in turns if turn.role == "assistant")
 
 
-def test_digests_of_odd_rows(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_digests_of_odd_rows(spark, settings):
     in_order = [
         (None, 0, "user", "no id"),
         (1, None, "assistant", "no number"),
@@ -83,6 +87,9 @@ def test_digests_of_odd_rows(spark):
         (1, 3, "assistant", "twice"),
         (1, 3, "user", "a tie"),
         (1, 10**12, "assistant", "lông " * 300_000),
+        *((2, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(256)),
+        *((3, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(257)),
+        (4, 256, "assistant", "only a later segment"),
     ]
     lines, trained = defaultdict(list), defaultdict(str)
     for conv_id, _, role, text in in_order:
@@ -93,7 +100,10 @@ def test_digests_of_odd_rows(spark):
         return hashlib.sha256(text.encode()).hexdigest()
 
     turns = with_clashing_columns(table(spark, in_order[::-1], TURNS))
-    assert {row[0]: row[1:5] for row in rows_of(chat_digests(turns))} == {
+    with overridden(spark, settings):
+        digests = rows_of(chat_digests(turns))
+    assert len(digests) == len(lines)
+    assert {row[0]: row[1:5] for row in digests} == {
         key: (len(own), digest("".join(own)), len(trained[key]), digest(trained[key]))
         for key, own in lines.items()
     }
