@@ -152,9 +152,14 @@ def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """Documents as training sequences of `SEQUENCE_LENGTH` ids of the `PACKING_TOKENIZER`."""
+    return pack_documents(docs, Vocabulary.named(PACKING_TOKENIZER, END_ID), SEQUENCE_LENGTH)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents, and list each piece with the checksum of its ids in the sequence."""
-    sequences = pack_documents(docs, Vocabulary.named(PACKING_TOKENIZER, END_ID), SEQUENCE_LENGTH)
+    sequences = packed_sequences(docs)
     first_byte, n_bytes = (4 * F.col(name).cast("int") for name in ("offset", "length"))
     return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
         "doc_id",
