@@ -4,17 +4,24 @@ Every stage takes `(spark, docs, sf_dir)` and works on all that the one before i
 filtering stages return the columns that they are given, further ones included. Null and empty texts
 go at the first stage, of repeated rows one outlasts the third, a null `doc_id` is no reason to drop
 a row, and an empty table passes through all five.
+
+Run as a script, it keeps every stage's result and ends with the sequences' ids; see `build`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.llm.builds import Stage, StoredStage, build_corpus
 from flagfall.llm.decontamination import drop_contaminated
 from flagfall.llm.quality_classifier import drop_low_quality
 from flagfall.llm.quality_rules import clean_documents
-from flagfall.llm.queries import packed_pieces, training_labels
+from flagfall.llm.queries import packed_pieces, packed_sequences, training_labels
 from flagfall.llm.simhash import drop_near_duplicates
 from flagfall.llm.tables import load_table
-from flagfall.sources.scratch import write_through
+from flagfall.session import build_session
+from flagfall.sources.scratch import settle
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +58,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_through(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result in the shared folder.
+
+    A result is removed once the next is stored, so that at most two lie there at a time.
+    """
+    if not stages:
+        return load_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    return settle(spark, lambda: stage(spark, run(spark, sf_dir, earlier), sf_dir), name)
+
+
+def build(spark: SparkSession, data_dir: str, output_dir: str) -> list[StoredStage]:
+    """Store what each filter keeps and then the whole sequences, resuming an unfinished build."""
+    sequences = "sequences", lambda spark, docs, data_dir: packed_sequences(docs)
+    return build_corpus(spark, [*STAGES[:-1], sequences], data_dir, output_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a corpus, and print how many rows each stage read and wrote."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the results of the stages")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    for stage in build(spark, args.data, args.output):
+        print(f"{stage.name}: {stage.rows_in} -> {stage.rows_out} rows in {stage.path}")
+
+
+if __name__ == "__main__":
+    main()
