@@ -43,3 +43,14 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
 
 def test_an_empty_folder_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path)).collect() == []
+
+
+def test_a_build_stores_the_sequences_of_a_run(spark, small_dir, tmp_path, stored_purposes):
+    pieces = corpus_pipeline.run(spark, small_dir).drop("ids_crc32")
+    *_, packed = corpus_pipeline.build(spark, small_dir, str(tmp_path))
+    assert stored_purposes() == ["packing"]
+
+    sequences = spark.read.parquet(packed.path)
+    stored = sequences.selectExpr("sequence_id", "inline(pieces)").select(*pieces.columns)
+    assert packed.rows_out > 1 and sorted(stored.collect()) == sorted(pieces.collect())
+    assert len(sequences.where("sequence_id = 0").first().ids) == 4 * 2048
