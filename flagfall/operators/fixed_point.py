@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.numeric import array_sum
 from flagfall.sources.scratch import carry_over
 
+MAX_PASSES = 1000
 ROUNDING_SLACK = 1e-12
 _LOSSES_COMPARED = 4
 
@@ -24,7 +25,7 @@ def solve_fixed_point(
     tolerance: float,
     *,
     memory: int = 16,
-    max_passes: int = 1000,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """The rows of `start`, with `value` improved until no row's residual exceeds `tolerance`.
 

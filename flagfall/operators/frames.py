@@ -36,8 +36,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat columns and arrays of numbers, and tell whether executors may hold a copy."""
+def fits_broadcast(rows: DataFrame, times: int = 1) -> bool:
+    """Measure flat columns and arrays of numbers, and tell whether executors may hold a copy.
+
+    A broadcast gathers all rows on one machine, so rows sent several `times` count that often.
+    """
     width = F.lit(BYTES_PER_FIELD * len(rows.columns)).cast("long")
     for field in rows.schema:
         kind = field.dataType
@@ -47,7 +50,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
             width += F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") * BYTES_PER_FIELD
         elif not isinstance(kind, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")
-    return (rows.agg(F.sum(width)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+    return times * (rows.agg(F.sum(width)).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

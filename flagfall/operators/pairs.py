@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.games import white_score
+from flagfall.operators.fixed_point import MAX_PASSES
 from flagfall.operators.frames import fits_broadcast
 from flagfall.operators.games import finished_games, pairings
 from flagfall.session import shuffle_partitions, tune_for_passes
 from flagfall.sources.scratch import materialize
 
 ENDS = ("first", "second")
+# Even a grid for few pairs has several blocks to share those of a busy player.
+_SHORTEST_SIDE = 3
 
 
 def head_to_head(games: DataFrame, *by: str) -> DataFrame:
@@ -36,10 +39,11 @@ def head_to_head(games: DataFrame, *by: str) -> DataFrame:
 class PairTable:
     """Stored pairs, laid out once for many passes that each give their players new values.
 
-    Values that fit the broadcast limit are broadcast. Otherwise the pairs are dealt once into a
-    square grid of blocks, by one hash for each end, and stay there. A pass then sends each value
-    only to the blocks that hold pairs of its player. These lie in one row and one column of the
-    grid, which bounds the copies of a value and also spreads a busy player's pairs.
+    Values are broadcast only if those of `MAX_PASSES` passes together fit the broadcast limit.
+    Otherwise the pairs are dealt once into a square grid of blocks, by one hash for each end, and
+    stay there. A pass then sends each value only to the blocks that hold pairs of its player.
+    These lie in one row and one column of the grid, which bounds the copies of a value and also
+    spreads a busy player's pairs. The grid grows with the pairs, up to the shuffle partitions.
 
     `pairs` and `players` must belong to a `private_session`, which is tuned here. `players` has a
     `player` column and another for a value. Only the named `ends` of a pair get values.
@@ -48,10 +52,10 @@ class PairTable:
     def __init__(self, pairs: DataFrame, players: DataFrame, ends: Sequence[str] = ENDS):
         self._pairs, self._ends, self._routes = pairs, ends, None
         passes = pairs.sparkSession
-        tasks, fits = shuffle_partitions(passes), fits_broadcast(players)
+        tasks, fits = shuffle_partitions(passes), fits_broadcast(players, times=MAX_PASSES)
         tune_for_passes(passes, (players if fits else pairs).count(), tasks)
         if not fits:
-            side = math.isqrt(tasks - 1) + 1
+            side = max(math.isqrt(shuffle_partitions(passes) - 1) + 1, _SHORTEST_SIDE)
             row, column = (F.pmod(F.hash(end), F.lit(side)) for end in ENDS)
             self._blocks = side * side
             self._pairs = materialize(self._dealt(pairs.withColumn("block", row * side + column)))

@@ -75,13 +75,15 @@ def tune_for_passes(private: SparkSession, n_rows: int, most_tasks: int) -> None
 
     Their sizes are known, so adaptive planning would only add to every pass. Without it a
     checkpoint also keeps its partitioning, which later joins are allowed to use as it is. Code is
-    generated for whole stages only where there are enough rows to repay it.
+    generated for whole stages only where there are enough rows to repay it. Nearly all rows of
+    their joins have a match, so gathering Bloom filters anew in every pass would gain nothing.
     """
     for key, value in {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.codegen.wholeStage": n_rows >= ROWS_PER_TASK,
         "spark.sql.constraintPropagation.enabled": False,
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
         "spark.sql.requireAllClusterKeysForCoPartition": False,
         "spark.sql.shuffle.partitions": min(n_rows // ROWS_PER_TASK + 1, most_tasks),
         "spark.sql.ui.explainMode": "simple",

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.jobs import all_jobs
+from flagfall.operators.frames import fits_broadcast
 from flagfall.operators.marked_rows import MarkedRows, with_places
 from flagfall.operators.pairs import PairTable
 from flagfall.plans.openings.positions import position_visits
@@ -163,3 +164,34 @@ def test_a_pass_without_broadcasts_moves_values_and_leaves_the_pairs_in_place(sp
         (n, n % 3) for n in range(1, 600)
     ]
     assert len({row.task for row in rows if row.first == "0"}) == 3
+
+
+@pytest.mark.parametrize("ends", [["first", "second"], ["second"]])
+def test_values_that_fit_one_broadcast_are_not_broadcast_in_every_pass(spark, plan_of, ends):
+    passes = private_session(spark)
+    players = passes.range(5000).selectExpr("string(id) AS player", "double(id) AS value")
+    pairs = passes.range(1, 5000).selectExpr("string(id div 2) AS first", "string(id) AS second")
+    assert fits_broadcast(players)
+    joined = PairTable(pairs, players, ends).with_values(players)
+
+    assert "Broadcast" not in plan_of(joined)
+    rows = joined.collect()
+    assert len(rows) == 4999
+    assert all(row[f"{end}_value"] == int(row[end]) for row in rows for end in ends)
+
+
+def test_a_pass_gathers_no_bloom_filters(spark, plan_of):
+    at_any_size = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0}
+    with overridden(spark, {**NO_BROADCASTS, **at_any_size}):
+        passes = private_session(spark)
+    players = passes.range(600).selectExpr("string(id) AS player", "double(id) AS value")
+    pairs = passes.range(1, 600).selectExpr("string(id div 2) AS first", "string(id) AS second")
+    assert "might_contain" not in plan_of(PairTable(pairs, players).with_values(players))
+
+
+def test_few_pairs_get_few_blocks_however_wide_the_session_shuffles(spark):
+    with overridden(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": 200}):
+        passes = private_session(spark)
+    players = passes.range(600).selectExpr("string(id) AS player", "double(id) AS value")
+    pairs = passes.range(1, 600).selectExpr("string(id div 2) AS first", "string(id) AS second")
+    assert PairTable(pairs, players).with_values(players).rdd.getNumPartitions() == 9
