@@ -69,6 +69,11 @@ def ply_texts(moves: Column) -> Column:
     return F.slice(pieces, 1, F.array_size(pieces) - 1)
 
 
+def has_plies(moves: Column) -> Column:
+    """Whether `ply_texts` would find any, without splitting the text."""
+    return mentions(moves, "}")
+
+
 def move_list(moves: Column) -> Column:
     """The moves as an array, with check signs but without marks; empty for null movetext."""
     return F.regexp_extract_all(F.coalesce(moves, F.lit("")), F.lit(_NEXT_MOVE), 1)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.movetext import has_plies
 from flagfall.operators.frames import spread, stack
 from flagfall.operators.games import analysed_games
 from flagfall.plans.moves.from_games import move_facts
+from flagfall.session import private_session
 from flagfall.sources.csv_files import read_report, write_moves
 from flagfall.sources.files import join_path
 from flagfall.sources.scratch import scratch_folder
@@ -13,24 +15,56 @@ from flagfall.sources.tables import load_games
 
 STAGED_EXPORT_FILES = 200
 
+# With this many games for each file, dealing whole games fills all files about equally.
+_GAMES_PER_FILE = 50
+# No file is large enough to be split, and opening one counts as much as a whole task may read.
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+    "spark.sql.files.openCostInBytes": "1t",
+}
+
 
 def export_move_facts(
     games: DataFrame, output_dir: str, stages: bool = False, files: int | None = None
 ) -> DataFrame:
     """Overwrite `moves.parquet` and `moves.csv` in `output_dir`, and return the stored table.
 
-    `stages` adds the stage and year. With `files`, each copy is dealt evenly over that many files,
-    at the cost of a shuffle. The CSV copy is made from the Parquet one, so the movetext is not
-    parsed again.
+    `stages` adds the stage and year. With `files`, each copy has that many files of about equal
+    size, at the cost of one shuffle for both. The CSV copy is made from the Parquet one, so the
+    movetext is not parsed again.
     """
-    moves = move_facts(spread(analysed_games(games)), stages=stages)
+    spark, games = games.sparkSession, spread(analysed_games(games))
+    moves = _dealt_moves(games, stages, files) if files else move_facts(games, stages=stages)
     parquet_path = join_path(output_dir, "moves.parquet")
-    write_moves(moves, parquet_path, "parquet", files)
-    stored = games.sparkSession.read.schema(moves.schema).parquet(parquet_path)
-    write_moves(stored, join_path(output_dir, "moves.csv"), "csv", files)
+    write_moves(moves, parquet_path, "parquet", files, dealt=True)
+    stored = copied = spark.read.schema(moves.schema).parquet(parquet_path)
+    if files:
+        copied = _reading_whole_files(spark).read.schema(moves.schema).parquet(parquet_path)
+    write_moves(copied, join_path(output_dir, "moves.csv"), "csv", files, dealt=True)
     return stored
 
 
+def _dealt_moves(games: DataFrame, stages: bool, tasks: int) -> DataFrame:
+    """The `move_facts` of analysed games, dealt over `tasks`.
+
+    Games are dealt before they are parsed. They are far smaller than their plies, and plies that
+    stay together compress well. Only games too few to fill every task are dealt ply by ply.
+    """
+    games = games.where(has_plies(F.col("moves")))
+    if games.count() >= _GAMES_PER_FILE * tasks:
+        return move_facts(games.repartition(tasks), stages=stages)
+    return move_facts(games, stages=stages).repartition(tasks)
+
+
+def _reading_whole_files(spark: SparkSession) -> SparkSession:
+    """A `private_session` in which each task of a scan reads exactly one file."""
+    reader = private_session(spark)
+    for key, value in _ONE_FILE_PER_TASK.items():
+        reader.conf.set(key, value)
+    return reader
+
+
 def reconcile_export(stored: DataFrame, output_dir: str) -> DataFrame:
     """Totals per year and stage, measured on each copy of a staged export. They should agree.
 

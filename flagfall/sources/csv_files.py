@@ -64,16 +64,19 @@ def write_moves(
     path: str,
     file_format: Literal["parquet", "csv"] = "parquet",
     partitions: int | None = None,
+    dealt: bool = False,
 ) -> None:
     """Overwrite `path` with a move table.
 
-    It gets one file per task and needs no shuffle, unless `partitions` asks for a file count. A
-    table so small that one or two tasks wrote it is written again, dealt over `SEVERAL_FILES`.
+    It gets one file per task and needs no shuffle, unless `partitions` asks for a file count and
+    the moves are not yet `dealt` over that many tasks. Without a file count, a table so small that
+    one or two tasks wrote it is written again, dealt over `SEVERAL_FILES`.
     """
     options = _DIALECT if file_format == "csv" else {}
     writer = moves.write
     if partitions:
-        writer = moves.repartition(partitions).write.option("maxRecordsPerFile", 0)
+        writer = (moves if dealt else moves.repartition(partitions)).write
+        writer = writer.option("maxRecordsPerFile", 0)
     writer.format(file_format).options(**options).save(path, mode="overwrite")
     if not partitions and len(matching_names(moves.sparkSession, join_path(path, "part-*"))) <= 2:
         write_moves(moves, path, file_format, SEVERAL_FILES)

@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 
 from flagfall.functions.periods import month_patterns
 from flagfall.plans.moves.export import export_move_facts
+from flagfall.plans.moves.from_games import move_facts
 from flagfall.plans.reports import accuracy, blunders, speeds
 from flagfall.plans.reports.selections import SELECTION_REPORTS, report_selection
-from flagfall.session import concurrently
+from flagfall.session import concurrently, overridden
 from flagfall.sources.archive import (
     MissingMonthError,
     MonthlyArchive,
@@ -33,7 +34,7 @@ from flagfall.sources.scratch import (
 )
 from flagfall.sources.tables import check_tables, load_games, open_games, table_path
 from tests.support.compare import assert_same_rows
-from tests.support.rows import arrow_table, frame, game
+from tests.support.rows import arrow_table, frame, game, movetext
 
 LAYOUT = "rated 3+2 {month}.parquet"
 
@@ -201,6 +202,36 @@ def test_move_export_with_a_given_file_count(spark, tmp_path):
     assert [len(rows) for rows in csv_files(tmp_path).values()] == [25] * 4
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.maxRecordsPerFile": 10},
+        {"spark.sql.files.maxPartitionNum": 1, "spark.sql.files.openCostInBytes": 0},
+    ],
+)
+def test_both_move_exports_keep_games_whole_in_the_given_files(spark, tmp_path, settings):
+    games = frame(spark, [game(f"g{n}") for n in range(300)])
+    for files in (5, 3):
+        with overridden(spark, settings):
+            moves = export_move_facts(games, str(tmp_path), stages=True, files=files)
+        as_parquet = [pq.read_table(path).to_pylist() for path in tmp_path.rglob("part-*.parquet")]
+        for copy in as_parquet, csv_files(tmp_path).values():
+            assert len(copy) == files and all(copy)
+            assert sum(len({row["game_id"] for row in rows}) for rows in copy) == 300
+    for copy in moves, read_report(spark, str(tmp_path / "moves.csv"), moves.schema):
+        assert_same_rows(copy, move_facts(games, stages=True), tolerance=0)
+
+
+@pytest.mark.parametrize(("n_copies", "n_plies"), [(1, 400), (400, 1)])
+def test_one_long_or_repeated_game_fills_all_exported_files(spark, tmp_path, n_copies, n_plies):
+    games = [game(moves=movetext(*[("e4", 0.2, 180)] * n_plies))] * n_copies
+    games += [game(f"g{n}", moves="1. e4 { [%eval 0.2]") for n in range(400)]
+    moves = export_move_facts(frame(spark, games), str(tmp_path), files=5)
+    sizes = [len(rows) for rows in csv_files(tmp_path).values()]
+    assert len(moves.inputFiles()) == len(sizes) == 5
+    assert moves.count() == sum(sizes) == 400 and min(sizes) > 40
+
+
 def test_a_marker_is_never_overwritten(spark, tmp_path):
     write_marker(spark, str(tmp_path), "1.json", {"by": "première"})
     with pytest.raises(FileExistsError):
