@@ -65,7 +65,7 @@ class SittingStream(KeyedStateJob):
             "move_index",
             played.alias("played"),
         )
-        plies = extremes(plies, plies.columns[:-1], "played")
+        plies = extremes(plies, plies.columns[:-1], "played").drop("slot")
         return with_state(plies, ["player", "site"], _count, "slot bigint, ply int", _COUNTS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +108,7 @@ class _SittingTotals(KeyedStateJob):
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return with_state(feed, ["player"], _merge, _COUNTS, _SITTING)
+        return with_state(feed.drop("earlier", "slot"), ["player"], _merge, _COUNTS, _SITTING)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._sittings.write(batch, batch_id)
@@ -127,10 +127,15 @@ class _SittingTotals(KeyedStateJob):
         )
 
 
+def _slot(micros: int) -> int:
+    return micros - micros % _GAP_MICROS
+
+
 def _count(seen: list[tuple], arrived: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
     """Note the slots in which a player's plies of one game occur, and emit how counts change."""
     now, spans = set(seen), {}
-    for slot, ply, played in arrived:
+    for ply, played in arrived:
+        slot = _slot(played)
         now.add((slot, ply))
         start, end = spans.get((slot, slot), (played, played))
         spans[slot, slot] = min(start, played), max(end, played)
@@ -150,8 +155,10 @@ def _tally(occurrences: Iterable[tuple[int, int]]) -> Counter:
 
 def _merge(kept: list[tuple], arrived: Iterator[tuple]) -> tuple[list[tuple], list[tuple]]:
     """Keep a player's sittings and the repeats that lie across two; emit the changed sittings."""
+    # A span starts and ends in its one slot, and a repeat runs from its earlier slot to its later.
+    changes = ((_slot(start), _slot(end), start, end, *counts) for start, end, *counts in arrived)
     spans, games, moves = [], Counter(), Counter()
-    for earlier, slot, start, end, n_games, n_moves in chain(kept, arrived):
+    for earlier, slot, start, end, n_games, n_moves in chain(kept, changes):
         if earlier == slot:
             spans.append([start, end, n_games, n_moves])
         else:
@@ -170,7 +177,7 @@ def _merge(kept: list[tuple], arrived: Iterator[tuple]) -> tuple[list[tuple], li
         sittings[-1][1] = max(sittings[-1][1], end)
         add(-1, *counts)
 
-    across, first_slots = [], [start - start % _GAP_MICROS for start, *_ in sittings]
+    across, first_slots = [], [_slot(start) for start, *_ in sittings]
     for slots in sorted(games):
         index, counts = bisect_right(first_slots, slots[0]) - 1, (games[slots], moves[slots])
         if index >= 0 and slots[1] <= sittings[index][1]:

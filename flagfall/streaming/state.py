@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -35,21 +36,28 @@ def with_state(
     Arrived rows have the other columns of the stream, none of them null. `kept` and `output` list
     the columns of the other two kinds, and the result has the key in front of its output. A batch
     reads and writes only the state of its own keys.
+
+    Spark converts each column to pandas anew for every key, which for small groups costs far more
+    than `advance` does. So leave out any column that `advance` can work out from the others.
     """
     values = [name for name in rows.columns if name not in key]
     schema = StructType([*(rows.schema[name] for name in key), *StructType.fromDDL(output)])
     names = pd.Index(schema.names)
 
+    # Going through one NumPy array spares pandas a Series or an array per column and key.
+    def rows_of(chunk: pd.DataFrame) -> Iterator[tuple]:
+        columns = dict(zip(chunk.columns, chunk.to_numpy(object).T))
+        return zip(*(columns[name].tolist() for name in values))
+
     def run(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        arrived = chain.from_iterable(
-            zip(*(chunk[name].tolist() for name in values)) for chunk in chunks
-        )
+        arrived = chain.from_iterable(map(rows_of, chunks))
         before = list(map(tuple, state.get[0])) if state.exists else []
         after, emitted = advance(before, arrived)
         if after != before:
             state.update((after,))
         if emitted:
-            yield pd.DataFrame([(*group, *row) for row in emitted], columns=names, dtype=object)
+            cells = np.array([(*group, *row) for row in emitted], dtype=object)
+            yield pd.DataFrame(cells, columns=names, dtype=object)
 
     return rows.groupBy(*key).applyInPandasWithState(
         run, schema, f"kept array<struct<{kept}>>", "append", GroupStateTimeout.NoTimeout

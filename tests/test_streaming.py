@@ -1,6 +1,7 @@
 """Stream jobs under shuffled arrival, many small batches, and a crash in the middle of a batch."""
 
 import random
+import re
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from flagfall.streaming.reports import AccuracyReportStream
 from flagfall.streaming.revisions import RevisionStream
 from flagfall.streaming.sittings import SittingStream
 from tests.support.compare import assert_same_rows, assert_same_table, run_sql
-from tests.support.rows import arrow_table, message, ply, read_rows
+from tests.support.rows import arrow_table, at, message, ply, read_rows
 
 
 class Feed:
@@ -164,3 +165,45 @@ def test_a_late_move_bridges_two_sittings(spark, tmp_path):
     assert_same_rows(apart.select("n_games", "n_moves"), [(1, 1), (1, 1)])
     bridged = feed.send(message(3, "g", 0, "", played=600, received=9000))
     assert_same_rows(bridged.select("n_games", "n_moves"), [(2, 2)])
+
+
+def test_sitting_state_gets_no_column_that_follows_from_the_others(spark, tmp_path, capsys):
+    feed = Feed(partial(SittingStream, state_partitions=1), spark, tmp_path)
+    feed.send(message(1, "g", 0, ""))
+    handed_over = []
+    for query in feed.job.queries:
+        query.explain()
+        [call] = re.findall(r"InPandasWithState run\((.*?)\)", capsys.readouterr().out)
+        handed_over.append(re.findall(r"(\w+)#", call))
+    assert handed_over == [
+        ["player", "site", "move_index", "played"],
+        ["player", "start", "end", "n_games", "n_moves"],
+    ]
+
+
+@pytest.mark.parametrize("origin", [0, -at(900).timestamp()], ids=["recent", "around 1970"])
+def test_sittings_skip_unusable_messages_and_count_resent_plies_once(spark, tmp_path, origin):
+    feed = Feed(partial(SittingStream, state_partitions=1), spark, tmp_path)
+
+    def sent(site, index, seconds, username="Ann"):
+        return message(1, site, index, None, origin + seconds, username=username)
+
+    unusable = [sent("g", 4, 1000, name) for name in (None, "", "?")]
+    feed.drop([*unusable, message(1, "g", 6, "", played=None)])
+    feed.drop([sent("g", 0, 1), sent("g", 0, 1), sent(None, 0, 2), sent("g", 0, 1202, "ANN")])
+    sittings = feed.send(sent("g", 0, 601), sent(None, 0, 600), sent("", 0, 3), sent("g", 2, 1203))
+    seconds = [
+        f"unix_seconds({name}) - ({int(at(origin).timestamp())})"
+        for name in ("session_start", "session_end")
+    ]
+    assert_same_rows(
+        sittings.selectExpr("player", *seconds, "n_games", "n_moves"),
+        [("ann", 1, 601, 3, 3), ("ann", 1202, 1203, 1, 2)],
+    )
+
+
+def test_state_tells_apart_ids_that_are_equal_as_doubles(spark, tmp_path):
+    feed = Feed(partial(GameAssemblyStream, state_partitions=1), spark, tmp_path)
+    feed.drop([message(2**62 + 1, "g", 0, "new", result="*")])
+    games = feed.send(message(2**62, "g", 0, "old", result="*"))
+    assert_same_rows(games.select("moves"), [("new *",)])
