Stop scanning whole tables for an export's file and game counts

Symptom: staged_move_export read the move table five times and the games twice.
Evidence: Each copy was scanned in full only to count its files (1,999,700 rows each), and all movetext only to learn whether there are fifty games per file.
Fix: These questions now stop reading once they are answered. Files are listed and opened from the smallest on until one holds a row, and games are read only until there are enough. Both copies are still written whole and read back for their totals.
Effect: at 1 GB of input CPU 471 -> 406 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 4.03 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1588 -> 1551 s, shuffle 2.89 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 45.72 -> 23.97 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 426 -> 469 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 4.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,5 +1,9 @@
 """Handing the move table to other tools, as Parquet and as CSV."""
 
+from collections.abc import Callable
+from functools import partial
+from itertools import dropwhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from flagfall.operators.games import analysed_games
 from flagfall.plans.moves.from_games import move_facts
 from flagfall.session import private_session
 from flagfall.sources.csv_files import read_report, write_moves
-from flagfall.sources.files import join_path
+from flagfall.sources.files import file_sizes, join_path
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import load_games
 
@@ -23,6 +27,8 @@ _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionNum": 2**31 - 1,
     "spark.sql.files.openCostInBytes": "1t",
 }
+# Spark's readers skip all other names, which are those of markers and checksums.
+_DATA_FILES = "[^_.]*"
 
 
 def export_move_facts(
@@ -52,11 +58,16 @@ def _dealt_moves(games: DataFrame, stages: bool, tasks: int) -> DataFrame:
     stay together compress well. Only games too few to fill every task are dealt ply by ply.
     """
     games = games.where(has_plies(F.col("moves")))
-    if games.count() >= _GAMES_PER_FILE * tasks:
+    if _has_at_least(games, _GAMES_PER_FILE * tasks):
         return move_facts(games.repartition(tasks), stages=stages)
     return move_facts(games, stages=stages).repartition(tasks)
 
 
+def _has_at_least(rows: DataFrame, n_rows: int) -> bool:
+    """Unlike a count, this stops reading as soon as the answer is known."""
+    return bool(rows.select().offset(n_rows - 1).take(1))
+
+
 def _reading_whole_files(spark: SparkSession) -> SparkSession:
     """A `private_session` in which each task of a scan reads exactly one file."""
     reader = private_session(spark)
@@ -70,10 +81,16 @@ def reconcile_export(stored: DataFrame, output_dir: str) -> DataFrame:
 
     `n_files` counts the files of the whole copy that hold rows.
     """
-    as_csv = read_report(stored.sparkSession, join_path(output_dir, "moves.csv"), stored.schema)
+    spark = stored.sparkSession
+    readers = {
+        "parquet": spark.read.schema(stored.schema).parquet,
+        "csv": partial(read_report, spark, schema=stored.schema),
+    }
+    as_csv = readers["csv"](join_path(output_dir, "moves.csv"))
 
     def totals(file_format: str, moves: DataFrame) -> DataFrame:
-        n_files = moves.select(F.input_file_name()).distinct().count()
+        folder = join_path(output_dir, f"moves.{file_format}")
+        n_files = _count_filled_files(spark, folder, readers[file_format])
         return moves.groupBy(F.lit(file_format).alias("file_format"), "year", "game_stage").agg(
             F.count("*").alias("n_moves"),
             F.count_distinct("game_id").alias("n_games"),
@@ -86,6 +103,17 @@ def reconcile_export(stored: DataFrame, output_dir: str) -> DataFrame:
     return stack([totals("parquet", stored), totals("csv", as_csv)])
 
 
+def _count_filled_files(spark: SparkSession, folder: str, read: Callable[[str], DataFrame]) -> int:
+    """How many files of one copy hold rows.
+
+    A file without rows is only a header or a footer, and so smaller than any that has some. Files
+    are therefore opened from the smallest on, and only until one has a row.
+    """
+    sizes = file_sizes(spark, join_path(folder, _DATA_FILES))
+    filled = dropwhile(lambda path: read(path).isEmpty(), sorted(sizes, key=sizes.get))
+    return len(list(filled))
+
+
 def run_move_facts_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the move table as Parquet and as CSV, and return it as stored."""
     return export_move_facts(load_games(spark, data_dir), scratch_folder(spark, "move-facts"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from flagfall.functions.periods import month_patterns
-from flagfall.plans.moves.export import export_move_facts
+from flagfall.plans.moves.export import export_move_facts, reconcile_export
 from flagfall.plans.moves.from_games import move_facts
 from flagfall.plans.reports import accuracy, blunders, speeds
 from flagfall.plans.reports.selections import SELECTION_REPORTS, report_selection
@@ -232,6 +232,57 @@ def test_one_long_or_repeated_game_fills_all_exported_files(spark, tmp_path, n_c
     assert moves.count() == sum(sizes) == 400 and min(sizes) > 40
 
 
+def test_an_export_reads_few_games_to_choose_how_to_deal_them(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    n_tasks = spark.sparkContext.defaultParallelism + 1
+    games = frame(spark, [game()] * 100 * n_tasks).coalesce(1).repartition(n_tasks)
+    moves = export_move_facts(games.mapInArrow(counted, GAMES), str(tmp_path), files=2)
+    assert moves.count() == 300 * n_tasks
+    assert n_read.value <= 100 * n_tasks + 100
+
+
+def test_counting_exported_files_does_not_scan_them(spark, tmp_path):
+    games = frame(spark, [game(f"g{n}") for n in range(151)])
+    stored = export_move_facts(games, str(tmp_path), stages=True, files=3)
+    largest = [
+        max(tmp_path.glob(f"{copy}/part-*"), key=lambda path: path.stat().st_size)
+        for copy in ("moves.parquet", "moves.csv")
+    ]
+    contents = {path: path.read_bytes() for path in largest}
+    # Damage made up for the test: any scan of a whole copy fails until it is undone.
+    for path, content in contents.items():
+        path.write_bytes(content[::-1])
+    totals = reconcile_export(stored, str(tmp_path))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_same_rows(totals.select("n_moves", "n_games", "n_files"), [(453, 151, 3)] * 2)
+
+
+@pytest.mark.parametrize(
+    ("games", "counts"),
+    [
+        ([], []),
+        ([game(moves=None), game(moves="")], []),
+        ([game(None, timecontrol=None, moves=movetext(("e4", 0.2, None)))], [(1, 1, 0, None)]),
+        ([game(), game()], [(6, 1, 4, 20)]),
+    ],
+)
+def test_exported_files_without_rows_are_not_counted(spark, tmp_path, games, counts):
+    stored = export_move_facts(frame(spark, games), str(tmp_path), stages=True, files=20)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("moves.parquet/part-*")]
+    totals = reconcile_export(stored, str(tmp_path))
+    assert_same_rows(
+        totals.select("n_moves", "n_games", "n_scored", "total_time_spent", "n_files"),
+        [(*row, len(sizes) - sizes.count(0)) for row in counts] * 2,
+    )
+
+
 def test_a_marker_is_never_overwritten(spark, tmp_path):
     write_marker(spark, str(tmp_path), "1.json", {"by": "première"})
     with pytest.raises(FileExistsError):
