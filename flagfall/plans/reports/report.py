@@ -18,8 +18,8 @@ from flagfall.sources.tables import open_games, table_path
 class Report:
     """A report that is saved as CSV in `<output folder>/<name>`, sorted by `order`.
 
-    With `split_by`, each value of that column gets a file of its own, named after the value, and
-    `with_split` adds the column to games.
+    With `split_by`, each value of that column gets a file of its own, named after the value. If
+    games can be without rows in the report, `with_split` must add that column to games.
     """
 
     name: str
@@ -61,14 +61,22 @@ class Report:
         split_files = join_path(self.path(output_dir), "*=*", "part-*")
         old_files = file_sizes(spark, split_files).keys()
         self.save(rows, output_dir)
-        if self.split_by:
-            values = self.with_split(games).agg(F.collect_set(self.split_by)).first()[0]
+        if self.split_by and self.with_split:
             filled = {path.split("/")[-2] for path in file_sizes(spark, split_files) - old_files}
             header = rows.drop(self.split_by).limit(0)
-            for name in {f"{self.split_by}={value}" for value in values} - filled:
+            for name in self._unfilled_splits(games, filled):
                 write_report(header, join_path(self.path(output_dir), name))
         return self.load(spark, output_dir)
 
+    def _unfilled_splits(self, games: DataFrame, filled: set[str]) -> list[str]:
+        """The names `<split_by>=<value>` that have games, but are not among the `filled` ones.
+
+        Splits follow from the month, so the filter leaves an archive's reported months unopened.
+        """
+        name = F.concat(F.lit(f"{self.split_by}="), F.col(self.split_by).cast("string"))
+        unreported = self.with_split(games).where(~name.isin(sorted(filled)))
+        return unreported.agg(F.collect_set(name)).first()[0]
+
     def produce(
         self,
         spark: SparkSession,

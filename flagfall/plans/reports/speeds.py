@@ -46,7 +46,6 @@ TIME_CONTROL_SHARE = Report(
     "percentage double",
     order=("RatingLevel", "TimeCategory"),
     split_by="year",
-    with_split=with_year,
 )
 
 

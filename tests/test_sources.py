@@ -1,6 +1,7 @@
 """The monthly archive, CSV files and working storage."""
 
 import csv
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -157,6 +158,28 @@ def test_a_period_that_has_games_but_no_rows_is_overwritten_with_a_header(spark,
     assert emptied.read_text() == "elo_band,time_bin,avg_accuracy,n_moves\n"
 
 
+@pytest.mark.parametrize(
+    ("report", "sizes"),
+    [
+        (speeds.TIME_CONTROL_SHARE, {"year=2020": 1, "year=2023": 1}),
+        (accuracy.ACCURACY_BY_TIME, {"period=2020": 0, "period=2023q1": 1}),
+    ],
+)
+def test_publishing_does_not_open_reported_months_again(spark, tmp_path, report, sizes):
+    archive, reports = tmp_path / "archive", tmp_path / "reports"
+    all_null = {"archive_month": "2020-01"}
+    write_by_month(frame(spark, [game(), game(), all_null]), str(archive))
+    frame(spark, []).drop("archive_month").write.parquet(str(archive / "archive_month=2019-01"))
+    games = MonthlyArchive(spark, str(archive)).read_matching()
+    rows = write_through(report.build(games), "report")
+    # Damage made up for the test: the month is counted, and any further scan of it fails.
+    for path in archive.glob("archive_month=2023-01/part-*"):
+        path.write_bytes(path.read_bytes()[::-1])
+
+    assert_same_rows(replace(report, build=lambda _: rows).publish(games, str(reports)), rows)
+    assert {path.parent.name: len(saved) for path, saved in csv_files(reports).items()} == sizes
+
+
 def test_selections_name_months():
     assert month_patterns(2017) == month_patterns("2017") == ["2017-*"]
     assert month_patterns("2023q4") == ["2023-10", "2023-11", "2023-12"]
